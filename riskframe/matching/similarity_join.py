@@ -1,0 +1,188 @@
+"""Finding every pair of texts above a similarity threshold without comparing all pairs.
+
+Give each word of a text a share of the text's weight, and sort the words from rare to common.
+Two texts can only be similar if enough weight is left from their first common word onwards. So it
+suffices to join texts on their rarest words, and no pair is missed (Xiao, Wang, Lin and Yu,
+"Efficient similarity joins for near duplicate detection", 2008). The candidates are then compared
+in full.
+
+In a large corpus even names are frequent. A frequent first word is therefore joined together with
+the second common word, which keeps the groups small.
+"""
+
+from collections.abc import Callable
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskframe.functions.reuse import pinned
+from riskframe.matching.corpus import Corpus
+from riskframe.operators.skew import join_skewed
+from riskframe.storage.scratch import materialize
+
+# A word in more events than this is frequent.
+FREQUENT_ABOVE = 100
+# A text with more different words than this has too many pairs of them, and uses single words.
+LONG_ABOVE = 64
+
+# Bounds are loosened by this much, so that rounding errors cannot lose a pair.
+_SLACK = 1e-9
+
+_AtPosition = Callable[[Column], Column]
+
+
+def _rare_to_common(*fields: str) -> list[Column]:
+    """Aggregates over a text's words: the ordered ``words``, their number, and how many are rare."""
+    return [
+        F.sort_array(F.collect_list(F.struct("frequency", "term", *fields))).alias("words"),
+        F.count("*").cast("int").alias("size"),
+        F.count_if(F.col("frequency") <= FREQUENT_ABOVE).alias("rare"),
+    ]
+
+
+def _signatures(texts: DataFrame, share: _AtPosition, rest: _AtPosition, least: float) -> DataFrame:
+    """The keys under which each text ``seeks`` partners and ``offers`` itself to them.
+
+    ``share`` gives the weight of the word at a position, and ``rest`` the weight from there on.
+    ``reach`` is the most weight that a text can have in common with a partner met under the key.
+    """
+    first, second, size = F.col("first"), F.col("second"), F.col("size")
+    # In place of a second position, these mark keys that consist of the first word alone.
+    any_text, long_text, short_text = F.lit(-1), F.lit(-2), F.lit(-3)
+    is_long = size > LONG_ABOVE
+    seconds = (
+        F.when(first < F.col("rare"), F.array(any_text))
+        .when(is_long, F.array(long_text, short_text))
+        # The position after the last word stands for having no second word in common.
+        .otherwise(F.array_prepend(F.sequence(first + 1, size), long_text))
+    )
+    sought = F.when(second >= 0, F.get("terms", second)).otherwise(second)
+    offered = F.when((second == long_text) & ~is_long, short_text).otherwise(sought)
+    first_word = (F.col("block_hash"), F.get("terms", first))
+    reach = F.when(second >= 0, share(first) + rest(second)).otherwise(rest(first))
+    return (
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), size - 1)))
+        .where(rest(first) >= least - _SLACK)
+        .withColumn("second", F.explode(seconds))
+        .withColumn("reach", reach + _SLACK)
+        .where(F.col("reach") >= least)
+        .withColumns(
+            {
+                "seeks": F.xxhash64(*first_word, sought),
+                "offers": F.when(second != short_text, F.xxhash64(*first_word, offered)),
+            }
+        )
+    )
+
+
+def _meetings(signatures: DataFrame, offer_from: float, *carried: str) -> DataFrame:
+    """Texts with their ``partner`` under a key, if that one's reach is at least ``offer_from``."""
+    columns = ("text_id", "reach", *carried)
+    offers = signatures.where(F.col("offers").isNotNull() & (F.col("reach") >= offer_from)).select(
+        F.col("offers").alias("seeks"), *(F.col(name).alias(f"partner_{name}") for name in columns)
+    )
+    met = join_skewed(signatures.select("seeks", *columns), offers, ["seeks"], spread_by="text_id")
+    return met.where("text_id != partner_text_id")
+
+
+def _side_by_side(meetings: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """Each pair once, as ``left_id`` and ``right_id``, with the given columns of both texts."""
+    ids = ("text_id", "partner_text_id")
+    pairs = meetings.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
+    pairs = materialize(pairs.distinct())
+    for side in ("left", "right"):
+        renamed = (F.col(name).alias(f"{side}_{name}") for name in columns)
+        pairs = pairs.join(texts.select(F.col("text_id").alias(f"{side}_id"), *renamed), f"{side}_id")
+    return pairs
+
+
+def jaccard_pairs(corpus: Corpus, threshold: float) -> DataFrame:
+    """The pairs of texts whose shared words are at least ``threshold`` of the words in either."""
+    size, partner_size = F.col("size"), F.col("partner_size")
+    word_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("term", 64).cast("int"))
+    texts = materialize(
+        corpus.occurrences(counted_from=FREQUENT_ABOVE // 10)
+        .groupBy("text_id", "block_hash")
+        .agg(*_rare_to_common(), F.bit_xor(word_bit).alias("bits"))
+        .select("text_id", "block_hash", F.col("words.term").alias("terms"), "size", "rare", "bits")
+    )
+    signatures = _signatures(texts, lambda _: 1 / size, lambda at: (size - at) / size, threshold)
+
+    needed = threshold / (1 + threshold) * (size + partner_size) - _SLACK
+    possible = F.least(F.col("reach") * size, F.col("partner_reach") * partner_size)
+    # Each word flips one bit, so two texts differ in at least as many words as bits.
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
+    # The smaller text must share more of its words, so it is the one that offers.
+    meetings = _meetings(signatures, 2 * threshold / (1 + threshold), "size", "bits").where(
+        (partner_size <= size) & (possible >= needed) & (differing <= size + partner_size - 2 * needed)
+    )
+
+    shared = F.col("shared").cast("long")
+    either = F.size("left_terms") + F.size("right_terms") - shared
+    exact = Fraction(threshold).limit_denominator()
+    return (
+        _side_by_side(meetings, corpus.texts, "block", "terms")
+        .where("left_block = right_block")
+        .withColumn("shared", pinned(F.size(F.array_intersect("left_terms", "right_terms"))))
+        .where(shared * exact.denominator >= either * exact.numerator)
+        .select(
+            F.col("left_block").alias("block"),
+            "left_id",
+            "right_id",
+            (shared / either).alias("similarity"),
+        )
+    )
+
+
+def cosine_pairs(
+    corpus: Corpus, event_count: int, threshold: float, max_frequency: int | None = None
+) -> DataFrame:
+    """The pairs of texts whose TF-IDF vectors have a cosine of at least ``threshold``.
+
+    A word weighs ``count * (1 + ln((1 + event_count) / (1 + frequency)))``. Words in more than
+    ``max_frequency`` events are left out of the vectors.
+    """
+    occurrences = corpus.occurrences()
+    if max_frequency is not None:
+        occurrences = occurrences.where(F.col("frequency") <= max_frequency)
+    weight = F.count("*") * (1 + F.log((1 + event_count) / (1 + F.col("frequency"))))
+    common_to_rare = Window.partitionBy("text_id").orderBy(F.desc("frequency"), F.desc("term"))
+    squares = F.sum(F.col("weight") ** 2)
+    texts = materialize(
+        occurrences.repartition("text_id")
+        .groupBy("text_id", "block_hash", "term", "frequency")
+        .agg(weight.alias("weight"))
+        .withColumn("rest", squares.over(common_to_rare.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("text_id", "block_hash")
+        .agg(*_rare_to_common("weight", "rest"), squares.alias("square"))
+        .withColumns({f"{name}s": F.col("words")[name] for name in ("term", "weight", "rest")})
+        .drop("words")
+    )
+    signatures = _signatures(
+        texts,
+        lambda at: F.get("weights", at) ** 2 / F.col("square"),
+        lambda at: F.coalesce(F.get("rests", at), F.lit(0)) / F.col("square"),
+        threshold**2,
+    )
+    # The squared cosine is at most the product of the two reaches; the larger one offers.
+    meetings = _meetings(signatures, threshold).where(
+        (F.col("reach") <= F.col("partner_reach"))
+        & (F.col("reach") * F.col("partner_reach") >= threshold**2)
+    )
+
+    left, right = (F.map_from_arrays(f"{side}_terms", f"{side}_weights") for side in ("left", "right"))
+    products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
+    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+    cosine = F.least(dot / F.sqrt(F.col("left_square") * F.col("right_square")), F.lit(1.0))
+    return (
+        _side_by_side(meetings, texts, "block_hash", "terms", "weights", "square")
+        .where("left_block_hash = right_block_hash")
+        .select(
+            F.col("left_block_hash").alias("block"),
+            "left_id",
+            "right_id",
+            pinned(cosine).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold - _SLACK / 1000)
+    )
