@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.reports.timeline import score_history
-from riskframe.storage import files
+from riskframe.storage import files, filesystem
 
 _SCHEMA = (
     "company_name string, risk_score double, risk_level string, event_count bigint, "
@@ -13,16 +14,32 @@ _SCHEMA = (
 )
 
 
-def backfill_history(
-    events: DataFrame, path: str, first: date, last: date, step: timedelta = timedelta(weeks=1)
-) -> None:
-    """Save the ratings from ``first`` to ``last``. Other dates in the history stay as they are."""
-    history = score_history(events, first, last, step).hint("rebalance", "as_of")
-    writer = files.writer(history, "parquet").partitionBy("as_of")
-    writer.option("partitionOverwriteMode", "dynamic").save(str(path))
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All saved ratings."""
-    history = files.read(spark, path, "parquet", _SCHEMA)
-    return history.select("company_name", "as_of", *history.columns[1:-1])
+class RatingHistory:
+    """Every company's rating on the ``start`` date and at each ``step`` after it."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, start: date, step: timedelta = timedelta(weeks=1)
+    ):
+        self._spark = spark
+        self._path = str(path)
+        self._start = start
+        self._step = step
+
+    def backfill(self, events: DataFrame, until: date) -> None:
+        """Compute and save all dates up to ``until`` in one pass. Later dates stay as they are."""
+        history = score_history(events, self._start, until, self._step).hint("rebalance", "as_of")
+        writer = files.writer(history, "parquet").partitionBy("as_of")
+        writer.option("partitionOverwriteMode", "dynamic").save(self._path)
+
+    def run_date(self, events: DataFrame, as_of: date) -> None:
+        """Add or replace one date and leave all others alone."""
+        if as_of < self._start or (as_of - self._start) % self._step:
+            raise ValueError(f"{as_of} is not one of the history's dates")
+        since = max(self._start, as_of - self._step)
+        ratings = score_history(events, since, as_of, self._step).where(F.col("as_of") == as_of)
+        files.write(ratings.drop("as_of"), filesystem.join(self._path, f"as_of={as_of}"), "parquet")
+
+    def read(self) -> DataFrame:
+        """All saved ratings."""
+        history = files.read(self._spark, self._path, "parquet", _SCHEMA)
+        return history.select("company_name", "as_of", *history.columns[1:-1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.find import MONTH_COLUMN
 from riskframe.plans.ageing import AgeingScores
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
-from riskframe.plans.history import backfill_history, read_history
+from riskframe.plans.history import RatingHistory
 from riskframe.plans.ingest import IngestInputs, collect_and_clean, run_ingest
 from riskframe.plans.profile_store import profile_table, refresh_profiles
 from riskframe.plans.publish import publish_clean, publish_profiles, publish_scores
@@ -19,8 +19,6 @@ from riskframe.schemas import PROFILE_FIELDS
 from riskframe.session import run_together
 from riskframe.storage import filesystem
 
-_HISTORY = timedelta(weeks=26)
-
 
 def ingest_full_refresh(
     spark: SparkSession,
@@ -148,5 +146,6 @@ def roll_as_of_forward(spark: SparkSession, data_dir: str, output: str | None =
 def risk_score_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each company's weekly rating over the last half year, and return the history."""
     path = filesystem.join(inputs.output_folder(spark, output), "history")
-    backfill_history(inputs.stored(spark, data_dir), path, DEFAULT_AS_OF - _HISTORY, DEFAULT_AS_OF)
-    return read_history(spark, path)
+    history = RatingHistory(spark, path, start=DEFAULT_AS_OF - timedelta(weeks=26))
+    history.backfill(inputs.stored(spark, data_dir), until=DEFAULT_AS_OF)
+    return history.read()

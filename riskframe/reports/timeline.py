@@ -72,10 +72,8 @@ def score_history(
 ) -> DataFrame:
     """Each company's rating at every step from ``first`` to ``last``, from the events known then.
 
-    ``score_change`` compares with one step earlier, also for the first date, so a date comes out
-    the same whether it is computed alone or with others.
+    ``score_change`` compares with the company's previous row, and is null in its first.
     """
-    dates = _dates(first - step, last, step)
 
     def rating(as_of: Column) -> Column:
         known = _published_by(as_of)
@@ -86,16 +84,16 @@ def score_history(
             count.alias("event_count"),
         )
 
-    def with_change(now: Column, before: Column) -> Column:
+    def with_change(now: Column, index: Column) -> Column:
+        before = F.get("ratings", index - 1)
         change = from_cents(to_cents(now.risk_score) - to_cents(before.risk_score))
         return now.withField("score_change", change)
 
-    steps = len(dates) - 1
-    changes = F.zip_with(F.slice("ratings", 2, steps), F.slice("ratings", 1, steps), with_change)
+    dates = F.lit(_dates(first, last, step))
     return (
-        _company_days(events, dates[0], last, top_k)
-        .select("company_name", F.transform(F.lit(dates), rating).alias("ratings"))
-        .select("company_name", F.inline(changes))
+        _company_days(events, first, last, top_k)
+        .select("company_name", F.transform(dates, rating).alias("ratings"))
+        .select("company_name", F.inline(F.transform("ratings", with_change)))
         .where("event_count > 0")
         .withColumn("risk_level", risk_level(F.col("risk_score")))
         .select("company_name", "as_of", "risk_score", "risk_level", "event_count", "score_change")
