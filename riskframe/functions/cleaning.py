@@ -64,7 +64,8 @@ def clean_category(category: Column) -> Column:
         partial = F.map_filter(aliases, lambda alias, _: text.contains(alias) | alias.contains(text))
         return F.coalesce(F.try_element_at(aliases, text), F.get(F.map_values(partial), 0))
 
-    return let(_category_text(category), resolve)
+    is_canonical = category.isin(*rules.CATEGORIES)
+    return F.when(is_canonical, category).otherwise(let(_category_text(category), resolve))
 
 
 def known_country(country: Column | str) -> Column:

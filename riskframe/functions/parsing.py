@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from riskframe import rules
 from riskframe.functions.reuse import let
-from riskframe.functions.text import squish, strip
+from riskframe.functions.text import WHITE_SPACE, squish
 
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PADDED_NUMBER = rf"^[{WHITE_SPACE}]*+({_NUMBER})[{WHITE_SPACE}]*+\z"
 
 _YEAR = r"(?!0000)\d{4}"
 _OFFSET_HOURS = r"[+-](?:[01]\d|2[0-3])"
@@ -36,7 +37,7 @@ ISO_TIME = (
 
 
 def _number(text: Column | str) -> Column:
-    return F.regexp_substr(strip(text), F.lit(_NUMBER)).try_cast("double")
+    return F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double")
 
 
 def parse_severity(text: Column | str) -> Column:

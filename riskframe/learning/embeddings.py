@@ -1,11 +1,11 @@
 """Text embeddings learned from the descriptions themselves, so that no model is downloaded.
 
-Words that can replace each other occur beside the same other words. Spark counts those
-neighbours, and factorising the bounded table of counts gives the word vectors (Levy and Goldberg,
-"Neural word embedding as implicit matrix factorization", 2014).
+When an incident is retold, a word that goes and a word that comes tend to mean the same. Spark
+counts such swaps over all retellings. Each word then gets a random direction mixed with those of
+the words it is swapped for, which puts synonyms close together and leaves others apart.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,63 +18,73 @@ from riskframe.functions.text import words
 # Turns a column of texts into a column of unit-length ``array<float>`` vectors.
 Embedder = Callable[[Column], Column]
 
-_CONTEXT_WORDS = 512
-_CONTEXT_DISTANCE = 3
+# Weaker associations between two words are put down to chance.
+_MIN_ASSOCIATION = 0.2
 
 
-def _neighbour_counts(events: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each word stands near each of the most frequent ones."""
-    shape = (len(vocabulary), min(len(vocabulary), _CONTEXT_WORDS))
-    known = pa.array(vocabulary, pa.string())
+def _swap_counts(retellings: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """How often each word was swapped for each other. The diagonal has how often it was at all."""
+    size = len(vocabulary)
+
+    def known_words(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        word = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+        return pc.list_parent_indices(lists).to_numpy()[word >= 0], word[word >= 0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(shape, dtype=np.int64)
+        cells = np.zeros((size, size), dtype=np.int32)
         for batch in batches:
-            text = pc.list_parent_indices(batch["words"]).to_numpy()
-            word = pc.index_in(batch["words"].flatten(), known).fill_null(-1).to_numpy()
-            for step in range(1, _CONTEXT_DISTANCE + 1):
-                near = (text[step:] == text[:-step]) & (word[step:] >= 0) & (word[:-step] >= 0)
-                earlier, later = word[:-step][near], word[step:][near]
-                for own, other in ((earlier, later), (later, earlier)):
-                    np.add.at(cells, (own[other < shape[1]], other[other < shape[1]]), 1)
+            cuts = np.arange(1, len(batch))
+            gone, come = (
+                np.split(word, np.searchsorted(row, cuts)) for row, word in map(known_words, batch)
+            )
+            for old, new in zip(gone, come):
+                cells[old[:, None], new] += 1
+            swapped = np.concatenate(gone + come)
+            np.add.at(cells, (swapped, swapped), 1)
         filled = np.flatnonzero(cells)
         yield pa.record_batch({"cell": filled, "count": cells.ravel()[filled]})
 
     totals = (
-        events.select(words("description").alias("words"))
-        .mapInArrow(count, "cell bigint, count bigint")
+        retellings.select(words("left_text").alias("left"), words("right_text").alias("right"))
+        .select(F.array_except("left", "right"), F.array_except("right", "left"))
+        .toDF("gone", "come")
+        .mapInArrow(count, "cell bigint, count int")
         .groupBy("cell")
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    counts = np.zeros(shape)
+    counts = np.zeros((size, size), dtype=np.float32)
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+    return counts + counts.T - np.diag(counts.diagonal())
+
 
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
-def _word_vectors(counts: np.ndarray, dimensions: int) -> np.ndarray:
-    """The words' positive mutual information with their neighbours, in its leading directions."""
-    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
-    information = np.log(np.maximum((counts + 1) / (expected + 1), 1))
-    directions = np.linalg.eigh(information.T @ information).eigenvectors[:, -dimensions:]
-    # Very frequent words say little, and would otherwise make all texts alike.
-    rarity = 1 / (1 + 1000 * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1))
-    return (information @ directions * rarity).astype(np.float32)
 
+def learn_embedder(
+    retellings: DataFrame, weights: Mapping[str, float], dimensions: int = 128, seed: int = 0
+) -> Embedder:
+    """Learn from pairs of ``left_text`` and ``right_text`` that tell the same incident.
 
-def learn_embedder(events: DataFrame, vocabulary: list[str], dimensions: int = 32) -> Embedder:
-    """An embedder that adds up the vectors of a text's words. Without any, it gives zeros."""
-    word_vectors = _word_vectors(_neighbour_counts(events, vocabulary), dimensions)
-    known = pa.array(vocabulary, pa.string())
+    The embedder adds up the vectors of a text's words, as weighted in ``weights``. That mapping is
+    the vocabulary, and bounds the model's size. A text with none of its words gives zeros.
+    """
+    vocabulary = pa.array(list(weights), pa.string())
+    swaps = _swap_counts(retellings, vocabulary)
+    association = swaps / np.sqrt(np.outer(swaps.diagonal() + 1, swaps.diagonal() + 1))
+    association[association < _MIN_ASSOCIATION] = 0
+    np.fill_diagonal(association, 1)
+    directions = np.random.default_rng(seed).standard_normal((len(vocabulary), dimensions))
+    word_vectors = _unit_rows(association @ directions) * np.c_[list(weights.values())]
 
     @F.arrow_udf("array<float>")
     def embed_words(texts: pa.Array) -> pa.Array:
-        text = pc.list_parent_indices(texts).to_numpy()
-        word = pc.index_in(texts.flatten(), known).fill_null(-1).to_numpy()
-        sums = np.zeros((len(texts), word_vectors.shape[1]), dtype=np.float32)
-        for dimension, values in enumerate(word_vectors.T):
-            sums[:, dimension] = np.bincount(text[word >= 0], values[word[word >= 0]], len(texts))
+        word = pc.index_in(texts.flatten(), vocabulary).fill_null(-1).to_numpy()
+        text, word = pc.list_parent_indices(texts).to_numpy()[word >= 0], word[word >= 0]
+        sums = np.column_stack([np.bincount(text, axis[word], len(texts)) for axis in word_vectors.T])
         units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * units.shape[1], units.ravel())
+        offsets = np.arange(len(texts) + 1) * dimensions
+        return pa.ListArray.from_arrays(offsets, units.astype(np.float32).ravel())
 
-    return lambda text: embed_words(words(text))
+    return lambda text: embed_words(F.array_distinct(words(text)))

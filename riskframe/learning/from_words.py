@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import dot
 from riskframe.functions.cleaning import clean_category
 from riskframe.functions.parsing import parse_severity
 from riskframe.functions.text import has_words, words
@@ -53,10 +54,8 @@ def suggest_categories(records: DataFrame, stored_events: DataFrame) -> DataFram
 
 def estimate_severities(records: DataFrame, stored_events: DataFrame) -> DataFrame:
     """The expected severity of each raw record, beside the one it states."""
-    terms = F.zip_with("beliefs", "values", lambda belief, value: belief * value)
-    expected = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return _with_beliefs(records, stored_events, "severity").select(
         "record_id",
         parse_severity("severity").alias("stated_severity"),
-        F.round(expected, 6).alias("predicted_severity"),
+        F.round(dot("beliefs", "values"), 6).alias("predicted_severity"),
     )

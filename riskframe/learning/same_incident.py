@@ -18,7 +18,7 @@ from riskframe.storage.scratch import materialize
 
 def _comparable(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """The paired events, each as one struct with its words and its ``distinctive`` words."""
-    common = common_words(events, common_from(events.count()))
+    common = list(common_words(events, common_from(events.count())))
     remover = StopWordsRemover(
         inputCol="words", outputCol="distinctive", stopWords=common, caseSensitive=True
     )

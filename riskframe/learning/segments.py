@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import rules
+from riskframe.functions.arrays import array_sum
 from riskframe.operators.scoring import category_counts
 from riskframe.storage.scratch import materialize
 
@@ -18,7 +19,7 @@ def _nearest(centres: _Centres) -> Column:
 
     def measured(centre: Column, segment: Column) -> Column:
         squares = F.zip_with("mix", centre, lambda own, other: (own - other) * (own - other))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        distance = F.sqrt(array_sum(squares))
         return F.struct(distance.alias("distance"), segment.alias("segment"))
 
     return F.array_min(F.zip_with(F.lit(list(centres.values())), F.lit(list(centres)), measured))

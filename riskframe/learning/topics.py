@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import array_sum
 from riskframe.functions.text import words
 from riskframe.learning.vocabulary import common_from, common_words
 from riskframe.storage.scratch import materialize
@@ -39,7 +40,7 @@ def tag_topics(events: DataFrame, topics: int = 48, seed: int = 0) -> DataFrame:
     Themes are k-means clusters of the descriptions' common words. ``topic_fit`` is the cosine
     between an event and its theme. An event without any common word has no theme.
     """
-    vocabulary = common_words(events, common_from(events.count()))
+    vocabulary = list(common_words(events, common_from(events.count())))
     if not vocabulary:
         untagged = {"topic_id": "int", "topic_label": "string", "topic_fit": "double"}
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in untagged.items())
@@ -69,7 +70,7 @@ def tag_topics(events: DataFrame, topics: int = 48, seed: int = 0) -> DataFrame:
 
     own = F.unwrap_udt("features")
     products = F.zip_with(own["indices"], own["values"], lambda at, value: F.get("direction", at) * value)
-    fit = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    fit = F.when(has_theme, array_sum(products))
     return (
         model.transform(vectors)
         .withColumn("topic_id", F.when(has_theme, F.col("prediction")))

@@ -15,12 +15,12 @@ def common_from(event_count: int) -> int:
     return max(_MIN_EVENTS, int(event_count * _MIN_SHARE))
 
 
-def common_words(events: DataFrame, min_events: int, limit: int = 4096) -> list[str]:
-    """The at most ``limit`` words that occur in the most descriptions, most frequent first."""
+def common_words(events: DataFrame, min_events: int, limit: int = 2048) -> dict[str, int]:
+    """The at most ``limit`` words that occur in the most descriptions, and in how many."""
     frequent = (
         events.select(F.explode(F.array_distinct(words("description"))).alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count") >= min_events)
     )
-    return [row.word for row in frequent.orderBy(F.desc("count"), "word").take(limit)]
+    return dict(frequent.orderBy(F.desc("count"), "word").take(limit))

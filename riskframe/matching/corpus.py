@@ -1,12 +1,20 @@
 """Descriptions reduced to their distinct texts, so that copies are compared only once."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import fingerprint, has_words, words
+from riskframe.functions.reuse import pinned
+from riskframe.functions.text import has_words, words
+from riskframe.matching.components import with_component
 from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
 
+# Two independent hashes of a text, 96 bits in all, stand for it in joins.
+_TEXT_KEY = ("text_hash", "text_check")
+
 
 def company_and_category() -> Column:
     """The usual block: reports of one event share their company and category."""
@@ -16,22 +24,31 @@ def company_and_category() -> Column:
 class Corpus:
     """The texts of stored events. Only texts with the same ``block`` are ever compared.
 
-    Events of a block have the same text if they have the same words in any order; with
-    ``count_repeats``, also equally often. Events without words have no text.
+    Events of a block have the same text if they have the same words in any order (with
+    ``count_repeats``, also equally often) and agree in the columns ``differ_by``. Events without
+    words have no text.
 
-    ``texts`` has each text's ``block``, its words hashed to ``terms``, the number of ``copies``,
-    and the lowest and highest ``stored_id`` among them as ``text_id`` and ``last_id``.
+    ``texts`` has each text's ``block``, its words hashed to sorted ``terms``, the number of
+    ``copies``, and the lowest and highest ``stored_id`` among them as ``text_id`` and ``last_id``.
     """
 
-    def __init__(self, events: DataFrame, block: Column, count_repeats: bool = False):
-        listed = words("description") if count_repeats else F.array_distinct(words("description"))
+    def __init__(
+        self,
+        events: DataFrame,
+        block: Column,
+        count_repeats: bool = False,
+        differ_by: Sequence[str] = (),
+    ):
+        terms = F.transform(words("description"), lambda word: F.xxhash64(word))
+        terms = F.sort_array(terms if count_repeats else F.array_distinct(terms))
+        identity = ("block", "terms", *differ_by)
         self._columns = events.columns
-        self._events = events.withColumns(
-            {"block": block, "words": F.sort_array(listed)}
-        ).withColumn("text_key", fingerprint(F.concat_ws("|", "block", F.array_join("words", " "))))
+        self._events = events.withColumns({"block": block, "terms": terms}).withColumns(
+            {"text_hash": F.xxhash64(*identity), "text_check": F.hash(*identity)}
+        )
         self.texts = materialize(
             self._events.where(has_words("description"))
-            .groupBy("text_key", "block", F.transform("words", lambda w: F.xxhash64(w)).alias("terms"))
+            .groupBy(*_TEXT_KEY, "block", "terms")
             .agg(
                 F.min("stored_id").alias("text_id"),
                 F.max("stored_id").alias("last_id"),
@@ -39,28 +56,53 @@ class Corpus:
             )
         )
 
+    @cached_property
+    def copied(self) -> DataFrame:
+        """The ids and counts of the texts that more than one event has."""
+        return materialize(self.texts.where("copies > 1").drop("block", "terms"))
+
     def members(self) -> DataFrame:
         """The events with their ``text_id`` and ``copies``. One without words stands alone."""
-        copied = self.texts.where("copies > 1").select("text_key", "text_id", "copies")
-        return join_skewed(self._events, copied, ["text_key"], "left", spread_by="stored_id").select(
+        known = join_skewed(self._events, self.copied, _TEXT_KEY, "left", spread_by="stored_id")
+        return known.select(
             *self._columns,
             F.coalesce("text_id", "stored_id").alias("text_id"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
         )
 
+    def chained_by(self, pairs: DataFrame) -> DataFrame:
+        """The events, with a ``component`` that is equal where a chain of text pairs joins them."""
+        links = pairs.withColumnsRenamed({"left_id": "left", "right_id": "right"})
+        chained = with_component(self.members(), "text_id", links, spread_by="stored_id")
+        return chained.select(*self._columns, "component")
+
     def occurrences(self, counted_from: int = 2) -> DataFrame:
-        """One row per entry of ``terms``, with the ``frequency``: how many events have the term.
+        """Each text's terms with their ``count`` in it and their ``frequency`` among all events.
 
         A frequency below ``counted_from`` is given as 1, which keeps the table to join small.
         """
+        length = F.size("terms")
+        # Equal terms are neighbours, so a term's count is the distance to the next one's start.
+        starts = F.filter(
+            F.sequence(F.lit(0), length - 1),
+            lambda at: ~F.get("terms", at).eqNullSafe(F.get("terms", at - 1)),
+        )
+        next_start = F.coalesce(F.get("starts", F.col("number") + 1), length)
+        listed = (
+            self.texts.withColumn("starts", pinned(starts))
+            .select("*", F.posexplode("starts").alias("number", "start"))
+            .select(
+                "text_id",
+                "copies",
+                F.xxhash64("block").alias("block_hash"),
+                F.get("terms", "start").alias("term"),
+                (next_start - F.col("start")).alias("count"),
+            )
+        )
         frequencies = (
-            self.texts.select("copies", F.explode(F.array_distinct("terms")).alias("term"))
-            .groupBy("term")
+            listed.groupBy("term")
             .agg(F.sum("copies").alias("frequency"))
             .where(F.col("frequency") >= counted_from)
         )
-        listed = self.texts.select(
-            "text_id", F.xxhash64("block").alias("block_hash"), F.explode("terms").alias("term")
-        )
         counted = join_skewed(listed, frequencies, ["term"], "left", spread_by="text_id")
         return counted.fillna(1, ["frequency"])

@@ -1,32 +1,37 @@
 """Deduplicating reports that tell the same incident in different words."""
 
 from datetime import timedelta
+from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import dot
 from riskframe.learning.embeddings import Embedder, learn_embedder
 from riskframe.learning.vocabulary import common_from, common_words
 from riskframe.matching.corpus import Corpus
-from riskframe.matching.descriptions import best_of_linked
-from riskframe.matching.similarity_join import cosine_pairs
+from riskframe.matching.similarity_join import cosine_pairs, with_both_sides
+from riskframe.operators.dedupe import best_with_count
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.storage.scratch import materialize
 
+# Texts whose particulars agree this well are taken for retellings, to learn synonyms from.
+_RETOLD_FROM = 0.3
 
-def deduplicate_by_meaning(
+
+def label_incidents(
     events: DataFrame,
     embed: Embedder | None = None,
-    min_meaning: float = 0.5,
-    min_particulars: float = 0.35,
+    min_meaning: float = 0.4,
+    min_particulars: float = 0.2,
     max_gap: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """The best report of each incident, with the ``report_count`` of all that tell it.
+    """The stored events, with a ``component`` that is equal for those that tell one incident.
 
     Two texts about a company, in any category, tell the same incident if three things hold. They
-    name the same particulars: the TF-IDF cosine of their uncommon words, such as places, people
-    and figures, is at least ``min_particulars``. They mean the same: the cosine of their
-    embeddings is at least ``min_meaning``. And they first appeared at most ``max_gap`` apart.
+    were published at most ``max_gap`` apart. They name the same particulars: the TF-IDF cosine of
+    their uncommon words, such as places, people and figures, is at least ``min_particulars``. And
+    they mean the same: the cosine of their embeddings is at least ``min_meaning``.
 
     Meaning alone would merge two strikes at different depots. Particulars also give the join its
     keys, so only texts that have a candidate are embedded, which matters if ``embed`` is a large
@@ -34,21 +39,33 @@ def deduplicate_by_meaning(
     """
     event_count = events.count()
     common = common_from(event_count)
-    embed = embed or learn_embedder(events, common_words(events, common // 4 + 1))
+    corpus = Corpus(events, F.lower("company_name"), differ_by=["category"])
+    dated = events.select(
+        "stored_id", F.unix_seconds("published_at").alias("time"), F.col("description").alias("text")
+    )
+    pairs = cosine_pairs(corpus, event_count, min_particulars, max_frequency=common)
+    pairs = materialize(
+        with_both_sides(pairs, dated).where(
+            F.abs(F.col("left_time") - F.col("right_time")) <= max_gap.total_seconds()
+        )
+    )
 
-    corpus = Corpus(events, F.lower("company_name"))
-    pairs = materialize(cosine_pairs(corpus, event_count, min_particulars, max_frequency=common))
-    paired_ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("stored_id")).distinct()
+    if embed is None:
+        frequencies = common_words(events, common // 8 + 2)
+        weights = {word: log((event_count + 1) / count) for word, count in frequencies.items()}
+        embed = learn_embedder(pairs.where(F.col("similarity") >= _RETOLD_FROM), weights)
+    paired = pairs.select(F.explode(F.array("left_id", "right_id")).alias("stored_id")).distinct()
     embedded = materialize(
-        events.join(paired_ids, "stored_id", "left_semi").select(
-            "stored_id", F.unix_seconds("published_at").alias("time"), embed(F.col("description")).alias("vector")
+        dated.join(paired, "stored_id", "left_semi").select(
+            "stored_id", embed(F.col("text")).alias("vector")
         )
     )
-    for side in ("left", "right"):
-        pairs = pairs.join(embedded.toDF(f"{side}_id", f"{side}_time", f"{side}_vector"), f"{side}_id")
-
-    products = F.zip_with("left_vector", "right_vector", lambda a, b: a * b)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    close_in_time = F.abs(F.col("left_time") - F.col("right_time")) <= max_gap.total_seconds()
-    same = pairs.where(close_in_time & (cosine >= min_meaning))
-    return best_of_linked(corpus, same, "stored_id", *EVENT_FIELDS)
+    same = with_both_sides(pairs, embedded).where(dot("left_vector", "right_vector") >= min_meaning)
+    return corpus.chained_by(same)
+
+
+def deduplicate_by_meaning(events: DataFrame, embed: Embedder | None = None) -> DataFrame:
+    """The best report of each incident, with the ``report_count`` of all that tell it."""
+    incidents = label_incidents(events, embed)
+    best = best_with_count(incidents, "component", ["stored_id", *EVENT_FIELDS], ["stored_id"])
+    return best.drop("component")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.matching.components import with_component
-from riskframe.operators.skew import first_rows, join_skewed
+from riskframe.operators.skew import fan_out, first_rows, join_skewed
 from riskframe.reports.spellings import company_key_counts
 from riskframe.storage.scratch import materialize
 
@@ -38,7 +38,7 @@ def name_clusters(records: DataFrame, min_length: int = 8) -> DataFrame:
     Keys shorter than ``min_length`` stand alone, since for them one edit makes another name.
     """
     keys = materialize(company_key_counts(records).withColumn("key_id", F.monotonically_increasing_id()))
-    links = _one_edit_links(_fanned_out(keys).where(F.length("company_key") >= min_length))
+    links = _one_edit_links(fan_out(keys, "company_key").where(F.length("company_key") >= min_length))
     clustered = with_component(keys, "key_id", links, spread_by="key_id")
     most_frequent_first = F.struct(-F.col("record_count"), "company_key")
     clusters = clustered.groupBy("component").agg(
@@ -51,17 +51,11 @@ def name_clusters(records: DataFrame, min_length: int = 8) -> DataFrame:
     )
 
 
-def _fanned_out(keys: DataFrame) -> DataFrame:
-    """The keys dealt to all shuffle partitions, ahead of a step that multiplies them."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.repartition(partitions, "company_key")
-
-
 def _with_damaged_segments(keys: DataFrame) -> DataFrame:
     """One row for each choice of two segments, ``first`` and ``second``."""
     last = F.lit(_SEGMENTS - 1)
     return (
-        _fanned_out(keys)
+        fan_out(keys, "company_key")
         .withColumn("first", F.explode(F.sequence(F.lit(0), last - 1)))
         .withColumn("second", F.explode(F.sequence(F.col("first") + 1, last)))
     )

@@ -13,9 +13,10 @@ the second common word, which keeps the groups small.
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import array_sum, sums_to_end
 from riskframe.functions.reuse import pinned
 from riskframe.matching.corpus import Corpus
 from riskframe.operators.skew import join_skewed
@@ -86,14 +87,21 @@ def _meetings(signatures: DataFrame, offer_from: float, *carried: str) -> DataFr
     return met.where("text_id != partner_text_id")
 
 
-def _side_by_side(meetings: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
-    """Each pair once, as ``left_id`` and ``right_id``, with the given columns of both texts."""
+def _candidates(meetings: DataFrame) -> DataFrame:
+    """Each pair that met, once, with the lower id as ``left_id``."""
     ids = ("text_id", "partner_text_id")
     pairs = meetings.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
-    pairs = materialize(pairs.distinct())
+    return materialize(pairs.distinct())
+
+
+def with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the details of both events of each pair, as ``left_<column>`` and ``right_<column>``.
+
+    The first column of ``details`` is the id that ``left_id`` and ``right_id`` stand for.
+    """
     for side in ("left", "right"):
-        renamed = (F.col(name).alias(f"{side}_{name}") for name in columns)
-        pairs = pairs.join(texts.select(F.col("text_id").alias(f"{side}_id"), *renamed), f"{side}_id")
+        one_side = details.toDF(*(f"{side}_{name}" for name in ("id", *details.columns[1:])))
+        pairs = pairs.join(one_side, f"{side}_id")
     return pairs
 
 
@@ -122,7 +130,7 @@ def jaccard_pairs(corpus: Corpus, threshold: float) -> DataFrame:
     either = F.size("left_terms") + F.size("right_terms") - shared
     exact = Fraction(threshold).limit_denominator()
     return (
-        _side_by_side(meetings, corpus.texts, "block", "terms")
+        with_both_sides(_candidates(meetings), corpus.texts.select("text_id", "block", "terms"))
         .where("left_block = right_block")
         .withColumn("shared", pinned(F.size(F.array_intersect("left_terms", "right_terms"))))
         .where(shared * exact.denominator >= either * exact.numerator)
@@ -146,23 +154,20 @@ def cosine_pairs(
     occurrences = corpus.occurrences()
     if max_frequency is not None:
         occurrences = occurrences.where(F.col("frequency") <= max_frequency)
-    weight = F.count("*") * (1 + F.log((1 + event_count) / (1 + F.col("frequency"))))
-    common_to_rare = Window.partitionBy("text_id").orderBy(F.desc("frequency"), F.desc("term"))
-    squares = F.sum(F.col("weight") ** 2)
+    weight = F.col("count") * (1 + F.log((1 + event_count) / (1 + F.col("frequency"))))
     texts = materialize(
-        occurrences.repartition("text_id")
-        .groupBy("text_id", "block_hash", "term", "frequency")
-        .agg(weight.alias("weight"))
-        .withColumn("rest", squares.over(common_to_rare.rowsBetween(Window.unboundedPreceding, 0)))
+        occurrences.withColumn("weight", weight)
         .groupBy("text_id", "block_hash")
-        .agg(*_rare_to_common("weight", "rest"), squares.alias("square"))
-        .withColumns({f"{name}s": F.col("words")[name] for name in ("term", "weight", "rest")})
+        .agg(*_rare_to_common("weight"))
+        .withColumns({"terms": F.col("words.term"), "weights": F.col("words.weight")})
+        .withColumn("rests", sums_to_end(F.transform("weights", lambda value: value * value)))
+        .withColumn("square", F.col("rests")[0])
         .drop("words")
     )
     signatures = _signatures(
         texts,
         lambda at: F.get("weights", at) ** 2 / F.col("square"),
-        lambda at: F.coalesce(F.get("rests", at), F.lit(0)) / F.col("square"),
+        lambda at: F.get("rests", at) / F.col("square"),
         threshold**2,
     )
     # The squared cosine is at most the product of the two reaches; the larger one offers.
@@ -173,10 +178,10 @@ def cosine_pairs(
 
     left, right = (F.map_from_arrays(f"{side}_terms", f"{side}_weights") for side in ("left", "right"))
     products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+    dot = array_sum(F.map_values(products))
     cosine = F.least(dot / F.sqrt(F.col("left_square") * F.col("right_square")), F.lit(1.0))
     return (
-        _side_by_side(meetings, texts, "block_hash", "terms", "weights", "square")
+        with_both_sides(_candidates(meetings), texts)
         .where("left_block_hash = right_block_hash")
         .select(
             F.col("left_block_hash").alias("block"),

@@ -38,11 +38,26 @@ def preference(arrival: Sequence[Column | str] = BY_RECORD_ID) -> Column:
     return F.struct(*_criteria(arrival))
 
 
-def best_report(*columns: Column | str, arrival: Sequence[Column | str] = BY_RECORD_ID) -> Column:
+def best_report(*columns: str, arrival: Sequence[Column | str] = BY_RECORD_ID) -> Column:
     """Aggregate: a struct of the given columns from the group's best report."""
     return F.min_by(F.struct(*columns), preference(arrival))
 
 
+def best_with_count(
+    reports: DataFrame,
+    group: str,
+    columns: Sequence[str],
+    arrival: Sequence[Column | str] = BY_RECORD_ID,
+) -> DataFrame:
+    """For each group, the given columns of its best report and its ``report_count``.
+
+    Unlike :func:`keep_best`, this also works on a stream.
+    """
+    best = best_report(*columns, arrival=arrival).alias("best")
+    counted = reports.groupBy(group).agg(best, F.count("*").alias("report_count"))
+    return counted.select(group, "best.*", "report_count")
+
+
 def keep_best(
     reports: DataFrame, group: str, arrival: Sequence[Column | str] = BY_RECORD_ID
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import shuffle_partitions
 from riskframe.storage.scratch import materialize, materialized_bytes
 
 _SALTS_PER_PARTITION = 4
@@ -24,7 +25,8 @@ def _is_hot(rows: DataFrame, on: Sequence[str], share: float) -> Column:
     """A test for the keys that hold more than ``share`` of the rows; there are few by nature."""
     if rows.isStreaming:
         return F.lit(True)
-    key = F.xxhash64(*on)
+    # Equal values hash alike only in the same type, which the other side's key may not have.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     return key.isin(rows.select(key.alias("key")).stat.freqItems(["key"], share).first()[0])
 
 
@@ -42,7 +44,7 @@ def join_skewed(
     if materialized_bytes(other) <= _broadcast_limit(spark):
         return rows.join(F.broadcast(other), list(on), how)
 
-    salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     is_hot = _is_hot(rows, on, max(1 / salts, _MIN_HOT_SHARE))
     fan_out = F.when(is_hot, salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), fan_out))
@@ -50,6 +52,14 @@ def join_skewed(
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def fan_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows to all shuffle partitions, ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would leave such a step to a few of them.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*by))
+
+
 def sum_before(column: Column | str, group: Sequence[str], order: str) -> Column:
     """The sum over a group's earlier rows. One task sees the whole group, so keep it bounded."""
     earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schemas
-from riskframe.operators.dedupe import best_report, keep_best, preference, with_event_key
+from riskframe.operators.dedupe import best_with_count, keep_best, preference, with_event_key
 from riskframe.operators.validation import check_records, rejected_records, valid_events
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.session import run_together
@@ -49,15 +49,13 @@ class EventStore:
 
     def load(self, stored_events: DataFrame) -> None:
         """Fill an empty store with events from earlier loads, whose copies compete too."""
-        best = (
-            _reports(stored_events, "stored", "stored_id")
-            .groupBy("event_key")
-            .agg(
-                best_report(*_REPORT, arrival=["origin_id"]).alias("best"),
-                (F.count("*") > 1).alias("displaced_copies"),
-            )
+        reports = _reports(stored_events, "stored", "stored_id")
+        rows = best_with_count(reports, "event_key", _REPORT, ["origin_id"]).select(
+            "event_key",
+            *_REPORT,
+            F.lit("kept").alias("action"),
+            (F.col("report_count") > 1).alias("displaced_copies"),
         )
-        rows = best.select("event_key", "best.*", F.lit("kept").alias("action"), "displaced_copies")
         self._events.replace(rows, LOAD_VERSION)
 
     def merge(self, raw: DataFrame, version: int | None = None) -> int:

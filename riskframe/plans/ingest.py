@@ -1,19 +1,23 @@
 """The ingest: from feed pulls and CSV files to rejects, events, profiles and a run summary."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe import rules
+from riskframe import rules, schemas
 from riskframe.functions.dates import as_of_date
-from riskframe.plans.publish import RecordCounts, publish_clean, publish_scores
+from riskframe.plans.publish import RecordCounts, publish_clean, publish_overview, publish_scores
 from riskframe.plans.results import Results
-from riskframe.reports.ratings import score_summary, top_companies
 from riskframe.session import run_together
 from riskframe.sources.collect import COLLECTION_ORDER, collect_records
+from riskframe.sources.csv_files import read_csv_files
+from riskframe.sources.feed_client import FeedClient
+from riskframe.sources.live_feed import fetch_responses
+from riskframe.sources.snapshots import read_snapshot_files
 from riskframe.sources.tables import read_table
 from riskframe.storage import files
 from riskframe.storage.scratch import materialize
@@ -38,6 +42,34 @@ class IngestInputs:
             read_table(spark, data_dir, "csv_files"),
         )
 
+    @classmethod
+    def from_sources(
+        cls,
+        spark: SparkSession,
+        feed_url: str | None = None,
+        health_url: str | None = None,
+        backup_path: str | None = None,
+        csv_paths: Sequence[str] = (),
+        client: FeedClient | None = None,
+    ) -> "IngestInputs":
+        """One pull of the live feed, made now, with its backup file and the CSV files.
+
+        Without a ``feed_url`` the feed counts as down, so the backup is used.
+        """
+        pull = spark.range(1, numPartitions=1).toDF("pull_id")
+        if feed_url:
+            urls = {"url": F.lit(feed_url), "health_url": F.lit(health_url or feed_url)}
+            responses = fetch_responses(pull.withColumns(urls), client)
+        else:
+            unanswered = pull.withColumn("page", F.lit(rules.HEALTH_CHECK_PAGE))
+            no_responses = files.empty_frame(spark, schemas.TABLES["feed_responses"])
+            responses = no_responses.unionByName(unanswered, allowMissingColumns=True)
+        backup = read_snapshot_files(spark, [backup_path] if backup_path else [])
+        if len(backup.inputFiles()) > 1:
+            raise ValueError(f"a pull has one backup file, but {backup_path} holds several")
+        snapshots = backup.withColumn("pull_id", F.lit(0).cast("bigint"))
+        return cls(responses, snapshots, read_csv_files(spark, csv_paths))
+
     def land(self) -> DataFrame:
         """Unpack all records into a scratch table, so that later steps need not parse again."""
         return materialize(collect_records(self.responses, self.snapshots, self.csv_files))
@@ -61,7 +93,7 @@ def _saved_counts(results: Results) -> RecordCounts | None:
 
 
 def run_ingest(
-    inputs: IngestInputs,
+    get_inputs: Callable[[], IngestInputs],
     results: Results,
     as_of: date | str | None = rules.DEFAULT_AS_OF,
     *,
@@ -71,24 +103,19 @@ def run_ingest(
     """Run the ingest, replacing earlier results, and return its one-row summary.
 
     With ``resume``, clean events that an earlier run saved completely are scored as they are and
-    the inputs stay unread. An empty ``as_of`` means today in UTC.
+    ``get_inputs`` is never called. An empty ``as_of`` means today in UTC.
     """
     spark = results.spark
     day = as_of_date(as_of)
     counts = _saved_counts(results) if resume else None
     if counts is None:
-        counts = collect_and_clean(inputs, results)
+        counts = collect_and_clean(get_inputs(), results)
     else:
         log.info("resuming from the saved clean events")
         results.write_progress({"status": "cleaned", **asdict(counts)})
 
     profiles = publish_scores(results.clean_events(), results, day, top_k)
-    companies, *_ = run_together(
-        spark,
-        profiles.count,
-        lambda: files.write(score_summary(profiles), results.path("score_statistics"), "json"),
-        lambda: files.write(top_companies(profiles), results.path("top_companies"), "json"),
-    )
+    companies, _ = run_together(spark, profiles.count, lambda: publish_overview(profiles, results))
 
     totals = {**asdict(counts), "companies_processed": companies}
     results.write_progress({"status": "completed", "as_of": day.isoformat(), **totals})

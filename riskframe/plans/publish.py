@@ -14,6 +14,7 @@ from riskframe.operators.dedupe import BY_RECORD_ID, deduplicate
 from riskframe.operators.scoring import company_profiles, score_events
 from riskframe.operators.validation import check_records, rejected_records, valid_events
 from riskframe.plans.results import Results
+from riskframe.reports.ratings import score_summary, top_companies
 from riskframe.session import run_together
 
 log = logging.getLogger(__name__)
@@ -76,3 +77,12 @@ def publish_scores(
         lambda: results.write_scored_events(score_events(events, day)),
     )
     return profiles
+
+
+def publish_overview(profiles: DataFrame, results: Results) -> None:
+    """Save the statistics of the company scores and the ten riskiest companies."""
+    run_together(
+        results.spark,
+        lambda: results.write_report("score_statistics", score_summary(profiles)),
+        lambda: results.write_report("top_companies", top_companies(profiles)),
+    )

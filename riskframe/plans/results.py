@@ -94,6 +94,10 @@ class Results:
         export = self._read("profiles_csv", "csv", _PROFILE_AS_TEXT)
         return export.withColumn("company_name", or_empty("company_name"))
 
+    def write_report(self, name: str, report: DataFrame) -> None:
+        """Save a report as JSON."""
+        files.write(report, self.path(name), "json")
+
     def write_progress(self, progress: Mapping[str, object]) -> None:
         """Record how far the run has come."""
         filesystem.write_text(self.spark, self.path("progress.json"), json.dumps(progress, indent=2))

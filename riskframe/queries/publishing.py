@@ -1,6 +1,7 @@
 """Jobs that publish scores and profiles, and keep them up to date."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def ingest_full_refresh(
 ) -> DataFrame:
     """Run the whole ingest over the archived pulls and files, and return its summary."""
     results = Results(spark, inputs.output_folder(spark, output))
-    return run_ingest(IngestInputs.from_tables(spark, data_dir), results, as_of)
+    return run_ingest(partial(IngestInputs.from_tables, spark, data_dir), results, as_of)
 
 
 def ingest_resume_after_stop(
@@ -36,11 +37,11 @@ def ingest_resume_after_stop(
 ) -> DataFrame:
     """Run the ingest in two sittings, the second from saved clean events; return the profiles."""
     folder = inputs.output_folder(spark, output)
-    archive = IngestInputs.from_tables(spark, data_dir)
-    collect_and_clean(archive, Results(spark, folder))
+    get_inputs = partial(IngestInputs.from_tables, spark, data_dir)
+    collect_and_clean(get_inputs(), Results(spark, folder))
 
     restarted = Results(spark, folder)
-    run_ingest(archive, restarted, resume=True)
+    run_ingest(get_inputs, restarted, resume=True)
     return restarted.profiles()
 
 

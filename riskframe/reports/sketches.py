@@ -82,6 +82,8 @@ def heavy_companies(records: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "key", counters).alias("sketch"),
             F.count("*").alias("records"),
         )
+        # Without a grouping key, Spark would also try to combine no sketches at all, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
             F.sum("records").alias("total_records"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe import rules
+from riskframe.functions.arrays import array_sum
 from riskframe.functions.dates import utc_date
 from riskframe.functions.reuse import pinned
 from riskframe.functions.scoring import (
@@ -77,7 +78,7 @@ def score_history(
 
     def rating(as_of: Column) -> Column:
         known = _published_by(as_of)
-        count = F.aggregate(known["event_count"], F.lit(0).cast("long"), lambda total, n: total + n)
+        count = array_sum(known["event_count"], "bigint")
         return F.struct(
             as_of.alias("as_of"),
             _score_on(known, as_of, top_k).alias("risk_score"),

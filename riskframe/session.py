@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 
 def get_session(app_name: str = "riskframe") -> SparkSession:
     """The running session, or a new one configured by ``spark-submit`` and Spark's defaults."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

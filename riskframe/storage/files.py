@@ -16,12 +16,13 @@ Schema = StructType | str
 SUCCESS_MARKER = "_SUCCESS"
 
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
+JSON_OPTIONS = {**_ISO_UTC, "ignoreNullFields": "false"}
 
 # Options under which values come back as they were written. Times keep whole seconds.
 _OPTIONS = {
     "parquet": {},
     "text": {},
-    "json": {**_ISO_UTC, "ignoreNullFields": "false"},
+    "json": JSON_OPTIONS,
     "csv": {
         **_ISO_UTC,
         "header": "true",
@@ -70,7 +71,7 @@ def write_json_arrays(frame: DataFrame, path: str, key: str, rows_per_file: int
     Rows are dealt to the files by their unique ``key``, about ``rows_per_file`` to each.
     """
     file_count = max(1, ceil(frame.count() / rows_per_file))
-    rows = F.collect_list(F.to_json(F.struct(*frame.columns), _OPTIONS["json"]))
+    rows = F.collect_list(F.to_json(F.struct(*frame.columns), JSON_OPTIONS))
     arrays = frame.groupBy(F.pmod(F.xxhash64(key), F.lit(file_count))).agg(
         F.concat(F.lit("[\n"), F.array_join(rows, ",\n"), F.lit("\n]")).alias("text")
     )

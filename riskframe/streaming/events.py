@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe import rules, schemas
-from riskframe.operators.dedupe import KEY_PARTS, best_report, with_event_key
+from riskframe.operators.dedupe import KEY_PARTS, best_with_count, with_event_key
 from riskframe.operators.validation import validate
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
 from riskframe.plans.profile_store import profile_table, refresh_profiles
@@ -25,15 +25,9 @@ class BestEvents(StreamJob):
         self._events = UpsertTable(spark, self._path("events"), schema, ["event_key"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = (
-            with_event_key(validate(stream))
-            .groupBy("event_key")
-            .agg(
-                best_report("record_id", *schemas.EVENT_FIELDS).alias("best"),
-                F.count("*").alias("reports"),
-            )
-        )
-        return upsert_into(self._events, events.select("event_key", "best.*", "reports"))
+        reports = with_event_key(validate(stream))
+        events = best_with_count(reports, "event_key", ["record_id", *schemas.EVENT_FIELDS])
+        return upsert_into(self._events, events.withColumnRenamed("report_count", "reports"))
 
     def result(self) -> DataFrame:
         """The winners, each with its event's number of ``reports``."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskframe.session import settings
+from riskframe.session import settings, shuffle_partitions
 from riskframe.storage import filesystem
 from riskframe.storage.tables import AppendTable, UpsertTable
 
@@ -85,6 +85,6 @@ def first_of_each(stream: DataFrame, key: str, spread_by: Column) -> DataFrame:
     ``dropDuplicates`` sends all of a key's rows to one task. A first pass over salted keys thins
     them out to at most one for each shuffle partition.
     """
-    salts = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(stream.sparkSession)
     salted = stream.withColumn("_salt", F.pmod(spread_by, F.lit(salts)))
     return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])

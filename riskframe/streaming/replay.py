@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import or_empty
+from riskframe.session import settings
 from riskframe.sources.deliveries import watch_deliveries
 from riskframe.storage import filesystem
 from riskframe.storage.scratch import scratch_path
@@ -13,6 +14,8 @@ from riskframe.streaming.job import StreamJob
 
 BATCHES = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Replay:
     """Archived data, cut into batches that are delivered to a watched folder one by one."""
@@ -53,9 +56,12 @@ class Replay:
         """
         stream = self.stream() if stream is None else stream
         batches = filesystem.matching(self._spark, filesystem.join(self._archive, "batch=*"))
-        for number, batch in enumerate(sorted(batches)):
-            filesystem.rename(self._spark, batch, filesystem.join(self._inbox, str(number)))
-            job.catch_up(stream)
+        # By default Spark lists many files with a task for each.
+        listing = {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}
+        with settings(self._spark, listing):
+            for number, batch in enumerate(sorted(batches)):
+                filesystem.rename(self._spark, batch, filesystem.join(self._inbox, str(number)))
+                job.catch_up(stream)
         return job.result()
 
 
