@@ -117,7 +117,7 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--resume", action="store_true", help="go on from saved clean events")
     for scoring in (ingest, command("rescore", _rescore)):
         scoring.add_argument("--as-of", default=rules.DEFAULT_AS_OF, help="a date; '' means today")
-        scoring.add_argument("--top-k", type=int, default=rules.TOP_EVENTS, help="events to average")
+        scoring.add_argument("--top-k", type=int, default=rules.TOP_EVENTS, help="events averaged")
 
     companies = command("companies", _companies)
     companies.add_argument("--risk-level")

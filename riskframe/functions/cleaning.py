@@ -61,7 +61,7 @@ def clean_category(category: Column) -> Column:
     aliases = _literal_map(_CATEGORY_OF_ALIAS)
 
     def resolve(text: Column) -> Column:
-        partial = F.map_filter(aliases, lambda alias, _: text.contains(alias) | alias.contains(text))
+        partial = F.map_filter(aliases, lambda key, _: text.contains(key) | key.contains(text))
         return F.coalesce(F.try_element_at(aliases, text), F.get(F.map_values(partial), 0))
 
     is_canonical = category.isin(*rules.CATEGORIES)

@@ -18,9 +18,12 @@ def age_in_days(published_at: Column | str, as_of: date | Column) -> Column:
     return F.datediff(F.lit(as_of), utc_date(published_at))
 
 
-def by_age(age: Column, fresh: Column | float, recent: Column | float, old: Column | float) -> Column:
+def by_age(
+    age: Column, fresh: Column | float, recent: Column | float, old: Column | float
+) -> Column:
     """Choose a value by age band. Future events count as fresh."""
-    return F.when(age <= rules.FRESH_DAYS, fresh).when(age <= rules.RECENT_DAYS, recent).otherwise(old)
+    young = F.when(age <= rules.FRESH_DAYS, fresh).when(age <= rules.RECENT_DAYS, recent)
+    return young.otherwise(old)
 
 
 def recency_weight(age: Column) -> Column:

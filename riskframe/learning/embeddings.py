@@ -82,7 +82,7 @@ def learn_embedder(
     def embed_words(texts: pa.Array) -> pa.Array:
         word = pc.index_in(texts.flatten(), vocabulary).fill_null(-1).to_numpy()
         text, word = pc.list_parent_indices(texts).to_numpy()[word >= 0], word[word >= 0]
-        sums = np.column_stack([np.bincount(text, axis[word], len(texts)) for axis in word_vectors.T])
+        sums = np.array([np.bincount(text, axis[word], len(texts)) for axis in word_vectors.T]).T
         units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
         offsets = np.arange(len(texts) + 1) * dimensions
         return pa.ListArray.from_arrays(offsets, units.astype(np.float32).ravel())

@@ -10,6 +10,7 @@ from riskframe.functions.dates import SECONDS_PER_DAY
 from riskframe.functions.text import or_empty, words
 from riskframe.learning.logistic import fit_logistic
 from riskframe.learning.vocabulary import common_from, common_words
+from riskframe.matching.signatures import paired_events
 from riskframe.operators.skew import join_skewed
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.session import run_together
@@ -22,15 +23,15 @@ def _comparable(events: DataFrame, pairs: DataFrame) -> DataFrame:
     remover = StopWordsRemover(
         inputCol="words", outputCol="distinctive", stopWords=common, caseSensitive=True
     )
-    paired_ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("stored_id")).distinct()
-    paired = events.join(paired_ids, "stored_id", "left_semi")
     event = F.struct(
         *(field for field in EVENT_FIELDS if field != "description"),
         "words",
         "distinctive",
         F.xxhash64(*EVENT_FIELDS).alias("content_hash"),
     )
-    worded = paired.withColumn("words", F.array_distinct(words("description")))
+    worded = paired_events(events, pairs).withColumn(
+        "words", F.array_distinct(words("description"))
+    )
     return materialize(remover.transform(worded).select("stored_id", event.alias("event")))
 
 
@@ -38,7 +39,8 @@ def _features(left: Column, right: Column) -> dict[str, Column]:
     """Measures of likeness, none of which depends on which event is which."""
 
     def same(field: str) -> Column:
-        return (or_empty(left[field]) != "") & F.lower(left[field]).eqNullSafe(F.lower(right[field]))
+        own, other = F.lower(or_empty(left[field])), F.lower(or_empty(right[field]))
+        return (own != "") & (own == other)
 
     def gap(a: Column, b: Column) -> Column:
         return F.abs(a - b)

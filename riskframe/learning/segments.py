@@ -15,7 +15,7 @@ _DECIMALS = 12
 
 
 def _nearest(centres: _Centres) -> Column:
-    """A struct of the ``distance`` from a row's ``mix`` to its nearest centre, and that ``segment``."""
+    """The ``distance`` from a row's ``mix`` to its nearest centre, and that ``segment``."""
 
     def measured(centre: Column, segment: Column) -> Column:
         squares = F.zip_with("mix", centre, lambda own, other: (own - other) * (own - other))

@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.arrays import array_sum
+from riskframe.functions.arrays import dot
 from riskframe.functions.text import words
 from riskframe.learning.vocabulary import common_from, common_words
 from riskframe.storage.scratch import materialize
@@ -69,13 +69,13 @@ def tag_topics(events: DataFrame, topics: int = 48, seed: int = 0) -> DataFrame:
     )
 
     own = F.unwrap_udt("features")
-    products = F.zip_with(own["indices"], own["values"], lambda at, value: F.get("direction", at) * value)
-    fit = F.when(has_theme, array_sum(products))
+    theme_weights = F.transform(own["indices"], lambda at: F.get("direction", at))
+    fit = F.when(has_theme, F.round(dot(own["values"], theme_weights), 6))
     return (
         model.transform(vectors)
         .withColumn("topic_id", F.when(has_theme, F.col("prediction")))
         .join(F.broadcast(events.sparkSession.createDataFrame(themes)), "topic_id", "left")
-        .select("stored_id", "category", "topic_id", "topic_label", F.round(fit, 6).alias("topic_fit"))
+        .select("stored_id", "category", "topic_id", "topic_label", fit.alias("topic_fit"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.text import words
 
-_MIN_SHARE = 0.002
+_MIN_SHARE = 0.0005
 # An incident is retold a few times, so in a small store even its names reach a sizeable share.
 _MIN_EVENTS = 6
 

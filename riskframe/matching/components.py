@@ -11,29 +11,30 @@ from pyspark.sql import functions as F
 from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 250_000
+
+_ENDS = ("left_id", "right_id")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours with the lowest random priority."""
-    ends = links.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
-    left, right = F.xxhash64(F.lit(seed), "left"), F.xxhash64(F.lit(seed), "right")
-    lower_end = F.when(left <= right, F.col("left")).otherwise(F.col("right"))
-    return ends.groupBy("node").agg(F.min_by(lower_end, F.least(left, right)).alias("leader"))
+    left, right = (F.xxhash64(F.lit(seed), end) for end in _ENDS)
+    lower_end = F.when(left <= right, F.col("left_id")).otherwise(F.col("right_id"))
+    return (
+        links.withColumn("node", F.explode(F.array(*_ENDS)))
+        .groupBy("node")
+        .agg(F.min_by(lower_end, F.least(left, right)).alias("leader"))
+    )
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain once every node is merged into its leader."""
-    for end, other_end in (("left", "right"), ("right", "left")):
-        led = join_skewed(links.withColumnRenamed(end, "node"), leaders, ["node"], spread_by=other_end)
-        links = led.select("block", other_end, F.col("leader").alias(end))
-    return (
-        links.where(F.col("left") != F.col("right"))
-        .select(
-            "block", F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        )
-        .distinct()
-    )
+    for end, other_end in (_ENDS, reversed(_ENDS)):
+        by_end = links.withColumnRenamed(end, "node")
+        led = join_skewed(by_end, leaders, ["node"], spread_by=other_end)
+        links = led.select("block", other_end, F.col("leader").alias(end)).distinct()
+    ordered = links.withColumns({"left_id": F.least(*_ENDS), "right_id": F.greatest(*_ENDS)})
+    return ordered.where("left_id != right_id").distinct()
 
 
 def _label_blocks(links: DataFrame, tasks: int) -> DataFrame:
@@ -43,7 +44,7 @@ def _label_blocks(links: DataFrame, tasks: int) -> DataFrame:
         batches = list(batches)
         if not batches:
             return
-        ends = pa.concat_arrays([batch[end] for end in ("left", "right") for batch in batches])
+        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in batches])
         nodes = ends.dictionary_encode()
         left, right = np.split(nodes.indices.to_numpy(), 2)
         root = np.arange(len(nodes.dictionary))
@@ -55,10 +56,10 @@ def _label_blocks(links: DataFrame, tasks: int) -> DataFrame:
             left, right = root[left][apart], root[right][apart]
         yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
 
-    node_type = links.schema["left"].dataType.simpleString()
+    node_type = links.schema["left_id"].dataType.simpleString()
     return (
         links.repartition(tasks, "block")
-        .select("left", "right")
+        .select(*_ENDS)
         .mapInArrow(label, f"node {node_type}, component {node_type}")
     )
 
@@ -66,13 +67,14 @@ def _label_blocks(links: DataFrame, tasks: int) -> DataFrame:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give every linked ``node`` a ``component``: one of the nodes that it is connected with.
 
-    ``links`` has the columns ``left`` and ``right``, and a ``block`` that no chain of links leaves
-    (a company, say, or a constant). Blocks are labelled in parallel, each within a task. While any
-    has more than ``links_per_task`` links, all nodes first merge into randomly chosen neighbours.
-    Each such pass removes a constant share of them, so even one long chain takes few passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    ``links`` has the columns ``left_id`` and ``right_id``, of any type, and a ``block`` that no
+    chain of links leaves (a company, say, or a constant). Blocks are labelled in parallel, each
+    within a task. While any has more than ``links_per_task`` links, all nodes first merge into
+    randomly chosen neighbours. Each such pass removes a constant share of them, so even one long
+    chain takes few (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    2020).
     """
-    links = materialize(links.select("block", "left", "right"))
+    links = materialize(links.select("block", *_ENDS))
     passes = []
     while True:
         sizes = links.groupBy("block").count()

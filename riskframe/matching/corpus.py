@@ -42,6 +42,7 @@ class Corpus:
         terms = F.transform(words("description"), lambda word: F.xxhash64(word))
         terms = F.sort_array(terms if count_repeats else F.array_distinct(terms))
         identity = ("block", "terms", *differ_by)
+        self._count_repeats = count_repeats
         self._columns = events.columns
         self._events = events.withColumns({"block": block, "terms": terms}).withColumns(
             {"text_hash": F.xxhash64(*identity), "text_check": F.hash(*identity)}
@@ -72,8 +73,7 @@ class Corpus:
 
     def chained_by(self, pairs: DataFrame) -> DataFrame:
         """The events, with a ``component`` that is equal where a chain of text pairs joins them."""
-        links = pairs.withColumnsRenamed({"left_id": "left", "right_id": "right"})
-        chained = with_component(self.members(), "text_id", links, spread_by="stored_id")
+        chained = with_component(self.members(), "text_id", pairs, spread_by="stored_id")
         return chained.select(*self._columns, "component")
 
     def occurrences(self, counted_from: int = 2) -> DataFrame:
@@ -81,23 +81,8 @@ class Corpus:
 
         A frequency below ``counted_from`` is given as 1, which keeps the table to join small.
         """
-        length = F.size("terms")
-        # Equal terms are neighbours, so a term's count is the distance to the next one's start.
-        starts = F.filter(
-            F.sequence(F.lit(0), length - 1),
-            lambda at: ~F.get("terms", at).eqNullSafe(F.get("terms", at - 1)),
-        )
-        next_start = F.coalesce(F.get("starts", F.col("number") + 1), length)
-        listed = (
-            self.texts.withColumn("starts", pinned(starts))
-            .select("*", F.posexplode("starts").alias("number", "start"))
-            .select(
-                "text_id",
-                "copies",
-                F.xxhash64("block").alias("block_hash"),
-                F.get("terms", "start").alias("term"),
-                (next_start - F.col("start")).alias("count"),
-            )
+        listed = self._counted_terms().select(
+            "text_id", "copies", F.xxhash64("block").alias("block_hash"), "term", "count"
         )
         frequencies = (
             listed.groupBy("term")
@@ -106,3 +91,18 @@ class Corpus:
         )
         counted = join_skewed(listed, frequencies, ["term"], "left", spread_by="text_id")
         return counted.fillna(1, ["frequency"])
+
+    def _counted_terms(self) -> DataFrame:
+        if not self._count_repeats:
+            return self.texts.withColumns({"term": F.explode("terms"), "count": F.lit(1)})
+        # Equal terms are neighbours, so a term's count is the distance to the next one's start.
+        starts = F.filter(
+            F.sequence(F.lit(0), F.size("terms") - 1),
+            lambda at: ~F.get("terms", at).eqNullSafe(F.get("terms", at - 1)),
+        )
+        next_start = F.coalesce(F.get("starts", F.col("number") + 1), F.size("terms"))
+        return (
+            self.texts.withColumn("starts", pinned(starts))
+            .select("*", F.posexplode("starts").alias("number", "start"))
+            .withColumns({"term": F.get("terms", "start"), "count": next_start - F.col("start")})
+        )

@@ -10,7 +10,8 @@ from riskframe.functions.arrays import dot
 from riskframe.learning.embeddings import Embedder, learn_embedder
 from riskframe.learning.vocabulary import common_from, common_words
 from riskframe.matching.corpus import Corpus
-from riskframe.matching.similarity_join import cosine_pairs, with_both_sides
+from riskframe.matching.cosine import cosine_pairs
+from riskframe.matching.signatures import paired_events, with_both_sides
 from riskframe.operators.dedupe import best_with_count
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.storage.scratch import materialize
@@ -41,7 +42,9 @@ def label_incidents(
     common = common_from(event_count)
     corpus = Corpus(events, F.lower("company_name"), differ_by=["category"])
     dated = events.select(
-        "stored_id", F.unix_seconds("published_at").alias("time"), F.col("description").alias("text")
+        "stored_id", F.unix_seconds(
+            "published_at"
+        ).alias("time"), F.col("description").alias("text")
     )
     pairs = cosine_pairs(corpus, event_count, min_particulars, max_frequency=common)
     pairs = materialize(
@@ -51,14 +54,11 @@ def label_incidents(
     )
 
     if embed is None:
-        frequencies = common_words(events, common // 8 + 2)
+        frequencies = common_words(events, common // 3)
         weights = {word: log((event_count + 1) / count) for word, count in frequencies.items()}
         embed = learn_embedder(pairs.where(F.col("similarity") >= _RETOLD_FROM), weights)
-    paired = pairs.select(F.explode(F.array("left_id", "right_id")).alias("stored_id")).distinct()
     embedded = materialize(
-        dated.join(paired, "stored_id", "left_semi").select(
-            "stored_id", embed(F.col("text")).alias("vector")
-        )
+        paired_events(dated, pairs).select("stored_id", embed(F.col("text")).alias("vector"))
     )
     same = with_both_sides(pairs, embedded).where(dot("left_vector", "right_vector") >= min_meaning)
     return corpus.chained_by(same)

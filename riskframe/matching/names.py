@@ -22,13 +22,16 @@ def _one_edit_links(keys: DataFrame) -> DataFrame:
     slot = F.col("slot")
     before = F.left("company_key", F.shiftright(slot, 1))
     after = F.substr("company_key", F.shiftright(slot + 1, 1) + 1)
-    patterns = keys.withColumn(
-        "slot", F.explode(F.sequence(F.lit(0), 2 * F.length("company_key")))
-    ).select("key_id", F.xxhash64(before, after).alias("hash"), F.hash(before, after).alias("check"))
-    first = F.min("key_id").over(Window.partitionBy("hash", "check"))
+    first = F.min("key_id").over(Window.partitionBy("pattern_hash", "pattern_check"))
     return (
-        patterns.select(F.lit(0).alias("block"), first.alias("left"), F.col("key_id").alias("right"))
-        .where("left != right")
+        fan_out(keys, "company_key")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("company_key"))))
+        .withColumn("pattern_hash", F.xxhash64(before, after))
+        .withColumn("pattern_check", F.hash(before, after))
+        .select(
+            F.lit("all").alias("block"), first.alias("left_id"), F.col("key_id").alias("right_id")
+        )
+        .where("left_id != right_id")
     )
 
 
@@ -37,8 +40,9 @@ def name_clusters(records: DataFrame, min_length: int = 8) -> DataFrame:
 
     Keys shorter than ``min_length`` stand alone, since for them one edit makes another name.
     """
-    keys = materialize(company_key_counts(records).withColumn("key_id", F.monotonically_increasing_id()))
-    links = _one_edit_links(fan_out(keys, "company_key").where(F.length("company_key") >= min_length))
+    numbered = company_key_counts(records).withColumn("key_id", F.monotonically_increasing_id())
+    keys = materialize(numbered)
+    links = _one_edit_links(keys.where(F.length("company_key") >= min_length))
     clustered = with_component(keys, "key_id", links, spread_by="key_id")
     most_frequent_first = F.struct(-F.col("record_count"), "company_key")
     clusters = clustered.groupBy("component").agg(

@@ -21,14 +21,15 @@ def record_clusters(valid: DataFrame) -> DataFrame:
     identified = records.where(F.col("event_id") != "")
     shared_ids = (
         identified.groupBy(*sender_id)
-        .agg(F.min("event_key").alias("left"), F.max("event_key").alias("last"))
-        .where("left != last")
+        .agg(F.min("event_key").alias("left_id"), F.max("event_key").alias("last"))
+        .where("left_id != last")
         .drop("last")
     )
     links = (
         join_skewed(identified, shared_ids, sender_id, spread_by="record_id")
-        .select(F.col("company_key").alias("block"), "left", F.col("event_key").alias("right"))
-        .where("left != right")
+        .withColumnsRenamed({"company_key": "block", "event_key": "right_id"})
+        .select("block", "left_id", "right_id")
+        .where("left_id != right_id")
         .distinct()
     )
 
@@ -42,7 +43,7 @@ def record_clusters(valid: DataFrame) -> DataFrame:
         )
         .where("cluster_size > 1")
     )
-    return join_skewed(clustered, clusters, ["component"], "left", spread_by="record_id").select(
+    return join_skewed(clustered, clusters, ["component"], "left_id", spread_by="record_id").select(
         "record_id",
         F.coalesce("cluster_id", "record_id").alias("cluster_id"),
         *(F.coalesce(count, F.lit(1)).alias(count) for count in ("cluster_size", "event_count")),

@@ -56,7 +56,8 @@ def find_events(
     if min_score is not None:
         scored = scored.where(F.col("event_risk_score") >= min_score)
     if country:
-        scored = scored.where(F.lower(or_empty("country")) == F.lower(clean_country(F.lit(country))))
+        wanted = F.lower(clean_country(F.lit(country)))
+        scored = scored.where(F.lower(or_empty("country")) == wanted)
 
     by_month = MONTH_COLUMN in scored.columns
     if start_date:

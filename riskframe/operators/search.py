@@ -80,7 +80,11 @@ def refused_searches(resolved: DataFrame) -> DataFrame:
 
 
 def _anchors(company: Column | str, country: Column | str) -> list[Column]:
-    return [F.concat(F.lit("company "), company), F.concat(F.lit("country "), country), F.lit("any")]
+    return [
+        F.concat(F.lit("company "), company),
+        F.concat(F.lit("country "), country),
+        F.lit("any"),
+    ]
 
 
 def match_events(scored: DataFrame, resolved: DataFrame, id_column: str = "stored_id") -> DataFrame:

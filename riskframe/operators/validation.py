@@ -41,7 +41,8 @@ def check_records(raw: DataFrame) -> DataFrame:
         parsing.parse_published_at("published_at").alias("published_at"),
     )
     failures = (F.when(fails(field), check) for check, field in CHECKED_FIELDS.items())
-    return raw.withColumn("parsed", pinned(parsed)).withColumn("failed_check", F.coalesce(*failures))
+    checked = raw.withColumn("parsed", pinned(parsed))
+    return checked.withColumn("failed_check", F.coalesce(*failures))
 
 
 def valid_events(checked: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from riskframe.storage.tables import UpsertTable
 def _changes_weight(earlier: date, later: date) -> Column:
     """Whether an event passes an age limit between two dates, as ranges that a scan can use."""
 
+    def older_than(days: int, on: date) -> Column:
+        return F.col("published_at") < datetime.combine(on - timedelta(days), time(), timezone.utc)
+
     def passes(limit: int) -> Column:
-        start, end = (
-            datetime.combine(day - timedelta(limit), time(), timezone.utc) for day in (earlier, later)
-        )
-        return (F.col("published_at") >= start) & (F.col("published_at") < end)
+        return ~older_than(limit, earlier) & older_than(limit, later)
 
     return passes(rules.FRESH_DAYS) | passes(rules.RECENT_DAYS)
 

@@ -35,9 +35,9 @@ def _reports(events: DataFrame, origin: str, id_column: str) -> DataFrame:
 class EventStore:
     """The best report of every event, by event key.
 
-    ``origin`` tells whether a report was loaded (``'stored'``) or merged in (``'new'``), and
-    ``action`` whether the loaded report was ``'kept'`` or ``'updated'`` or the event ``'inserted'``.
-    The store ends up the same however the new records are split into merges.
+    ``origin`` tells whether a report was loaded (``stored``) or merged in (``new``), and ``action``
+    whether the loaded report was ``kept`` or ``updated``, or the event ``inserted``. The store ends
+    up the same however the new records are split into merges.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -28,8 +28,7 @@ class RatingHistory:
     def backfill(self, events: DataFrame, until: date) -> None:
         """Compute and save all dates up to ``until`` in one pass. Later dates stay as they are."""
         history = score_history(events, self._start, until, self._step).hint("rebalance", "as_of")
-        writer = files.writer(history, "parquet").partitionBy("as_of")
-        writer.option("partitionOverwriteMode", "dynamic").save(self._path)
+        files.write(history, self._path, "parquet", "as_of", partitionOverwriteMode="dynamic")
 
     def run_date(self, events: DataFrame, as_of: date) -> None:
         """Add or replace one date and leave all others alone."""

@@ -20,7 +20,7 @@ from riskframe.sources.live_feed import fetch_responses
 from riskframe.sources.snapshots import read_snapshot_files
 from riskframe.sources.tables import read_table
 from riskframe.storage import files
-from riskframe.storage.scratch import materialize
+from riskframe.storage.scratch import materialize, short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,8 @@ class IngestInputs:
 def collect_and_clean(inputs: IngestInputs, results: Results) -> RecordCounts:
     """The first half of an ingest, which ends with the rejects and clean events saved."""
     results.write_progress({"status": "started"})
-    counts = publish_clean(inputs.land(), results, COLLECTION_ORDER)
+    with short_lived_tables():
+        counts = publish_clean(inputs.land(), results, COLLECTION_ORDER)
     results.write_progress({"status": "cleaned", **asdict(counts)})
     return counts
 

@@ -12,6 +12,7 @@ from riskframe.functions.text import or_empty
 from riskframe.operators.find import MONTH_COLUMN
 from riskframe.storage import files, filesystem
 
+_PROGRESS = "progress.json"
 _PROFILE_AS_TEXT = schemas.PROFILE.replace("array<string>", "string")
 
 
@@ -60,8 +61,7 @@ class Results:
     def write_scored_events(self, scored: DataFrame) -> None:
         """Save scored events by month of publication, so that searches by date skip the rest."""
         by_month = scored.withColumn(MONTH_COLUMN, utc_month("published_at"))
-        writer = files.writer(by_month, self._event_format).partitionBy(MONTH_COLUMN)
-        writer.option("partitionOverwriteMode", "static").save(self.path("scored_events"))
+        files.write(by_month, self.path("scored_events"), self._event_format, MONTH_COLUMN)
 
     def scored_events(self, ids: str = "") -> DataFrame:
         """The saved scored events, with the month under which each is filed."""
@@ -84,7 +84,7 @@ class Results:
         return files.read_any_json(self.spark, self.path("profiles"), schemas.PROFILE)
 
     def write_profiles_csv(self, profiles: DataFrame) -> None:
-        """Export profiles as CSV, with the categories written like ``['financial', 'leadership']``."""
+        """Export profiles as CSV, with categories written like ``['financial', 'leadership']``."""
         as_text = F.format_string("['%s']", F.array_join("top_categories", "', '"))
         export = profiles.select(*schemas.PROFILE_FIELDS).withColumn("top_categories", as_text)
         files.write(export, self.path("profiles_csv"), "csv")
@@ -100,11 +100,11 @@ class Results:
 
     def write_progress(self, progress: Mapping[str, object]) -> None:
         """Record how far the run has come."""
-        filesystem.write_text(self.spark, self.path("progress.json"), json.dumps(progress, indent=2))
+        filesystem.write_text(self.spark, self.path(_PROGRESS), json.dumps(progress, indent=2))
 
     def progress(self) -> dict:
         """What the last run recorded. A record that is missing or torn counts as no progress."""
-        path = self.path("progress.json")
+        path = self.path(_PROGRESS)
         if not filesystem.exists(self.spark, path):
             return {}
         try:

@@ -54,7 +54,9 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None =
     return results.rejects("record_id bigint")
 
 
-def publish_clean_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_clean_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save the best valid report of each event as JSON, and return what was saved."""
     results = Results(spark, inputs.output_folder(spark, output), event_format="json")
     publish_clean(inputs.raw(spark, data_dir), results)

@@ -103,7 +103,10 @@ def restart_from_saved_results(
     events = (
         lines.scored_events()
         .groupBy("company_name")
-        .agg(F.count("*").alias("reloaded_events"), F.max("event_risk_score").alias("max_event_score"))
+        .agg(
+            F.count("*").alias("reloaded_events"),
+            F.max("event_risk_score").alias("max_event_score"),
+        )
     )
     return profiles.join(events, "company_name").select(
         "layout", *PROFILE_FIELDS, "reloaded_events", "max_event_score"

@@ -8,6 +8,16 @@ from riskframe.sources.tables import read_table
 from riskframe.storage import files, filesystem
 
 
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the counts that ingesting the landed records would report."""
+    return quality.intake_summary(inputs.raw(spark, data_dir))
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad values behind the rejects, to show which rule or sender is worth fixing."""
+    return quality.rejection_reasons(inputs.raw(spark, data_dir))
+
+
 def daily_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received, rejected, kept and duplicate records for each day and channel."""
     return quality.daily_summary(inputs.raw(spark, data_dir))

@@ -41,7 +41,9 @@ def company_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each country, the ratings of the companies with events there."""
-    return ratings.country_exposure(inputs.profiles(spark, data_dir), inputs.stored(spark, data_dir))
+    return ratings.country_exposure(
+        inputs.profiles(spark, data_dir), inputs.stored(spark, data_dir)
+    )
 
 
 def country_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

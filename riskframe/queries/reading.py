@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.plans.ingest import IngestInputs
-from riskframe.reports.duplicates import compare_backups
+from riskframe.reports.duplicates import compare_backups, repeated_deliveries
+from riskframe.sources.collect import feed_records
 from riskframe.sources.csv_files import csv_records
 from riskframe.sources.feed_log import FeedLog
 from riskframe.sources.snapshots import snapshot_records, unreadable_snapshots
@@ -28,12 +29,29 @@ def feed_pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records in the feed's backups; unreadable backups are logged and skipped."""
     snapshots = read_table(spark, data_dir, "feed_snapshots")
-    problems = unreadable_snapshots(snapshots).groupBy("problem").agg(F.count("*"), F.min("pull_id"))
-    for problem, count, first_pull in problems.collect():
+    problems = unreadable_snapshots(snapshots).groupBy("problem")
+    for problem, count, first_pull in problems.agg(F.count("*"), F.min("pull_id")).collect():
         log.warning("skipping %d backups (%s), the first of pull %d", count, problem, first_pull)
     return snapshot_records(snapshots)
 
 
+def unreadable_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backups that could not stand in for their pull, and what is wrong with each."""
+    return unreadable_snapshots(read_table(spark, data_dir, "feed_snapshots"))
+
+
+def scan_feed_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pull's records, marked as coming from its live pages or from its backup."""
+    return feed_records(
+        read_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "feed_snapshots")
+    )
+
+
+def redelivered_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV contents that were delivered more than once, under whatever names."""
+    return repeated_deliveries(read_table(spark, data_dir, "csv_files"))
+
+
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records in the delivered CSV files."""
     return csv_records(read_table(spark, data_dir, "csv_files"))

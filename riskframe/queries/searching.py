@@ -1,12 +1,15 @@
-"""Jobs that answer the saved searches and the logged lookups."""
+"""Jobs that answer searches and lookups."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe import rules
 from riskframe.matching.names import suggest_companies
 from riskframe.operators import search
+from riskframe.operators.find import find_companies, find_events
 from riskframe.queries import inputs
 from riskframe.sources.tables import read_table
 from riskframe.storage.scratch import materialize
@@ -48,6 +51,26 @@ def search_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def companies_to_watch(
+    spark: SparkSession, data_dir: str, country: str = "United States"
+) -> DataFrame:
+    """All companies of at least medium risk that have an event in a country, by name."""
+    return find_companies(
+        inputs.profiles(spark, data_dir),
+        inputs.stored(spark, data_dir),
+        country=country,
+        minimum_score=rules.MEDIUM_RISK_FROM,
+        limit=None,
+    )
+
+
+def recent_high_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All high-scoring events published in the last thirty days, or dated later."""
+    since = rules.DEFAULT_AS_OF - timedelta(rules.RECENT_DAYS)
+    scored = inputs.scored(spark, data_dir)
+    return find_events(scored, min_score=rules.HIGH_RISK_FROM, start_date=since.isoformat())
+
+
 def lookup_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile for each requested name, whatever its case, spacing or legal suffix."""
     lookups = read_table(spark, data_dir, "company_lookups", spread=True)

@@ -5,6 +5,7 @@ WITH delays AS (
 )
 SELECT channel, source, count(*) AS record_count, quantile_cont(delay, 0.5) AS median_delay,
     quantile_cont(delay, 0.9) AS p90_delay, count(*) FILTER (age < 0) AS future_dated,
-    count(*) FILTER (age BETWEEN 8 AND 30) AS aged_8_to_30, count(*) FILTER (age > 30) AS aged_over_30
+    count(*) FILTER (age BETWEEN 8 AND 30) AS aged_8_to_30,
+        count(*) FILTER (age > 30) AS aged_over_30
 FROM delays
 GROUP BY ALL

@@ -1,10 +1,6 @@
-WITH outcomes AS (${feed_pull_outcomes}),
-gathered AS (
-    SELECT 'API' AS channel, pull_id AS batch_id, * EXCLUDE (pull_id, page) FROM (${scan_paged_feed})
-    WHERE pull_id IN (SELECT pull_id FROM outcomes WHERE outcome = 'live')
-    UNION ALL
-    SELECT 'API', * FROM (${scan_feed_snapshots})
-    WHERE pull_id IN (SELECT pull_id FROM outcomes WHERE outcome <> 'live')
+WITH gathered AS (
+    SELECT 'API' AS channel, pull_id AS batch_id, * EXCLUDE (pull_id, origin)
+    FROM (${scan_feed_failover})
     UNION ALL
     SELECT 'CSV', * FROM (${scan_csv_files})
 )

@@ -1,4 +1,5 @@
-SELECT received_at::DATE AS received_date, channel, count(*) AS received, count(failed_check) AS rejected,
+SELECT received_at::DATE AS received_date, channel, count(*) AS received,
+    count(failed_check) AS rejected,
     count(*) FILTER (place = 1) AS kept, count(*) FILTER (place > 1) AS duplicates,
     count(DISTINCT clean.company_name) FILTER (place = 1) AS companies,
     count(*) FILTER (failed_check = 'company') AS bad_company,

@@ -5,10 +5,12 @@ WITH rivals AS (
 )
 SELECT origin, origin_id,
     CASE WHEN origin = 'stored' THEN 'kept'
-         WHEN bool_or(origin = 'stored') OVER same_event THEN 'updated' ELSE 'inserted' END AS action,
+         WHEN bool_or(origin = 'stored') OVER same_event THEN 'updated'
+             ELSE 'inserted' END AS action,
     * EXCLUDE (origin, origin_id)
 FROM rivals
 WINDOW same_event AS (PARTITION BY lower(company_name), category,
     regexp_extract_all(lower(coalesce(description, '')), '[a-z0-9]+'))
 QUALIFY row_number() OVER (
-    same_event ORDER BY confidence DESC, severity DESC, published_at DESC, origin DESC, origin_id) = 1
+    same_event ORDER BY confidence DESC, severity DESC, published_at DESC, origin DESC,
+        origin_id) = 1

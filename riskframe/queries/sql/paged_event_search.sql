@@ -1,5 +1,6 @@
 WITH found AS (
-    SELECT search_id, count(stored_id) AS total, ceil(count(stored_id) / 50)::INTEGER AS total_pages,
+    SELECT search_id, count(stored_id) AS total,
+        ceil(count(stored_id) / 50)::INTEGER AS total_pages,
         coalesce(list(stored_id ORDER BY stored_id) FILTER (stored_id IS NOT NULL), []) AS ids
     FROM (${check_event_searches}) LEFT JOIN (${search_events}) USING (search_id)
     WHERE status IN ('ok', 'unknown_category')

@@ -15,7 +15,8 @@ tidied AS (
     WHERE raw_category IS NOT NULL
 )
 SELECT raw_category, category,
-    CASE WHEN alias = text THEN 'alias' WHEN alias IS NULL THEN 'none' ELSE 'partial' END AS matched_by
+    CASE WHEN alias = text THEN 'alias' WHEN alias IS NULL THEN 'none'
+        ELSE 'partial' END AS matched_by
 FROM tidied
 LEFT JOIN aliases ON raw_category <> '' AND (contains(alias, text) OR contains(text, alias))
 QUALIFY row_number() OVER (PARTITION BY raw_category ORDER BY alias <> text, place) = 1

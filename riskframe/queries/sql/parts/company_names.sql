@@ -16,7 +16,8 @@ unsuffixed AS (
 SELECT
     raw_name,
     coalesce(array_to_string(list_transform(regexp_extract_all(name, '[^ ]+'), lambda w: CASE
-        WHEN length(w) <= 4 AND regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '\p{Ll}') THEN w
+        WHEN length(w) <= 4 AND regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '\p{Ll}')
+            THEN w
         ELSE upper(w[1]) || lower(w[2:]) END), ' '), '') AS company_name,
     lower(company_name) AS company_key
 FROM unsuffixed

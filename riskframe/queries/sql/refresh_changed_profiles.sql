@@ -1,6 +1,7 @@
 WITH merged AS (WITH clean_events AS (${merge_new_events}) SELECT * FROM (${parts/profiles}))
 SELECT company_name,
-    CASE WHEN o.risk_score IS NULL THEN 'added' WHEN n.risk_score IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN o.risk_score IS NULL THEN 'added' WHEN n.risk_score IS NULL THEN 'removed'
+        ELSE 'changed' END AS change,
     o.risk_score AS old_score, n.risk_score AS new_score,
     o.risk_level AS old_level, n.risk_level AS new_level,
     o.event_count AS old_count, n.event_count AS new_count

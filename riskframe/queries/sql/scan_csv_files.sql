@@ -8,7 +8,8 @@ WITH tokenised AS (
 placed AS (
     SELECT *, count(*) FILTER (token[-1] <> ',') OVER (
         PARTITION BY file_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
-    FROM (SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS n FROM tokenised)
+    FROM (SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS n
+        FROM tokenised)
 ),
 lines AS (
     SELECT file_id, line,

@@ -1,4 +1,5 @@
 WITH bodies AS (
-    SELECT pull_id, page, body, '$.results' AS path FROM (${parts/walked_pages}) WHERE body IS NOT NULL
+    SELECT pull_id, page, body, '$.results' AS path FROM (${parts/walked_pages})
+        WHERE body IS NOT NULL
 )
 SELECT * FROM (${parts/json_records})

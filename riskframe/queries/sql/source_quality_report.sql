@@ -5,7 +5,8 @@ WITH reports AS (
 )
 SELECT clean.source AS source, count(*) AS received, count(failed_check) AS rejected,
     count(*) FILTER (place = 1) AS kept, count(*) FILTER (place > 1) AS duplicates,
-    count(*) FILTER (valid_confidence < 0.25) AS low_confidence, avg(valid_confidence) AS mean_confidence,
+    count(*) FILTER (valid_confidence < 0.25) AS low_confidence,
+        avg(valid_confidence) AS mean_confidence,
     count(*) FILTER (place = 1 AND sources = 1) AS exclusive_events
 FROM (${parts/landed_checked}) LEFT JOIN reports USING (record_id)
 GROUP BY ALL

@@ -9,6 +9,7 @@ clean_events AS (
     QUALIFY row_number() OVER (
         story ORDER BY confidence DESC, severity DESC, published_at DESC, stored_id) = 1
 )
-SELECT company_name, event_count AS story_count, sum(reports)::BIGINT AS report_count, risk_score, risk_level
+SELECT company_name, event_count AS story_count, sum(reports)::BIGINT AS report_count, risk_score,
+    risk_level
 FROM (${parts/profiles}) JOIN clean_events USING (company_name)
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH marked AS (
     WINDOW in_time AS (PARTITION BY company_name ORDER BY published_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY company_name ORDER BY published_at) AS episode
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY company_name ORDER BY published_at)
+        AS episode
     FROM marked
 )
 SELECT company_name, min(published_at) AS started_at, max(published_at) AS ended_at,

@@ -1,8 +1,10 @@
 WITH sent_names AS (
-    SELECT company_name AS raw_name FROM company_lookups UNION SELECT company_name FROM stored_events
+    SELECT company_name AS raw_name FROM company_lookups UNION SELECT company_name
+        FROM stored_events
 ),
 name_keys AS (
-    SELECT raw_name AS company_name, company_key FROM (${parts/company_names}) WHERE company_key <> ''
+    SELECT raw_name AS company_name, company_key FROM (${parts/company_names})
+        WHERE company_key <> ''
 ),
 spelled_keys AS (SELECT * FROM name_keys JOIN (${parts/single_byte_keys}) USING (company_key)),
 known AS (
@@ -20,7 +22,8 @@ near AS (
     FROM missed JOIN known ON levenshtein(missed.spelled, known.spelled) <= 2
 )
 SELECT requested_key,
-    row_number() OVER (PARTITION BY requested_key ORDER BY distance, event_count DESC, company_key)::INTEGER AS suggestion_no,
+    row_number() OVER (PARTITION BY requested_key ORDER BY distance, event_count DESC,
+        company_key)::INTEGER AS suggestion_no,
     company_key, distance, event_count, lookups
 FROM near
 QUALIFY suggestion_no <= 3

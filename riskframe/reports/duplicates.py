@@ -42,7 +42,8 @@ def dropped_reports(valid: DataFrame) -> DataFrame:
     def differs(field: str) -> Column:
         return F.col(field) != F.col("winner")[field]
 
-    decided_by = F.coalesce(*(F.when(differs(name), name) for name in criteria), F.lit("first_received"))
+    deciders = (F.when(differs(name), name) for name in criteria)
+    decided_by = F.coalesce(*deciders, F.lit("first_received"))
     return (
         join_skewed(reports, winners, ["event_key"], spread_by="record_id")
         .where(differs("record_id"))
@@ -99,6 +100,23 @@ def compare_channels(valid: DataFrame) -> DataFrame:
     )
 
 
+def repeated_deliveries(csv_files: DataFrame) -> DataFrame:
+    """One row for each non-empty file content that came more than once, by its lowest file id."""
+    return (
+        csv_files.where(F.col("body") != "")
+        .groupBy(fingerprint("body").alias("content"))
+        .agg(
+            F.min("file_id").alias("first_file_id"),
+            F.count("*").alias("deliveries"),
+            F.count_distinct("file_name").alias("file_names"),
+            F.min("delivered_at").alias("first_delivered"),
+            F.max("delivered_at").alias("last_delivered"),
+        )
+        .where("deliveries > 1")
+        .drop("content")
+    )
+
+
 def compare_backups(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For every live pull, how many of its records its backup has, lacks and adds.
 

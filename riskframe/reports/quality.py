@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import rules
-from riskframe.functions.cleaning import clean_optional
+from riskframe.functions.cleaning import clean_company, clean_optional
 from riskframe.functions.dates import MICROS_PER_SECOND, utc_date
 from riskframe.functions.scoring import age_in_days
 from riskframe.functions.text import fingerprint, is_blank
-from riskframe.operators.dedupe import best_report, deduplicate, with_event_key
+from riskframe.operators.dedupe import best_report, best_with_count, deduplicate, with_event_key
 from riskframe.operators.skew import first_rows, number_rows
 from riskframe.operators.validation import (
     CHECKED_FIELDS,
     check_records,
     fails,
+    rejected_records,
     valid_events,
     validate,
 )
@@ -32,6 +33,45 @@ def _fates() -> list[Column | str]:
     return ["received", "rejected", "kept", duplicates.alias("duplicates")]
 
 
+def intake_summary(raw: DataFrame) -> DataFrame:
+    """The counts that an ingest of these records would report, from one pass and without saving."""
+    checked = check_records(raw)
+    cleaned = checked.select(
+        "record_id",
+        "failed_check",
+        "description",
+        clean_company("company_name").alias("company_name"),
+        *(f"parsed.{field}" for field in ("category", "severity", "confidence", "published_at")),
+    )
+    # All rejects fall into one group, which has no key.
+    event_key = F.when(F.isnull("failed_check"), F.col("event_key"))
+    groups = best_with_count(
+        with_event_key(cleaned).withColumn("event_key", event_key), "event_key", ["company_name"]
+    )
+    is_event, size = F.isnotnull("event_key"), F.col("report_count")
+    return groups.agg(
+        F.sum(size).alias("received_records"),
+        F.count_if(is_event).alias("valid_records"),
+        F.sum(F.when(~is_event, size)).alias("rejected_records"),
+        F.sum(F.when(is_event, size - 1)).alias("duplicate_records"),
+        F.count_distinct(F.when(is_event, F.col("company_name"))).alias("companies_processed"),
+    ).fillna(0)
+
+
+def rejection_reasons(raw: DataFrame) -> DataFrame:
+    """Each rejection reason, bad value included, with how many records and sources it affects."""
+    return (
+        rejected_records(check_records(raw))
+        .groupBy("rejection_reason")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct(clean_optional("source")).alias("sources"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+
 def daily_summary(raw: DataFrame) -> DataFrame:
     """What became of each day's records on each channel, with rejects by failed check.
 
@@ -48,11 +88,12 @@ def daily_summary(raw: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(F.count("*").alias("kept"), F.count_distinct("company_name").alias("companies"))
     )
-    return received.join(kept, group, "left").fillna(0).select(*group, *_fates(), "companies", *failures)
+    days = received.join(kept, group, "left").fillna(0)
+    return days.select(*group, *_fates(), "companies", *failures)
 
 
 def source_quality(raw: DataFrame) -> DataFrame:
-    """For each source: its records' fates, their confidence, and the events that only it reports."""
+    """For each source: its records' fates and confidence, and the events only it reports."""
     checked = check_records(raw)
     confidence = F.when(F.col("failed_check").isNull(), F.col("parsed.confidence"))
     received = checked.groupBy(clean_optional("source").alias("source")).agg(
@@ -166,8 +207,8 @@ def stratified_sample(raw: DataFrame, per_stratum: int = 50, seed: int = 0) -> D
     ``weight`` is the number of records that a drawn one stands for.
     """
     stratum = ["channel", "outcome"]
-    outcome = F.coalesce("failed_check", F.lit("valid"))
-    outcomes = materialize(check_records(raw).select("record_id", "channel", outcome.alias("outcome")))
+    outcome = F.coalesce("failed_check", F.lit("valid")).alias("outcome")
+    outcomes = materialize(check_records(raw).select("record_id", "channel", outcome))
     lot = F.xxhash64(F.lit(seed), "record_id")
     drawn = first_rows(outcomes, stratum, [lot, "record_id"], per_stratum, "sample_no")
     sizes = outcomes.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

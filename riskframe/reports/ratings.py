@@ -59,9 +59,8 @@ def category_ranks(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("company_name", "category")
         .agg(F.count("*").alias("event_count"))
-        .withColumns(
-            {"share": F.col("event_count") / F.sum("event_count").over(company), "category_rank": rank}
-        )
+        .withColumn("share", F.col("event_count") / F.sum("event_count").over(company))
+        .withColumn("category_rank", rank)
         .withColumn("is_top", F.col("category_rank") <= rules.TOP_CATEGORIES)
     )
 
@@ -72,9 +71,8 @@ def peer_ranks(profiles: DataFrame) -> DataFrame:
     Ranks depend only on how many companies have each score. They are worked out on those counts,
     at most 10,001 for each of the six categories, so the companies themselves are never sorted.
     """
-    companies = materialize(
-        profiles.select("company_name", "risk_score", F.col("top_categories")[0].alias("main_category"))
-    )
+    main_category = F.col("top_categories")[0].alias("main_category")
+    companies = materialize(profiles.select("company_name", "risk_score", main_category))
     counts = companies.groupBy("risk_score", "main_category").count()
 
     def companies_ahead(order: WindowSpec) -> Column:

@@ -157,7 +157,9 @@ def burst_days(
 ) -> DataFrame:
     """The days on which a company has ``factor`` times its daily mean of the days before."""
     daily = events.groupBy("company_name", utc_date("published_at").alias("published_date")).agg(
-        F.count("*").alias("event_count"), F.max("severity").alias("max_severity"), *category_counts()
+        F.count("*").alias("event_count"), F.max("severity").alias(
+            "max_severity"
+        ), *category_counts()
     )
     baseline = (
         Window.partitionBy("company_name")

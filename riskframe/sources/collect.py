@@ -16,7 +16,9 @@ COLLECTION_ORDER = ("channel", "batch_id", "record_no")
 
 def _on_channel(records: DataFrame, channel: str, batch_id: str) -> DataFrame:
     return records.select(
-        F.lit(channel).alias("channel"), F.col(batch_id).alias("batch_id"), "record_no", *EVENT_FIELDS
+        F.lit(channel).alias("channel"), F.col(batch_id).alias(
+            "batch_id"
+        ), "record_no", *EVENT_FIELDS
     ).withColumn("source", source_or_channel(F.col("source"), F.col("channel")))
 
 

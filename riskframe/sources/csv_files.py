@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.sources.deliveries import read_deliveries
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # The quantifiers are possessive, so that matching takes linear time and no stack on long texts.
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
@@ -36,7 +38,7 @@ def csv_records(csv_files: DataFrame) -> DataFrame:
     """
     text = F.replace(F.replace("body", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     # The byte order mark is skipped, so that it never counts as a line of its own.
-    lines = F.regexp_extract_all(text, F.lit(rf"(?!\A﻿){_RECORD}"), 0)
+    lines = F.regexp_extract_all(text, F.lit(rf"(?!\A{_BYTE_ORDER_MARK}){_RECORD}"), 0)
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"), 1)
     return (
         csv_files.select("file_id", F.posexplode(lines).alias("record_no", "line"))

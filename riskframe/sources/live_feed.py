@@ -6,7 +6,6 @@ back on its backup, is then decided exactly as for a recorded log.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle

@@ -5,7 +5,7 @@ Every writer replaces what an earlier run wrote to the same folder.
 
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,13 @@ from riskframe.storage import filesystem
 Schema = StructType | str
 
 SUCCESS_MARKER = "_SUCCESS"
+_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+
+# Stated on every write, because a cluster may have other defaults.
+_REPLACE_AND_MARK = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
 JSON_OPTIONS = {**_ISO_UTC, "ignoreNullFields": "false"}
@@ -40,19 +47,25 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer that replaces earlier output and marks its own as complete at the end."""
-    return (
-        frame.write.format(file_format)
-        .mode("overwrite")
-        .options(**_OPTIONS[file_format])
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds something other than the output of a Spark job."""
+    if not filesystem.exists(spark, path) or not filesystem.size_in_bytes(spark, path):
+        return
+    if not filesystem.exists(spark, filesystem.join(path, _SIGNS_OF_OUTPUT)):
+        raise FileExistsError(f"{path} holds files that are no earlier output; not replacing them")
 
 
-def write(frame: DataFrame, path: str, file_format: str) -> None:
-    """Save a frame as ``'parquet'``, ``'json'`` (one object per line) or ``'csv'``."""
-    writer(frame, file_format).save(str(path))
+def write(
+    frame: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: str | None = None,
+    **options: object,
+) -> None:
+    """Save a frame as ``'parquet'``, ``'json'`` (one object per line), ``'csv'`` or ``'text'``."""
+    _check_replaceable(frame.sparkSession, path)
+    options = {**_REPLACE_AND_MARK, **_OPTIONS[file_format], **options}
+    frame.write.save(str(path), file_format, "overwrite", partition_by, **options)
 
 
 def read(spark: SparkSession, path: str, file_format: str, schema: Schema) -> DataFrame:
@@ -75,7 +88,7 @@ def write_json_arrays(frame: DataFrame, path: str, key: str, rows_per_file: int
     arrays = frame.groupBy(F.pmod(F.xxhash64(key), F.lit(file_count))).agg(
         F.concat(F.lit("[\n"), F.array_join(rows, ",\n"), F.lit("\n]")).alias("text")
     )
-    writer(arrays.select("text"), "text").option("maxRecordsPerFile", 1).save(str(path))
+    write(arrays.select("text"), path, "text", maxRecordsPerFile=1)
 
 
 def read_any_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -86,6 +99,7 @@ def read_any_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     if not filesystem.exists(spark, path):
         return empty_frame(spark, schema)
 
+    # Only one row for each file is collected: no more than Spark holds to list them.
     lines = spark.read.text(str(path)).select(
         F.col("_metadata.file_path").alias("uri"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),

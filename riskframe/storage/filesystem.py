@@ -3,6 +3,7 @@
 import re
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,38 +17,39 @@ def path_of_uri(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all the files below a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
@@ -56,14 +58,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder within its file system."""
-    system, location = _resolve(spark, path)
-    if not system.rename(location, _resolve(spark, new_path)[1]):
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -73,7 +75,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,6 +1,9 @@
 """Working space in the cluster's shared folder, where data outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -10,6 +13,7 @@ from riskframe.storage import filesystem
 
 _made_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_short_lived: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +51,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and continue from there.
 
     This cuts the lineage for good: unlike a cache, the table survives the loss of executors. Its
-    readers load only the columns they need, and Spark plans their joins by its true size.
+    readers load only the columns they need, and Spark plans their joins by its true size. The
+    table lasts as long as the application, unless it is made inside :func:`short_lived_tables`.
     """
     if frame in _table_paths:
         return frame
@@ -56,9 +61,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(table)
     return table
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """At the end of the ``with`` block, remove the tables that it materialized in this thread."""
+    tables: list[DataFrame] = []
+    outer = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for table in tables:
+            system, location = filesystem.resolve(table.sparkSession, _table_paths.pop(table))
+            system.delete(location, True)
+
+
 def materialized_bytes(table: DataFrame) -> int:
     """The size on disk of a frame that :func:`materialize` returned."""
     return filesystem.size_in_bytes(table.sparkSession, _table_paths[table])

@@ -7,9 +7,10 @@ there changes nothing, so a stream can safely replay a batch. A table has one wr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.skew import first_rows
 from riskframe.storage import files, filesystem
 
 
@@ -28,7 +29,8 @@ class AppendTable:
     def versions(self) -> list[int]:
         """The completely written versions, oldest first."""
         markers = filesystem.join(self._path, "[0-9]*", files.SUCCESS_MARKER)
-        return sorted(int(path.split("/")[-2]) for path in filesystem.matching(self._spark, markers))
+        found = filesystem.matching(self._spark, markers)
+        return sorted(int(marker.split("/")[-2]) for marker in found)
 
     def has(self, version: int) -> bool:
         """Whether this version is completely written."""
@@ -104,8 +106,7 @@ class UpsertTable:
 
         changes = newest = self._changes.read(pending)
         if len(pending) > 1:
-            recency = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+            newest = first_rows(changes, self._key, [F.desc("_version")], 1, "_rank").drop("_rank")
         rows = self._live(newest)
         if snapshot:
             untouched = self._snapshots.read(snapshot).join(changes, self._key, "left_anti")

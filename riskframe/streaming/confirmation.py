@@ -10,6 +10,7 @@ from riskframe import rules
 from riskframe.operators.dedupe import with_event_key
 from riskframe.operators.skew import join_skewed
 from riskframe.operators.validation import validate
+from riskframe.storage.scratch import short_lived_tables
 from riskframe.storage.tables import AppendTable, UpsertTable
 from riskframe.streaming.job import StreamJob
 
@@ -82,7 +83,8 @@ def _confirmed_moments(sightings: DataFrame, reach: int) -> DataFrame:
     in_slot = Window.partitionBy("event_key", "slot")
     so_far, from_now = in_slot.orderBy("moment"), in_slot.orderBy(F.desc("moment"))
     count = F.col("spanning") + F.sum("opened").over(so_far) + F.sum("closed").over(from_now)
-    lowest = F.least("spanning_id", F.min("opened_id").over(so_far), F.min("closed_id").over(from_now))
+    edge_ids = F.min("opened_id").over(so_far), F.min("closed_id").over(from_now)
+    lowest = F.least("spanning_id", *edge_ids)
     return (
         timeline.join(spanning, ["event_key", "slot"])
         .withColumns({"confirmations": count, "csv_record_id": lowest})
@@ -107,19 +109,19 @@ class CrossChannelConfirmation(StreamJob):
         self._sightings = AppendTable(spark, self._path("sightings"), _SIGHTING)
         self._confirmed = UpsertTable(spark, self._path("confirmed"), _CONFIRMED, ["record_id"])
 
+    def _confirmed_reports(self, events: DataFrame) -> DataFrame:
+        logged = self._sightings.read()
+        sightings = join_skewed(logged, events, ["event_key"], "left_semi", spread_by="record_id")
+        moments = _confirmed_moments(sightings, self._reach)
+        reports = logged.where(F.col("channel") == rules.FEED_CHANNEL)
+        confirmed = join_skewed(reports, moments, ["event_key", "moment"], spread_by="record_id")
+        return confirmed.drop("event_key", "moment", "channel")
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.append(batch, batch_id)
         mentioned = self._sightings.read([batch_id]).select("event_key").distinct()
-        sightings = join_skewed(
-            self._sightings.read(), mentioned, ["event_key"], "left_semi", spread_by="record_id"
-        )
-        confirmed = join_skewed(
-            self._sightings.read().where(F.col("channel") == rules.FEED_CHANNEL),
-            _confirmed_moments(sightings, self._reach),
-            ["event_key", "moment"],
-            spread_by="record_id",
-        )
-        self._confirmed.upsert(confirmed.drop("event_key", "moment", "channel"), batch_id)
+        with short_lived_tables():
+            self._confirmed.upsert(self._confirmed_reports(mentioned), batch_id)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         sightings = with_event_key(validate(stream)).select(

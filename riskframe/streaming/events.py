@@ -11,6 +11,7 @@ from riskframe.operators.dedupe import KEY_PARTS, best_with_count, with_event_ke
 from riskframe.operators.validation import validate
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
 from riskframe.plans.profile_store import profile_table, refresh_profiles
+from riskframe.storage.scratch import short_lived_tables
 from riskframe.storage.tables import AppendTable, UpsertTable
 from riskframe.streaming.intake import with_arrival_score
 from riskframe.streaming.job import StreamJob, append_to, first_of_each, upsert_into
@@ -46,7 +47,8 @@ class LiveProfiles(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         version = self._store.merge(batch, LOAD_VERSION + 1 + batch_id)
         companies = self._store.affected_companies(version)
-        refresh_profiles(self._profiles, self._store.events(), companies, self._as_of, version)
+        with short_lived_tables():
+            refresh_profiles(self._profiles, self._store.events(), companies, self._as_of, version)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._apply)

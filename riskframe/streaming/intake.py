@@ -75,7 +75,8 @@ class CsvIntake(_Intake):
     def result(self) -> DataFrame:
         """The counts for each file, taken from the saved outputs."""
         passed = self.valid.read().select("file_id", "published_at")
-        records = passed.unionByName(self.rejects.read().select("file_id"), allowMissingColumns=True)
+        rejected = self.rejects.read().select("file_id")
+        records = passed.unionByName(rejected, allowMissingColumns=True)
         return records.groupBy("file_id").agg(
             F.count("*").alias("received"),
             F.count("published_at").alias("passed"),

@@ -27,7 +27,8 @@ class WeeklyCategoryRisk(StreamJob):
             "window_start timestamp, category string, event_count bigint, severe_count bigint, "
             "mean_base_score double"
         )
-        self._totals = UpsertTable(spark, self._path("totals"), schema, ["window_start", "category"])
+        key = ["window_start", "category"]
+        self._totals = UpsertTable(spark, self._path("totals"), schema, key)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         base_score = F.col("severity") * rules.POINTS_PER_SEVERITY * F.col("confidence")
@@ -95,7 +96,11 @@ class SearchDigests(StreamJob):
     """Runs a fixed set of saved searches against each event and keeps a daily digest for each."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, searches: DataFrame, as_of: date = rules.DEFAULT_AS_OF
+        self,
+        spark: SparkSession,
+        folder: str,
+        searches: DataFrame,
+        as_of: date = rules.DEFAULT_AS_OF,
     ):
         super().__init__(spark, folder)
         self._searches = materialize(resolve_event_searches(searches))

@@ -24,7 +24,15 @@ NAMES = (
 )
 TYPED_NAMES = NAMES + [
     *(None, " ", "\xa0\t", "Ltd.", "orla  gas, inc.", "VELMOR FREIGHT PVT. LTD", "Orla Co-op"),
-    *("Écorp Limited", "d'oro o'neil", "Velmor Freihgt", "elmor Freigh", "Velmr Freightt", "B", "Xy"),
+    *(
+        "Écorp Limited",
+        "d'oro o'neil",
+        "Velmor Freihgt",
+        "elmor Freigh",
+        "Velmr Freightt",
+        "B",
+        "Xy",
+    ),
 ]
 WORDS = "leak fire audit strike recall breach depot plant yard 17 2026".split()
 COUNTRIES = ["India", "india", "United States", " Japan", "Côte D'Ivoire", "", None]
@@ -64,7 +72,9 @@ def _description(random: Random) -> str | None:
 
 def _raw_record(random: Random) -> dict:
     record = {field: random.choice(values) for field, values in GOOD.items()}
-    record.update({field: random.choice(bad) for field, bad in BAD.items() if random.random() < 0.07})
+    record.update(
+        {field: random.choice(bad) for field, bad in BAD.items() if random.random() < 0.07}
+    )
     return {**record, "description": _description(random)}
 
 
@@ -85,7 +95,9 @@ def _stored_event(random: Random) -> dict:
 
 def _json_records(random: Random) -> str:
     def record() -> str:
-        text = json.dumps(_raw_record(Random(random.randrange(40))), ensure_ascii=random.random() < 0.5)
+        text = json.dumps(
+            _raw_record(Random(random.randrange(40))), ensure_ascii=random.random() < 0.5
+        )
         odd = ["{}", '{"severity": 4.50, "confidence": 5E-1, "Country": "x", "n": [1, {"a": -2}]}']
         return random.choice(odd) if random.random() < 0.15 else text
 
@@ -101,7 +113,9 @@ def _responses(random: Random, pull_id: int) -> list[dict]:
     last_page = random.randint(0, 6)
     rows = []
     for page in range(last_page + 1):
-        more = "true" if page < last_page else random.choice(["false", "null", '"true"', "1", "true"])
+        more = "true" if page < last_page else random.choice(
+            ["false", "null", '"true"', "1", "true"]
+        )
         for _ in range(random.choice([0, 1, 2, 3, 3, 4, 4, 4, 4, 5])):
             sound = f'{{"page": 9, "has_more": {more}, "results": {_json_records(random)}}}'
             rows.append(
@@ -132,7 +146,9 @@ def csv_body(random: Random) -> str:
 
 
 def _search(random: Random, choices: dict[str, list]) -> dict:
-    return {name: random.choice(values) for name, values in choices.items() if random.random() < 0.45}
+    return {
+        name: random.choice(values) for name, values in choices.items() if random.random() < 0.45
+    }
 
 
 def _rows(random: Random) -> dict[str, list[dict]]:
@@ -157,7 +173,9 @@ def _rows(random: Random) -> dict[str, list[dict]]:
             {
                 "channel": random.choice(["API", "CSV"]),
                 "received_at": NOON
-                + timedelta(hours=12 * random.randint(-3, 3), microseconds=random.choice([0, 0, 1])),
+                + timedelta(
+                    hours=12 * random.randint(-3, 3), microseconds=random.choice([0, 0, 1])
+                ),
                 **_raw_record(random),
             }
             for _ in range(700)

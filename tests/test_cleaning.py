@@ -83,7 +83,12 @@ def test_countries_take_their_standard_name_or_title_case():
 def test_wording_ignores_case_punctuation_and_other_scripts():
     assert_gives(
         text.wording,
-        {" Data-LEAK,  at\xa0plant_7!\n": "data leak at plant 7", "café": "caf", "οκ": "", None: ""},
+        {
+            " Data-LEAK,  at\xa0plant_7!\n": "data leak at plant 7",
+            "café": "caf",
+            "οκ": "",
+            None: "",
+        },
     )
 
 
@@ -107,7 +112,12 @@ def test_confidence_is_kept_unrounded_and_must_be_in_range():
 
 def test_times_in_every_accepted_form():
     morning, midnight = datetime(2026, 7, 3, 9, 5), datetime(2026, 7, 3)
-    timed = ["2026-07-03T09:05:00Z", "2026-7-3t9:5:0z", " 2026-07-03 \xa009:05:00", "2026/07/03 09:05"]
+    timed = [
+        "2026-07-03T09:05:00Z",
+        "2026-7-3t9:5:0z",
+        " 2026-07-03 \xa009:05:00",
+        "2026/07/03 09:05",
+    ]
     with_offset = ["2026-07-03T09:05:00+05:30", "2026-07-03T09:05:00-0400"]
     dated = ["03-07-2026", "July 3, 2026", "03 JUL 2026", "jul 3, 2026", "2026-07-03"]
     assert_gives(
@@ -122,7 +132,16 @@ def test_other_times_are_null():
         [
             *("2026-07-03T09:05:00", "2026-07-03T09:05:00.25Z", "2026-07-03 09:05:00Z"),
             *("2026-07-03 09:05:00+05:30", "2026-07-03T09:05:00+24:00", "2026-07-03 09:05:60"),
-            *("2026-02-29", "0000-01-01", "26-07-03", "07/03/2026", "3 July 2026", "soon", "", None),
+            *(
+                "2026-02-29",
+                "0000-01-01",
+                "26-07-03",
+                "07/03/2026",
+                "3 July 2026",
+                "soon",
+                "",
+                None,
+            ),
         ],
     )
 

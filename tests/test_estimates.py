@@ -27,7 +27,9 @@ def test_estimated_percentiles_are_scores_of_nearly_the_right_rank(spark, tables
     populations["companies"] = [row[1] for row in rows_of(inputs.profiles(spark, tables))]
 
     estimates = rows_of(ratings.approx_score_percentiles(spark, tables))
-    assert [row[:2] for row in estimates] == sorted((name, len(s)) for name, s in populations.items())
+    assert [row[:2] for row in estimates] == sorted(
+        (name, len(s)) for name, s in populations.items()
+    )
     for name, size, *percentiles in estimates:
         for share, value in zip((0.5, 0.9, 0.99), percentiles):
             assert value in populations[name]

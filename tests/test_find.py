@@ -73,5 +73,7 @@ def test_company_filters(scored, filters, expected):
 
 def test_a_lookup_takes_the_first_matching_profile(scored):
     profiles = company_profiles(scored)
-    assert rows_of(find_company(profiles, "orla  gas inc.")) == [("Orla GAS", 72, "HIGH", 1, ["financial"])]
+    assert rows_of(find_company(profiles, "orla  gas inc.")) == [
+        ("Orla GAS", 72, "HIGH", 1, ["financial"])
+    ]
     assert find_company(profiles, "Orla Gaz").isEmpty()

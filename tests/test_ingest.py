@@ -50,12 +50,17 @@ def never_collect():
     raise AssertionError("the inputs were read again")
 
 
-def test_the_summary_matches_the_outputs_and_a_second_run_changes_nothing(spark, get_inputs, tmp_path):
+def test_the_summary_matches_the_outputs_and_a_second_run_changes_nothing(
+    spark, get_inputs, tmp_path
+):
     results = Results(spark, tmp_path)
     assert rows_of(run_ingest(get_inputs, results)) == [SUMMARY]
     first_run = everything_in(results)
     assert [len(rows) for rows in first_run] == [2] * 5
-    assert rows_of(results.clean_events(), "event_id", "source") == [("E-2", "CSV"), ("first", "Wire")]
+    assert rows_of(results.clean_events(), "event_id", "source") == [
+        ("E-2", "CSV"),
+        ("first", "Wire"),
+    ]
     assert spark.read.json(results.path("score_statistics")).first().mean == 60
     assert spark.read.json(results.path("top_companies")).first().company_name == "Tarvel"
 

@@ -66,7 +66,9 @@ def test_pair_scores_agree_with_held_out_verdicts(spark, sample_tables):
 
 
 def test_a_pair_is_scored_without_its_own_verdict_in_either_order(spark, tiny_tables):
-    events, labels = inputs.stored(spark, tiny_tables), read_table(spark, tiny_tables, "pair_labels")
+    events, labels = inputs.stored(spark, tiny_tables), read_table(
+        spark, tiny_tables, "pair_labels"
+    )
     _, left, right, _ = labels.first()
 
     def probabilities(verdict):
@@ -81,7 +83,9 @@ def test_a_pair_is_scored_without_its_own_verdict_in_either_order(spark, tiny_ta
 
 
 def test_the_forecast_ranks_companies_with_a_severe_event_higher(spark, sample_tables):
-    rows = rows_of(learning.predict_severe_events(spark, sample_tables), "had_severe", "probability")
+    rows = rows_of(
+        learning.predict_severe_events(spark, sample_tables), "had_severe", "probability"
+    )
     hit, spared = (np.array([p for had, p in rows if had is outcome]) for outcome in (True, False))
     assert np.mean(np.sign(hit[:, None] - spared) + 1) / 2 > 0.7
 
@@ -89,7 +93,9 @@ def test_the_forecast_ranks_companies_with_a_severe_event_higher(spark, sample_t
 def test_the_forecast_cannot_see_past_its_cutoff(spark, sample_tables):
     events, cutoff = inputs.stored(spark, sample_tables), AS_OF - timedelta(30)
     known = events.where(utc_date("published_at") <= cutoff)
-    with_later, without = (forecast_severe_events(e, cutoff).drop("had_severe") for e in (events, known))
+    with_later, without = (
+        forecast_severe_events(e, cutoff).drop("had_severe") for e in (events, known)
+    )
     assert rows_of(with_later) == rows_of(without)
 
 
@@ -110,7 +116,8 @@ def test_segments_are_tight_and_each_company_is_nearest_to_its_own(spark, sample
 def test_source_trust_agrees_with_a_plain_iteration(spark, request, tables):
     tables = request.getfixturevalue(tables)
     _, claims = run_sql(
-        f"""SELECT event_key::VARCHAR, source, avg(severity) FROM ({statement("parts/landed_reports")})
+        f"""SELECT event_key::VARCHAR, source, avg(severity)
+        FROM ({statement("parts/landed_reports")})
         WHERE source NOT IN ('', 'API', 'CSV') GROUP BY ALL""",
         tables,
     )
@@ -122,7 +129,9 @@ def test_source_trust_agrees_with_a_plain_iteration(spark, request, tables):
     for _ in range(10):
         errors = defaultdict(list)
         for event in (event for event in events.values() if len(event) > 1):
-            consensus = np.average(list(event.values()), weights=[trust[source] for source in event])
+            consensus = np.average(
+                list(event.values()), weights=[trust[source] for source in event]
+            )
             for source, claim in event.items():
                 errors[source].append(float(claim - consensus) ** 2)
         trust = {source: 1 / (0.1 + mean(own)) for source, own in errors.items()}
@@ -178,8 +187,12 @@ def test_models_cover_every_row_of_awkward_tables(spark, awkward_tables):
 
     scored = learning.learn_same_incident(spark, awkward_tables)
     expected = [(pair, verdict) for pair, left, right, verdict in labels if {left, right} <= ids]
-    assert rows_of(scored.where("match_probability BETWEEN 0 AND 1"), "pair_id", "same_incident") == expected
-    assert rows_of(learning.description_topics(spark, awkward_tables), "stored_id") == rows_of(events, "stored_id")
+    assert rows_of(
+        scored.where("match_probability BETWEEN 0 AND 1"), "pair_id", "same_incident"
+    ) == expected
+    assert rows_of(
+        learning.description_topics(spark, awkward_tables), "stored_id"
+    ) == rows_of(events, "stored_id")
     incidents = matching.semantic_event_dedupe(spark, awkward_tables)
     assert incidents.agg(F.sum("report_count")).first()[0] == len(ids)
     segments = learning.company_risk_segments(spark, awkward_tables)

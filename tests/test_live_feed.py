@@ -34,7 +34,9 @@ def attempts_with(*answers, page=1):
 
 
 def test_the_client_waits_as_long_as_a_busy_feed_asks():
-    statuses, requests, waits = attempts_with(Response(503, "", 7), Response(503), Response(200, "{}"))
+    statuses, requests, waits = attempts_with(
+        Response(503, "", 7), Response(503), Response(200, "{}")
+    )
     assert statuses == [503, 503, 200]
     assert requests == [(f"{URL}?page=1&page_size=50", 5)] * 3
     assert waits == [7, 1]

@@ -9,8 +9,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.matching import descriptions, similarity_join
+from riskframe.matching import descriptions, jaccard, signatures
 from riskframe.matching.components import connected_components
+from riskframe.matching.corpus import Corpus, company_and_category
 from riskframe.matching.meaning import deduplicate_by_meaning, label_incidents
 from riskframe.matching.names import name_clusters, suggest_companies
 from riskframe.sources.tables import read_table
@@ -52,21 +53,28 @@ def edit_distance(left, right):
     return row[-1]
 
 
-@pytest.fixture(params=[(100, 64), (0, 64), (25, 6), (0, 0)], ids=["rare", "frequent", "mixed", "long"])
+@pytest.fixture(
+    params=[(100, 64), (0, 64), (25, 6), (0, 0)], ids=["rare", "frequent", "mixed", "long"]
+)
 def retold_events(request, monkeypatch):
     """Variations of a few texts, with the join's limits set so that each kind of key is used."""
-    monkeypatch.setattr(similarity_join, "FREQUENT_ABOVE", request.param[0])
-    monkeypatch.setattr(similarity_join, "LONG_ABOVE", request.param[1])
+    monkeypatch.setattr(signatures, "FREQUENT_ABOVE", request.param[0])
+    monkeypatch.setattr(signatures, "LONG_ABOVE", request.param[1])
     random = Random(sum(request.param))
     vocabulary = [f"w{int(random.paretovariate(0.4)) % 70}" for _ in range(500)]
-    originals = [random.choices(vocabulary, k=size) for size in (1, 2, 3, 4, 6, 8, 9, 12, 20, 40) * 2]
+    originals = [
+        random.choices(vocabulary, k=size) for size in (1, 2, 3, 4, 6, 8, 9, 12, 20, 40) * 2
+    ]
     texts = [
         " ".join(edited(random, random.choice(originals), vocabulary, random.randint(0, 5)))
         for _ in range(350)
     ]
     companies = ["Orla Gas", "Orla GAS", "Orla Gas", "Tarvel"]
     return stored_events(
-        *({"description": text, "company_name": random.choice(companies)} for text in [*texts, None, "?"])
+        *(
+            {"description": text, "company_name": random.choice(companies)}
+            for text in [*texts, None, "?"]
+        )
     )
 
 
@@ -94,6 +102,24 @@ def test_reworded_pairs_are_exactly_those_above_the_threshold(retold_events):
     assert_same_rows(rows_of(descriptions.reworded_pairs(retold_events)), expected)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_links_through_hubs_connect_what_all_pairs_connect(retold_events, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWDED_ABOVE", 2)
+    join = jaccard.JaccardJoin(Corpus(retold_events, company_and_category()), 0.75)
+    pairs, links = (rows_of(found, "left_id", "right_id") for found in (join.pairs(), join.links()))
+    texts = {text for pair in pairs for text in pair}
+    assert set(links) < set(pairs)
+    assert chains(texts, links) == chains(texts, pairs)
+
+
+def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs():
+    notices = (
+        {"description": f"the plant is shut for repairs, see notice {n}"} for n in range(3_000)
+    )
+    corpus = Corpus(stored_events(*notices), company_and_category())
+    assert jaccard.JaccardJoin(corpus, 0.75).links().count() == 2_999
+
+
 def assert_nearest_are_found(events):
     pairs, frequencies = comparable_pairs(events)
     total = events.count()
@@ -143,10 +169,12 @@ def test_components_of_a_chain_a_star_and_random_links(links_per_task):
     links = list(zip(chain, chain[1:])) + [(1_000, leaf) for leaf in range(1_000, 1_200)]
     links += [(random.randrange(2_000, 2_300), random.randrange(2_000, 2_300)) for _ in range(170)]
     graph = frame(
-        "block int, left string, right string",
-        ({"block": left // 1_000, "left": str(left), "right": str(right)} for left, right in links),
+        "block int, left_id string, right_id string",
+        ({"block": a // 1_000, "left_id": str(a), "right_id": str(b)} for a, b in links),
+    )
+    labels = connected_components(graph, links_per_task).select(
+        F.col("node").cast("int"), "component"
     )
-    labels = connected_components(graph, links_per_task).select(F.col("node").cast("int"), "component")
     nodes = {node for link in links for node in link}
     labelled = rows_of(labels)
     assert len(labelled) == len(nodes)
@@ -155,7 +183,10 @@ def test_components_of_a_chain_a_star_and_random_links(links_per_task):
 
 def misspellings(random, count, most_edits):
     originals = ["a", "abé", "abbéab", "babéaabb", "ébbaabéabaé", "abébabbéaabébbaébaabéé"]
-    names = (edited(random, random.choice(originals), "abé", random.randint(0, most_edits)) for _ in range(count))
+    names = (
+        edited(random, random.choice(originals), "abé", random.randint(0, most_edits))
+        for _ in range(count)
+    )
     return ["".join(name) for name in names if name]
 
 
@@ -174,7 +205,9 @@ def test_no_name_within_two_edits_is_missed():
         stored_events(*({"company_name": name} for name in known)),
         suggestions=len(known),
     )
-    distances = [(asked, name, edit_distance(asked, name)) for asked in requested - known for name in known]
+    distances = [
+        (asked, name, edit_distance(asked, name)) for asked in requested - known for name in known
+    ]
     expected = sorted(row for row in distances if row[2] <= 2)
     assert rows_of(suggestions, "requested_key", "company_key", "distance") == expected
 

@@ -23,7 +23,9 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_cleaning_is_one_scan_and_one_shuffle_with_copies_cut_before_it(spark, tiny_tables, plan_of):
+def test_cleaning_is_one_scan_and_one_shuffle_with_copies_cut_before_it(
+    spark, tiny_tables, plan_of
+):
     plan = plan_of(deduplicate(inputs.valid(spark, tiny_tables)))
     assert [steps(plan, name) for name in ("Scan", "Exchange", "WindowGroupLimit")] == [1, 1, 2]
     assert "Python" not in plan

@@ -22,7 +22,9 @@ def profiles_of(*events, **options):
 
 def test_weight_steps_down_after_seven_and_thirty_calendar_days():
     weights = {-1: 1.0, 0: 1.0, 7.5: 1.0, 7.501: 0.8, 30.5: 0.8, 30.501: 0.6, 900: 0.6}
-    scored = score_events(stored_events(*({"published_at": days_ago(age)} for age in weights)), AS_OF)
+    scored = score_events(
+        stored_events(*({"published_at": days_ago(age)} for age in weights)), AS_OF
+    )
     assert rows_of(scored, "stored_id", "recency_weight") == list(enumerate(weights.values(), 1))
 
 
@@ -34,14 +36,18 @@ def test_scores_round_half_up_in_decimal_arithmetic():
         confidence = round(random.random(), random.choice([2, 4, 5, 6, 17]))
         age, weight = random.choice([(0, "1"), (10, "0.8"), (50, "0.6")])
         exact = severity * 20 * Decimal(repr(confidence)) * Decimal(weight)
-        events.append({"severity": severity, "confidence": confidence, "published_at": days_ago(age)})
+        events.append(
+            {"severity": severity, "confidence": confidence, "published_at": days_ago(age)}
+        )
         expected.append(float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP)))
     scored = score_events(stored_events(*events), AS_OF)
     assert rows_of(scored, "stored_id", "event_risk_score") == list(enumerate(expected, 1))
 
 
 def test_scores_are_capped_and_never_invented():
-    scored = score_events(stored_events({"severity": 9, "confidence": 1.0}, {"confidence": None}), AS_OF)
+    scored = score_events(
+        stored_events({"severity": 9, "confidence": 1.0}, {"confidence": None}), AS_OF
+    )
     assert rows_of(scored, "event_risk_score") == [(100.0,), (None,)]
 
 
@@ -70,7 +76,9 @@ def test_the_level_follows_the_rounded_score():
 def test_top_categories_go_by_count_and_then_by_name():
     categories = ["supply_chain", "supply_chain", "leadership", "financial", "cybersecurity"]
     profiles = profiles_of(*({"category": category} for category in categories))
-    assert rows_of(profiles, "top_categories") == [(["supply_chain", "cybersecurity", "financial"],)]
+    assert rows_of(profiles, "top_categories") == [
+        (["supply_chain", "cybersecurity", "financial"],)
+    ]
 
 
 def test_letter_case_splits_profiles_unless_the_caller_folds_it():

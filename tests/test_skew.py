@@ -25,7 +25,9 @@ def largest_task(frame):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_salted_join_gives_what_a_plain_join_gives(spark, rows, how):
     rows = rows.withColumn("key", F.nullif("key", F.lit(7)))
-    other = spark.range(100).select((F.col("id") % 50).cast("int").alias("key"), F.col("id").alias("n"))
+    other = spark.range(100).select(
+        (F.col("id") % 50).cast("int").alias("key"), F.col("id").alias("n")
+    )
     salted = join_skewed(rows, other, ["key"], how, spread_by="id")
     assert rows_of(salted) == rows_of(rows.join(other, "key", how))
 
@@ -40,5 +42,7 @@ def test_the_salted_join_spreads_a_hot_key(spark, rows):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_numbering_agrees_with_a_window(rows):
     group = Window.partitionBy("key")
-    expected = rows.select("*", F.row_number().over(group.orderBy("value")), F.count("*").over(group))
+    expected = rows.select(
+        "*", F.row_number().over(group.orderBy("value")), F.count("*").over(group)
+    )
     assert rows_of(number_rows(rows, ["key"], ["value"])) == rows_of(expected)

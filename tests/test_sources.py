@@ -74,11 +74,23 @@ def test_json_numbers_stay_as_written_and_strings_stay_untouched():
                  "extra": [1, {"a": 2}], "description": " \"n\": 1, \\", "source": "é"}, {}]"""
     records = snapshot_records(with_bodies("feed_snapshots", body))
     fields = ("severity", "confidence", "event_id", "country", "description", "source")
-    assert rows_of(records, *fields) == [("4.50", "5E-1", "-0", None, ' "n": 1, \\', "é"), (None,) * 6]
+    assert rows_of(records, *fields) == [
+        ("4.50", "5E-1", "-0", None, ' "n": 1, \\', "é"),
+        (None,) * 6,
+    ]
 
 
 def test_a_backup_is_read_whole_or_not_at_all():
-    bodies = [None, " ", '[{"event_id": "a"}, {"eve', "[{}] x", "[{'a': 1}]", "[{1: 2}]", "{}", "[]"]
+    bodies = [
+        None,
+        " ",
+        '[{"event_id": "a"}, {"eve',
+        "[{}] x",
+        "[{'a': 1}]",
+        "[{1: 2}]",
+        "{}",
+        "[]",
+    ]
     snapshots = with_bodies("feed_snapshots", *bodies)
     assert snapshot_records(snapshots).isEmpty()
     problems = [problem for _, problem in rows_of(unreadable_snapshots(snapshots))]
@@ -88,12 +100,17 @@ def test_a_backup_is_read_whole_or_not_at_all():
 def test_csv_records_agree_with_the_standard_library():
     random = Random(1)
     bodies = [csv_body(random) for _ in range(100)]
-    bodies += [f'{HEADER}\na 5" disk,x\n" ",""\n \n,\n""\n"""",",",\\', f"\N{BYTE ORDER MARK}\n{HEADER}\na"]
+    bodies += [
+        f'{HEADER}\na 5" disk,x\n" ",""\n \n,\n""\n"""",",",\\',
+        f"\N{BYTE ORDER MARK}\n{HEADER}\na",
+    ]
     expected = []
     for file_id, body in enumerate(bodies, 1):
         lines = csv.reader(io.TextIOWrapper(io.BytesIO(body.encode()), "utf-8-sig"))
         records = [fields for fields in lines if fields][1:]
-        expected += [(file_id, n, *(fields + [None] * 9)[:9]) for n, fields in enumerate(records, 1)]
+        expected += [
+            (file_id, n, *(fields + [None] * 9)[:9]) for n, fields in enumerate(records, 1)
+        ]
     assert rows_of(csv_records(with_bodies("csv_files", *bodies))) == expected
 
 
@@ -114,9 +131,13 @@ def test_files_on_disk_read_like_archived_bodies(spark, tmp_path):
     (tmp_path / "1.json").write_bytes(json_text.encode())
 
     csv_files = read_csv_files(spark, [tmp_path / "*.csv", tmp_path / "missing.csv"])
-    assert rows_of(csv_records(csv_files)) == rows_of(csv_records(with_bodies("csv_files", csv_text)))
+    assert rows_of(csv_records(csv_files)) == rows_of(
+        csv_records(with_bodies("csv_files", csv_text))
+    )
     archived = snapshot_records(with_bodies("feed_snapshots", json_text))
-    assert rows_of(snapshot_records(read_snapshot_files(spark, [tmp_path / "1.json"]))) == rows_of(archived)
+    assert rows_of(
+        snapshot_records(read_snapshot_files(spark, [tmp_path / "1.json"]))
+    ) == rows_of(archived)
 
 
 def test_missing_files_give_no_records(spark, tmp_path):
@@ -134,7 +155,9 @@ def test_a_failed_pull_gives_its_backup_and_none_of_its_pages():
         {"pull_id": 3, "page": 1, "body": page_body("unhealthy")},
         {"pull_id": 9, "page": 0, "http_status": None},
     )
-    backups = with_bodies("feed_snapshots", *(f'[{{"event_id": "backup {n}"}}]' for n in range(1, 5)))
+    backups = with_bodies(
+        "feed_snapshots", *(f'[{{"event_id": "backup {n}"}}]' for n in range(1, 5))
+    )
     collected = collect_records(log, backups, with_bodies("csv_files", f"{HEADER}\nfile"))
     assert rows_of(collected, "channel", "batch_id", "event_id", "source") == [
         ("API", 1, "live", "Wire"),

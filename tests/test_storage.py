@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskframe import schemas
 from riskframe.plans.results import Results
 from riskframe.session import settings
-from riskframe.storage import files
-from riskframe.storage.scratch import materialize, shared_folder
+from riskframe.storage import files, filesystem
+from riskframe.storage.scratch import materialize, shared_folder, short_lived_tables
 from riskframe.storage.tables import AppendTable, UpsertTable
 from tests.building import frame, stored_events
 from tests.comparing import rows_of
@@ -69,7 +69,9 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, PAIR, ["key"])
     table.replace(pairs(a=1), 0)
     with pytest.raises(Exception, match="lost the cluster"):
-        table.upsert(pairs(a=2).withColumn("value", F.raise_error("lost the cluster").cast("int")), 1)
+        table.upsert(
+            pairs(a=2).withColumn("value", F.raise_error("lost the cluster").cast("int")), 1
+        )
     assert (table.version(), rows_of(table.read())) == (0, [("a", 1)])
 
 
@@ -86,7 +88,9 @@ def test_names_survive_the_csv_export(spark, tmp_path):
     results, names = Results(spark, tmp_path), troublesome_names()
     results.write_profiles_csv(profiles_named(["replaced"]))
     results.write_profiles_csv(profiles_named(names))
-    assert rows_of(results.profiles_csv()) == [(n, 12.5, "LOW", 2, "['b', 'a']") for n in sorted(names)]
+    assert rows_of(results.profiles_csv()) == [
+        (n, 12.5, "LOW", 2, "['b', 'a']") for n in sorted(names)
+    ]
     for text in saved_text(tmp_path / "profiles_csv"):
         assert text.startswith(",".join(schemas.PROFILE_FIELDS) + "\n")
 
@@ -107,7 +111,9 @@ def test_each_json_file_is_read_by_its_own_layout(spark, tmp_path):
 
 
 def test_events_are_saved_with_iso_utc_times_and_explicit_nulls(spark, tmp_path):
-    results, events = Results(spark, tmp_path, "json"), stored_events({"country": None, "source": ""})
+    results, events = Results(spark, tmp_path, "json"), stored_events(
+        {"country": None, "source": ""}
+    )
     results.write_clean_events(events)
     (saved,) = map(json.loads, saved_text(tmp_path / "clean_events"))
     assert (saved["published_at"], saved["country"]) == ("2026-07-24T12:00:00Z", None)
@@ -127,6 +133,23 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert materialize(table) is table
 
 
+def test_short_lived_tables_are_removed_but_no_others(spark):
+    earlier = materialize(pairs(a=1))
+    with short_lived_tables():
+        step = materialize(materialize(earlier).withColumn("value", F.lit(2)))
+        step_files = step.inputFiles()
+    assert not any(filesystem.exists(spark, path) for path in step_files)
+    assert rows_of(earlier) == [("a", 1)]
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write(pairs(a=1), path, "json")
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -76,7 +76,9 @@ def test_a_batch_replayed_after_a_crash_counts_once(
 
 def test_a_better_report_withdraws_the_earlier_one_and_its_profile(deliver):
     send = partial(deliver, LiveProfiles, "raw_events")
-    assert rows_of(send(raw_records({"severity": "5"})), "company_name", "risk_score") == [("Orla Gas", 50)]
+    assert rows_of(
+        send(raw_records({"severity": "5"})), "company_name", "risk_score"
+    ) == [("Orla Gas", 50)]
     better = {"company_name": "Orla GAS", "severity": "1", "confidence": "0.6"}
     assert rows_of(send(raw_records(better)), "company_name", "risk_score") == [("Orla GAS", 12)]
 

@@ -53,7 +53,9 @@ def test_each_reject_gets_the_reason_of_its_first_failure():
 
 
 def test_rejects_keep_their_values_as_sent():
-    raw = raw_records({"company_name": " orla ltd", "severity": "7", "country": None, "event_id": ""})
+    raw = raw_records(
+        {"company_name": " orla ltd", "severity": "7", "country": None, "event_id": ""}
+    )
     assert rows_of(rejected_records(check_records(raw)), *raw.columns) == rows_of(raw)
 
 
@@ -74,13 +76,22 @@ def test_the_best_report_wins(first, second, winner):
 def test_only_company_category_and_wording_tell_events_apart():
     raw = raw_records(
         {"country": None},
-        {"company_name": "ORLA gas Inc.", "category": "Finance", "description": "a LOAN was called-in"},
+        {
+            "company_name": "ORLA gas Inc.",
+            "category": "Finance",
+            "description": "a LOAN was called-in",
+        },
         {"company_name": "Orla Oil"},
         {"category": "legal"},
         {"description": "A loan was called."},
     )
     kept = deduplicate(validate(raw))
-    assert rows_of(kept, "record_id", "country") == [(1, ""), (3, "India"), (4, "India"), (5, "India")]
+    assert rows_of(kept, "record_id", "country") == [
+        (1, ""),
+        (3, "India"),
+        (4, "India"),
+        (5, "India"),
+    ]
     assert rows_of(deduplicate(kept)) == rows_of(kept)
 
 
