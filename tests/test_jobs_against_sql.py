@@ -29,5 +29,6 @@ def test_on_awkward_tables_without_broadcasts(spark, name, awkward_tables):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_empty_results(spark, name, empty_tables):
-    expected = [("completed", 0, 0, 0, 0, 0)] if name == "ingest_full_refresh" else []
-    assert JOBS[name](spark, empty_tables).collect() == expected
+    zeros = (0, 0, 0, 0, 0)
+    summaries = {"ingest_full_refresh": [("completed", *zeros)], "ingest_summary": [zeros]}
+    assert JOBS[name](spark, empty_tables).collect() == summaries.get(name, [])
