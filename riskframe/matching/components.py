@@ -5,6 +5,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +46,17 @@ def _label_blocks(links: DataFrame, tasks: int) -> DataFrame:
         if not batches:
             return
         ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in batches])
-        nodes = ends.dictionary_encode()
-        left, right = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
+        nodes = ends.unique().sort()
+        left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        root = np.arange(len(nodes))
         while len(left):
+            # Hang each root under the lowest root it is linked to, then flatten the trees.
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(root, root[root]):
                 root = root[root]
             apart = root[left] != root[right]
             left, right = root[left][apart], root[right][apart]
-        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     node_type = links.schema["left_id"].dataType.simpleString()
     return (

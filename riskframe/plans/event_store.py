@@ -65,7 +65,7 @@ class EventStore:
         Returns the version written; a ``version`` that the store has reached is skipped.
         """
         if version is None:
-            version = (self._events.version() or LOAD_VERSION) + 1
+            version = 1 + max([self._events.version() or LOAD_VERSION, *self._rejects.versions()])
         checked = check_records(raw)
         challengers = keep_best(
             _reports(valid_events(checked), "new", "record_id"), "event_key", ["origin_id"]

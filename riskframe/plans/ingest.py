@@ -14,7 +14,7 @@ from riskframe.plans.publish import RecordCounts, publish_clean, publish_overvie
 from riskframe.plans.results import Results
 from riskframe.session import run_together
 from riskframe.sources.collect import COLLECTION_ORDER, collect_records
-from riskframe.sources.csv_files import read_csv_files
+from riskframe.sources.csv_files import csv_records, read_csv_records
 from riskframe.sources.feed_client import FeedClient
 from riskframe.sources.live_feed import fetch_responses
 from riskframe.sources.snapshots import read_snapshot_files
@@ -27,11 +27,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestInputs:
-    """What an ingest reads: the feed's responses, the feed's backups and the CSV files."""
+    """What an ingest reads: the feed's responses, the feed's backups and the CSV records."""
 
     responses: DataFrame
     snapshots: DataFrame
-    csv_files: DataFrame
+    csv_records: DataFrame
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "IngestInputs":
@@ -39,7 +39,7 @@ class IngestInputs:
         return cls(
             read_table(spark, data_dir, "feed_responses"),
             read_table(spark, data_dir, "feed_snapshots"),
-            read_table(spark, data_dir, "csv_files"),
+            csv_records(read_table(spark, data_dir, "csv_files")),
         )
 
     @classmethod
@@ -68,11 +68,11 @@ class IngestInputs:
         if len(backup.inputFiles()) > 1:
             raise ValueError(f"a pull has one backup file, but {backup_path} holds several")
         snapshots = backup.withColumn("pull_id", F.lit(0).cast("bigint"))
-        return cls(responses, snapshots, read_csv_files(spark, csv_paths))
+        return cls(responses, snapshots, read_csv_records(spark, csv_paths))
 
     def land(self) -> DataFrame:
         """Unpack all records into a scratch table, so that later steps need not parse again."""
-        return materialize(collect_records(self.responses, self.snapshots, self.csv_files))
+        return materialize(collect_records(self.responses, self.snapshots, self.csv_records))
 
 
 def collect_and_clean(inputs: IngestInputs, results: Results) -> RecordCounts:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riskframe import rules
 from riskframe.functions.cleaning import source_or_channel
 from riskframe.schemas import EVENT_FIELDS
-from riskframe.sources.csv_files import csv_records
 from riskframe.sources.feed_log import FeedLog
 from riskframe.sources.snapshots import snapshot_records
 
@@ -36,8 +35,10 @@ def feed_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def collect_records(responses: DataFrame, snapshots: DataFrame, csv_files: DataFrame) -> DataFrame:
+def collect_records(
+    responses: DataFrame, snapshots: DataFrame, csv_records: DataFrame
+) -> DataFrame:
     """Every record of both channels, repeats included, identified by :data:`COLLECTION_ORDER`."""
     from_feed = _on_channel(feed_records(responses, snapshots), rules.FEED_CHANNEL, "pull_id")
-    from_files = _on_channel(csv_records(csv_files), rules.CSV_CHANNEL, "file_id")
+    from_files = _on_channel(csv_records, rules.CSV_CHANNEL, "file_id")
     return from_feed.unionByName(from_files)

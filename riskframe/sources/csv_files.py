@@ -1,7 +1,8 @@
 """Reading delivered CSV files.
 
 Validation tells an empty field from a missing one, and deduplication needs each record's position
-in its file. Spark's CSV reader gives neither, so the text is split with regular expressions.
+in its file. Spark's CSV reader gives neither, and cannot split a body that is stored in a table,
+so the text is split with regular expressions. Only files too large for that go through the reader.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.schemas import EVENT_FIELDS
-from riskframe.sources.deliveries import read_deliveries
+from riskframe.functions.text import or_empty
+from riskframe.schemas import EVENT_FIELDS, RAW_EVENT
+from riskframe.sources.deliveries import as_bodies, delivered_paths, delivery_id
+from riskframe.storage.files import empty_frame
+
+WHOLE_FILE_BYTES = 128 * 2**20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -19,34 +24,72 @@ _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """CSV files as rows of ``file_id`` and ``body``. A missing file gives no row."""
-    return read_deliveries(spark, paths, "file_id")
+def _with_line_feeds(text: str) -> Column:
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
 
+def _split(line: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 
-def _unquoted(field: Column) -> Column:
+
+def _field(name: str) -> Column:
+    """One of the nine fields, without its quotes, from the split line in the column ``fields``."""
+    field = F.get("fields", EVENT_FIELDS.index(name))
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def csv_records(csv_files: DataFrame) -> DataFrame:
-    """The raw records below each file's header, numbered from 1. Works on streams too.
+    """The raw records below the header of each ``body``, numbered from 1. Works on streams too.
 
     Any line ending reads as a line feed, and empty lines are skipped. An empty field is ``''``,
     one that a short record lacks is null, and fields after the ninth are dropped.
     """
-    text = F.replace(F.replace("body", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    # The byte order mark is skipped, so that it never counts as a line of its own.
-    lines = F.regexp_extract_all(text, F.lit(rf"(?!\A{_BYTE_ORDER_MARK}){_RECORD}"), 0)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"), 1)
+    record = F.lit(rf"(?!\A{_BYTE_ORDER_MARK}){_RECORD}")
+    lines = F.regexp_extract_all(_with_line_feeds("body"), record, 0)
     return (
         csv_files.select("file_id", F.posexplode(lines).alias("record_no", "line"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", fields)
-        .select(
-            "file_id",
-            "record_no",
-            *(_unquoted(F.get("fields", n)).alias(name) for n, name in enumerate(EVENT_FIELDS)),
-        )
+        .withColumn("fields", _split("line"))
+        .select("file_id", "record_no", *(_field(name).alias(name) for name in EVENT_FIELDS))
+    )
+
+
+def _read_piecemeal(spark: SparkSession, paths: list[str], chosen: Column) -> DataFrame:
+    """Records read in constant memory. The reader hands back lines with too few or many fields."""
+    rows = spark.read.csv(
+        paths,
+        f"{RAW_EVENT}, misfit string",
+        header=True,
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord="misfit",
+    )
+    fields = (
+        F.when(F.isnull("misfit"), or_empty(name)).otherwise(_field(name)).alias(name)
+        for name in EVENT_FIELDS
     )
+    row_in_task = (F.monotonically_increasing_id() % 2**33 + 1).cast("int")
+    return (
+        rows.where(chosen)
+        .select(delivery_id("file_id"), *(_with_line_feeds(c).alias(c) for c in rows.columns))
+        .withColumn("fields", _split(F.btrim("misfit", F.lit("\n"))))
+        .select("file_id", row_in_task.alias("record_no"), *fields)
+    )
+
+
+def read_csv_records(
+    spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The :func:`csv_records` of UTF-8 files. A missing file gives no rows.
+
+    A file above ``whole_file_bytes`` is never held in memory. It must keep to one kind of line
+    ending, and its ``record_no`` counts on from any other such file that the same task reads.
+    """
+    present = delivered_paths(spark, paths)
+    if not present:
+        return empty_frame(spark, f"file_id bigint, record_no int, {RAW_EVENT}")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    small = as_bodies(spark.read.text(present, wholetext=True).where(is_small), "file_id")
+    return csv_records(small).union(_read_piecemeal(spark, present, ~is_small))

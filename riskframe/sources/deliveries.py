@@ -3,45 +3,47 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.storage import files, filesystem
+from riskframe.storage import filesystem
 
 log = logging.getLogger(__name__)
 
 
-def _as_rows(whole_files: DataFrame, id_column: str) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    numbered = rf"(?<=/)-?\d+(?=\.[a-z.]+\z)|(?<=/{id_column}=)-?\d+(?=/[^/]+\z)"
-    number = F.regexp_substr(path, F.lit(numbered)).try_cast("bigint")
-    return whole_files.select(
-        F.coalesce(number, F.xxhash64(path)).alias(id_column),
-        F.col("_metadata.file_name"),
-        F.col("value").alias("body"),
-    )
+def delivered_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The paths or glob patterns under which something lies. The others are logged."""
+    present = []
+    for path in map(str, paths):
+        if filesystem.exists(spark, path):
+            present.append(path)
+        else:
+            log.warning("nothing was delivered at %s", path)
+    return present
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str], id_column: str) -> DataFrame:
-    """One row per UTF-8 file under the paths, with its id, ``file_name`` and ``body``.
+def delivery_id(name: str) -> Column:
+    """The id of the file that a row was read from, as a column of the given name.
 
-    A file named like ``123.csv``, or alone in a folder like ``file_id=123``, has that number as its
-    id, so no two may share one. Any other file gets a hash of its path. A path that matches
-    nothing is logged and skipped.
+    A file called ``123.csv``, or alone in a folder called ``<name>=123``, has that number as its
+    id, so no two may share one. Any other file gets a hash of its path.
     """
-    present = [str(path) for path in paths if filesystem.exists(spark, path)]
-    for path in sorted(set(map(str, paths)) - set(present)):
-        log.warning("nothing was delivered at %s", path)
-    if not present:
-        return files.empty_frame(spark, f"{id_column} bigint, file_name string, body string")
-    return _as_rows(spark.read.text(present, wholetext=True), id_column)
+    path = F.col("_metadata.file_path")
+    numbered = rf"(?<=/)-?\d+(?=\.[a-z.]+\z)|(?<=/{name}=)-?\d+(?=/[^/]+\z)"
+    number = F.regexp_substr(path, F.lit(numbered)).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(path)).alias(name)
+
+
+def as_bodies(whole_files: DataFrame, id_column: str) -> DataFrame:
+    """Text files that were read whole, as rows of their id and ``body``."""
+    return whole_files.select(delivery_id(id_column), F.col("value").alias("body"))
 
 
 def watch_deliveries(
-    spark: SparkSession, folder: str, id_column: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of :func:`read_deliveries` as a stream, for files that appear below a folder."""
+    """A stream of the ``file_id`` and ``body`` of each file that appears below a folder."""
     reader = spark.readStream.options(recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_rows(reader.text(str(folder), wholetext=True), id_column)
+    return as_bodies(reader.text(str(folder), wholetext=True), "file_id")

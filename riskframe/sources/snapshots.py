@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from riskframe.functions.json_text import parse_whole, quote_numbers
 from riskframe.functions.text import is_blank
 from riskframe.schemas import RAW_EVENT
-from riskframe.sources.deliveries import read_deliveries
+from riskframe.sources.deliveries import as_bodies, delivered_paths
+from riskframe.storage.files import empty_frame
 
 
 def read_snapshot_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Backup files as rows of ``pull_id`` and ``body``. A missing file gives no row."""
-    return read_deliveries(spark, paths, "pull_id")
+    present = delivered_paths(spark, paths)
+    if not present:
+        return empty_frame(spark, "pull_id bigint, body string")
+    return as_bodies(spark.read.text(present, wholetext=True), "pull_id")
 
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:

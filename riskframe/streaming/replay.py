@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import or_empty
-from riskframe.session import settings
+from riskframe.session import settings, shuffle_partitions
 from riskframe.sources.deliveries import watch_deliveries
 from riskframe.storage import filesystem
 from riskframe.storage.scratch import scratch_path
@@ -14,7 +14,7 @@ from riskframe.streaming.job import StreamJob
 
 BATCHES = 3
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTES_PER_STORE = 64 * 2**20
 
 
 class Replay:
@@ -43,7 +43,7 @@ class Replay:
         archive = scratch_path(spark, "archive")
         bodies = deliveries.select("file_id", or_empty("body"))
         _in_batches(bodies, batches).write.partitionBy("batch", "file_id").text(archive)
-        return cls(spark, archive, lambda inbox: watch_deliveries(spark, inbox, "file_id"))
+        return cls(spark, archive, lambda inbox: watch_deliveries(spark, inbox))
 
     def stream(self) -> DataFrame:
         """A stream of what is delivered."""
@@ -56,14 +56,22 @@ class Replay:
         """
         stream = self.stream() if stream is None else stream
         batches = filesystem.matching(self._spark, filesystem.join(self._archive, "batch=*"))
-        # By default Spark lists many files with a task for each.
-        listing = {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}
-        with settings(self._spark, listing):
+        with settings(self._spark, self._fitted_settings()):
             for number, batch in enumerate(sorted(batches)):
                 filesystem.rename(self._spark, batch, filesystem.join(self._inbox, str(number)))
                 job.catch_up(stream)
         return job.result()
 
+    def _fitted_settings(self) -> dict[str, int]:
+        """Each state store and listing task costs time per batch, so use no more than needed."""
+        cores = self._spark.sparkContext.defaultParallelism
+        size = filesystem.size_in_bytes(self._spark, self._archive)
+        stores = min(shuffle_partitions(self._spark), max(cores, size // _BYTES_PER_STORE))
+        return {
+            "spark.sql.shuffle.partitions": stores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+
 
 def _in_batches(rows: DataFrame, batches: int) -> DataFrame:
     return rows.withColumn("batch", F.monotonically_increasing_id() % batches)

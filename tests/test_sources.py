@@ -10,7 +10,7 @@ import pytest
 from riskframe.queries.sql import statement
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.sources.collect import collect_records
-from riskframe.sources.csv_files import csv_records, read_csv_files
+from riskframe.sources.csv_files import csv_records, read_csv_records
 from riskframe.sources.feed_log import FeedLog
 from riskframe.sources.snapshots import read_snapshot_files, snapshot_records, unreadable_snapshots
 from riskframe.sources.tables import read_table
@@ -130,18 +130,29 @@ def test_files_on_disk_read_like_archived_bodies(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(csv_text.encode())
     (tmp_path / "1.json").write_bytes(json_text.encode())
 
-    csv_files = read_csv_files(spark, [tmp_path / "*.csv", tmp_path / "missing.csv"])
-    assert rows_of(csv_records(csv_files)) == rows_of(
-        csv_records(with_bodies("csv_files", csv_text))
-    )
+    on_disk = read_csv_records(spark, [tmp_path / "*.csv", tmp_path / "missing.csv"])
+    assert rows_of(on_disk) == rows_of(csv_records(with_bodies("csv_files", csv_text)))
     archived = snapshot_records(with_bodies("feed_snapshots", json_text))
     assert rows_of(
         snapshot_records(read_snapshot_files(spark, [tmp_path / "1.json"]))
     ) == rows_of(archived)
 
 
+def test_files_too_large_to_hold_give_the_same_records_in_the_same_order(spark, tmp_path):
+    random = Random(2)
+    for file_id in range(60):
+        body = re.sub(r"\r\n?|\n", ["\n", "\r\n", "\r"][file_id % 3], csv_body(random))
+        (tmp_path / f"{file_id}.csv").write_bytes(body.encode())
+    whole, piecemeal = (read_csv_records(spark, [tmp_path], limit) for limit in (2**20, 0))
+    assert [row[:1] + row[2:] for row in rows_of(piecemeal)] == [
+        row[:1] + row[2:] for row in rows_of(whole)
+    ]
+    assert rows_of(piecemeal, "country") == rows_of(whole, "country")
+    assert piecemeal.count() == whole.count()
+
+
 def test_missing_files_give_no_records(spark, tmp_path):
-    assert csv_records(read_csv_files(spark, [tmp_path / "missing.csv"])).isEmpty()
+    assert read_csv_records(spark, [tmp_path / "missing.csv"]).isEmpty()
     assert snapshot_records(read_snapshot_files(spark, [tmp_path / "missing.json"])).isEmpty()
 
 
@@ -158,7 +169,8 @@ def test_a_failed_pull_gives_its_backup_and_none_of_its_pages():
     backups = with_bodies(
         "feed_snapshots", *(f'[{{"event_id": "backup {n}"}}]' for n in range(1, 5))
     )
-    collected = collect_records(log, backups, with_bodies("csv_files", f"{HEADER}\nfile"))
+    from_files = csv_records(with_bodies("csv_files", f"{HEADER}\nfile"))
+    collected = collect_records(log, backups, from_files)
     assert rows_of(collected, "channel", "batch_id", "event_id", "source") == [
         ("API", 1, "live", "Wire"),
         ("API", 2, "backup 2", "API"),

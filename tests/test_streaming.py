@@ -151,6 +151,6 @@ def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     for file_id in (1, 2):
         (inbox / f"{file_id}.csv").write_text(body)
         job = CsvIntake(spark, str(tmp_path / "job"))
-        job.catch_up(watch_deliveries(spark, inbox, "file_id"))
+        job.catch_up(watch_deliveries(spark, inbox))
     assert rows_of(job.result()) == [(1, 2, 1, 1, NOON), (2, 2, 1, 1, NOON)]
     assert rows_of(job.valid.read(), "file_id", "record_no") == [(1, 1), (2, 1)]
