@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from random import Random
 
 import pytest
