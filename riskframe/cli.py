@@ -67,7 +67,7 @@ def _company(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one company's saved profile."""
     profile = find_company(_results(spark, args).profiles(), args.name)
     if profile.isEmpty():
-        raise LookupError(f"no company matches {args.name!r}")
+        raise ValueError(f"no company matches {args.name!r}")
     return profile
 
 
@@ -154,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("riskframe").setLevel(logging.INFO)
     try:
         result = args.handler(get_session(), args)
-    except (ValueError, LookupError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"riskframe: {error}", file=sys.stderr)
         return 1
     if args.save:

@@ -15,7 +15,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def sums_to_end(values: Column | str) -> Column:
-    """For each position the sum from there to the end, followed by a final zero."""
+    """For each position the sum from there to the end, and a final zero. For short arrays."""
     return F.aggregate(
         F.reverse(values),
         F.array(F.lit(0.0)),

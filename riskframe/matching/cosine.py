@@ -3,22 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.arrays import sums_to_end
+from riskframe.functions.arrays import array_sum, sums_to_end
 from riskframe.matching import signatures
 from riskframe.matching.corpus import Corpus
 from riskframe.storage.scratch import materialize
 
 # A cosine that is exactly at the threshold may come out lower by this much.
 _ROUNDING_ERROR = 1e-12
+# In a longer text, the weight that is left is noted only every few words. Overstating it in
+# between adds candidates and loses none.
+_MAX_STEPS = 64
 
 
 def _vectors(occurrences: DataFrame, event_count: int) -> DataFrame:
-    """Each text's ``weights``, its squared length, and what is left of that from each word on."""
+    """Each text's ``weights``, its squared length, and what is left of that at every ``step``."""
     weight = F.col("count") * (1 + F.log((1 + event_count) / (1 + F.col("frequency"))))
+    step = F.col("step")
+    starts = F.sequence(F.lit(1), "size", step)
+    per_step = F.transform(starts, lambda start: array_sum(F.slice("squares", start, step)))
     return (
         signatures.rare_to_common(occurrences.withColumn("weight", weight), "weight")
-        .withColumn("rests", sums_to_end(F.transform("weights", lambda value: value * value)))
+        .withColumn("step", F.ceil(F.col("size") / _MAX_STEPS).cast("int"))
+        .withColumn("squares", F.transform("weights", lambda value: value * value))
+        .withColumn("rests", sums_to_end(F.when(step > 1, per_step).otherwise(F.col("squares"))))
         .withColumn("square", F.col("rests")[0])
+        .drop("squares")
     )
 
 
@@ -38,7 +47,7 @@ def cosine_pairs(
     keys = signatures.signatures_of(
         vectors,
         share=lambda at: F.get("weights", at) ** 2 / F.col("square"),
-        rest=lambda at: F.get("rests", at) / F.col("square"),
+        rest=lambda at: F.get("rests", (at / F.col("step")).cast("int")) / F.col("square"),
         least=threshold**2,
     )
     # The squared cosine is at most the product of the two reaches; the larger one offers.

@@ -52,9 +52,9 @@ def signatures_of(
 ) -> DataFrame:
     """The keys under which each text ``seeks`` partners and ``offers`` itself to them.
 
-    ``share`` gives the weight of the word at a position, and ``rest`` the weight from there on.
-    ``reach`` is the most weight that a text can have in common with a partner met under the key;
-    keys with less than ``least`` are left out.
+    ``share`` gives the weight of the word at a position, and ``rest`` at least the weight from
+    there on. ``reach`` is the most weight that a text can have in common with a partner met under
+    the key; keys with less than ``least`` are left out.
     """
     first, second, size = F.col("first"), F.col("second"), F.col("size")
     # In place of a second position, these mark a first word alone, by whom it is meant to find.

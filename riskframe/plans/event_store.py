@@ -21,6 +21,10 @@ _REPORT = ("origin", "origin_id", *EVENT_FIELDS)
 
 LOAD_VERSION = 0
 
+# A small batch sends its 32-byte keys to a large store's scan, which saves shuffling the store.
+SMALL_BATCH_ROWS = 250_000
+LARGE_STORE_BYTES = 2**30
+
 
 def _arrival() -> list[Column | str]:
     """Among equally good reports a loaded one beats a merged one, and then the lower id wins."""
@@ -67,16 +71,17 @@ class EventStore:
         if version is None:
             version = 1 + max([self._events.version() or LOAD_VERSION, *self._rejects.versions()])
         checked = check_records(raw)
-        challengers = keep_best(
-            _reports(valid_events(checked), "new", "record_id"), "event_key", ["origin_id"]
-        )
+        reports = _reports(valid_events(checked), "new", "record_id")
         holders = self._events.read().select(
             "event_key",
             preference(_arrival()).alias("to_beat"),
             (F.col("action") != "inserted").alias("was_loaded"),
         )
+        if self._events.size_in_bytes() > LARGE_STORE_BYTES and raw.count() <= SMALL_BATCH_ROWS:
+            holders = holders.join(F.broadcast(reports.select("event_key")), "event_key", "semi")
         winners = (
-            challengers.join(holders, "event_key", "left")
+            keep_best(reports, "event_key", ["origin_id"])
+            .join(holders, "event_key", "left")
             .where(F.col("to_beat").isNull() | (preference(_arrival()) < F.col("to_beat")))
             .select(
                 "event_key",

@@ -33,12 +33,14 @@ def score_summary(profiles: DataFrame) -> DataFrame:
 
 def top_companies(profiles: DataFrame, count: int = 10) -> DataFrame:
     """The riskiest companies with their ``risk_rank``; equal scores are ordered by name."""
-    order = [F.desc("risk_score"), "company_name"]
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    shown = ("company_name", "risk_score", "risk_level")
+    riskiest_first = F.sort_array(F.collect_list(F.struct(-F.col("risk_score"), *shown)))
     return (
-        profiles.orderBy(*order)
+        profiles.orderBy(F.desc("risk_score"), "company_name")
         .limit(count)
-        .select(rank.alias("risk_rank"), "company_name", "risk_score", "risk_level")
+        .agg(riskiest_first.alias("top"))
+        .select(F.posexplode("top"))
+        .select((F.col("pos") + 1).alias("risk_rank"), *(f"col.{name}" for name in shown))
     )
 
 

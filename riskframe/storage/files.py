@@ -14,7 +14,7 @@ from riskframe.storage import filesystem
 Schema = StructType | str
 
 SUCCESS_MARKER = "_SUCCESS"
-_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
 
 # Stated on every write, because a cluster may have other defaults.
 _REPLACE_AND_MARK = {

@@ -36,6 +36,10 @@ class AppendTable:
         """Whether this version is completely written."""
         return files.is_complete(self._spark, self.folder(version))
 
+    def size_in_bytes(self, versions: Sequence[int]) -> int:
+        """The size on disk of the given versions."""
+        return sum(filesystem.size_in_bytes(self._spark, self.folder(v)) for v in versions)
+
     def append(self, rows: DataFrame, version: int) -> None:
         """Add the rows as the given version, unless the table already has it."""
         if not self.has(version):
@@ -113,6 +117,11 @@ class UpsertTable:
             rows = rows.unionByName(untouched)
         return rows
 
+    def size_in_bytes(self) -> int:
+        """The size on disk of the current version."""
+        snapshot, pending = self._parts(None)
+        return self._snapshots.size_in_bytes(snapshot) + self._changes.size_in_bytes(pending)
+
     def superseded(self) -> list[str]:
         """The folders that only earlier versions of the table need."""
         snapshot, pending = self._parts(None)

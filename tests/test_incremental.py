@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.scoring import company_profiles, score_events
+from riskframe.plans import event_store
 from riskframe.plans.ageing import AgeingScores
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
 from riskframe.plans.history import RatingHistory
@@ -21,7 +22,11 @@ def full_profiles(events, as_of=AS_OF):
     return company_profiles(score_events(events, as_of))
 
 
-def test_merging_in_batches_and_merging_again_give_the_same_store(spark, awkward_tables, tmp_path):
+@pytest.mark.parametrize("large_store_bytes", [2**30, 0], ids=["shuffled", "probed"])
+def test_merging_in_batches_and_merging_again_give_the_same_store(
+    spark, awkward_tables, tmp_path, monkeypatch, large_store_bytes
+):
+    monkeypatch.setattr(event_store, "LARGE_STORE_BYTES", large_store_bytes)
     raw = read_table(spark, awkward_tables, "raw_events")
     store = EventStore(spark, tmp_path)
     store.load(read_table(spark, awkward_tables, "stored_events"))

@@ -13,6 +13,7 @@ from riskframe.queries.publishing import rescore_as_of
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.sources.feed_client import FeedClient, Response
 from riskframe.storage.files import SUCCESS_MARKER
+from riskframe.storage.scratch import materialize
 from tests.building import RAW_FIELDS, page_body, raw_records
 from tests.comparing import rows_of
 
@@ -95,8 +96,9 @@ def test_a_resumed_run_starts_over_from_half_written_outputs(spark, get_inputs,
 
 def test_counts_when_every_record_is_rejected_or_none_is(spark, tmp_path):
     results = Results(spark, tmp_path)
-    assert publish_clean(raw_records({"severity": "0"}), results) == RecordCounts(1, 0, 1, 0)
-    assert publish_clean(raw_records({}, {}), results) == RecordCounts(2, 1, 0, 1)
+    all_bad, all_good = map(materialize, (raw_records({"severity": "0"}), raw_records({}, {})))
+    assert publish_clean(all_bad, results) == RecordCounts(1, 0, 1, 0)
+    assert publish_clean(all_good, results) == RecordCounts(2, 1, 0, 1)
 
 
 def test_rescoring_fails_without_stored_events(spark, tmp_path):

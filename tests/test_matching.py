@@ -152,6 +152,14 @@ def test_nearest_events_in_tables(spark, request, tables):
     assert_nearest_are_found(read_table(spark, request.getfixturevalue(tables), "stored_events"))
 
 
+def test_very_long_texts_are_compared_whole():
+    spans = [(0, 20_000), (2_800, 22_800), (7_000, 27_000), (19_000, 39_000)]
+    texts = [" ".join(f"w{n}" for n in range(*span)) for span in spans]
+    events = stored_events(*({"description": text} for text in texts))
+    assert rows_of(descriptions.reworded_pairs(events)) == [(1, 2, 17_200 / 22_800)]
+    assert_nearest_are_found(events)
+
+
 def test_many_copies_are_paired_across_tiles_exactly_once():
     events = stored_events(*[{"description": "a b c"}] * 1_100, *[{"description": "a b c d"}] * 600)
     pairs = descriptions.reworded_pairs(events)
