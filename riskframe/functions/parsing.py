@@ -42,17 +42,15 @@ def _number(text: Column | str) -> Column:
 
 def parse_severity(text: Column | str) -> Column:
     """The number without its fraction if that is 1 to 5: ``'5.9'`` gives 5, ``'0.9'`` null."""
-
-    def in_range(number: Column) -> Column:
-        valid = (number >= rules.MIN_SEVERITY) & (number < rules.MAX_SEVERITY + 1)
-        return F.when(valid, number.cast("int"))
-
-    return let(_number(text), in_range)
+    number = _number(text)
+    in_range = (number >= rules.MIN_SEVERITY) & (number < rules.MAX_SEVERITY + 1)
+    return F.when(in_range, number.cast("int"))
 
 
 def parse_confidence(text: Column | str) -> Column:
-    """The number if it lies from 0 to 1."""
-    return let(_number(text), lambda number: F.when(number.between(0, 1), F.abs(number)))
+    """The number if it lies from 0 to 1. A negative zero loses its sign."""
+    number = _number(text)
+    return F.when((number >= 0) & (number <= 1), F.abs(number))
 
 
 def _parse_as_utc(text: Column, pattern: str) -> Column:

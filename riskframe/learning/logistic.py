@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Co
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1 / total, tol=1e-4, family="binomial").fit(training)
+    # With few features, this solver needs far fewer passes than LogisticRegression's.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / total, tol=0.01)
+    model = regression.fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

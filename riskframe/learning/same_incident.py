@@ -10,7 +10,7 @@ from riskframe.functions.dates import SECONDS_PER_DAY
 from riskframe.functions.text import or_empty, words
 from riskframe.learning.logistic import fit_logistic
 from riskframe.learning.vocabulary import common_from, common_words
-from riskframe.matching.signatures import paired_events
+from riskframe.operators.pairs import paired_events
 from riskframe.operators.skew import join_skewed
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.session import run_together
@@ -29,9 +29,8 @@ def _comparable(events: DataFrame, pairs: DataFrame) -> DataFrame:
         "distinctive",
         F.xxhash64(*EVENT_FIELDS).alias("content_hash"),
     )
-    worded = paired_events(events, pairs).withColumn(
-        "words", F.array_distinct(words("description"))
-    )
+    paired = paired_events(events, pairs)
+    worded = paired.withColumn("words", F.array_distinct(words("description")))
     return materialize(remover.transform(worded).select("stored_id", event.alias("event")))
 
 
@@ -42,9 +41,6 @@ def _features(left: Column, right: Column) -> dict[str, Column]:
         own, other = F.lower(or_empty(left[field])), F.lower(or_empty(right[field]))
         return (own != "") & (own == other)
 
-    def gap(a: Column, b: Column) -> Column:
-        return F.abs(a - b)
-
     def overlaps(field: str) -> dict[str, Column]:
         shared = F.size(F.array_intersect(left[field], right[field]))
         sizes = F.size(left[field]), F.size(right[field])
@@ -54,15 +50,15 @@ def _features(left: Column, right: Column) -> dict[str, Column]:
             f"{field}_of_longer": shared / F.greatest(*sizes, F.lit(1)),
         }
 
-    seconds_apart = gap(F.unix_seconds(left.published_at), F.unix_seconds(right.published_at))
+    seconds_apart = F.abs(F.unix_seconds(left.published_at) - F.unix_seconds(right.published_at))
     compared = ("event_id", "company_name", "category", "country", "source")
     features = {
         **overlaps("words"),
         **overlaps("distinctive"),
         **{f"same_{field}": same(field) for field in compared},
         "days_apart": F.log1p(seconds_apart / SECONDS_PER_DAY),
-        "severity_gap": gap(left.severity, right.severity),
-        "confidence_gap": gap(left.confidence, right.confidence),
+        "severity_gap": F.abs(left.severity - right.severity),
+        "confidence_gap": F.abs(left.confidence - right.confidence),
     }
     return {name: value.cast("double") for name, value in features.items()}
 
@@ -81,11 +77,8 @@ def score_pairs(pairs: DataFrame, events: DataFrame, folds: int = 3) -> DataFram
 
     features = _features(F.col("left"), F.col("right"))
     contents = F.sort_array(F.array("left.content_hash", "right.content_hash"))
-    examples = materialize(
-        pairs.withColumns({**features, "fold": F.pmod(F.hash(contents), F.lit(folds))}).drop(
-            "left", "right"
-        )
-    )
+    dealt = pairs.withColumn("fold", F.pmod(F.hash(contents), F.lit(folds)))
+    examples = materialize(dealt.withColumns(features).drop("left", "right"))
 
     def fit_without(fold: int) -> Column:
         model = fit_logistic(examples.where(F.col("fold") != fold), list(features), "same_incident")

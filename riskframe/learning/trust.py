@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from riskframe import rules
 from riskframe.operators.dedupe import with_event_key
 from riskframe.operators.skew import join_skewed
-from riskframe.storage.scratch import materialize
+from riskframe.session import partitions_for
+from riskframe.storage.scratch import materialize, materialized_bytes
 
 # What stands in for a missing source names no outlet.
 _UNNAMED_SOURCES = ("", rules.FEED_CHANNEL, rules.CSV_CHANNEL)
@@ -40,7 +41,14 @@ def estimate_source_trust(valid: DataFrame, iterations: int = 10) -> DataFrame:
             .withColumn("trust", 1 / (_BASE_ERROR + F.col("mean_error")))
         )
 
-    sources = assess(claims.withColumn("trust", F.lit(1.0)))
-    for _ in range(iterations - 1):
-        sources = assess(join_skewed(claims, sources, ["source"], spread_by="event_key"))
-    return sources
+    # Held in order of event, the claims need no shuffle or sort in any iteration.
+    partitions = partitions_for(claims.sparkSession, materialized_bytes(claims))
+    by_event = claims.repartition(partitions, "event_key").sortWithinPartitions("event_key")
+    by_event.persist()
+    try:
+        sources = assess(by_event.withColumn("trust", F.lit(1.0)))
+        for _ in range(iterations - 1):
+            sources = assess(join_skewed(by_event, sources, ["source"], spread_by="event_key"))
+        return materialize(sources)
+    finally:
+        by_event.unpersist()

@@ -28,7 +28,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain once every node is merged into its leader."""
     for end, other_end in (_ENDS, reversed(_ENDS)):
         by_end = links.withColumnRenamed(end, "node")
@@ -84,7 +84,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         if (largest or 0) <= links_per_task:
             break
         passes.append(materialize(_leaders(links, seed=len(passes))))
-        links = materialize(_contract(links, passes[-1]))
+        links = materialize(_merge_nodes(links, passes[-1]))
 
     cores = links.sparkSession.sparkContext.defaultParallelism
     labels = _label_blocks(links, max(cores, ceil((total or 0) / links_per_task)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.arrays import array_sum, sums_to_end
 from riskframe.matching import signatures
 from riskframe.matching.corpus import Corpus
+from riskframe.operators.pairs import with_both_sides
 from riskframe.storage.scratch import materialize
 
 # A cosine that is exactly at the threshold may come out lower by this much.
@@ -59,7 +60,7 @@ def cosine_pairs(
     product = F.get("left_weights", "left_at") * F.get("right_weights", right_at)
     cosine = F.sum(product) / F.sqrt(F.max(F.col("left_square") * F.col("right_square")))
     return (
-        signatures.with_both_sides(pairs, vectors)
+        with_both_sides(pairs, vectors)
         .where("left_block_hash = right_block_hash")
         .select("*", F.posexplode("left_terms").alias("left_at", "term"))
         .groupBy(F.col("left_block_hash").alias("block"), "left_id", "right_id")

@@ -9,6 +9,7 @@ from riskframe.functions.reuse import pinned
 from riskframe.matching import signatures
 from riskframe.matching.components import connected_components
 from riskframe.matching.corpus import Corpus
+from riskframe.operators.pairs import with_both_sides
 from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
 
@@ -88,7 +89,7 @@ class JaccardJoin:
             & (possible >= needed)
             & (differing <= size + partner_size - 2 * needed)
         )
-        pairs = signatures.with_both_sides(
+        pairs = with_both_sides(
             signatures.candidates(seeking, offering, plausible),
             self._corpus.texts.select("text_id", "block", "terms"),
         )

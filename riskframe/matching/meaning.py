@@ -11,8 +11,8 @@ from riskframe.learning.embeddings import Embedder, learn_embedder
 from riskframe.learning.vocabulary import common_from, common_words
 from riskframe.matching.corpus import Corpus
 from riskframe.matching.cosine import cosine_pairs
-from riskframe.matching.signatures import paired_events, with_both_sides
 from riskframe.operators.dedupe import best_with_count
+from riskframe.operators.pairs import paired_events, with_both_sides
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.storage.scratch import materialize
 

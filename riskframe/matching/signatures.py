@@ -109,20 +109,3 @@ def candidates(seeking: DataFrame, offering: DataFrame, plausible: Column) -> Da
         .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .distinct()
     )
-
-
-def with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the details of both events of each pair, as ``left_<column>`` and ``right_<column>``.
-
-    The first column of ``details`` is the id that ``left_id`` and ``right_id`` stand for.
-    """
-    for side in ("left", "right"):
-        one_side = details.toDF(*(f"{side}_{name}" for name in ("id", *details.columns[1:])))
-        pairs = pairs.join(one_side, f"{side}_id")
-    return pairs
-
-
-def paired_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The stored events that occur on either side of a pair."""
-    ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("stored_id"))
-    return events.join(ids.distinct(), "stored_id", "left_semi")

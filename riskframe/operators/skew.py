@@ -73,8 +73,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     into runs, each task numbers its own runs, and only the runs' lengths are brought together.
     The group columns must not be null.
     """
+    # Range partitioning reads its input twice, the first time to choose the ranges.
     runs = materialize(
-        rows.repartitionByRange(*group, *order)
+        materialize(rows)
+        .repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

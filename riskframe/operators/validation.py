@@ -41,7 +41,7 @@ def check_records(raw: DataFrame) -> DataFrame:
         parsing.parse_published_at("published_at").alias("published_at"),
     )
     failures = (F.when(fails(field), check) for check, field in CHECKED_FIELDS.items())
-    checked = raw.withColumn("parsed", pinned(parsed))
+    checked = raw.withColumn("parsed", parsed).withColumn("parsed", pinned(F.col("parsed")))
     return checked.withColumn("failed_check", F.coalesce(*failures))
 
 

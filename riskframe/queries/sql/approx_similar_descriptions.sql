@@ -1,6 +1,6 @@
 WITH word_sets AS (
     SELECT stored_id, company_key, list(word ORDER BY word) AS words FROM (${parts/stored_words})
-        GROUP BY ALL
+    GROUP BY ALL
 ),
 texts AS (SELECT * FROM word_sets QUALIFY row_number() OVER (PARTITION BY words
     ORDER BY stored_id) = 1),

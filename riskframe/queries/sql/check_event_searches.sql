@@ -28,6 +28,6 @@ judged AS (
     LEFT JOIN bounds hi ON hi.text = end_date
 )
 SELECT search_id, status, company_key, category, country, start_ts, end_ts FROM judged
-    WHERE status = 'ok'
+WHERE status = 'ok'
 UNION ALL BY NAME
 SELECT search_id, status FROM judged WHERE status <> 'ok'

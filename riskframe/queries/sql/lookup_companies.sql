@@ -1,6 +1,6 @@
 WITH sent_names AS (
     SELECT company_name AS raw_name FROM company_lookups UNION SELECT company_name
-        FROM stored_events
+    FROM stored_events
 ),
 name_keys AS (SELECT raw_name AS company_name, company_key FROM (${parts/company_names})),
 requests AS (SELECT lookup_id, company_key FROM company_lookups LEFT

@@ -1,10 +1,10 @@
 WITH sent_names AS (
     SELECT company_name AS raw_name FROM company_lookups UNION SELECT company_name
-        FROM stored_events
+    FROM stored_events
 ),
 name_keys AS (
     SELECT raw_name AS company_name, company_key FROM (${parts/company_names})
-        WHERE company_key <> ''
+    WHERE company_key <> ''
 ),
 spelled_keys AS (SELECT * FROM name_keys JOIN (${parts/single_byte_keys}) USING (company_key)),
 known AS (

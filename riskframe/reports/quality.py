@@ -177,13 +177,11 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
     """
     group = ["channel", "source"]
     micros = F.unix_micros("received_at") - F.unix_micros("published_at")
-    delays = materialize(
-        validate(raw).select(
-            *group,
-            "record_id",
-            (micros / MICROS_PER_SECOND).alias("delay"),
-            age_in_days("published_at", utc_date("received_at")).alias("age"),
-        )
+    delays = validate(raw).select(
+        *group,
+        "record_id",
+        (micros / MICROS_PER_SECOND).alias("delay"),
+        age_in_days("published_at", utc_date("received_at")).alias("age"),
     )
     age = F.col("age")
     return (

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_BYTES_PER_PARTITION = 64 * 2**20
+
 
 def get_session(app_name: str = "riskframe") -> SparkSession:
     """The running session, or a new one configured by ``spark-submit`` and Spark's defaults."""
@@ -19,6 +21,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, size_in_bytes: int) -> int:
+    """A partition count for data of this size, for steps whose partitions Spark cannot merge."""
+    wanted = max(spark.sparkContext.defaultParallelism, size_in_bytes // _BYTES_PER_PARTITION)
+    return min(wanted, shuffle_partitions(spark))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it."""

@@ -27,7 +27,6 @@ _ATTEMPT = pa.schema(
     {
         "pull_id": pa.int64(),
         "page": pa.int32(),
-        "attempt": pa.int32(),
         "requested_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "retry_after": pa.int32(),
@@ -46,15 +45,15 @@ def _fetch(requests: DataFrame, client: FeedClient, connections: int) -> DataFra
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for request in batch.to_pylist():
-                attempts = enumerate(client.attempts(request["url"], request["page"]))
                 rows = [
-                    {**request, **response._asdict(), "attempt": number, "requested_at": time}
-                    for number, (time, response) in attempts
+                    {**request, **response._asdict(), "requested_at": time}
+                    for time, response in client.attempts(request["url"], request["page"])
                 ]
                 yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
 
     dealt = requests.repartition(connections, "pull_id", "page")
-    return materialize(dealt.mapInArrow(send, from_arrow_schema(_ATTEMPT)))
+    attempts = dealt.mapInArrow(send, from_arrow_schema(_ATTEMPT))
+    return materialize(attempts.select(F.monotonically_increasing_id().alias("response_id"), "*"))
 
 
 def _pages_to_follow(wave: DataFrame) -> DataFrame:
@@ -71,8 +70,9 @@ def _pages_to_follow(wave: DataFrame) -> DataFrame:
         )
         .where("leads = last - first + 1")
     )
-    start = F.col("last") + 1
-    end = F.least(F.greatest("announced", start), F.col("last") * _WAVE_GROWTH)
+    last, announced = F.col("last"), F.col("announced")
+    start = last + 1
+    end = F.when(announced > last, F.least(announced, last * _WAVE_GROWTH)).otherwise(2 * last)
     stretches = pulls.select(
         "pull_id",
         end.alias("end"),
@@ -88,7 +88,7 @@ def fetch_responses(
     """Pull every (``pull_id``, ``url``, ``health_url``) and return the log of responses.
 
     Requests go out in waves: the health checks, the first pages, then the pages that
-    ``total_pages`` announces. A feed that gives no total is followed page by page.
+    ``total_pages`` announces. Without a total, each wave doubles the pages requested so far.
     ``connections`` limits the requests in flight; by default there is one for each core.
     """
     client = client or FeedClient()
@@ -103,11 +103,12 @@ def fetch_responses(
         waves.append(_fetch(requests, client, connections))
         pages = materialize(_pages_to_follow(waves[-1]))
 
-    attempts = reduce(DataFrame.unionByName, waves)
-    in_order = attempts.repartition("pull_id", "page").sortWithinPartitions("attempt")
-    return materialize(
-        in_order.select(F.monotonically_increasing_id().alias("response_id"), "*").drop("attempt")
+    # Each wave numbered its own responses; interleaving the numbers makes them unique.
+    renumbered = (
+        wave.withColumn("response_id", F.col("response_id") * len(waves) + number)
+        for number, wave in enumerate(waves)
     )
+    return reduce(DataFrame.unionByName, renumbered)
 
 
 def fetch_records(

@@ -7,10 +7,9 @@ there changes nothing, so a stream can safely replay a batch. A table has one wr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.skew import first_rows
 from riskframe.storage import files, filesystem
 
 
@@ -110,7 +109,8 @@ class UpsertTable:
 
         changes = newest = self._changes.read(pending)
         if len(pending) > 1:
-            newest = first_rows(changes, self._key, [F.desc("_version")], 1, "_rank").drop("_rank")
+            rank = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+            newest = changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
         rows = self._live(newest)
         if snapshot:
             untouched = self._snapshots.read(snapshot).join(changes, self._key, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import or_empty
-from riskframe.session import settings, shuffle_partitions
+from riskframe.session import partitions_for, settings
 from riskframe.sources.deliveries import watch_deliveries
 from riskframe.storage import filesystem
 from riskframe.storage.scratch import scratch_path
@@ -14,8 +14,6 @@ from riskframe.streaming.job import StreamJob
 
 BATCHES = 3
 
-_BYTES_PER_STORE = 64 * 2**20
-
 
 class Replay:
     """Archived data, cut into batches that are delivered to a watched folder one by one."""
@@ -66,9 +64,8 @@ class Replay:
         """Each state store and listing task costs time per batch, so use no more than needed."""
         cores = self._spark.sparkContext.defaultParallelism
         size = filesystem.size_in_bytes(self._spark, self._archive)
-        stores = min(shuffle_partitions(self._spark), max(cores, size // _BYTES_PER_STORE))
         return {
-            "spark.sql.shuffle.partitions": stores,
+            "spark.sql.shuffle.partitions": partitions_for(self._spark, size),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
 
