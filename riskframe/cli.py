@@ -1,4 +1,4 @@
-"""The command line: ingest, rescore, ask about saved results, or run a ready-made job."""
+"""The command line: ingest, rescore, ask about saved results, or run a job or a stream."""
 
 import inspect
 import logging
@@ -17,11 +17,30 @@ from riskframe.plans.publish import publish_overview, publish_scores
 from riskframe.plans.results import Results
 from riskframe.queries.catalog import jobs
 from riskframe.reports.ratings import top_companies
+from riskframe.schemas import TABLES
 from riskframe.session import get_session
+from riskframe.sources.deliveries import watch_deliveries
 from riskframe.storage import files
+from riskframe.streaming.confirmation import CrossChannelConfirmation
+from riskframe.streaming.events import BestEvents, HighRiskAlerts, LiveProfiles
+from riskframe.streaming.intake import CsvIntake, RecordIntake
+from riskframe.streaming.monitors import CompanyEpisodes, FeedHealth, WeeklyCategoryRisk
 
 log = logging.getLogger(__name__)
 
+# The streaming jobs, each with the kind of rows that it takes.
+_STREAMS = {
+    "csv": (CsvIntake, "csv_files"),
+    "records": (RecordIntake, "raw_events"),
+    "events": (BestEvents, "raw_events"),
+    "profiles": (LiveProfiles, "raw_events"),
+    "alerts": (HighRiskAlerts, "raw_events"),
+    "confirmations": (CrossChannelConfirmation, "raw_events"),
+    "weeks": (WeeklyCategoryRisk, "stored_events"),
+    "episodes": (CompanyEpisodes, "stored_events"),
+    "health": (FeedHealth, "feed_responses"),
+}
+
 
 def _results(spark: SparkSession, args: Namespace) -> Results:
     return Results(spark, args.results, args.event_format)
@@ -94,6 +113,21 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.tables, output=args.output)
 
 
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job on the files that have arrived in a folder since its last run."""
+    job_type, table = _STREAMS[args.job]
+    if table == "csv_files":
+        stream = watch_deliveries(spark, args.inbox)
+    else:
+        stream = spark.readStream.schema(TABLES[table]).parquet(args.inbox)
+    job = job_type(spark, args.folder)
+    if args.every:
+        job.start(stream, processingTime=f"{args.every} seconds").awaitTermination()
+    else:
+        job.catch_up(stream)
+    return job.result()
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="riskframe", description="Company risk profiles on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -136,6 +170,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="one of: %(choices)s")
     run.add_argument("tables", help="the folder of input tables")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps what it publishes")
+
+    watch = command("watch", _watch, on_results=False)
+    watch.add_argument("job", choices=_STREAMS)
+    watch.add_argument("inbox", help="the watched folder: CSV files for 'csv', otherwise Parquet")
+    watch.add_argument("folder", help="where the job keeps its outputs and its checkpoint")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this interval")
     return parser
 
 

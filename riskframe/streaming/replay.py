@@ -1,6 +1,7 @@
 """Feeding archived data through a streaming job, as a backfill does."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class Replay:
         archive = scratch_path(spark, "archive")
         bodies = deliveries.select("file_id", or_empty("body"))
         _in_batches(bodies, batches).write.partitionBy("batch", "file_id").text(archive)
-        return cls(spark, archive, lambda inbox: watch_deliveries(spark, inbox))
+        return cls(spark, archive, partial(watch_deliveries, spark))
 
     def stream(self) -> DataFrame:
         """A stream of what is delivered."""

@@ -142,3 +142,10 @@ def test_the_command_line_runs_ready_made_jobs(spark, command, tiny_tables, tmp_
     assert command("run", "rescore_as_of", tiny_tables, *folders) == (0, [])
     published = Results(spark, tmp_path / "published").profiles()
     assert rows_of(published) == rows_of(spark.read.parquet(str(tmp_path / "rows")))
+
+
+def test_the_command_line_catches_up_with_a_watched_folder(command, tmp_path):
+    for record_id in (1, 2):
+        raw_records({"record_id": record_id}).write.mode("append").parquet(str(tmp_path / "inbox"))
+        _, (event,) = command("watch", "events", tmp_path / "inbox", tmp_path / "job")
+        assert (event["record_id"], event["reports"]) == (1, record_id)
