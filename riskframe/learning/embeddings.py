@@ -5,7 +5,7 @@ counts such swaps over all retellings. Each word then gets a random direction mi
 the words it is swapped for, which puts synonyms close together and leaves others apart.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import words
+from riskframe.operators.pairs import with_both_sides
+from riskframe.storage.scratch import materialize
 
 # Turns a column of texts into a column of unit-length ``array<float>`` vectors.
 Embedder = Callable[[Column], Column]
@@ -22,44 +24,34 @@ Embedder = Callable[[Column], Column]
 _MIN_ASSOCIATION = 0.2
 
 
-def _swap_counts(retellings: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """How often each word was swapped for each other. The diagonal has how often it was at all."""
-    size = len(vocabulary)
-
-    def known_words(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        word = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-        return pc.list_parent_indices(lists).to_numpy()[word >= 0], word[word >= 0]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((size, size), dtype=np.int32)
-        for batch in batches:
-            cuts = np.arange(1, len(batch))
-            gone, come = (
-                np.split(word, np.searchsorted(row, cuts)) for row, word in map(known_words, batch)
-            )
-            for old, new in zip(gone, come):
-                cells[old[:, None], new] += 1
-            swapped = np.concatenate(gone + come)
-            np.add.at(cells, (swapped, swapped), 1)
-        filled = np.flatnonzero(cells)
-        yield pa.record_batch({"cell": filled, "count": cells.ravel()[filled]})
-
-    totals = (
-        retellings.select(words("left_text").alias("left"), words("right_text").alias("right"))
-        .select(F.array_except("left", "right"), F.array_except("right", "left"))
-        .toDF("gone", "come")
-        .mapInArrow(count, "cell bigint, count int")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
-    counts = np.zeros((size, size), dtype=np.float32)
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return counts + counts.T - np.diag(counts.diagonal())
+def _associations(retellings: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """For every two words, the share of their swaps that are for each other; 1 on the diagonal."""
+    numbered = pa.table({"word": vocabulary, "number": np.arange(len(vocabulary))})
+    known = F.broadcast(retellings.sparkSession.createDataFrame(numbered))
+
+    def each_known(rows: DataFrame, listed: Column | str, name: str) -> DataFrame:
+        found = rows.withColumn("word", F.explode(listed)).join(known, "word")
+        return found.withColumnRenamed("number", name).drop("word")
 
+    left, right = words("left_text"), words("right_text")
+    edits = materialize(
+        retellings.select(
+            F.array_except(left, right).alias("gone"), F.array_except(right, left).alias("come")
+        )
+    )
+    swaps = each_known(edits, F.concat("gone", "come"), "id").groupBy("id").count()
+    pairs = (
+        each_known(each_known(edits, "gone", "old"), "come", "new")
+        .groupBy(F.least("old", "new").alias("left_id"), F.greatest("old", "new").alias("right_id"))
+        .count()
+    )
+    strength = F.col("count") / F.sqrt((F.col("left_count") + 1.0) * (F.col("right_count") + 1))
+    strong = with_both_sides(pairs, swaps).where(strength >= _MIN_ASSOCIATION)
 
-def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    one, other, values = map(np.array, strong.select("left_id", "right_id", strength).toArrow())
+    associations = np.eye(len(vocabulary))
+    associations[one, other] = associations[other, one] = values
+    return associations
 
 
 def learn_embedder(
@@ -71,12 +63,10 @@ def learn_embedder(
     the vocabulary, and bounds the model's size. A text with none of its words gives zeros.
     """
     vocabulary = pa.array(list(weights), pa.string())
-    swaps = _swap_counts(retellings, vocabulary)
-    association = swaps / np.sqrt(np.outer(swaps.diagonal() + 1, swaps.diagonal() + 1))
-    association[association < _MIN_ASSOCIATION] = 0
-    np.fill_diagonal(association, 1)
     directions = np.random.default_rng(seed).standard_normal((len(vocabulary), dimensions))
-    word_vectors = _unit_rows(association @ directions) * np.c_[list(weights.values())]
+    mixed = _associations(retellings, vocabulary) @ directions
+    lengths = np.array(list(weights.values())) / np.linalg.norm(mixed, axis=1)
+    word_vectors = mixed * lengths[:, None]
 
     @F.arrow_udf("array<float>")
     def embed_words(texts: pa.Array) -> pa.Array:

@@ -62,6 +62,11 @@ class Corpus:
         """The ids and counts of the texts that more than one event has."""
         return materialize(self.texts.where("copies > 1").drop("block", "terms"))
 
+    def largest_block_share(self) -> float:
+        """The share of all texts that the largest block holds."""
+        sizes = self.texts.groupBy("block").count()
+        return sizes.agg(F.max("count") / F.sum("count")).first()[0] or 1.0
+
     def members(self) -> DataFrame:
         """The events with their ``text_id`` and ``copies``. One without words stands alone."""
         known = join_skewed(self._events, self.copied, _TEXT_KEY, "left", spread_by="stored_id")

@@ -27,6 +27,9 @@ class JaccardJoin:
         self._corpus = corpus
         self._threshold = threshold
         occurrences = corpus.occurrences(counted_from=signatures.FREQUENT_ABOVE // 10)
+        # Only texts of one block meet, so what counts is how frequent a word is likely to be there.
+        in_block = (F.col("frequency") * corpus.largest_block_share()).cast("float")
+        occurrences = occurrences.withColumn("frequency", in_block)
         bits = F.bit_xor(F.expr("shiftleft(1L, int(pmod(term, 64)))"))
         texts = materialize(signatures.rare_to_common(occurrences, bits=bits))
 

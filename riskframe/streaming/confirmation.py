@@ -109,6 +109,14 @@ class CrossChannelConfirmation(StreamJob):
         self._sightings = AppendTable(spark, self._path("sightings"), _SIGHTING)
         self._confirmed = UpsertTable(spark, self._path("confirmed"), _CONFIRMED, ["record_id"])
 
+    def _events_to_recount(self, batch_id: int) -> DataFrame:
+        """The events that a batch reports on one channel, and that the other channel has too."""
+        on_feed = F.col("channel") == rules.FEED_CHANNEL
+        seen = self._sightings.read().withColumn("on_feed", on_feed)
+        wanted = self._sightings.read([batch_id]).select("event_key", (~on_feed).alias("on_feed"))
+        met = join_skewed(seen, wanted.distinct(), wanted.columns, "semi", spread_by="record_id")
+        return met.select("event_key").distinct()
+
     def _confirmed_reports(self, events: DataFrame) -> DataFrame:
         logged = self._sightings.read()
         sightings = join_skewed(logged, events, ["event_key"], "left_semi", spread_by="record_id")
@@ -119,9 +127,9 @@ class CrossChannelConfirmation(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.append(batch, batch_id)
-        mentioned = self._sightings.read([batch_id]).select("event_key").distinct()
         with short_lived_tables():
-            self._confirmed.upsert(self._confirmed_reports(mentioned), batch_id)
+            confirmed = self._confirmed_reports(self._events_to_recount(batch_id))
+            self._confirmed.upsert(confirmed, batch_id)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         sightings = with_event_key(validate(stream)).select(
