@@ -30,9 +30,9 @@ _TIME_PART_SHAPES = {
     **dict.fromkeys("MdHms", r"\d\d?"),
 }
 
-ISO_TIME = (
+_ISO_TIME = (
     rf"^({_YEAR}-\d\d-\d\d)"
-    rf"(?:T(\d\d:\d\d:\d\d)(?:Z|({_OFFSET_HOURS}:{_OFFSET_MINUTES}))?)?(?![\s\S])"
+    rf"(?:T(\d\d:\d\d:\d\d)(?:Z|({_OFFSET_HOURS}:{_OFFSET_MINUTES}))?)?\z"
 )
 
 
@@ -78,10 +78,10 @@ def parse_date_bound(text: Column) -> Column:
     """A search bound in ISO form. A date means its midnight, and an offset is applied."""
 
     def part(group: int, default: str) -> Column:
-        written = F.regexp_extract(text, ISO_TIME, group)
+        written = F.regexp_extract(text, _ISO_TIME, group)
         return F.when(written == "", default).otherwise(written)
 
-    clock = F.concat_ws(" ", F.regexp_extract(text, ISO_TIME, 1), part(2, "00:00:00"), F.lit("Z"))
+    clock = F.concat_ws(" ", F.regexp_extract(text, _ISO_TIME, 1), part(2, "00:00:00"), F.lit("Z"))
     seconds = F.unix_seconds(F.try_to_timestamp(clock, F.lit("yyyy-MM-dd HH:mm:ss X")))
     offset_minutes = part(3, "00:00").cast("interval hour to minute").cast("long")
-    return F.when(text.rlike(ISO_TIME), F.timestamp_seconds(seconds - 60 * offset_minutes))
+    return F.when(text.rlike(_ISO_TIME), F.timestamp_seconds(seconds - 60 * offset_minutes))

@@ -1,29 +1,27 @@
 """Answering one question about saved results, with filters that reach the file scan."""
 
-import re
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import rules
-from riskframe.functions.cleaning import clean_category, clean_country, company_key
-from riskframe.functions.parsing import ISO_TIME
+from riskframe.functions.cleaning import company_key
+from riskframe.functions.dates import utc_month
 from riskframe.functions.text import or_empty
-from riskframe.operators.search import company_countries
+from riskframe.operators.search import company_countries, resolve_event_searches
 from riskframe.schemas import PROFILE_FIELDS
 
 MONTH_COLUMN = "published_month"
 
 
-def _utc_bound(name: str, text: str) -> datetime:
-    if not re.match(ISO_TIME, text, re.ASCII):
-        raise ValueError(f"{name} must look like 2026-07-03 or 2026-07-03T09:05:00Z, not {text!r}")
-    try:
-        bound = datetime.fromisoformat(text)
-    except ValueError as error:
-        raise ValueError(f"{name} {text!r} is not a real time") from error
-    return bound.replace(tzinfo=bound.tzinfo or timezone.utc).astimezone(timezone.utc)
+_REFUSAL_MESSAGES = {
+    "too_few_filters": "give at least {} of company, category, min_score, country and a date range",
+    "bad_date": "a date bound must be a real time like 2026-07-03 or 2026-07-03T09:05:00Z",
+}
+
+
+def _one_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """Arguments as a table, so that they are cleaned once, by the rules that clean records."""
+    return spark.range(1, numPartitions=1).toDF("search_id").withColumns(values)
 
 
 def find_events(
@@ -42,34 +40,34 @@ def find_events(
     Both date bounds are inclusive and count as one filter; a date alone means its midnight in
     UTC. Raises ValueError for a bad bound or fewer than ``min_filters`` filters.
     """
-    date_range = end_date if start_date is None else start_date
-    filters = (company, category, min_score, country, date_range)
-    if sum(value is not None for value in filters) < min_filters:
-        raise ValueError(
-            f"give at least {min_filters} of company, category, min_score, country and a date range"
-        )
-
-    if company:
-        scored = scored.where(company_key("company_name") == company_key(F.lit(company)))
-    if category:
-        scored = scored.where(F.col("category") == clean_category(F.lit(category)))
-    if min_score is not None:
-        scored = scored.where(F.col("event_risk_score") >= min_score)
-    if country:
-        wanted = F.lower(clean_country(F.lit(country)))
-        scored = scored.where(F.lower(or_empty("country")) == wanted)
-
-    by_month = MONTH_COLUMN in scored.columns
-    if start_date:
-        start = _utc_bound("start_date", start_date)
-        scored = scored.where(F.col("published_at") >= start)
-        if by_month:
-            scored = scored.where(F.col(MONTH_COLUMN) >= start.date().replace(day=1))
-    if end_date:
-        end = _utc_bound("end_date", end_date)
-        scored = scored.where(F.col("published_at") <= end)
-        if by_month:
-            scored = scored.where(F.col(MONTH_COLUMN) <= end.date())
+    texts = {"company": company, "category": category, "country": country}
+    texts |= {"start_date": start_date, "end_date": end_date}
+    search = _one_row(
+        scored.sparkSession,
+        min_score=F.lit(min_score).cast("double"),
+        **{name: F.lit(text).cast("string") for name, text in texts.items()},
+    )
+    in_seconds = {bound: F.unix_seconds(bound) for bound in ("start_ts", "end_ts")}
+    wanted = resolve_event_searches(search, min_filters).withColumns(in_seconds).first()
+    if wanted.status in _REFUSAL_MESSAGES:
+        raise ValueError(_REFUSAL_MESSAGES[wanted.status].format(min_filters))
+    if wanted.status != "ok":
+        return scored.limit(0)
+
+    time = F.col("published_at")
+    month = F.col(MONTH_COLUMN) if MONTH_COLUMN in scored.columns else utc_month(time)
+    start, end = (F.timestamp_seconds(F.lit(wanted[bound])) for bound in in_seconds)
+    conditions = {
+        "category": F.col("category") == wanted.category,
+        "min_score": F.col("event_risk_score") >= wanted.min_score,
+        "start_ts": (time >= start) & (month >= utc_month(start)),
+        "end_ts": (time <= end) & (month <= utc_month(end)),
+        "country": F.lower(or_empty("country")) == F.lower(F.lit(wanted.country)),
+        "company_key": company_key("company_name") == wanted.company_key,
+    }
+    for argument, condition in conditions.items():
+        if wanted[argument] is not None:
+            scored = scored.where(condition)
     return scored
 
 
@@ -99,8 +97,9 @@ def find_companies(
 
 def find_company(profiles: DataFrame, name: str) -> DataFrame:
     """The profile for a name in any case, spacing or legal form; no row if there is none."""
+    wanted = _one_row(profiles.sparkSession, key=company_key(F.lit(name))).first()
     return (
-        profiles.where(company_key("company_name") == company_key(F.lit(name)))
+        profiles.where(company_key("company_name") == wanted.key)
         .orderBy("company_name")
         .limit(1)
         .select(F.col("company_name").alias("name"), *PROFILE_FIELDS[1:])

@@ -32,11 +32,13 @@ def _unless_open(argument: str, condition: Column) -> Column:
     return F.col(argument).isNull() | condition
 
 
-def resolve_event_searches(searches: DataFrame) -> DataFrame:
+def resolve_event_searches(
+    searches: DataFrame, min_filters: int = rules.MIN_EVENT_FILTERS
+) -> DataFrame:
     """Give each search its ``status``, and clean the arguments of those that are ``'ok'``.
 
-    A search needs two of company, category, minimum score, country and date range. An empty
-    string counts towards the two, though it filters nothing.
+    A search needs ``min_filters`` of company, category, minimum score, country and date range. An
+    empty string counts as one, though it filters nothing.
     """
     filters = ["company", "category", "min_score", "country", F.coalesce("start_date", "end_date")]
     supplied = reduce(add, (F.isnotnull(argument).cast("int") for argument in filters))
@@ -52,7 +54,7 @@ def resolve_event_searches(searches: DataFrame) -> DataFrame:
         return _given(argument).isNotNull() & F.col(result).isNull()
 
     status = (
-        F.when(supplied < rules.MIN_EVENT_FILTERS, "too_few_filters")
+        F.when(supplied < min_filters, "too_few_filters")
         .when(unresolved("category", "known_category"), "unknown_category")
         .when(unresolved("start_date", "start_ts") | unresolved("end_date", "end_ts"), "bad_date")
         .otherwise("ok")

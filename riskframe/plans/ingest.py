@@ -39,7 +39,7 @@ class IngestInputs:
         return cls(
             read_table(spark, data_dir, "feed_responses"),
             read_table(spark, data_dir, "feed_snapshots"),
-            csv_records(read_table(spark, data_dir, "csv_files")),
+            csv_records(read_table(spark, data_dir, "csv_files", spread=True)),
         )
 
     @classmethod

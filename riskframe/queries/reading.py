@@ -32,7 +32,7 @@ def scan_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     problems = unreadable_snapshots(snapshots).groupBy("problem")
     for problem, count, first_pull in problems.agg(F.count("*"), F.min("pull_id")).collect():
         log.warning("skipping %d backups (%s), the first of pull %d", count, problem, first_pull)
-    return snapshot_records(snapshots)
+    return snapshot_records(read_table(spark, data_dir, "feed_snapshots", spread=True))
 
 
 def unreadable_backups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def redelivered_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records in the delivered CSV files."""
-    return csv_records(read_table(spark, data_dir, "csv_files"))
+    return csv_records(read_table(spark, data_dir, "csv_files", spread=True))
 
 
 def collect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,5 @@ def collect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each backup differs from the live pull that it would have replaced."""
-    return compare_backups(
-        read_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "feed_snapshots")
-    )
+    snapshots = read_table(spark, data_dir, "feed_snapshots", spread=True)
+    return compare_backups(read_table(spark, data_dir, "feed_responses"), snapshots)

@@ -1,5 +1,7 @@
 """The Parquet input tables."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe import schemas
@@ -16,17 +18,24 @@ def table_path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
+def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
+    """Whether the table is one file that splits into too few tasks, which read whole row groups."""
+    if not filesystem.is_file(spark, path):
+        return False
+    size = filesystem.size_in_bytes(spark, path)
+    tasks = min(filesystem.row_groups(spark, path), ceil(size / _SMALLEST_SPLIT_BYTES))
+    return size > _WORTH_SPREADING_BYTES and tasks <= cores / 2
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one of :data:`riskframe.schemas.TABLES`. A missing table is an error.
 
-    Pass ``spread`` ahead of costly work on each row. A table of a few megabytes, which Spark
-    would hand to one or two tasks, is then dealt to all cores. Larger tables are never shuffled.
+    Pass ``spread`` ahead of costly work on each row. A single file that Spark would hand to only
+    a few tasks is then dealt to all cores. Other tables are never shuffled.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        size = filesystem.size_in_bytes(spark, path)
-        if _WORTH_SPREADING_BYTES < size < _SMALLEST_SPLIT_BYTES * cores / 2:
-            return table.repartition(cores, table.columns[0])
+    cores = spark.sparkContext.defaultParallelism
+    if spread and _leaves_cores_idle(spark, path, cores):
+        return table.repartition(cores, table.columns[0])
     return table

@@ -1,6 +1,7 @@
 """File operations through Hadoop's file systems, so that paths mean what they mean to Spark."""
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +42,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """How many row groups a Parquet file has."""
+    system, location = resolve(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return len(reader.getRowGroups())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = resolve(spark, path)
@@ -66,18 +82,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     system, location = resolve(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

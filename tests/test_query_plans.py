@@ -1,13 +1,18 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.operators.dedupe import deduplicate
 from riskframe.operators.find import find_events
 from riskframe.plans.results import Results
 from riskframe.queries import inputs, ratings, searching
+from riskframe.schemas import TABLES
+from riskframe.sources.tables import read_table
+from tests.building import arrow_table
 
 
 @pytest.fixture
@@ -43,6 +48,18 @@ def test_profiles_read_only_five_columns_once_and_need_no_join(spark, tiny_table
     assert read == ["company_name", "category", "severity", "confidence", "published_at"]
 
 
+@pytest.mark.parametrize(("rows_per_group", "shuffles"), [(None, 1), (1, 0)])
+def test_only_a_file_that_cannot_be_split_is_spread(
+    spark, tmp_path, plan_of, rows_per_group, shuffles
+):
+    cores = spark.sparkContext.defaultParallelism
+    large = ({"file_id": n, "body": Random(n).randbytes(2**21).hex()} for n in range(cores))
+    rows = arrow_table(TABLES["csv_files"], large)
+    pq.write_table(rows, tmp_path / "csv_files.parquet", row_group_size=rows_per_group)
+    plan = plan_of(read_table(spark, tmp_path, "csv_files", spread=True))
+    assert steps(plan, "Exchange") == (shuffles if cores > 1 else 0)
+
+
 def test_the_top_list_needs_no_global_sort(spark, tiny_tables, plan_of):
     plan = plan_of(ratings.top_risk_companies(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
@@ -57,6 +74,8 @@ def test_searches_are_equi_joins_that_need_no_broadcast(spark, tiny_tables, plan
 def test_a_search_by_date_and_score_skips_months_and_rows(spark, tiny_tables, tmp_path, plan_of):
     results = Results(spark, tmp_path)
     results.write_scored_events(inputs.scored(spark, tiny_tables))
-    plan = plan_of(find_events(results.scored_events(), min_score=70, start_date="2026-07-03"))
+    filters = {"category": "Finance", "min_score": 70, "start_date": "2026-07-03"}
+    plan = plan_of(find_events(results.scored_events(), **filters))
+    assert re.search(r"PushedFilters: .*EqualTo\(category,financial", plan)
     assert re.search(r"PartitionFilters: .*published_month#\d+ >= 2026-07-01", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_risk_score", plan)
