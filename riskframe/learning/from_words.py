@@ -35,7 +35,10 @@ def _with_beliefs(records: DataFrame, examples: DataFrame, field: str) -> DataFr
             {"values": nothing.cast(values_type), "beliefs": nothing.cast("array<double>")}
         )
     labelled = examples.withColumn("label", F.array_position(F.lit(values), F.col(field)) - 1)
-    model = NaiveBayes(rawPredictionCol="", predictionCol="").fit(_with_features(labelled))
+    # Every task sends a full table of counts, so there should be no more tasks than cores.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    training = _with_features(labelled).coalesce(cores)
+    model = NaiveBayes(rawPredictionCol="", predictionCol="").fit(training)
     return model.transform(_with_features(worded)).withColumns(
         {"values": F.lit(values), "beliefs": vector_to_array("probability")}
     )

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from riskframe.storage.scratch import materialize, materialized_bytes
 _SALTS_PER_PARTITION = 4
 # Keys with a smaller share of the rows are left to Spark's adaptive skew join.
 _MIN_HOT_SHARE = 0.001
+_MERGE_GROUPS = 256
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -21,13 +23,38 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def heavy_values(rows: DataFrame, value: Column, min_share: float, error: float) -> DataFrame:
+    """Each ``value`` with an estimated ``min_share`` of the rows, its ``count`` and the ``total``.
+
+    A count is off by less than ``error`` times the total. Only sketches of fixed size are
+    shuffled, and they are merged in two steps so that no task has to take them all.
+    """
+    counters = F.lit(ceil(3 / error))
+    merged = (
+        rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", value, counters).alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        # Without a grouping key, Spark would also try to combine no sketches at all, and fail.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+    )
+    frequent = F.call_function("approx_top_k_estimate", "sketch", counters)
+    estimates = merged.select(F.inline(frequent).alias("value", "count"), "total")
+    return estimates.where(F.col("count") >= F.col("total") * min_share)
+
+
 def _is_hot(rows: DataFrame, on: Sequence[str], share: float) -> Column:
     """A test for the keys that hold more than ``share`` of the rows; there are few by nature."""
     if rows.isStreaming:
         return F.lit(True)
     # Equal values hash alike only in the same type, which the other side's key may not have.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    return key.isin(rows.select(key.alias("key")).stat.freqItems(["key"], share).first()[0])
+    return key.isin([hot.value for hot in heavy_values(rows, key, share, share / 8).collect()])
 
 
 def join_skewed(

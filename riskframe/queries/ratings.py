@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.queries import inputs
-from riskframe.reports import ratings, sketches, timeline, what_if
+from riskframe.reports import ratings, timeline, what_if
 from riskframe.rules import DEFAULT_AS_OF
 
 
@@ -15,8 +15,8 @@ def score_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each category's event scores and of the company scores."""
-    return sketches.score_percentiles(inputs.scored(spark, data_dir))
+    """Median and upper percentiles of each category's event scores and of the company scores."""
+    return ratings.score_percentiles(inputs.scored(spark, data_dir))
 
 
 def top_risk_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from riskframe import rules
 from riskframe.functions.dates import utc_month
 from riskframe.functions.scoring import from_cents, to_cents
 from riskframe.functions.text import or_empty
+from riskframe.operators.scoring import company_profiles
 from riskframe.operators.search import company_countries
 from riskframe.operators.skew import first_rows
 from riskframe.storage.scratch import materialize
@@ -31,6 +32,33 @@ def score_summary(profiles: DataFrame) -> DataFrame:
     )
 
 
+def score_percentiles(scored: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of each category's event scores and of company scores.
+
+    Each is the lowest score that reaches its rank. Counts per score are as small as a quantile
+    sketch would be, and have no error.
+    """
+    companies = company_profiles(scored).select(F.lit("companies"), "risk_score")
+    scores = scored.select("category", "event_risk_score").union(companies)
+    population = Window.partitionBy("population")
+    ranked = (
+        scores.toDF("population", "score")
+        .groupBy("population", "score")
+        .count()
+        .withColumn("rank", F.sum("count").over(population.orderBy("score")))
+        .withColumn("score_count", F.sum("count").over(population))
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("rank") >= percent * F.col("score_count"), F.col("score")))
+
+    return ranked.groupBy("population", "score_count").agg(
+        percentile(50).alias("median"),
+        percentile(90).alias("percentile_90"),
+        percentile(99).alias("percentile_99"),
+    )
+
+
 def top_companies(profiles: DataFrame, count: int = 10) -> DataFrame:
     """The riskiest companies with their ``risk_rank``; equal scores are ordered by name."""
     shown = ("company_name", "risk_score", "risk_level")

@@ -1,7 +1,5 @@
 """Estimates from summaries of fixed size, for when exact answers would shuffle every row."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,38 +7,14 @@ from riskframe.functions.cleaning import company_key
 from riskframe.functions.dates import utc_date
 from riskframe.functions.reuse import pinned
 from riskframe.operators.dedupe import with_event_key
-from riskframe.operators.scoring import company_profiles
+from riskframe.operators.skew import heavy_values
 
 COVERAGE_SUMMARY = (
     "source string, period string, record_count bigint, company_sketch binary, event_sketch binary"
 )
 
-# Ranks are off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
-# With 2**14 registers, a distinct count has a standard error of 0.8%.
-_LOG_REGISTERS = 14
-# With this many counters, a frequency is off by less than 0.03% of all records.
-_FREQUENCY_COUNTERS = 10_000
-# Tasks' frequency sketches are merged in this many groups before the last merge.
-_MERGE_GROUPS = 256
-
-
-def score_percentiles(scored: DataFrame) -> DataFrame:
-    """Estimated median, 90th and 99th percentile for each category's events and for companies."""
-    events = scored.select("category", "event_risk_score")
-    companies = company_profiles(scored).select(F.lit("companies"), "risk_score")
-    estimates = F.percentile_approx("score", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY)
-    return (
-        events.union(companies)
-        .toDF("population", "score")
-        .groupBy("population")
-        .agg(
-            F.count("*").alias("score_count"),
-            estimates[0].alias("median"),
-            estimates[1].alias("percentile_90"),
-            estimates[2].alias("percentile_99"),
-        )
-    )
+# With 2**13 registers, a distinct count has a standard error of 1.1%.
+_LOG_REGISTERS = 13
 
 
 def coverage_summaries(valid: DataFrame) -> DataFrame:
@@ -71,25 +45,10 @@ def estimate_coverage(summaries: DataFrame) -> DataFrame:
     )
 
 
-def heavy_companies(records: DataFrame, min_share: float = 0.0045) -> DataFrame:
+def heavy_companies(
+    records: DataFrame, min_share: float = 0.0045, error: float = 0.0003
+) -> DataFrame:
     """The companies with an estimated ``min_share`` or more of the records that name one."""
-    most = F.lit(ceil(1 / min_share) * 2)
-    counters = F.lit(_FREQUENCY_COUNTERS)
     keys = records.select(pinned(company_key("company_name")).alias("key")).where("key != ''")
-    merged = (
-        keys.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", "key", counters).alias("sketch"),
-            F.count("*").alias("records"),
-        )
-        # Without a grouping key, Spark would also try to combine no sketches at all, and fail.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
-            F.sum("records").alias("total_records"),
-        )
-    )
-    frequent = F.call_function("approx_top_k_estimate", "sketch", most)
-    return merged.select(
-        F.inline(frequent).alias("company_key", "estimated_records"), "total_records"
-    ).where(F.col("estimated_records") >= F.col("total_records") * min_share)
+    heavy = heavy_values(keys, F.col("key"), min_share, error)
+    return heavy.toDF("company_key", "estimated_records", "total_records")

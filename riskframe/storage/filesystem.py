@@ -63,15 +63,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    system, location = resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder within its file system."""
     system, location = resolve(spark, path)

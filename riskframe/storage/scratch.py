@@ -37,7 +37,9 @@ def _application_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared)
     if key not in _made_folders:
         folder = filesystem.join(shared, f"riskframe-{uuid4().hex}")
-        filesystem.make_temporary_folder(spark, folder)
+        system, location = filesystem.resolve(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
         _made_folders[key] = folder
     return _made_folders[key]
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import or_empty
 from riskframe.session import partitions_for, settings
 from riskframe.sources.deliveries import watch_deliveries
 from riskframe.storage import filesystem
@@ -19,30 +18,31 @@ BATCHES = 3
 class Replay:
     """Archived data, cut into batches that are delivered to a watched folder one by one."""
 
-    def __init__(self, spark: SparkSession, archive: str, watch: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, save: Callable[[str], None], watch: Callable[[str], DataFrame]
+    ):
         self._spark = spark
-        self._archive = archive
         self._watch = watch
+        self._archive = scratch_path(spark, "archive")
         self._inbox = scratch_path(spark, "inbox")
+        save(self._archive)
         filesystem.make_folder(spark, self._inbox)
 
     @classmethod
     def of_table(cls, rows: DataFrame, batches: int = BATCHES) -> "Replay":
         """A replay of a table's rows, as they are."""
         spark = rows.sparkSession
-        archive = scratch_path(spark, "archive")
-        _in_batches(rows, batches).write.partitionBy("batch").parquet(archive)
+        writer = _in_batches(rows, batches).write.partitionBy("batch")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return cls(spark, archive, reader.parquet)
+        return cls(spark, writer.parquet, reader.parquet)
 
     @classmethod
     def of_files(cls, deliveries: DataFrame, batches: int = BATCHES) -> "Replay":
         """A replay of archived deliveries, with each ``body`` a file of its own again."""
         spark = deliveries.sparkSession
-        archive = scratch_path(spark, "archive")
-        bodies = deliveries.select("file_id", or_empty("body"))
-        _in_batches(bodies, batches).write.partitionBy("batch", "file_id").text(archive)
-        return cls(spark, archive, partial(watch_deliveries, spark))
+        bodies = deliveries.select("file_id", "body")
+        writer = _in_batches(bodies, batches).write.partitionBy("batch", "file_id")
+        return cls(spark, writer.text, partial(watch_deliveries, spark))
 
     def stream(self) -> DataFrame:
         """A stream of what is delivered."""

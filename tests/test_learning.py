@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.dates import utc_date
 from riskframe.learning.embeddings import learn_embedder
 from riskframe.learning.from_words import estimate_severities, suggest_categories
+from riskframe.learning.logistic import fit_logistic
 from riskframe.learning.same_incident import score_pairs
 from riskframe.learning.severe_events import forecast_severe_events
 from riskframe.learning.topics import tag_topics
@@ -60,6 +61,15 @@ def test_word_models_cope_with_one_class_and_with_none():
     assert rows_of(estimate_severities(raw_records({}), stored_events())) == [(1, 3, None)]
 
 
+@pytest.mark.parametrize("size", [2, 20_000])
+def test_logistic_fits_survive_separable_constant_and_repeated_features(spark, size):
+    features = {"signal": F.col("id") % 2, "again": F.col("id") % 2, "constant": F.lit(1)}
+    examples = spark.range(size).withColumns({**features, "odd": F.col("id") % 2 == 1})
+    probability = fit_logistic(examples, list(features), "odd")
+    (_, low), (_, high) = rows_of(examples.select("odd", probability).distinct())
+    assert 0 <= low < 0.5 < high <= 1
+
+
 def test_pair_scores_agree_with_held_out_verdicts(spark, sample_tables):
     rows = rows_of(learning.learn_same_incident(spark, sample_tables).dropna())
     assert mean(verdict == predicted for _, verdict, _, predicted in rows) > 0.85

@@ -74,6 +74,22 @@ def test_a_batch_replayed_after_a_crash_counts_once(
     assert_matches_sql(result, statement(name), awkward_tables)
 
 
+def test_a_running_job_can_be_stopped_at_any_moment_and_resumed(spark, tiny_tables, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, tiny_tables, "raw_events").repartition(4).write.parquet(inbox)
+    reader = spark.readStream.schema(TABLES["raw_events"]).option("maxFilesPerTrigger", 1)
+    job = BestEvents(spark, str(tmp_path / "job"))
+
+    running = job.start(reader.parquet(inbox))
+    while running.lastProgress is None:
+        running.awaitTermination(0.2)
+    running.stop()
+    assert "rocksdbPutCount" in running.lastProgress.stateOperators[0].customMetrics
+
+    job.catch_up(reader.parquet(inbox))
+    assert_matches_sql(job.result(), statement("stream_best_event_upsert"), tiny_tables)
+
+
 def test_a_better_report_withdraws_the_earlier_one_and_its_profile(deliver):
     send = partial(deliver, LiveProfiles, "raw_events")
     assert rows_of(
