@@ -12,7 +12,6 @@ from riskframe.schemas import PROFILE_FIELDS
 
 MONTH_COLUMN = "published_month"
 
-
 _REFUSAL_MESSAGES = {
     "too_few_filters": "give at least {} of company, category, min_score, country and a date range",
     "bad_date": "a date bound must be a real time like 2026-07-03 or 2026-07-03T09:05:00Z",

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from riskframe.session import shuffle_partitions
 from riskframe.storage.scratch import materialize, materialized_bytes
 
+# Clusters switch automatic broadcasts off because size estimates can be wrong. A table that is
+# measured to be this small is safe all the same.
+ALWAYS_BROADCAST_BYTES = 2**17
+
 _SALTS_PER_PARTITION = 4
 # Keys with a smaller share of the rows are left to Spark's adaptive skew join.
 _MIN_HOT_SHARE = 0.001
@@ -68,14 +72,14 @@ def join_skewed(
     """
     spark = other.sparkSession
     other = materialize(other)
-    if materialized_bytes(other) <= _broadcast_limit(spark):
+    if materialized_bytes(other) <= max(_broadcast_limit(spark), ALWAYS_BROADCAST_BYTES):
         return rows.join(F.broadcast(other), list(on), how)
 
     salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     is_hot = _is_hot(rows, on, max(1 / salts, _MIN_HOT_SHARE))
-    fan_out = F.when(is_hot, salts).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), fan_out))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
+    ways = F.when(is_hot, salts).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

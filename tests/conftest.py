@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskframe.operators import skew
 from riskframe.session import settings
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -30,8 +31,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def no_broadcasts(spark, monkeypatch):
     """Take the paths that large inputs take: shuffle joins, and partitions that stay apart."""
+    monkeypatch.setattr(skew, "ALWAYS_BROADCAST_BYTES", -1)
     large_scale = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
