@@ -220,7 +220,7 @@ def test_no_name_within_two_edits_is_missed():
     assert rows_of(suggestions, "requested_key", "company_key", "distance") == expected
 
 
-def test_incidents_agree_with_verdicts_that_were_never_seen(spark, sample_tables):
+def test_incidents_agree_with_the_analysts_verdicts(spark, sample_tables):
     labelled = label_incidents(read_table(spark, sample_tables, "stored_events"))
     incident = dict(rows_of(labelled, "stored_id", "component"))
     verdicts = read_table(spark, sample_tables, "pair_labels").dropna()
