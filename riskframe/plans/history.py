@@ -26,7 +26,10 @@ class RatingHistory:
         self._step = step
 
     def backfill(self, events: DataFrame, until: date) -> None:
-        """Compute and save all dates up to ``until`` in one pass. Later dates stay as they are."""
+        """Compute and save all dates up to ``until`` in one pass.
+
+        Only dates that get a rating are replaced; :meth:`run_date` can also empty one.
+        """
         history = score_history(events, self._start, until, self._step).hint("rebalance", "as_of")
         files.write(history, self._path, "parquet", "as_of", partitionOverwriteMode="dynamic")
 

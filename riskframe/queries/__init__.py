@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of input tables.
 
 Each is a function of a Spark session and that folder, and returns its result as a DataFrame.
-Scores refer to ``rules.DEFAULT_AS_OF``. A job that saves something also takes an ``output``
+Scores refer to ``rules.DEFAULT_AS_OF``. A batch job that saves something also takes an ``output``
 folder, and uses scratch space without one.
 """

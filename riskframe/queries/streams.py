@@ -1,4 +1,8 @@
-"""The streaming jobs, run over the tables as a backfill in several batches."""
+"""The streaming jobs, run over the tables as a backfill in several batches.
+
+These runs use scratch space. For a job that keeps its outputs and goes on over time, give one of
+the classes in :mod:`riskframe.streaming` a folder, or use the ``watch`` command.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
