@@ -28,13 +28,14 @@ def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one of :data:`riskframe.schemas.TABLES`. A missing table is an error.
+    """Read a table, by its schema in :data:`riskframe.schemas.TABLES` if it has one there.
 
     Pass ``spread`` ahead of costly work on each row. A single file that Spark would hand to only
-    a few tasks is then dealt to all cores. Other tables are never shuffled.
+    a few tasks is then dealt to all cores. Other tables are never shuffled. A missing table is an
+    error.
     """
     path = table_path(data_dir, name)
-    table = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    table = spark.read.load(path, "parquet", schemas.TABLES.get(name))
     cores = spark.sparkContext.defaultParallelism
     if spread and _leaves_cores_idle(spark, path, cores):
         return table.repartition(cores, table.columns[0])

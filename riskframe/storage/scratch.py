@@ -1,7 +1,7 @@
 """Working space in the cluster's shared folder, where data outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -49,18 +49,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return filesystem.join(_application_folder(spark), f"{label}-{uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute a frame once into a scratch table and continue from there.
 
     This cuts the lineage for good: unlike a cache, the table survives the loss of executors. Its
     readers load only the columns they need, and Spark plans their joins by its true size. The
-    table lasts as long as the application, unless it is made inside :func:`short_lived_tables`.
+    table lasts as long as the application, unless it is made inside :func:`short_lived_tables` or
+    given to :func:`release`. ``options`` go to the Parquet writer.
     """
     if frame in _table_paths:
         return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**options or {}).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     if (short_lived := _short_lived.get()) is not None:
@@ -68,6 +69,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            system, location = filesystem.resolve(table.sparkSession, path)
+            system.delete(location, True)
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """At the end of the ``with`` block, remove the tables that it materialized in this thread."""
@@ -77,9 +86,7 @@ def short_lived_tables() -> Iterator[None]:
         yield
     finally:
         _short_lived.reset(outer)
-        for table in tables:
-            system, location = filesystem.resolve(table.sparkSession, _table_paths.pop(table))
-            system.delete(location, True)
+        release(*tables)
 
 
 def materialized_bytes(table: DataFrame) -> int:
