@@ -1,7 +1,8 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-1. Each token gets the log-odds of toxic against clean text, under Dirichlet priors. The prior of a
-   word is the estimate for its first letters, so unseen inflections inherit from their stem.
+1. Each token gets the log-odds of toxic against clean text, under a mixture of two Dirichlet
+   priors: most words are neutral, and a few occur almost only in toxic text. A word's stem says how
+   likely it is to be one of those, so unseen inflections inherit from known ones.
 2. One linear scan finds all maximal scoring segments (Ruzzo and Tompa, "A linear time algorithm for
    finding all maximal scoring subsequences", 1999).
 3. In clean text the best segments follow an extreme-value law (Karlin and Altschul, 1990), which is
@@ -32,14 +33,19 @@ THRESHOLD = 0.5
 
 # The lengths of the word beginnings through which estimates are handed down to a word.
 STEM_LENGTHS = (4, 6)
-# How many documents' worth of evidence the prior of a stem or word stands for.
-PRIOR_WEIGHT = 40.0
+# The prior of a toxic word, as pseudo-counts of clean and toxic uses, and the total pseudo-count
+# of a neutral word, which is split like all uses together.
+TOXIC_PRIOR = (1.0, 19.0)
+NEUTRAL_PRIOR_WEIGHT = 50.0
+# The chance that a word is toxic before it is seen: in general, and if its stem is.
+TOXIC_WORD_RATE = 1e-4
+INHERITANCE = 0.1
 # Taken off every token's log-odds, so that ordinary text scores below zero and ends a segment.
-TOKEN_COST = 0.5
+TOKEN_COST = 0.1
 # A segment is significant if a clean text of the same length has fewer such segments than this.
 MAX_EXPECTED = 0.05
 
-_MIN_DOCUMENTS = 2
+_MIN_USES = 2
 _RESULT = "score double, passages array<struct<start int, end int, score double, expected double>>"
 
 
@@ -59,9 +65,12 @@ def _alphabet() -> np.ndarray:
 
 
 class _Tokens:
-    """The tokens of several texts, and the ``terms`` of each distinct word: its stems and itself."""
+    """The tokens of several texts, and the ``terms`` of each distinct word: its stems and itself.
 
-    def __init__(self, texts: pa.Array, alphabet: np.ndarray):
+    With ``by_text``, a word is listed once for each text that uses it.
+    """
+
+    def __init__(self, texts: pa.Array, alphabet: np.ndarray, by_text: bool):
         codes, bounds = arrays.code_points(texts)
         letters = alphabet[codes]
         starts, ends = arrays.token_spans(letters != 0, bounds)
@@ -69,15 +78,38 @@ class _Tokens:
         self.text = arrays.owners(self.bounds)
         self.starts, self.ends = starts - bounds[self.text], ends - bounds[self.text]
 
-        words, self.word = np.unique(arrays.hash_spans(letters, starts, ends), return_inverse=True)
-        example = np.empty(len(words), np.int64)
+        hashes = arrays.hash_spans(letters, starts, ends)
+        salts = arrays.mix(self.text.view(np.uint64))
+        listed, self.word = np.unique(hashes + salts if by_text else hashes, return_inverse=True)
+        example = np.empty(len(listed), np.int64)
         example[self.word] = np.arange(len(starts))
-        starts, ends = starts[example], ends[example]
+        starts, ends, self._salts = starts[example], ends[example], salts[example]
         stems = [
-            arrays.hash_spans(letters, starts, np.minimum(ends, starts + length)) + np.uint64(length)
-            for length in STEM_LENGTHS
+            arrays.hash_spans(letters, starts, np.minimum(ends, starts + size)) + np.uint64(size)
+            for size in STEM_LENGTHS
         ]
-        self.terms = [*stems, words]
+        self.terms = [*stems, hashes[example]]
+
+    def uses_in_own_text(self, terms: np.ndarray) -> np.ndarray:
+        """For each listed word, how many of its text's words have the same term."""
+        _, which, uses = np.unique(terms + self._salts, return_inverse=True, return_counts=True)
+        return uses[which]
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    """Stirling's series, without its constant."""
+    shifted = values + 2
+    series = (shifted - 0.5) * np.log(shifted) - shifted + 1 / (12 * shifted)
+    return series - np.log(values * (values + 1))
+
+
+def _log_likelihood(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """How well a Dirichlet prior explains each column of clean and toxic counts."""
+
+    def log_beta(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        return _log_gamma(clean) + _log_gamma(toxic) - _log_gamma(clean + toxic)
+
+    return log_beta(*(counts + prior[:, None])) - log_beta(*prior)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -103,31 +135,39 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """In how many clean and toxic documents each term occurs. ``terms`` are sorted hashes."""
+    """Sorted term hashes, and their clean and toxic uses. A document uses each word once."""
 
     alphabet: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
     toxic_share: float
 
-    def _log_odds(self, terms: list[np.ndarray], own_label: int | None) -> np.ndarray:
-        share = np.full(len(terms[0]), self.toxic_share)
-        for level in terms if len(self.terms) else ():
-            at = np.searchsorted(self.terms, level).clip(max=len(self.terms) - 1)
-            counts = self.counts[at]
+    def _log_odds(self, tokens: _Tokens, own_label: int | None) -> np.ndarray:
+        if not len(self.terms):
+            return np.zeros(len(tokens.terms[0]))
+        toxic_prior, usual = np.array(TOXIC_PRIOR), self.toxic_share
+        neutral_prior = NEUTRAL_PRIOR_WEIGHT * np.array([1 - usual, usual])
+        is_toxic = 0.0
+        for terms in tokens.terms:
+            at = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+            counts = self.counts[:, at]
             if own_label is not None:
-                counts[:, own_label] -= 1
-            counts[(self.terms[at] != level) | (counts.sum(axis=1) < _MIN_DOCUMENTS)] = 0
-            share = (counts[:, 1] + PRIOR_WEIGHT * share) / (counts.sum(axis=1) + PRIOR_WEIGHT)
-        return np.log(share / self.toxic_share) - np.log((1 - share) / (1 - self.toxic_share))
+                counts[own_label] -= tokens.uses_in_own_text(terms)
+            counts *= (self.terms[at] == terms) & (counts.sum(axis=0) >= _MIN_USES)
+            evidence = _log_likelihood(counts, toxic_prior) - _log_likelihood(counts, neutral_prior)
+            chance = TOXIC_WORD_RATE + INHERITANCE * is_toxic
+            is_toxic = arrays.sigmoid(np.log(chance / (1 - chance)) + evidence)
+        if_toxic = (counts[1] + toxic_prior[1]) / (counts.sum(axis=0) + toxic_prior.sum())
+        share = is_toxic * if_toxic + (1 - is_toxic) * usual
+        return np.log(share / usual) - np.log((1 - share) / (1 - usual))
 
     def scan(self, texts: pa.Array, own_label: int | None = None) -> tuple[Segments, np.ndarray]:
         """The texts' segments, and their numbers of tokens.
 
         For training texts, ``own_label`` takes each one's own contribution out of the counts.
         """
-        tokens = _Tokens(texts, self.alphabet)
-        scores = (self._log_odds(tokens.terms, own_label) - TOKEN_COST)[tokens.word]
+        tokens = _Tokens(texts, self.alphabet, by_text=own_label is not None)
+        scores = (self._log_odds(tokens, own_label) - TOKEN_COST)[tokens.word]
         found = [
             (begin + start, begin + end - 1, score)
             for begin, finish in pairwise(tokens.bounds.tolist())
@@ -190,30 +230,26 @@ def _count_terms(
     batches: Iterator[pa.RecordBatch], alphabet: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for label, texts in _by_label(batches):
-        tokens = _Tokens(texts, alphabet)
-        for level in tokens.terms:
-            terms, of_word = np.unique(level, return_inverse=True)
-            uses = np.sort(of_word[tokens.word] * len(texts) + tokens.text)
-            counts = np.bincount(uses[arrays.opens_group(uses)] // len(texts))
-            yield pa.record_batch(
-                {"term": terms.view(np.int64), "clean": counts * (1 - label), "toxic": counts * label}
-            )
+        listed = np.concatenate(_Tokens(texts, alphabet, by_text=True).terms)
+        terms, uses = np.unique(listed.view(np.int64), return_counts=True)
+        yield pa.record_batch({"term": terms, "clean": uses * (1 - label), "toxic": uses * label})
 
 
 def _fit_lexicon(sample: DataFrame) -> Lexicon:
     alphabet = _alphabet()
+    count = partial(_count_terms, alphabet=alphabet)
     table = (
-        sample.mapInArrow(partial(_count_terms, alphabet=alphabet), "term long, clean long, toxic long")
+        sample.mapInArrow(count, "term long, clean long, toxic long")
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("clean") + F.col("toxic") >= _MIN_DOCUMENTS)
+        .where(F.col("clean") + F.col("toxic") >= _MIN_USES)
         .toArrow()
     )
     terms = table["term"].to_numpy().view(np.uint64)
-    counts = np.column_stack([table["clean"], table["toxic"]]).astype(np.int32)
+    counts = np.array([table["clean"].to_numpy(), table["toxic"].to_numpy()], np.int32)
     order = np.argsort(terms)
-    toxic_share = (counts[:, 1].sum() + 1) / (counts.sum() + 2)
-    return Lexicon(alphabet, terms[order], counts[order], toxic_share)
+    toxic_share = (counts[1].sum() + 1) / (counts.sum() + 2)
+    return Lexicon(alphabet, terms[order], counts[:, order], toxic_share)
 
 
 def _scan_left_out(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
