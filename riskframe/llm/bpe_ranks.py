@@ -46,11 +46,14 @@ class Vocabulary:
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """The ids of each piece, as an array's bytes.
 
-        Of all neighbouring tokens, the leftmost pair of the lowest rank is merged until none is left.
+        Unless a piece is a token itself, the leftmost pair of neighbours with the lowest rank is
+        merged until no pair has one.
         """
         by_size, encoded = defaultdict(list), {}
         for piece in pieces:
-            if len(raw := piece.encode()) > _MATRIX_BYTES:
+            if (rank := self.ranks.get(raw := piece.encode())) is not None:
+                encoded[piece] = rank.to_bytes(ID.itemsize, "little")
+            elif len(raw) > _MATRIX_BYTES:
                 encoded[piece] = self._merge_long(raw)
             else:
                 by_size[len(raw)].append(piece)

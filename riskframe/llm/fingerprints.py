@@ -86,13 +86,10 @@ def fingerprint_terms(
     )
 
     # A bid is a function of the term and its grid cell, so it stands for both.
-    def digits(bid: Column) -> Column:
-        return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(bid), 64 - 4 * DIGITS)), DIGITS, "0")
-
-    bids = F.array([F.expr(f"min(if(sample = {n}, bid, null))") for n in range(samples)])
-    fingerprint = F.lower(F.array_join(F.transform("bids", digits), ""))
-    gathered = lowest.groupBy(*names).agg(bids.alias("bids"))
-    return gathered.select(*names, fingerprint).toDF(*keys, "fingerprint")
+    digits = F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64("bid"), 64 - 4 * DIGITS)), DIGITS, "0")
+    in_order = F.sort_array(F.collect_list(F.struct("sample", digits.alias("digits"))))
+    gathered = lowest.groupBy(*names).agg(F.lower(F.array_join(in_order["digits"], "")))
+    return gathered.toDF(*keys, "fingerprint")
 
 
 def fingerprint_documents(
