@@ -1,6 +1,7 @@
 """NumPy helpers with which a task handles all texts of an Arrow batch at once.
 
-Texts lie end to end in one array. Their ``bounds`` are the n + 1 offsets at which they start and end.
+Texts lie end to end in one array. Their ``bounds`` are the n + 1 offsets at which they start and
+end.
 """
 
 from collections.abc import Iterator
@@ -86,7 +87,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of strings without nulls, as numbers below ``CODE_POINTS``, and their bounds."""
+    """The characters of strings without nulls, as numbers below ``CODE_POINTS``, and bounds."""
     codes = np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     return np.minimum(codes, CODE_POINTS - 1), bounds_of(pc.utf8_length(texts).to_numpy())
 

@@ -1,7 +1,8 @@
 """Linking 64-bit fingerprints within a Hamming radius, through a forest of BK-trees.
 
 In a BK-tree each child hangs under its distance to the parent (Burkhard and Keller, 1973). By the
-triangle inequality, a query at distance d from a node can only match below the edges d - r to d + r.
+triangle inequality, a query at distance d from a node can only match below the edges d - r to d +
+r.
 
 One tree of everything would have to be searched by everything. So the bits are cut into blocks:
 fingerprints within the radius differ in at most that many blocks and agree in the others. For each
@@ -118,7 +119,7 @@ def near_links(
     tree_nodes: int = TREE_NODES,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Links (``left_id``, ``right_id``) that connect each ``fingerprint`` with all within the radius.
+    """Links (``left_id``, ``right_id``) that connect each ``fingerprint`` with all near it.
 
     Fingerprints may be connected through others, so a crowd yields few links rather than all pairs.
     Executors build the trees, of about ``tree_nodes`` nodes at most. The forest is broadcast to the
@@ -138,5 +139,5 @@ def near_links(
         visits = fan_out(searches, "tree", "values").join(F.broadcast(forest), ["shard", "tree"])
     else:
         visits = fan_out(searches.join(forest.hint("merge"), ["shard", "tree"]), "tree", "values")
-    visits = visits.select("values", "nodes", "slots")
-    return map_blocks(visits, partial(_link, radius=radius), "left_id long, right_id long").distinct()
+    visits, link = visits.select("values", "nodes", "slots"), partial(_link, radius=radius)
+    return map_blocks(visits, link, "left_id long, right_id long").distinct()

@@ -1,8 +1,8 @@
 """Shuffling NumPy arrays as compressed blocks.
 
 A Spark row for every token or suffix of a corpus would take ten times the corpus's size on disk.
-Operators at that grain shuffle one row for each sender and receiver instead. In task code such a row
-is a *block*: a dict of its non-null columns, in which binary columns appear as arrays.
+Operators at that grain shuffle one row for each sender and receiver instead. In task code such a
+row is a *block*: a dict of its non-null columns, in which binary columns appear as arrays.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -95,7 +95,7 @@ def _write(output: Output, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 def to_blocks(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Output], columns: str
 ) -> DataFrame:
-    """Like ``mapInArrow``, for a function that may yield blocks as well as batches of plain rows."""
+    """Like ``mapInArrow``, for a function that yields blocks or batches of plain rows."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return frame.mapInArrow(lambda batches: _write(function(batches), schema), columns)
 
@@ -113,7 +113,7 @@ def reduce_blocks(
     function: Callable[[int, Iterator[Block]], Output],
     columns: str,
 ) -> DataFrame:
-    """Bring together the blocks of several frames by ``key``, and stream each group to a function."""
+    """Group the blocks of several frames by ``key``, and stream each group to a function."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Output:
         for value, blocks in groupby(_read(batches), itemgetter(key)):

@@ -1,9 +1,10 @@
 """Byte-level BPE encoding by overlapping chunks, and decoding.
 
-A long text is cut into overlapping chunks, which different tasks split into pre-tokens. A chunk that
-begins in the middle of one is wrong at first. But from the first boundary that it shares with the
-chunk before it, both see the same, so the two are stitched together there. The pieces between the
-stitches are then encoded, again in parallel. The ids are exactly those of encoding the text in one go.
+A long text is cut into overlapping chunks, which different tasks split into pre-tokens. A chunk
+that begins in the middle of one is wrong at first. But from the first boundary that it shares with
+the chunk before it, both see the same, so the two are stitched together there. The pieces between
+the stitches are then encoded, again in parallel. The ids are exactly those of encoding the text in
+one go.
 """
 
 from collections.abc import Iterator
@@ -58,7 +59,7 @@ def _encode_batches(
 
 
 def _encode_pieces(spans: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace a ``text`` and the ``cuts`` between its pieces by ``ids``; null cuts are found here."""
+    """Replace a ``text`` and the ``cuts`` between its pieces (null: unknown) by ``ids``."""
     schema = spans.drop("text", "cuts").withColumn("ids", F.lit(None).cast("array<int>")).schema
     return spans.mapInArrow(partial(_encode_batches, vocabulary=vocabulary), schema)
 
@@ -69,7 +70,7 @@ def _in_order(value: Column | str) -> Column:
 
 
 def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Each text's numbered chunks, dealt to all tasks. Repeated rows are cut once, with ``copies``."""
+    """Each text's numbered chunks, dealt to all tasks, with the ``copies`` of repeated rows."""
     cut = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{size + overlap}}})).{{1,{size}}}"), 1)
     return (
         texts.withColumn("key", document_key())
@@ -80,11 +81,11 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
 
 
 def _stitch(chunks: DataFrame, size: int) -> DataFrame:
-    """Keep of each chunk's ``cuts`` those from its stitch with the last chunk to that with the next.
+    """Keep of each chunk's ``cuts`` those between its stitches with its two neighbours.
 
     The end of a chunk may distort its last two pieces, so no stitch is made after the start of
-    those. Where two chunks share no boundary, because one piece spans the whole overlap, the rest of
-    the text becomes one span without cuts.
+    those. Where two chunks share no boundary, because one piece spans the whole overlap, the rest
+    of the text becomes one span without cuts.
     """
     in_text = Window.partitionBy("key").orderBy("number")
     sure = F.slice("cuts", 1, F.size("cuts") - 2)
@@ -101,9 +102,8 @@ def _stitch(chunks: DataFrame, size: int) -> DataFrame:
     own_text = F.col("text").substr(skipped + 1, size - skipped)
     own_cuts = F.filter("cuts", lambda cut: cut.between(F.col("start"), F.col("end")))
     return (
-        stitched.withColumns(
-            {"text": F.when(is_whole, F.col("text")).otherwise(own_text), "cuts": F.when(is_whole, own_cuts)}
-        )
+        stitched.withColumn("text", F.when(is_whole, F.col("text")).otherwise(own_text))
+        .withColumn("cuts", F.when(is_whole, own_cuts))
         .groupBy("key", "copies", F.coalesce("torn", "number").alias("span"))
         .agg(F.array_join(_in_order("text"), "").alias("text"), F.first("cuts").alias("cuts"))
         .withColumnRenamed("span", "number")

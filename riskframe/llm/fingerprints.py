@@ -7,6 +7,7 @@ the sum of the terms' smaller weights over the sum of their larger ones.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,17 @@ _HOPELESS = 20.0
 
 
 def word_counts(text: Column | str = "text") -> Column:
-    """A text's lower-cased words as an array of (``term`` hash, ``weight``), counted within the row."""
+    """A text's lower-cased words as an array of (``term`` hash, ``weight``), counted in the row."""
 
+    def weighted(terms: Column, lasts: Column, last: Column, number: Column) -> Column:
+        weight = last - F.coalesce(F.get(lasts, number - 1), F.lit(-1))
+        return F.struct(F.get(terms, last).alias("term"), weight.alias("weight"))
+
+    # Once sorted, equal terms are neighbours, and their count is the step to the last of them.
     def count(terms: Column) -> Column:
         places = F.transform(terms, lambda _, place: place)
         lasts = F.filter(places, lambda at: ~F.get(terms, at).eqNullSafe(F.get(terms, at + 1)))
-
-        def weighted(lasts: Column, last: Column, number: Column) -> Column:
-            weight = last - F.coalesce(F.get(lasts, number - 1), F.lit(-1))
-            return F.struct(F.get(terms, last).alias("term"), weight.alias("weight"))
-
-        return let(lasts, lambda all_: F.transform(all_, lambda x, n: weighted(all_, x, n)))
+        return let(lasts, lambda known: F.transform(known, partial(weighted, terms, known)))
 
     hashes = F.transform(words(text), lambda word: F.xxhash64(F.lower(word)))
     return let(F.sort_array(hashes), count)
@@ -105,7 +106,7 @@ def fingerprint_documents(
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal samples in two fingerprints, which estimates generalised Jaccard similarity."""
+    """The share of equal samples in two fingerprints: their estimated generalised Jaccard."""
     starts = F.sequence(F.lit(1), F.length(left), F.lit(DIGITS))
     width = F.lit(DIGITS)
     equal = F.filter(starts, lambda at: left.substr(at, width) == right.substr(at, width))

@@ -1,13 +1,13 @@
 """Scoring documents with a hierarchical Pitman-Yor bigram model of the whole corpus.
 
-The model is never in one place. Texts are reduced once to *chunks* of word numbers. A chunk's distinct
-word pairs go to the *shard* of their context, or of their second word where the context is crowded.
-In a Gibbs sweep every shard reseats its dishes, given the totals of the sweep before. The home shard
-of each word then adds up the new totals and reseats that word in the root. At the end the shards
-send the pairs' probabilities, averaged over the kept sweeps, back to the chunks.
-
-Words are told apart by 64-bit hashes. Only four totals for each sweep, and the bounded list of crowded
-contexts, leave the executors.
+The model is never in one place. Texts are reduced once to *chunks* of word numbers. A chunk's
+distinct word pairs go to the *shard* of their context, or of their second word where the context is
+crowded. In a Gibbs sweep every shard reseats its dishes, given the totals of the sweep before. The
+home shard of each word then adds up the new totals and reseats that word in the root. At the end
+the shards send the pairs' probabilities, averaged over the kept sweeps, back to the chunks.
+
+Words are told apart by 64-bit hashes. Only four totals for each sweep, and the bounded list of
+crowded contexts, leave the executors.
 """
 
 from collections.abc import Iterator, Mapping
@@ -58,7 +58,9 @@ def _columns(plain: str, *packed: str) -> str:
     return ", ".join([plain, *(f"{name} binary" for name in packed)])
 
 
-_CHUNKS = _columns("doc_ids array<long>, probes array<long>", "trains", "lengths", "words", "tokens")
+_CHUNKS = _columns(
+    "doc_ids array<long>, probes array<long>", "trains", "lengths", "words", "tokens"
+)
 _PAIRS = _columns("shard long, sender long", "contexts", "followers", "customers")
 _SEATED = ("words", "contexts", "followers", "customers")
 _DISHES = _columns("shard long", *_SEATED, "chunks", "asked", "steps")
@@ -173,14 +175,16 @@ def _lay_dishes(shard: int, group: Iterator[Block]) -> Output:
     }
 
 
-def _draw_seating(own: Block, totals: Block, root: Root, model: PitmanYor, sweep: int) -> np.ndarray:
+def _draw_seating(
+    own: Block, totals: Block, root: Root, model: PitmanYor, sweep: int
+) -> np.ndarray:
     contexts, followers, tables = own["contexts"], own["followers"], own["tables"]
 
     def opening(dishes: np.ndarray, count: np.ndarray) -> np.ndarray:
         more, context, word = count - tables[dishes], contexts[dishes], followers[dishes]
         in_root = totals["root_customers"][word] + more, totals["root_tables"][word]
-        in_context = totals["context_tables"][context] + more
-        return (model.strength + model.discount * in_context) * model.root_probability(root, *in_root)
+        to_root = model.strength + model.discount * (totals["context_tables"][context] + more)
+        return to_root * model.root_probability(root, *in_root)
 
     keys = model.keys(own["words"], sweep)[contexts] + own["words"][followers]
     return draw_tables(own["customers"], tables, opening, model.discount, keys)
@@ -218,6 +222,10 @@ def _reseat_root(
     home: int, group: Iterator[Block], root: Root, model: PitmanYor, sweep: int
 ) -> Output:
     """Total the sums of the words that are at home here, reseat them in the root, and reply."""
+
+    def opening(dishes: np.ndarray, count: np.ndarray) -> np.ndarray:
+        return model.root_opening(root, count - 1)
+
     _, received = _sort_out(group)
     words, numbers = np.unique(joined(received, "words"), return_inverse=True)
     totals = {name: _sums(numbers, joined(received, name), len(words)) for name in _WORD_SUMS}
@@ -225,9 +233,7 @@ def _reseat_root(
     tables = known = np.minimum(customers, 1)
     if sweep:
         keys = arrays.mix(model.keys(words, sweep))
-        tables = draw_tables(
-            customers, known, lambda _, n: model.root_opening(root, n - 1), model.root_discount, keys
-        )
+        tables = draw_tables(customers, known, opening, model.root_discount, keys)
     share = Root(*(int(x.sum()) for x in (totals["occurrences"], known, customers, tables)))
     yield {"root": asdict(share)}
 
@@ -237,7 +243,9 @@ def _reseat_root(
         yield reply | {"shard": shard, "sender": home, "sweep": sweep}
 
 
-def _predict(shard: int, group: Iterator[Block], roots: Mapping[int, Root], model: PitmanYor) -> Output:
+def _predict(
+    shard: int, group: Iterator[Block], roots: Mapping[int, Root], model: PitmanYor
+) -> Output:
     """Average each dish's predictive probability over the kept sweeps, and answer the chunks."""
     own, received = _sort_out(group)
     contexts, followers = own["contexts"], own["followers"]
@@ -257,7 +265,7 @@ def _predict(shard: int, group: Iterator[Block], roots: Mapping[int, Root], mode
 
 
 def _add_up(_: int, group: Iterator[Block], placement: Placement, root: Root) -> Output:
-    """Sum the answers by document. Its contexts are its tokens in another order, and have their counts."""
+    """Sum the answers by document. Its contexts are its tokens in another order."""
     chunk, received = _sort_out(group)
     shards, _, of_token = _pairs(chunk, placement)
     answer_of_pair = np.empty(len(shards), np.int64)
@@ -332,8 +340,8 @@ def score_documents(
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. The
     result has each row's ``doc_id``, whether it was ``held_out``, its ``n_tokens``, the ``n_known``
     among them that training saw, and the number of ``train_tokens``. ``score`` is the model's log10
-    probability of the text, ``perplexity`` follows from it, and ``base_score`` is that of a smoothed
-    unigram model. To score one corpus by another, pass their union.
+    probability of the text, ``perplexity`` follows from it, and ``base_score`` is that of a
+    smoothed unigram model. To score one corpus by another, pass their union.
 
     A null or empty text is the end token alone, and a null ``train`` is false. Every row gives one
     result and counts in training, also if it is repeated or its id is null. Without training rows

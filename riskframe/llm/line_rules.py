@@ -1,8 +1,8 @@
-"""Quality rules in built-in functions only: boilerplate lines by their frequency, and text measures.
+"""Quality rules in built-in functions only: frequent lines, and measures of a text.
 
-Menus, notices and footers recur across the documents of a host. Lines are normalised and hashed, the
-distinct documents with each are counted per host, and lines above the limits are removed. A document
-that has too little left is rejected.
+Menus, notices and footers recur across the documents of a host. Lines are normalised and hashed,
+the distinct documents with each are counted per host, and lines above the limits are removed. A
+document that has too little left is rejected.
 """
 
 from dataclasses import dataclass
@@ -66,8 +66,9 @@ def _words_in_repeats(all_words: Column) -> Column:
 def text_measures(text: Column | str = "text") -> Column:
     """A struct of counts for a whole text; all are zero for a null one.
 
-    It has ``n_words``, the ``word_chars`` in them, ``n_symbols``, the ``n_dup_lines`` that have a word
-    and equal an earlier line, and the ``n_repeat_words`` in eight-word windows that occur twice.
+    It has ``n_words``, the ``word_chars`` in them, ``n_symbols``, the ``n_dup_lines`` that have a
+    word and equal an earlier line, and the ``n_repeat_words`` in eight-word windows that occur
+    twice.
     """
     lines = F.filter(F.split(whole_text(text), "\n"), lambda line: line.rlike(WORD))
 
@@ -92,7 +93,8 @@ def fails_measures(measures: Column) -> Column:
 
 def normalised(line: Column | str) -> Column:
     """A line in lower case with every number as 0, and without white space or punctuation."""
-    return F.lower(F.regexp_replace(F.regexp_replace(line, r"[\s\p{Z}\p{P}]+", ""), r"\p{Nd}+", "0"))
+    bare = F.regexp_replace(line, r"[\s\p{Z}\p{P}]+", "")
+    return F.lower(F.regexp_replace(bare, r"\p{Nd}+", "0"))
 
 
 def _frequent(lines: DataFrame, limits: LineLimits) -> DataFrame:
@@ -111,13 +113,13 @@ def _frequent(lines: DataFrame, limits: LineLimits) -> DataFrame:
 def remove_frequent_lines(
     docs: DataFrame, host: Column | str = "host", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """Cut boilerplate out of each ``text``, and add its ``removed_lines`` and whether it is ``kept``.
+    """Cut boilerplate out of each ``text``, and add ``removed_lines`` and the verdict ``kept``.
 
     Lines are numbered from 0, and what is left is measured in normalised characters. Lines that
     normalise to nothing are never removed. A text without other lines, or a null one, is left as it
-    is and not kept. Null hosts count as one host. Repeated rows count as one document and get the same
-    result. Columns that already have the new names are replaced. Only hashes are shuffled for the
-    counts, and the texts only if the result's ``text`` is used.
+    is and not kept. Null hosts count as one host. Repeated rows count as one document and get the
+    same result. Columns that already have the new names are replaced. Only hashes are shuffled for
+    the counts, and the texts only if the result's ``text`` is used.
     """
     host = F.xxhash64(host)
     key, all_lines = document_key(host), F.split(whole_text(), "\n")
@@ -149,7 +151,7 @@ def remove_frequent_lines(
 def apply_quality_rules(
     docs: DataFrame, host: Column | str = "host", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """:func:`remove_frequent_lines`, with the ``measures`` of the original text and ``base_failed``.
+    """:func:`remove_frequent_lines`, with the original text's ``measures`` and ``base_failed``.
 
     A document that fails by its measures is not ``kept``, whatever its lines.
     """

@@ -2,9 +2,9 @@
 
 Documents are the leaves' contents in a tree, typically domain, language and source. A token budget
 flows down from the root by the weights of siblings. A node that cannot supply its part, even with
-all allowed epochs, leaves the shortage to its siblings; only what they all lack goes to the parent's
-siblings. Each leaf then reads through its documents in a seeded order, epoch after epoch, until its
-budget is spent.
+all allowed epochs, leaves the shortage to its siblings; only what they all lack goes to the
+parent's siblings. Each leaf then reads through its documents in a seeded order, epoch after epoch,
+until its budget is spent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -110,7 +110,7 @@ def _turn(identity: Column, epoch: Column, seed: int) -> Column:
 
 
 def _last_turns(sizes: DataFrame, plan: DataFrame, largest_leaf: int, seed: int) -> DataFrame:
-    """For each ``path``, the ``last_turn`` that its unfinished epoch needs for the ``wanted`` tokens.
+    """For each ``path``, the ``last_turn`` that its last epoch needs for the ``wanted`` tokens.
 
     No leaf is sorted. Each pass adds up tokens by the next bits of the turn and goes on within the
     one range in which the budget ends, until that holds a few hundred documents.
@@ -135,15 +135,16 @@ def _last_turns(sizes: DataFrame, plan: DataFrame, largest_leaf: int, seed: int)
 def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """The mixed corpus: each chosen row once for every ``epoch``, from 0, in which it is read.
 
-    ``tokens`` is a document's size, by default its number of words; null and negative sizes count as
-    none, and so do null texts. Documents stay whole, so a leaf ends with the one that reaches its
-    budget. Repeated rows share their turn and are taken together. Null node names form one node. The
-    choice depends on the seed and the rows alone, and a column named ``epoch`` is replaced. Texts
-    are not shuffled unless there are too many leaves to broadcast their budgets.
+    ``tokens`` is a document's size, by default its number of words; null and negative sizes count
+    as none, and so do null texts. Documents stay whole, so a leaf ends with the one that reaches
+    its budget. Repeated rows share their turn and are taken together. Null node names form one
+    node. The choice depends on the seed and the rows alone, and a column named ``epoch`` is
+    replaced. Texts are not shuffled unless there are too many leaves to broadcast their budgets.
     """
     size = F.greatest((F.size(words()) if tokens is None else tokens).cast("long"), F.lit(0))
     identity = F.xxhash64(document_key())
-    sizes = materialize(docs.select(mixture.path(), identity, size).toDF("path", "identity", "tokens"))
+    measured = docs.select(mixture.path(), identity, size)
+    sizes = materialize(measured.toDF("path", "identity", "tokens"))
     leaves = materialize(
         sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
     )

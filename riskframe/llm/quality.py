@@ -2,8 +2,8 @@
 
 Each line is good or bad. Its own features and those of the lines before and after it speak for one
 label, and a learned stickiness favours the same label on neighbouring lines (Lafferty, McCallum and
-Pereira, 2001). Forward-backward gives each line's probability of being good. A document's quality is
-the mean of those, weighted by the lines' lengths.
+Pereira, 2001). Forward-backward gives each line's probability of being good. A document's quality
+is the mean of those, weighted by the lines' lengths.
 """
 
 from dataclasses import dataclass
@@ -146,7 +146,7 @@ def forward_backward(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The scaling of the features, their weights for a line and its neighbours, and the stickiness."""
+    """The features' scaling, their weights for a line and its neighbours, and the stickiness."""
 
     kind_of: np.ndarray
     centre: np.ndarray
@@ -180,11 +180,12 @@ def fit_quality(
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_lines: int = MAX_TRAINING_LINES,
 ) -> QualityModel:
-    """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as good (1) or bad (0).
+    """Learn from ``labels`` (``doc_id``, ``label``), which mark documents good (1) or bad (0).
 
     At most ``max_documents`` distinct texts of ``max_lines`` lines in all are used. Lines inherit
-    their document's label, and the documents are spliced into one chain in random order, so that the
-    seams show the field what a change of quality looks like. Without examples, every line gets 0.5.
+    their document's label, and the documents are spliced into one chain in random order, so that
+    the seams show the field what a change of quality looks like. Without examples, every line gets
+    0.5.
     """
     kind_of = np.array([_kind(chr(code)) for code in range(arrays.CODE_POINTS)], np.uint8)
     describe = text_function(partial(_flat_features, kind_of=kind_of), "array<double>")
@@ -221,7 +222,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A line has its ``start`` and ``end`` in characters from 0, and the probability that it is
     ``good``. Every row is scored on its own, whatever its length and without a shuffle. A null,
-    empty or blank text has no lines and scores 0. Columns that already have these names are replaced.
+    empty or blank text has no lines and scores 0. Columns that already have these names are
+    replaced.
     """
     judged = text_function(model.judge, _RESULT)(whole_text())
     return docs.withColumns({"score": judged["score"], "lines": judged["lines"]})

@@ -1,11 +1,11 @@
 """Removing passages that repeat across documents, by a depth-limited sort of all suffixes.
 
-Sorted through their first n bytes, equal suffixes are exactly the repeated windows of n bytes (after
-Lee and others, "Deduplicating training data makes language models better", 2022). The sort is a
-most-significant-digit radix sort. Its first pass is Spark's shuffle, whose digit is a window's anchor
-rather than its first bytes: that keeps neighbouring suffixes together, so the shuffle moves the text
-about four times instead of n times. The further passes run within each bucket, on the bytes
-themselves. Hashes decide only where a window is compared, so the result is exact.
+Sorted through their first n bytes, equal suffixes are exactly the repeated windows of n bytes
+(after Lee and others, "Deduplicating training data makes language models better", 2022). The sort
+is a most-significant-digit radix sort. Its first pass is Spark's shuffle, whose digit is a window's
+anchor rather than its first bytes: that keeps neighbouring suffixes together, so the shuffle moves
+the text about four times instead of n times. The further passes run within each bucket, on the
+bytes themselves. Hashes decide only where a window is compared, so the result is exact.
 """
 
 from collections.abc import Iterable, Iterator
@@ -81,7 +81,7 @@ def _probe(batches: Iterator[pa.RecordBatch], windows: Windows, per_bucket: int)
 def _first_pass(
     batches: Iterator[pa.RecordBatch], windows: Windows, placement: Placement, per_bucket: int
 ) -> Output:
-    """Deal runs to buckets by their anchor; the windows of a crowded anchor go by all their bytes."""
+    """Deal runs to buckets by their anchor; a crowded anchor's windows go by all their bytes."""
 
     def forward(marks: Block) -> Output:
         return deal(placement.home(arrays.mix(marks["rank"].view(np.uint64))), marks)
@@ -138,7 +138,8 @@ def _cut(texts: pa.Array, marks: pa.Array, length: int, whole_characters: bool)
     flat = np.column_stack(marks.flatten().flatten()).tolist()
     spans, kept = [], []
     for text, (first, last) in zip(texts.to_pylist(), pairwise(bounds)):
-        edges = _covered(len(text), flat[first:last], length).ravel().tolist() if last > first else []
+        own = flat[first:last]
+        edges = _covered(len(text), own, length).ravel().tolist() if own else []
         ends = [0, *edges, len(text)]
         pieces = (text[start:end] for start, end in zip(ends[::2], ends[1::2]))
         if whole_characters and edges:
@@ -153,7 +154,8 @@ def _cut(texts: pa.Array, marks: pa.Array, length: int, whole_characters: bool)
 def _with_key(docs: DataFrame, key: str) -> DataFrame:
     """Add a struct of the document's ``rank`` and a ``variant`` that tells texts of one id apart.
 
-    The variant travels with every run, so it is zero, and takes no space, wherever the id is unique.
+    The variant travels with every run, so it is zero, and takes no space, wherever the id is
+    unique.
     """
     rank, reused = free_name(docs, "rank"), free_name(docs, "reused")
     ranked = docs.withColumn(rank, F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)))
@@ -184,8 +186,8 @@ def _with_cut(
     marks = store(reduce_blocks([dealt], "shard", partial(_further_passes, **sizes), _MARKS))
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "count", "distance")))
-    by_document = marks.groupBy(F.struct("rank", "variant").alias("key")).agg(in_order.alias("marks"))
-    marked, found = attach(keyed, F.col(key), by_document)
+    by_document = marks.groupBy(F.struct("rank", "variant").alias("key"))
+    marked, found = attach(keyed, F.col(key), by_document.agg(in_order.alias("marks")))
     cut = text_function(partial(_cut, length=length, whole_characters=whole_characters), _CUT)
     return marked, cut(raw, F.col(found)["marks"]), [key, found]
 
@@ -193,15 +195,16 @@ def _with_cut(
 def find_repeats(
     docs: DataFrame, length: int = WINDOW_BYTES, runs_per_bucket: int = RUNS_PER_BUCKET
 ) -> DataFrame:
-    """Add the ``spans`` of each text that repeat earlier documents, and the bytes that are ``kept``.
+    """Add the ``spans`` of each text that repeat earlier documents, and the bytes ``kept``.
 
     A byte of the UTF-8 text is in a span if a window of ``length`` bytes covers it that also occurs
-    in a document with a smaller id. Spans are maximal, with a ``start`` and ``end`` in bytes from 0.
+    in a document with a smaller id. Spans are maximal, with a ``start`` and ``end`` in bytes from
+    0.
 
     Null, empty and short texts have no spans, and a null text keeps no bytes. Repeats within a
     document or between rows of one id do not count, so repeated rows get the same result. A null id
-    comes after all others. Columns that already have the new names are replaced. ``runs_per_bucket``
-    bounds a task's memory and does not change the result.
+    comes after all others. Columns that already have the new names are replaced.
+    ``runs_per_bucket`` bounds a task's memory and does not change the result.
     """
     marked, cut, working = _with_cut(docs, length, runs_per_bucket, whole_characters=False)
     return marked.withColumns({"spans": cut["spans"], "kept": cut["kept"]}).drop(*working)
@@ -212,8 +215,8 @@ def remove_repeats(
 ) -> DataFrame:
     """All rows, with the spans of :func:`find_repeats` cut out of their ``text``.
 
-    A character goes if any of its bytes does, so the text stays valid UTF-8. A null text stays null,
-    and a text that is repeated as a whole becomes empty.
+    A character goes if any of its bytes does, so the text stays valid UTF-8. A null text stays
+    null, and a text that is repeated as a whole becomes empty.
     """
     marked, cut, working = _with_cut(docs, length, runs_per_bucket, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), cut["kept"].cast("string"))

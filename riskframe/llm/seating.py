@@ -2,9 +2,10 @@
 
 Each context is a restaurant, each word a dish and each occurrence a customer. Every table sends one
 customer to the root restaurant, which all contexts share (Teh, "A hierarchical Bayesian language
-model based on Pitman-Yor processes", 2006). Predictions depend only on how many tables serve a dish,
-so a Gibbs step reseats all customers of a dish at once by drawing that number (Buntine and Hutter,
-"A Bayesian view of the Poisson-Dirichlet process", 2012). Its cost does not grow with their count.
+model based on Pitman-Yor processes", 2006). Predictions depend only on how many tables serve a
+dish, so a Gibbs step reseats all customers of a dish at once by drawing that number (Buntine and
+Hutter, "A Bayesian view of the Poisson-Dirichlet process", 2012). Its cost does not grow with their
+count.
 """
 
 from collections.abc import Callable
@@ -40,7 +41,7 @@ def log_stirling(size: int, discount: float) -> np.ndarray:
 def _draw_for_crowds(
     customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.ndarray
 ) -> np.ndarray:
-    """Draw from the normal limit, whose moments come from the generating function's saddle point."""
+    """Draw from the normal limit, with moments from the generating function's saddle point."""
     low, high = np.full(len(keys), -60.0), np.full(len(keys), 60.0)
     for _ in range(50):
         odds = np.exp(middle := (low + high) / 2)
@@ -56,7 +57,7 @@ def _draw_for_crowds(
 def draw_tables(
     customers: np.ndarray, tables: np.ndarray, opening: Opening, discount: float, keys: np.ndarray
 ) -> np.ndarray:
-    """Draw each dish's number of tables, given all other seating. ``keys`` supply the randomness."""
+    """Draw each dish's number of tables, given all other seating. ``keys`` are its randomness."""
     drawn = np.minimum(customers, 1)
     seatings = log_stirling(EXACT_CUSTOMERS, discount)
     shared = np.flatnonzero(customers > 1)
@@ -86,7 +87,7 @@ class Root:
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The discount and strength of both levels, and how many Gibbs sweeps to discard and to average.
+    """Both levels' discount and strength, and how many Gibbs sweeps to discard and to average.
 
     The root's own parent is uniform over the known words and one more that stands for all others.
     """
@@ -106,7 +107,7 @@ class PitmanYor:
             raise ValueError("strengths and samples must be positive, and the burn-in not negative")
 
     def keys(self, hashes: np.ndarray, sweep: int) -> np.ndarray:
-        """Randomness that depends only on the dish, the sweep and the seed, so retries repeat it."""
+        """Randomness that depends only on dish, sweep and seed, so retries repeat it."""
         return mix(hashes + np.uint64(self.seed % 2**64)) + np.uint64(sweep)
 
     def root_opening(self, root: Root, more_tables: np.ndarray | int = 0) -> np.ndarray | float:

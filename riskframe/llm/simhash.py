@@ -62,9 +62,10 @@ def simhash_groups(
     """Each row's ``doc_id``, its ``fingerprint`` and its ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
-    component is the smallest id that links lead to. Copies are searched once, so a large group costs
-    no more than a small one. Texts without words, null included, are copies of each other. Every row
-    gives one result; a null id is no component's id unless it has no other. Other columns are ignored.
+    component is the smallest id that links lead to. Copies are searched once, so a large group
+    costs no more than a small one. Texts without words, null included, are copies of each other.
+    Every row gives one result; a null id is no component's id unless it has no other. Other columns
+    are ignored.
     """
     members, firsts = _grouped(docs, shingle_words, max_distance)
     return join_skewed(members, firsts, ["component"], spread_by="key").select(

@@ -77,7 +77,8 @@ edged AS (
 )
 SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (gone) AS n_removed,
     count(*) FILTER (opens) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), '')))
+        AS kept_sha256
 FROM texts LEFT JOIN edged USING (n)
 GROUP BY n, doc_id
 """

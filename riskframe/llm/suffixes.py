@@ -2,13 +2,14 @@
 
 A *window* is a suffix cut off at the threshold length. Its *anchor* is the short substring with the
 lowest hash in it, so equal windows have the same anchor in the same place (Roberts and others,
-"Reducing storage requirements for biological sequence comparison", 2004). Neighbouring windows mostly
-share their anchor. They form a *run*, which carries their overlapping bytes only once.
-
-Runs are a block of arrays. Each has its document's ``rank`` and ``variant``, the ``start`` of its first
-window there, the ``count`` of its windows, and a row of ``text`` with the anchor in the middle, in
-which the first window begins at ``first``. *Marks* name ``count`` windows from ``start`` that an
-earlier document has too, or, with a ``distance``, that equal those so far back in their own text.
+"Reducing storage requirements for biological sequence comparison", 2004). Neighbouring windows
+mostly share their anchor. They form a *run*, which carries their overlapping bytes only once.
+
+Runs are a block of arrays. Each has its document's ``rank`` and ``variant``, the ``start`` of its
+first window there, the ``count`` of its windows, and a row of ``text`` with the anchor in the
+middle, in which the first window begins at ``first``. *Marks* name ``count`` windows from ``start``
+that an earlier document has too, or, with a ``distance``, that equal those so far back in their own
+text.
 """
 
 from collections.abc import Iterator
@@ -111,7 +112,7 @@ class Windows:
         return self.length + self.slack
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """For each window of the bytes, where its anchor starts: the leftmost, if there is a tie."""
+        """Where each window's anchor starts: the leftmost, if there is a tie."""
         size, following = self.length - self.slack, arrays.eight_bytes(data).copy()
         head = following[: len(data) - size + 1] << 8 * max(0, 8 - size)
         tail = following[size - 8 :][: len(head)] if size > 8 else np.uint64(0)
@@ -130,7 +131,7 @@ class Windows:
         return rows & from_column[first] & ~from_column[first + count + self.length - 1]
 
     def cut_runs(self, data: np.ndarray, bounds: np.ndarray, documents: Block) -> Iterator[Block]:
-        """The runs of all windows that lie within one text. ``documents`` has ranks and variants."""
+        """The runs of all windows within one text. ``documents`` has ranks and variants."""
         padded = np.pad(data, self.slack)
         for origin in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
             anchors = self._anchors(data[origin : origin + _WINDOWS_AT_ONCE + self.length - 1])

@@ -181,7 +181,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Clean text has ``rate`` segments per token above ``level``, with a mean excess of ``scale``."""
+    """Clean text has ``rate`` segments per token above ``level``, on average by ``scale``."""
 
     level: float
     rate: float
@@ -261,7 +261,7 @@ def _scan_left_out(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Itera
 
 
 def _fit_law(scanned: DataFrame) -> ExtremeValues:
-    """Fit the peaks over a threshold: about as many of the best clean segments as are significant."""
+    """Fit the peaks over a threshold: about as many clean segments as will be significant."""
     clean = scanned.where("label = 0")
     documents, tokens = clean.agg(F.count("*"), F.sum("tokens")).first()
     wanted = max(20, round(documents * MAX_EXPECTED))
@@ -300,7 +300,7 @@ def fit_toxicity(
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_chars: int = MAX_TRAINING_CHARS,
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or not (0).
+    """Learn from ``labels`` (``doc_id``, ``label``), which mark documents toxic (1) or not (0).
 
     At most ``max_documents`` distinct texts of ``max_chars`` characters in all are used, which also
     bounds the model that tasks receive. The calibration sees each text as if it had been left out

@@ -16,11 +16,12 @@ _MIN_GAIN = 1e-8
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, size: Column, max_size: int
 ) -> DataFrame:
-    """At most ``max_documents`` distinct whole texts whose ``size`` adds up to at most ``max_size``.
+    """At most ``max_documents`` distinct whole texts, of at most ``max_size`` in all.
 
     ``labels`` has a ``doc_id`` and a ``label`` of 0 or 1; rows with a null in either are ignored.
     Labels that disagree about a text are settled by majority, and a tie gives 1. Texts are drawn by
-    hash, so the sample does not depend on partitioning. Returns ``text``, ``label`` and the ``draw``.
+    hash, so the sample does not depend on partitioning. Returns ``text``, ``label`` and the
+    ``draw``.
     """
     majority = F.round(F.avg("label")).cast("int").alias("label")
     chosen = (

@@ -1,9 +1,9 @@
-"""Allowing or blocking pages by rules and, where no rule fits, by their host's place in the link graph.
+"""Allowing or blocking pages by rules and, where no rule fits, by their host's links.
 
-Trust is personalised PageRank from the trusted hosts along links (Gyöngyi, Garcia-Molina and Pedersen,
-"Combating web spam with TrustRank", 2004). Distrust flows from the blocked hosts against the links,
-since a host answers for what it links to but not for who links to it (Krishnan and Raj, "Web spam
-detection with Anti-Trust Rank", 2006).
+Trust is personalised PageRank from the trusted hosts along links (Gyöngyi, Garcia-Molina and
+Pedersen, "Combating web spam with TrustRank", 2004). Distrust flows from the blocked hosts against
+the links, since a host answers for what it links to but not for who links to it (Krishnan and Raj,
+"Web spam detection with Anti-Trust Rank", 2006).
 """
 
 from collections.abc import Sequence
@@ -37,11 +37,11 @@ class Rule(NamedTuple):
 class UrlPolicy:
     """The rules, the seeds of the link graph, and the threshold.
 
-    A host is a blocked seed if a word of its name is among ``blocked_words``, or if rules block most
-    of its pages. Otherwise it is a trusted seed if rules allow most of them. Each seed starts with a
-    rank of 1, whatever the size of the graph. A host is blocked if it is a blocked seed, or if its
-    distrust is at least ``min_distrust`` and above its trust. Ranks are passed on until no host gains
-    more than ``tolerance`` in a step.
+    A host is a blocked seed if a word of its name is among ``blocked_words``, or if rules block
+    most of its pages. Otherwise it is a trusted seed if rules allow most of them. Each seed starts
+    with a rank of 1, whatever the size of the graph. A host is blocked if it is a blocked seed, or
+    if its distrust is at least ``min_distrust`` and above its trust. Ranks are passed on until no
+    host gains more than ``tolerance`` in a step.
     """
 
     rules: Sequence[Rule] = ()
@@ -62,7 +62,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def host_and_path(url: Column | str = "url") -> tuple[Column, Column]:
-    """What follows the first ``://``: the host, with A to Z lower-cased, and the path; else empty."""
+    """What follows the first ``://``: the host, with A to Z lower-cased, and the path."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
     return _lower_ascii(host), path
 
@@ -80,7 +80,7 @@ def _fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Each distinct link from a ``source`` host to another ``target`` host in the pages' ``html``."""
+    """Each distinct link in the pages' ``html`` from a ``source`` host to another ``target``."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), 1))
     return (
         pages.select(host_and_path()[0].alias("source"), F.explode(targets).alias("target"))
@@ -128,11 +128,11 @@ def _seeds(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
 def judge_pages(pages: DataFrame, policy: UrlPolicy) -> DataFrame:
     """Judge each row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    Returns its ``page_id``, ``host`` and ``path``, the fitting ``rule`` or null, the ``verdict``, and
-    the host's ``trust`` and ``distrust``. A rule's verdict stands; otherwise the host's does, and a
-    host that no seed reaches is allowed. A url that is null or has no ``://`` has an empty host and
-    path and is allowed. A null page has no links, and links count once however often they or their
-    pages are repeated. Every row gives one result, and other columns are ignored.
+    Returns its ``page_id``, ``host`` and ``path``, the fitting ``rule`` or null, the ``verdict``,
+    and the host's ``trust`` and ``distrust``. A rule's verdict stands; otherwise the host's does,
+    and a host that no seed reaches is allowed. A url that is null or has no ``://`` has an empty
+    host and path and is allowed. A null page has no links, and links count once however often they
+    or their pages are repeated. Every row gives one result, and other columns are ignored.
     """
     host, path = host_and_path()
     ruled = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(

@@ -24,7 +24,8 @@ def numbered(texts: Iterable[str | None]) -> DataFrame:
 
 
 def labelled(labels: Iterable[int | None]) -> DataFrame:
-    return frame("doc_id long, label int", ({"doc_id": n, "label": x} for n, x in enumerate(labels)))
+    rows = ({"doc_id": n, "label": label} for n, label in enumerate(labels))
+    return frame("doc_id long, label int", rows)
 
 
 def prose(random: Random, words: int) -> str:

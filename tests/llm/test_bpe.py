@@ -52,7 +52,7 @@ def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():
 @pytest.mark.parametrize(("chunk", "overlap"), [(1, 1), (7, 5), (40, 24)])
 def test_stitched_chunks_give_the_ids_of_the_whole_text(vocabulary, expected_ids, chunk, overlap):
     random = Random(chunk)
-    scraps = ["'", "'ll", "'s", "l", "re", " ", " ", "  ", "\n", "\r\n", "12", "!", "é", "🚨", " the"]
+    scraps = ["'", "'ll", "'s", "l", "re", " ", "  ", "\n", "\r\n", "12", "!", "é", "🚨", " the"]
     texts = ["".join(random.choices(scraps, k=random.randint(0, 150))) for _ in range(150)]
     texts += [f"{text}{run * 90}{text}" for text, run in zip(texts, "a 7!\n")]
     encoded = encode(numbered(texts), vocabulary, chunk, overlap)

@@ -36,7 +36,8 @@ def test_classifiers_are_right_on_held_out_labels_that_they_never_see(
     labels = load(sample_tables, "labels")
     held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in labels["doc_id"].to_pylist()]
     misleading = pc.if_else(held_out, pc.subtract(1, labels[label]), labels[label])
-    pq.write_table(pa.table({"doc_id": labels["doc_id"], label: misleading}), tmp_path / "labels.parquet")
+    flipped = pa.table({"doc_id": labels["doc_id"], label: misleading})
+    pq.write_table(flipped, tmp_path / "labels.parquet")
     pq.write_table(load(sample_tables, "documents"), tmp_path / "documents.parquet")
 
     rows = {row["doc_id"]: row for row in dicts_of(job(spark, str(tmp_path)))}
@@ -65,7 +66,8 @@ def test_jobs_agree_with_their_statements(spark, tiny_tables, job, statement):
 def test_tokens_decode_to_their_texts(spark, tiny_tables):
     texts = rows_of(read_table(spark, tiny_tables, "documents"), "doc_id", "text")
     digests = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text in texts]
-    assert rows_of(queries.token_round_trip(spark, tiny_tables), "doc_id", "decoded_sha256") == digests
+    round_trips = queries.token_round_trip(spark, tiny_tables)
+    assert rows_of(round_trips, "doc_id", "decoded_sha256") == digests
 
 
 @pytest.mark.parametrize(

@@ -69,7 +69,8 @@ def test_a_mixed_document_is_labelled_line_by_line_and_weighted_by_length(model)
 
 def test_a_doubtful_line_leans_towards_its_neighbours(model):
     texts = [f"{line(Random(3), x)}\nka lo | mi su va\n{line(Random(4), x)}" for x in (0, 1)]
-    (_, among_bad), (_, among_good) = rows_of(score_quality(numbered(texts), model), "doc_id", "lines")
+    scored = score_quality(numbered(texts), model)
+    (_, among_bad), (_, among_good) = rows_of(scored, "doc_id", "lines")
     assert among_good[1]["good"] > among_bad[1]["good"]
 
 

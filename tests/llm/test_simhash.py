@@ -61,7 +61,8 @@ def test_a_tree_finds_exactly_the_values_within_the_radius(radius):
     nodes, slots = build_tree(np.array(values, np.uint64))
     levels = search_tree(nodes, slots, np.array(queries, np.uint64), radius)
     found = [(queries[query], int(nodes[node])) for level in levels for query, node in zip(*level)]
-    assert sorted(found) == sorted((a, b) for a in queries for b in values if distance(a, b) <= radius)
+    expected = [(a, b) for a in queries for b in values if distance(a, b) <= radius]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("shards", [1, 2**20, 2**30])

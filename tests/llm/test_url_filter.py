@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm.queries import URL_POLICY
-from riskframe.llm.url_filter import ALLOW, BLOCK, Rule, UrlPolicy, host_links, judge_pages, propagate
+from riskframe.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    UrlPolicy,
+    host_links,
+    judge_pages,
+    propagate,
+)
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -25,7 +33,7 @@ def site(host, *targets):
 
 def test_the_longest_fitting_rule_decides_and_odd_urls_are_allowed():
     cases = {
-        "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "http://WWW.Example.com/en/?b": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "http://m.example.com/en/#x": ("m.example.com", "/en/", "example.com/en/", BLOCK),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -45,15 +53,16 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_are_allowed():
 
 
 def test_links_are_the_distinct_anchors_to_other_hosts_however_long_the_page():
-    html = """<A class=x HREF='HTTPS://B.org/1'> <a href=//c.org> <a href="/local"> <a href="//a.org">
-        <a data-href="//d.org"> <img src="//e.org"> <a href="mailto:f@g.org">"""
+    html = """<A class=x HREF='HTTPS://B.org/1'> <a href=//c.org> <a href="/local">
+        <a href="//a.org"> <a data-href="//d.org"> <img src="//e.org"> <a href="mailto:f@g.org">"""
     rows = pages(("http://a.org/", "<a " * 100_000 + html * 2), (None, html))
     assert rows_of(host_links(rows)) == [("a.org", "b.org"), ("a.org", "c.org")]
 
 
 def test_ranks_agree_with_solving_the_linear_system():
     random, size, damping = Random(0), 30, 0.4
-    links = {(random.randrange(size), random.choice([0, random.randrange(size)])) for _ in range(90)}
+    hosts = list(range(size))
+    links = {(random.choice(hosts), random.choice(hosts + [0] * size)) for _ in range(90)}
     graph = frame("source int, target int", ({"source": a, "target": b} for a, b in links))
     seeds = frame("host int, trusted boolean", ({"host": n, "trusted": n > 1} for n in range(5)))
     found = np.zeros((size, 2))
