@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
 from riskframe.llm.bpe_ranks import ID, Vocabulary
-from riskframe.llm.documents import document_key, text_function, whole_text
+from riskframe.llm.documents import document_key, whole_text
+from riskframe.llm.udfs import text_function
 
 CHUNK_CHARS = 2**15
 OVERLAP_CHARS = 2**9

@@ -1,13 +1,8 @@
 """Columns and joins that the corpus operators share."""
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import text_slices
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,14 +40,3 @@ def attach(
     packed = F.struct(*findings.drop("key").columns)
     keyed = findings.select(F.col("key").alias(on), packed.alias(name))
     return docs.withColumn(on, key).join(keyed, on, how).drop(on), name
-
-
-def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow function of a text without nulls, and of further columns, run on small slices."""
-
-    def in_slices(texts, *more):
-        columns = (texts, *more)
-        results = [function(*(column[rows] for column in columns)) for rows in text_slices(texts)]
-        return pa.concat_arrays(results)
-
-    return F.arrow_udf(in_slices, returns)

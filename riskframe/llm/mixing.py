@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.documents import document_key, free_name, words
 from riskframe.operators.skew import join_skewed, sum_before
-from riskframe.storage.scratch import materialize
+from riskframe.storage.scratch import frees_scratch, materialize
 
 # The end of a leaf's last epoch is narrowed down by so many bits of the order at a time.
 _BITS_PER_PASS = 8
@@ -132,7 +132,10 @@ def _last_turns(sizes: DataFrame, plan: DataFrame, largest_leaf: int, seed: int)
     return ends.select("path", F.col("prefix").alias("last_turn"))
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+@frees_scratch
+def mix_sources(
+    docs: DataFrame, mixture: Mixture, tokens: Column | None = None, epoch: str = "epoch"
+) -> DataFrame:
     """The mixed corpus: each chosen row once for every ``epoch``, from 0, in which it is read.
 
     ``tokens`` is a document's size, by default its number of words; null and negative sizes count
@@ -162,4 +165,4 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     epochs, last_turn = F.col(quota)["epochs"], F.col(quota)["last_turn"]
     reads = epochs + F.when(_turn(identity, epochs, mixture.seed) <= last_turn, 1).otherwise(0)
     numbers = F.when(reads > 0, F.sequence(F.lit(0), reads.cast("int") - 1))
-    return planned.withColumn("epoch", F.explode(numbers)).drop(path, quota)
+    return planned.withColumn(epoch, F.explode(numbers)).drop(path, quota)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
-from riskframe.llm.documents import text_function, whole_text
+from riskframe.llm.documents import whole_text
 from riskframe.llm.training import labelled_sample, minimise
+from riskframe.llm.udfs import text_function
 from riskframe.storage.scratch import short_lived_tables
 
 MAX_TRAINING_DOCUMENTS = 8_000

@@ -32,8 +32,9 @@ from riskframe.llm.blocks import (
     taken,
     to_blocks,
 )
-from riskframe.llm.documents import attach, free_name, text_function, whole_text
+from riskframe.llm.documents import attach, free_name, whole_text
 from riskframe.llm.suffixes import MARKS, RUNS, Windows, set_copies_aside
+from riskframe.llm.udfs import text_function
 from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import release
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.bk_trees import near_links
-from riskframe.llm.documents import document_key, free_name, text_function, whole_text
+from riskframe.llm.documents import document_key, free_name, whole_text
+from riskframe.llm.udfs import text_function
 from riskframe.matching.components import with_component
 from riskframe.operators.skew import first_rows, join_skewed
-from riskframe.storage.scratch import materialize
+from riskframe.storage.scratch import frees_scratch, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -56,6 +57,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     return members, members.groupBy("component").agg(first.alias("first"))
 
 
+@frees_scratch
 def simhash_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def simhash_groups(
     )
 
 
+@frees_scratch
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

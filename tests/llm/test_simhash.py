@@ -15,7 +15,6 @@ from tests.llm.corpora import (
     assert_clashing_columns_survive,
     documents,
     in_order,
-    numbered,
     odd_rows,
     prose,
     with_clashing_columns,
