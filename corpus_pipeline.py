@@ -3,10 +3,12 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` holds ``documents`` and ``labels``. Each stage is a function of ``(spark, docs, sf_dir)``
-that works on all that the stage before it kept. All but the last return the columns of ``documents``.
+that works on all that the stage before it kept. All but the last return the columns of
+``documents``.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,13 @@ from riskframe.llm.documents import free_name
 from riskframe.llm.mixing import mix_sources
 from riskframe.session import get_session
 from riskframe.sources.tables import read_table
-from riskframe.storage.scratch import materialize, release
+from riskframe.storage.scratch import frees_scratch, materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents what is toxic, and drop all documents that are."""
-    model = toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir, "toxic"))
+    labelled = read_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(labelled, queries.training_labels(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs, model)
 
 
@@ -41,8 +44,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document read in two epochs is there twice."""
-    mixed = mix_sources(docs, queries.corpus_mixture())
-    return mixed if "epoch" in docs.columns else mixed.drop("epoch")
+    epoch = free_name(docs, "epoch")
+    return mix_sources(docs, queries.corpus_mixture(), epoch=epoch).drop(epoch)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +63,16 @@ STAGES = [
 ]
 
 
+@frees_scratch
+def _apply(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str) -> DataFrame:
+    return materialize(stage(docs.sparkSession, docs, sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents", spread=True)
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, _apply(stage, docs, sf_dir)
         release(earlier)
     return docs
 
