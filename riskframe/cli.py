@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import rules
-from riskframe.operators.find import MONTH_COLUMN, find_companies, find_company, find_events
+from riskframe.operators.find import find_companies, find_company, find_events
+from riskframe.operators.search import SEARCH_KEYS
 from riskframe.plans.ingest import IngestInputs, run_ingest
 from riskframe.plans.publish import publish_overview, publish_scores
 from riskframe.plans.results import Results
@@ -20,6 +21,7 @@ from riskframe.reports.ratings import top_companies
 from riskframe.schemas import TABLES
 from riskframe.session import get_session
 from riskframe.sources.deliveries import watch_deliveries
+from riskframe.sources.feed_client import FeedClient
 from riskframe.storage import files
 from riskframe.streaming.confirmation import CrossChannelConfirmation
 from riskframe.streaming.events import BestEvents, HighRiskAlerts, LiveProfiles
@@ -53,9 +55,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
     def inputs() -> IngestInputs:
         if args.tables:
-            return IngestInputs.from_tables(spark, args.tables)
+            return IngestInputs.from_tables(spark, args.tables, args.attempts)
         health_url = args.health_url or urljoin(args.feed_url or "", "/health")
-        return IngestInputs.from_sources(spark, args.feed_url, health_url, args.backup, args.csv)
+        sources = (args.feed_url, health_url, args.backup, args.csv)
+        return IngestInputs.from_sources(spark, *sources, FeedClient(max_attempts=args.attempts))
 
     results = _results(spark, args)
     return run_ingest(inputs, results, args.as_of, resume=args.resume, top_k=args.top_k)
@@ -100,7 +103,7 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
         country=args.country,
         start_date=args.start_date,
         end_date=args.end_date,
-    ).drop(MONTH_COLUMN)
+    ).drop(*SEARCH_KEYS)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -148,6 +151,7 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--health-url", help="its health check; by default /health on its host")
     ingest.add_argument("--backup", metavar="FILE", help="a JSON array to use if the feed fails")
     ingest.add_argument("--csv", metavar="PATH", action="append", default=[], help="CSV files")
+    ingest.add_argument("--attempts", type=int, default=rules.ATTEMPTS_PER_PAGE, help="per page")
     ingest.add_argument("--resume", action="store_true", help="go on from saved clean events")
     for scoring in (ingest, command("rescore", _rescore)):
         scoring.add_argument("--as-of", default=rules.DEFAULT_AS_OF, help="a date; '' means today")

@@ -22,11 +22,21 @@ def parse_whole(body: Column | str, schema: str) -> Column:
     """The body as a value of the given type, or null unless all of it is one such value.
 
     ``from_json`` alone keeps what it could read of a broken text, ignores trailing text and takes
-    an object for an array of one. Nesting the body in front of an end mark rules out all three.
+    an object for an array of one. So the body is nested in a map, whose only other key must be the
+    end mark behind it.
     """
     parsed = F.from_json(
-        F.concat(F.lit('{"value":'), body, F.lit(',"ended":true}')),
-        f"value {schema}, ended boolean, unreadable string",
-        {"columnNameOfCorruptRecord": "unreadable", "allowSingleQuotes": "false"},
+        F.concat(F.lit('{"entries":{"value":'), body, F.lit(',"ended":null}}')),
+        f"entries map<string, {schema}>, unreadable string",
+        {
+            "columnNameOfCorruptRecord": "unreadable",
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
-    return let(parsed, lambda nest: F.when(nest.ended & nest.unreadable.isNull(), nest.value))
+
+    def value_of(nest: Column) -> Column:
+        is_whole = F.map_keys(nest.entries) == F.lit(["value", "ended"])
+        return F.when(is_whole & nest.unreadable.isNull(), nest.entries["value"])
+
+    return let(parsed, value_of)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from riskframe import rules
 from riskframe.functions.cleaning import company_key
 from riskframe.functions.dates import utc_month
-from riskframe.functions.text import or_empty
-from riskframe.operators.search import company_countries, resolve_event_searches
+from riskframe.operators.search import (
+    MONTH_COLUMN,
+    company_countries,
+    resolve_event_searches,
+    with_search_keys,
+)
 from riskframe.schemas import PROFILE_FIELDS
 
-MONTH_COLUMN = "published_month"
-
 _REFUSAL_MESSAGES = {
     "too_few_filters": "give at least {} of company, category, min_score, country and a date range",
     "bad_date": "a date bound must be a real time like 2026-07-03 or 2026-07-03T09:05:00Z",
@@ -53,21 +55,21 @@ def find_events(
     if wanted.status != "ok":
         return scored.limit(0)
 
-    time = F.col("published_at")
-    month = F.col(MONTH_COLUMN) if MONTH_COLUMN in scored.columns else utc_month(time)
+    time, month = F.col("published_at"), F.col(MONTH_COLUMN)
     start, end = (F.timestamp_seconds(F.lit(wanted[bound])) for bound in in_seconds)
     conditions = {
         "category": F.col("category") == wanted.category,
         "min_score": F.col("event_risk_score") >= wanted.min_score,
         "start_ts": (time >= start) & (month >= utc_month(start)),
         "end_ts": (time <= end) & (month <= utc_month(end)),
-        "country": F.lower(or_empty("country")) == F.lower(F.lit(wanted.country)),
-        "company_key": company_key("company_name") == wanted.company_key,
+        "country": F.col("country_key") == F.lower(F.lit(wanted.country)),
+        "company_key": F.col("company_key") == wanted.company_key,
     }
+    found = with_search_keys(scored)
     for argument, condition in conditions.items():
         if wanted[argument] is not None:
-            scored = scored.where(condition)
-    return scored
+            found = found.where(condition)
+    return found.select(*scored.columns)
 
 
 def find_companies(

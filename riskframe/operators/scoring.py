@@ -67,17 +67,21 @@ def company_profiles(
     cover all events. Names that differ in case are different companies, unless ``by`` names a
     column that ignores case.
     """
-    totals = (
-        score_counts(scored, [by], *category_counts())
-        .groupBy(by)
-        .agg(
-            mean_score(top_cents(top_k)).alias("risk_score"),
-            *(F.sum(count).alias(count) for count in ("event_count", *rules.CATEGORIES)),
-        )
+    return profiles_of_counts(score_counts(scored, [by], *category_counts()), top_k, by)
+
+
+def profiles_of_counts(
+    counts: DataFrame, top_k: int = rules.TOP_EVENTS, by: str = "company_name", **more: Column
+) -> DataFrame:
+    """Profiles from :func:`score_counts` with :func:`category_counts`, and ``more`` aggregates."""
+    totals = counts.groupBy(by).agg(
+        mean_score(top_cents(top_k)).alias("risk_score"),
+        *(F.sum(count).alias(count) for count in ("event_count", *rules.CATEGORIES)),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     return totals.withColumns(
         {
             "risk_level": risk_level(F.col("risk_score")),
             "top_categories": F.slice(categories_by_frequency(), 1, rules.TOP_CATEGORIES),
         }
-    ).select(by, *PROFILE_FIELDS[1:])
+    ).select(by, *PROFILE_FIELDS[1:], *more)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe import rules
 from riskframe.functions.cleaning import clean_category, clean_country, company_key
+from riskframe.functions.dates import utc_month
 from riskframe.functions.parsing import parse_date_bound
 from riskframe.functions.text import or_empty, strip
 from riskframe.operators.skew import first_rows, join_skewed, number_rows
@@ -20,10 +21,24 @@ from riskframe.storage.scratch import materialize
 # A search with one of these statuses is an error. One for an unknown category just finds nothing.
 REFUSALS = ("too_few_filters", "bad_date")
 
+MONTH_COLUMN = "published_month"
+# What searches compare events by. Saved events have these columns, so that filters reach the scan.
+SEARCH_KEYS = {"company_key": "string", "country_key": "string", MONTH_COLUMN: "date"}
+
 # Up to this limit, Spark cuts a search's matches short before it shuffles them.
 _SHORT_LIMIT = 1000
 
 
+def with_search_keys(events: DataFrame) -> DataFrame:
+    """Add those of the :data:`SEARCH_KEYS` that the events do not have yet."""
+    keys = {
+        "company_key": company_key("company_name"),
+        "country_key": F.lower(or_empty("country")),
+        MONTH_COLUMN: utc_month("published_at"),
+    }
+    return events.withColumns({name: keys[name] for name in keys if name not in events.columns})
+
+
 def _given(argument: str) -> Column:
     return F.nullif(F.col(argument), F.lit(""))
 
@@ -90,7 +105,7 @@ def _anchors(company: Column | str, country: Column | str) -> list[Column]:
 
 
 def match_events(scored: DataFrame, resolved: DataFrame, id_column: str = "stored_id") -> DataFrame:
-    """One row per resolved search and scored event that matches it. The events may be a stream.
+    """One row per resolved search and scored event that matches it.
 
     Each search is filed under its category (or all six) and its most selective other filter. An
     event then looks in three places, under its company, its country and "any", so it meets only
@@ -108,13 +123,11 @@ def match_events(scored: DataFrame, resolved: DataFrame, id_column: str = "store
         "start_ts",
         "end_ts",
     )
-    anchors = _anchors(company_key("company_name"), "event_country")
-    probes = scored.withColumn("event_country", F.lower(or_empty("country"))).withColumn(
-        "anchor", F.explode(F.array(*anchors))
-    )
+    anchors = F.array(_anchors("company_key", "country_key"))
+    probes = with_search_keys(scored).withColumn("anchor", F.explode(anchors))
     return (
         join_skewed(probes, filed, ["category", "anchor"], spread_by=id_column)
-        .where(_unless_open("wanted_country", F.col("event_country") == F.col("wanted_country")))
+        .where(_unless_open("wanted_country", F.col("country_key") == F.col("wanted_country")))
         .where(_unless_open("min_score", F.col("event_risk_score") >= F.col("min_score")))
         .where(_unless_open("start_ts", F.col("published_at") >= F.col("start_ts")))
         .where(_unless_open("end_ts", F.col("published_at") <= F.col("end_ts")))

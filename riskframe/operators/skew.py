@@ -54,10 +54,9 @@ def heavy_values(rows: DataFrame, value: Column, min_share: float, error: float)
 
 def _is_hot(rows: DataFrame, on: Sequence[str], share: float) -> Column:
     """A test for the keys that hold more than ``share`` of the rows; there are few by nature."""
-    if rows.isStreaming:
-        return F.lit(True)
     # Equal values hash alike only in the same type, which the other side's key may not have.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
     return key.isin([hot.value for hot in heavy_values(rows, key, share, share / 8).collect()])
 
 

@@ -10,6 +10,7 @@ from riskframe import rules
 from riskframe.functions import cleaning, parsing
 from riskframe.functions.reuse import pinned
 from riskframe.functions.text import is_blank, or_empty
+from riskframe.storage.scratch import materialize
 
 # The checks in the order in which they apply, each with the field it examines.
 CHECKED_FIELDS = {
@@ -83,6 +84,17 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     )
 
 
+def split_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid events and the rejects, from one pass over the records.
+
+    The checked records are landed in a scratch table, with a partition for each of the two.
+    """
+    passes = F.col("failed_check").isNull().alias("passes")
+    landed = materialize(check_records(raw).select("*", passes), partition_by="passes")
+    valid, rejected = landed.where("passes"), landed.where("NOT passes")
+    return valid_events(valid.drop("passes")), rejected_records(rejected.drop("passes"))
+
+
 def validate(raw: DataFrame) -> DataFrame:
     """The valid events among raw records, for callers with no use for the rejects."""
     return valid_events(check_records(raw))

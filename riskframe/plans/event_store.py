@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from riskframe import schemas
 from riskframe.operators.dedupe import best_with_count, keep_best, preference, with_event_key
-from riskframe.operators.validation import check_records, rejected_records, valid_events
+from riskframe.operators.validation import split_records
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.session import run_together
 from riskframe.storage import filesystem
-from riskframe.storage.tables import AppendTable, UpsertTable
+from riskframe.storage.scratch import short_lived_tables
+from riskframe.storage.tables import BUCKET_BYTES, UpsertTable
 
+# What a company's rating needs to know of an event.
+_RATED = (
+    "company_name string, category string, severity int, confidence double, published_at timestamp"
+)
+_RATED_FIELDS = tuple(column.split()[0] for column in _RATED.split(", "))
 _SCHEMA = (
     f"event_key binary, origin string, origin_id bigint, action string, {schemas.CLEAN_EVENT}, "
-    "displaced_copies boolean"
+    f"displaced_copies boolean, replaced struct<{_RATED}>"
 )
 _REPORT = ("origin", "origin_id", *EVENT_FIELDS)
 
@@ -44,12 +50,14 @@ class EventStore:
     up the same however the new records are split into merges.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = BUCKET_BYTES):
+        def table(name: str, schema: str, key: str) -> UpsertTable:
+            path = filesystem.join(folder, name)
+            return UpsertTable(spark, path, schema, [key], bucket_bytes=bucket_bytes)
+
         self._spark = spark
-        self._events = UpsertTable(spark, filesystem.join(folder, "events"), _SCHEMA, ["event_key"])
-        self._rejects = AppendTable(
-            spark, filesystem.join(folder, "rejects"), f"record_id bigint, {schemas.REJECTED_EVENT}"
-        )
+        self._events = table("events", _SCHEMA, "event_key")
+        self._rejects = table("rejects", f"record_id bigint, {schemas.REJECTED_EVENT}", "record_id")
 
     def load(self, stored_events: DataFrame) -> None:
         """Fill an empty store with events from earlier loads, whose copies compete too."""
@@ -65,46 +73,54 @@ class EventStore:
     def merge(self, raw: DataFrame, version: int | None = None) -> int:
         """Validate raw records and upsert those that are new or beat the stored report.
 
-        Only the winners are written, and of the stored events only keys and ranks are read.
-        Returns the version written; a ``version`` that the store has reached is skipped.
+        Only the winners are written. Of the stored events only the buckets with the records' keys
+        are read, and no descriptions. Returns the version written; a ``version`` that the store
+        has reached is skipped.
         """
         if version is None:
-            version = 1 + max([self._events.version() or LOAD_VERSION, *self._rejects.versions()])
-        checked = check_records(raw)
-        reports = _reports(valid_events(checked), "new", "record_id")
-        holders = self._events.read().select(
+            reached = (table.version() or LOAD_VERSION for table in (self._events, self._rejects))
+            version = 1 + max(reached)
+        with short_lived_tables():
+            valid, rejects = split_records(raw)
+            winners = self._winners(_reports(valid, "new", "record_id"))
+            run_together(
+                self._spark,
+                lambda: self._events.upsert(winners, version),
+                lambda: self._rejects.upsert(rejects, version),
+            )
+        return version
+
+    def _winners(self, reports: DataFrame) -> DataFrame:
+        holders = self._events.buckets_of(reports).select(
             "event_key",
             preference(_arrival()).alias("to_beat"),
             (F.col("action") != "inserted").alias("was_loaded"),
+            F.struct(*_RATED_FIELDS).alias("replaced"),
         )
-        if self._events.size_in_bytes() > LARGE_STORE_BYTES and raw.count() <= SMALL_BATCH_ROWS:
+        if self._events.size_in_bytes() > LARGE_STORE_BYTES and reports.count() <= SMALL_BATCH_ROWS:
             holders = holders.join(F.broadcast(reports.select("event_key")), "event_key", "semi")
-        winners = (
+        action = F.when(F.col("was_loaded"), "updated").otherwise("inserted")
+        return (
             keep_best(reports, "event_key", ["origin_id"])
             .join(holders, "event_key", "left")
             .where(F.col("to_beat").isNull() | (preference(_arrival()) < F.col("to_beat")))
-            .select(
-                "event_key",
-                *_REPORT,
-                F.when(F.col("was_loaded"), "updated").otherwise("inserted").alias("action"),
-                F.col("to_beat").isNotNull().alias("displaced_copies"),
-            )
-        )
-        run_together(
-            self._spark,
-            lambda: self._events.upsert(winners, version),
-            lambda: self._rejects.append(rejected_records(checked), version),
+            .select("event_key", *_REPORT, action.alias("action"), "replaced")
         )
-        return version
 
     def events(self) -> DataFrame:
         """The events as they stand now."""
         return self._events.read().select("origin", "origin_id", "action", *EVENT_FIELDS)
 
     def rejects(self) -> DataFrame:
-        """The invalid records of all merges, with their reasons."""
+        """The invalid records of all merges, once each and with their reasons."""
         return self._rejects.read()
 
+    def changes(self, version: int) -> DataFrame:
+        """What a merge did to the ratings: its winners with ``sign`` 1, those they beat with -1."""
+        winners = self._events.upserted(version)
+        beaten = winners.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1))
+        return winners.select(*_RATED_FIELDS, F.lit(1).alias("sign")).union(beaten)
+
     def affected_companies(self, *versions: int) -> DataFrame:
         """The ``company_key`` of every company that gained or lost a report in these versions."""
         changes = [

@@ -20,7 +20,7 @@ from riskframe.sources.live_feed import fetch_responses
 from riskframe.sources.snapshots import read_snapshot_files
 from riskframe.sources.tables import read_table
 from riskframe.storage import files
-from riskframe.storage.scratch import materialize, short_lived_tables
+from riskframe.storage.scratch import short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,18 @@ class IngestInputs:
     responses: DataFrame
     snapshots: DataFrame
     csv_records: DataFrame
+    max_attempts: int = rules.ATTEMPTS_PER_PAGE
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "IngestInputs":
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, max_attempts: int = rules.ATTEMPTS_PER_PAGE
+    ) -> "IngestInputs":
         """The inputs as archived in a folder of tables."""
         return cls(
             read_table(spark, data_dir, "feed_responses"),
             read_table(spark, data_dir, "feed_snapshots"),
             csv_records(read_table(spark, data_dir, "csv_files", spread=True)),
+            max_attempts,
         )
 
     @classmethod
@@ -56,6 +60,7 @@ class IngestInputs:
 
         Without a ``feed_url`` the feed counts as down, so the backup is used.
         """
+        client = client or FeedClient()
         pull = spark.range(1, numPartitions=1).toDF("pull_id")
         if feed_url:
             urls = {"url": F.lit(feed_url), "health_url": F.lit(health_url or feed_url)}
@@ -68,18 +73,18 @@ class IngestInputs:
         if len(backup.inputFiles()) > 1:
             raise ValueError(f"a pull has one backup file, but {backup_path} holds several")
         snapshots = backup.withColumn("pull_id", F.lit(0).cast("bigint"))
-        return cls(responses, snapshots, read_csv_records(spark, csv_paths))
+        return cls(responses, snapshots, read_csv_records(spark, csv_paths), client.max_attempts)
 
-    def land(self) -> DataFrame:
-        """Unpack all records into a scratch table, so that later steps need not parse again."""
-        return materialize(collect_records(self.responses, self.snapshots, self.csv_records))
+    def records(self) -> DataFrame:
+        """The raw records of both channels."""
+        return collect_records(self.responses, self.snapshots, self.csv_records, self.max_attempts)
 
 
 def collect_and_clean(inputs: IngestInputs, results: Results) -> RecordCounts:
     """The first half of an ingest, which ends with the rejects and clean events saved."""
     results.write_progress({"status": "started"})
     with short_lived_tables():
-        counts = publish_clean(inputs.land(), results, COLLECTION_ORDER)
+        counts = publish_clean(inputs.records(), results, COLLECTION_ORDER)
     results.write_progress({"status": "cleaned", **asdict(counts)})
     return counts
 

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe import schemas
-from riskframe.operators.scoring import company_profiles, score_events
+from riskframe import rules, schemas
+from riskframe.functions.scoring import to_cents
+from riskframe.operators.scoring import company_profiles, profiles_of_counts, score_events
 from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
 from riskframe.storage.tables import UpsertTable
@@ -19,6 +20,51 @@ def profile_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schemas.PROFILE, ["company_name"])
 
 
+class TalliedProfiles:
+    """Profiles that follow added and withdrawn events without reading any others.
+
+    Beside its rating, each company keeps its number of events for each score and category. Only
+    10,001 scores exist, so an update costs no more for a company with a third of all events.
+    """
+
+    _COUNTS = ("event_count", *rules.CATEGORIES)
+
+    def __init__(self, spark: SparkSession, path: str, as_of: date):
+        tally = ", ".join(f"{name} bigint" for name in ("cents", *self._COUNTS))
+        schema = f"{schemas.PROFILE}, tallies array<struct<{tally}>>"
+        self._table = UpsertTable(spark, path, schema, ["company_name"])
+        self._as_of = as_of
+
+    def apply(self, changes: DataFrame, version: int) -> None:
+        """Count events in or out by their ``sign``. A company without any loses its profile."""
+        if self._table.has_reached(version):
+            return
+        sign = F.col("sign")
+        steps = score_events(changes, self._as_of).select(
+            "company_name",
+            to_cents(F.col("event_risk_score")),
+            sign,
+            *(F.when(F.col("category") == name, sign).otherwise(0) for name in rules.CATEGORIES),
+        )
+        companies = changes.select("company_name").distinct()
+        counts = (
+            self._table.buckets_of(companies)
+            .join(companies, "company_name", "left_semi")
+            .select("company_name", F.inline("tallies"))
+            .union(steps)
+            .groupBy("company_name", "cents")
+            .agg(*(F.sum(count).alias(count) for count in self._COUNTS))
+            .where("event_count > 0")
+        )
+        rated = profiles_of_counts(counts, tallies=F.collect_list(F.struct("cents", *self._COUNTS)))
+        profiles = companies.join(rated, "company_name", "left")
+        self._table.upsert(profiles, version, delete_where=F.col("event_count").isNull())
+
+    def read(self) -> DataFrame:
+        """The current profiles."""
+        return self._table.read().drop("tallies")
+
+
 def _with_company_key(frame: DataFrame) -> DataFrame:
     return frame.withColumn("company_key", F.lower("company_name"))
 

@@ -12,10 +12,11 @@ from riskframe import rules
 from riskframe.functions.dates import as_of_date
 from riskframe.operators.dedupe import BY_RECORD_ID, deduplicate
 from riskframe.operators.scoring import company_profiles, score_events
-from riskframe.operators.validation import check_records, rejected_records, valid_events
+from riskframe.operators.validation import split_records
 from riskframe.plans.results import Results
 from riskframe.reports.ratings import score_summary, top_companies
 from riskframe.session import run_together
+from riskframe.storage.scratch import short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -35,25 +36,32 @@ def publish_clean(
 ) -> RecordCounts:
     """Validate and deduplicate raw records, and save the rejects and the clean events.
 
-    The counts are taken while writing, so they cost no further pass over the records.
+    The records are read and parsed once, and the counts are taken while writing.
     """
-    checked = check_records(raw)
-    intake, output = Observation(), Observation()
-    counted = checked.observe(
-        intake, F.count("*").alias("received"), F.count("failed_check").alias("rejected")
-    )
-    clean = deduplicate(valid_events(checked), arrival).observe(output, F.count("*").alias("kept"))
-    run_together(
-        results.spark,
-        lambda: results.write_clean_events(clean),
-        lambda: results.write_rejects(rejected_records(counted)),
-    )
-    received, rejected, kept = intake.get["received"], intake.get["rejected"], output.get["kept"]
+    seen = {name: Observation() for name in ("received", "rejected", "kept")}
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.observe(seen[name], F.count("*").alias("count"))
+
+    with short_lived_tables(), results.together():
+        valid, rejects = split_records(counted(raw, "received"))
+        run_together(
+            results.spark,
+            lambda: results.write_clean_events(counted(deduplicate(valid, arrival), "kept")),
+            lambda: results.write_rejects(counted(rejects, "rejected")),
+        )
+    received, rejected, kept = (observation.get["count"] for observation in seen.values())
     counts = RecordCounts(received, kept, rejected, received - rejected - kept)
     log.info("saved clean events: %s", counts)
     return counts
 
 
+def _write_profiles(scored: DataFrame, results: Results, top_k: int) -> DataFrame:
+    saved = results.write_profiles(company_profiles(scored, top_k))
+    results.write_profiles_csv(saved)
+    return saved
+
+
 def publish_profiles(
     events: DataFrame, results: Results, as_of: date | str | None, top_k: int = rules.TOP_EVENTS
 ) -> DataFrame:
@@ -61,28 +69,29 @@ def publish_profiles(
 
     An empty ``as_of`` means today in UTC.
     """
-    saved = results.write_profiles(company_profiles(score_events(events, as_of_date(as_of)), top_k))
-    results.write_profiles_csv(saved)
-    return saved
+    with results.together():
+        return _write_profiles(score_events(events, as_of_date(as_of)), results, top_k)
 
 
 def publish_scores(
     events: DataFrame, results: Results, as_of: date | str | None, top_k: int = rules.TOP_EVENTS
 ) -> DataFrame:
-    """Save the scored events as well as the profiles, and return the profiles."""
-    day = as_of_date(as_of)
-    profiles, _ = run_together(
-        results.spark,
-        lambda: publish_profiles(events, results, day, top_k),
-        lambda: results.write_scored_events(score_events(events, day)),
-    )
+    """Save the scored events together with the profiles, and return the profiles."""
+    scored = score_events(events, as_of_date(as_of))
+    with results.together():
+        profiles, _ = run_together(
+            results.spark,
+            lambda: _write_profiles(scored, results, top_k),
+            lambda: results.write_scored_events(scored),
+        )
     return profiles
 
 
 def publish_overview(profiles: DataFrame, results: Results) -> None:
     """Save the statistics of the company scores and the ten riskiest companies."""
-    run_together(
-        results.spark,
-        lambda: results.write_report("score_statistics", score_summary(profiles)),
-        lambda: results.write_report("top_companies", top_companies(profiles)),
-    )
+    with results.together():
+        run_together(
+            results.spark,
+            lambda: results.write_report("score_statistics", score_summary(profiles)),
+            lambda: results.write_report("top_companies", top_companies(profiles)),
+        )

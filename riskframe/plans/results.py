@@ -1,21 +1,30 @@
 """The folder in which a run publishes its results."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from functools import partial
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schemas
-from riskframe.functions.dates import utc_month
 from riskframe.functions.text import or_empty
-from riskframe.operators.find import MONTH_COLUMN
+from riskframe.operators.search import MONTH_COLUMN, SEARCH_KEYS, with_search_keys
 from riskframe.storage import files, filesystem
+from riskframe.storage.journal import Journal
 
 _PROGRESS = "progress.json"
 _PROFILE_AS_TEXT = schemas.PROFILE.replace("array<string>", "string")
 
 
+class IncompleteResults(FileNotFoundError):
+    """A data set was begun, but no complete generation of it is there to read."""
+
+
 def _with_ids(ids: str, schema: str) -> str:
     return f"{ids}, {schema}" if ids else schema
 
@@ -23,26 +32,47 @@ def _with_ids(ids: str, schema: str) -> str:
 class Results:
     """Writes and reads the data sets of one output folder, each in a subfolder of its own.
 
-    A write replaces only its own data set. Events keep whatever id columns they came with; to get
-    these back, pass their definition as ``ids``, for example ``'record_id bigint'``.
+    A write makes a new generation of its data set, and readers switch to it only when it is whole.
+    A failed write thus leaves the previous results in force. Events keep whatever id columns they
+    came with; to get these back, pass their definition as ``ids``, such as ``'record_id bigint'``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, event_format: str = "parquet"):
         self.spark = spark
         self._folder = folder
         self._event_format = event_format
+        self._published = Journal(spark, filesystem.join(folder, "_published"))
+        self._held_back: dict[str, str] | None = None
+        self._switching = Lock()
 
     def path(self, name: str) -> str:
-        """Where a data set lies."""
-        return filesystem.join(self._folder, name)
+        """Where a data set's current generation lies; without one, its subfolder."""
+        return filesystem.join(self._folder, self._generations().get(name, name))
 
     def is_complete(self, *names: str) -> bool:
         """Whether all of these data sets were written to the end."""
         return all(files.is_complete(self.spark, self.path(name)) for name in names)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier and failed generations, which may go while no job is writing."""
+        current = tuple(self._generations().values())
+        present = filesystem.matching(self.spark, filesystem.join(self._folder, "*", "*T*Z-*"))
+        return [path for path in present if not path.endswith(current)]
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Show other readers what the ``with`` block writes all at once, or not at all."""
+        outer = self._held_back
+        self._held_back = written = dict(outer or {})
+        try:
+            yield
+        finally:
+            self._held_back = outer
+        self._switch_to(written)
+
     def write_rejects(self, rejects: DataFrame) -> None:
         """Save rejects as JSON, with null fields spelled out."""
-        files.write(rejects, self.path("rejects"), "json")
+        self._write("rejects", partial(files.write, rejects, file_format="json"))
 
     def rejects(self, ids: str = "") -> DataFrame:
         """The saved rejects."""
@@ -50,7 +80,7 @@ class Results:
 
     def write_clean_events(self, events: DataFrame) -> None:
         """Save the validated, deduplicated events."""
-        files.write(events, self.path("clean_events"), self._event_format)
+        self._write("clean_events", partial(files.write, events, file_format=self._event_format))
 
     def clean_events(self, ids: str = "") -> DataFrame:
         """The saved clean events. Nothing can be scored without them, so they must be there."""
@@ -59,52 +89,70 @@ class Results:
         return self._read("clean_events", self._event_format, _with_ids(ids, schemas.CLEAN_EVENT))
 
     def write_scored_events(self, scored: DataFrame) -> None:
-        """Save scored events by month of publication, so that searches by date skip the rest."""
-        by_month = scored.withColumn(MONTH_COLUMN, utc_month("published_at"))
-        files.write(by_month, self.path("scored_events"), self._event_format, MONTH_COLUMN)
+        """Save scored events. In Parquet they are laid out for searching.
+
+        Each month of publication has a folder, whose files hold ranges of companies in order. A
+        search then skips other months and companies, and there are as many files as the size needs.
+        """
+        save = partial(files.write, file_format=self._event_format)
+        if self._event_format == "parquet":
+            order = (MONTH_COLUMN, "company_key", "published_at")
+            ranged = with_search_keys(scored).repartitionByRange(*order)
+            scored = ranged.sortWithinPartitions(*order)
+            save = partial(save, partition_by=MONTH_COLUMN)
+        self._write("scored_events", partial(save, scored))
+
+    def write_scored_event_arrays(self, scored: DataFrame, id_column: str) -> None:
+        """Save scored events as JSON arrays instead; the event format must be JSON."""
+        if self._event_format != "json":
+            raise ValueError("events in JSON arrays need the event format 'json'")
+        self._write("scored_events", partial(files.write_json_arrays, scored, key=id_column))
 
     def scored_events(self, ids: str = "") -> DataFrame:
-        """The saved scored events, with the month under which each is filed."""
-        schema = _with_ids(ids, f"{schemas.SCORED_EVENT}, {MONTH_COLUMN} date")
-        return self._read("scored_events", self._event_format, schema)
+        """The saved scored events with their search keys. JSON may be in either layout."""
+        schema = _with_ids(ids, schemas.SCORED_EVENT)
+        if self._event_format == "json":
+            return with_search_keys(self._read("scored_events", "json", schema))
+        keys = ", ".join(f"{name} {kind}" for name, kind in SEARCH_KEYS.items())
+        return self._read("scored_events", self._event_format, f"{schema}, {keys}")
 
     def write_profiles(self, profiles: DataFrame) -> DataFrame:
         """Save profiles as JSON Lines, and return them as saved."""
-        files.write(profiles, self.path("profiles"), "json")
-        return self._read("profiles", "json", schemas.PROFILE)
+        self._write("profiles", partial(files.write, profiles, file_format="json"))
+        return files.read(self.spark, self.path("profiles"), "json", schemas.PROFILE)
 
     def write_profile_arrays(self, profiles: DataFrame) -> None:
         """Save profiles as JSON arrays instead."""
-        files.write_json_arrays(profiles, self.path("profiles"), "company_name")
+        self._write("profiles", partial(files.write_json_arrays, profiles, key="company_name"))
 
     def profiles(self) -> DataFrame:
         """The saved profiles, in whichever JSON layout they are."""
-        if not self.is_complete("profiles"):
-            return files.empty_frame(self.spark, schemas.PROFILE)
-        return files.read_any_json(self.spark, self.path("profiles"), schemas.PROFILE)
+        return self._read("profiles", "json", schemas.PROFILE)
 
     def write_profiles_csv(self, profiles: DataFrame) -> None:
         """Export profiles as CSV, with categories written like ``['financial', 'leadership']``."""
         as_text = F.format_string("['%s']", F.array_join("top_categories", "', '"))
         export = profiles.select(*schemas.PROFILE_FIELDS).withColumn("top_categories", as_text)
-        files.write(export, self.path("profiles_csv"), "csv")
+        self._write("profiles_csv", partial(files.write, export, file_format="csv"))
 
     def profiles_csv(self) -> DataFrame:
         """The CSV export, with the categories as text."""
         export = self._read("profiles_csv", "csv", _PROFILE_AS_TEXT)
         return export.withColumn("company_name", or_empty("company_name"))
 
-    def write_report(self, name: str, report: DataFrame) -> None:
-        """Save a report as JSON."""
-        files.write(report, self.path(name), "json")
+    def write_report(self, name: str, report: DataFrame) -> DataFrame:
+        """Save a report as JSON, and return it as saved."""
+        self._write(name, partial(files.write, report, file_format="json"))
+        return files.read(self.spark, self.path(name), "json", report.schema)
 
     def write_progress(self, progress: Mapping[str, object]) -> None:
         """Record how far the run has come."""
-        filesystem.write_text(self.spark, self.path(_PROGRESS), json.dumps(progress, indent=2))
+        path = filesystem.join(self._folder, _PROGRESS)
+        filesystem.write_text(self.spark, path, json.dumps(progress, indent=2))
 
     def progress(self) -> dict:
         """What the last run recorded. A record that is missing or torn counts as no progress."""
-        path = self.path(_PROGRESS)
+        path = filesystem.join(self._folder, _PROGRESS)
         if not filesystem.exists(self.spark, path):
             return {}
         try:
@@ -112,8 +160,28 @@ class Results:
         except ValueError:
             return {}
 
+    def _generations(self) -> dict[str, str]:
+        return self._published.latest() | (self._held_back or {})
+
+    def _switch_to(self, generations: dict[str, str]) -> None:
+        with self._switching:
+            if self._held_back is None:
+                self._published.append(self._published.latest() | generations)
+            else:
+                self._held_back.update(generations)
+
+    def _write(self, name: str, save: Callable[[str], None]) -> None:
+        generation = f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+        save(filesystem.join(self._folder, generation))
+        self._switch_to({name: generation})
+
     def _read(self, name: str, file_format: str, schema: str) -> DataFrame:
-        """A data set; empty if it is missing or was not written to the end."""
-        if not self.is_complete(name):
+        """A data set; empty if it was never written, and an error if only in part."""
+        path = self.path(name)
+        if not files.is_complete(self.spark, path):
+            if name in self._generations() or filesystem.exists(self.spark, path):
+                raise IncompleteResults(f"{path} is not marked as complete; publish it again")
             return files.empty_frame(self.spark, schema)
-        return files.read(self.spark, self.path(name), file_format, schema)
+        if file_format == "json":
+            return files.read_any_json(self.spark, path, schema)
+        return files.read(self.spark, path, file_format, schema)

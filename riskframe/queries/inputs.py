@@ -1,13 +1,18 @@
 """The starting points that several jobs share."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.scoring import company_profiles, score_events
 from riskframe.operators.validation import validate
+from riskframe.plans.results import Results
 from riskframe.rules import DEFAULT_AS_OF
 from riskframe.sources.tables import read_table
 from riskframe.storage.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, ready for the costly work of validating them."""
@@ -37,3 +42,10 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller named, or else a new one in scratch space."""
     return output or scratch_path(spark, "output")
+
+
+def report_skipped(skipped: DataFrame, name: str, output: str | None) -> None:
+    """Save the full list of what a job leaves out as the report ``name``, and log where it is."""
+    results = Results(skipped.sparkSession, output_folder(skipped.sparkSession, output))
+    if count := results.write_report(name, skipped).count():
+        log.warning("%d %s are listed in %s", count, name.replace("_", " "), results.path(name))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.find import MONTH_COLUMN
+from riskframe.operators.search import SEARCH_KEYS
 from riskframe.plans.ageing import AgeingScores
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
 from riskframe.plans.history import RatingHistory
@@ -74,7 +74,16 @@ def publish_scored_events(
     """Save every stored event with its recency weight and score, and return what was saved."""
     results = Results(spark, inputs.output_folder(spark, output))
     results.write_scored_events(inputs.scored(spark, data_dir))
-    return results.scored_events("stored_id bigint").drop(MONTH_COLUMN)
+    return results.scored_events("stored_id bigint").drop(*SEARCH_KEYS)
+
+
+def reload_scored_event_arrays(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the scored events as JSON arrays, and return them as read back from those files."""
+    results = Results(spark, inputs.output_folder(spark, output), "json")
+    results.write_scored_event_arrays(inputs.scored(spark, data_dir), "stored_id")
+    return results.scored_events("stored_id bigint").drop(*SEARCH_KEYS)
 
 
 def export_profiles_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.plans.ingest import IngestInputs
+from riskframe.queries import inputs
 from riskframe.reports.duplicates import compare_backups, repeated_deliveries
-from riskframe.sources.collect import feed_records
+from riskframe.rules import ATTEMPTS_PER_PAGE
+from riskframe.sources.collect import compare_attempt_limits, feed_records
 from riskframe.sources.csv_files import csv_records
 from riskframe.sources.feed_log import FeedLog
-from riskframe.sources.snapshots import snapshot_records, unreadable_snapshots
+from riskframe.sources.snapshots import split_snapshots, unreadable_snapshots
 from riskframe.sources.tables import read_table
+from riskframe.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +28,19 @@ def feed_pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeedLog(read_table(spark, data_dir, "feed_responses")).outcomes()
 
 
-def scan_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records in the feed's backups; unreadable backups are logged and skipped."""
-    snapshots = read_table(spark, data_dir, "feed_snapshots")
-    problems = unreadable_snapshots(snapshots).groupBy("problem")
-    for problem, count, first_pull in problems.agg(F.count("*"), F.min("pull_id")).collect():
-        log.warning("skipping %d backups (%s), the first of pull %d", count, problem, first_pull)
-    return snapshot_records(read_table(spark, data_dir, "feed_snapshots", spread=True))
+def feed_attempt_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one, two or three attempts per page gain in live records and cost in waiting."""
+    responses = read_table(spark, data_dir, "feed_responses")
+    snapshots = read_table(spark, data_dir, "feed_snapshots", spread=True)
+    return compare_attempt_limits(responses, snapshots, range(1, ATTEMPTS_PER_PAGE + 1))
+
+
+def scan_feed_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The raw records in the feed's backups; unreadable backups are skipped and reported."""
+    snapshots = read_table(spark, data_dir, "feed_snapshots", spread=True)
+    records, unreadable = split_snapshots(snapshots)
+    inputs.report_skipped(unreadable, "unreadable_backups", output)
+    return records
 
 
 def unreadable_backups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,7 @@ def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw records of both channels, with backups standing in for failed pulls."""
-    landed = IngestInputs.from_tables(spark, data_dir).land()
+    landed = materialize(IngestInputs.from_tables(spark, data_dir).records())
     log.info("received %d records", landed.count())
     return landed
 

@@ -1,10 +1,8 @@
 """Jobs that answer searches and lookups."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe import rules
 from riskframe.matching.names import suggest_companies
@@ -14,8 +12,6 @@ from riskframe.queries import inputs
 from riskframe.sources.tables import read_table
 from riskframe.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def _resolved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.resolve_event_searches(read_table(spark, data_dir, "event_searches"))
@@ -26,12 +22,10 @@ def check_event_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _resolved_searches(spark, data_dir).drop("min_score")
 
 
-def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored events that match each saved search; refused searches are logged."""
+def search_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The scored events that match each saved search; refused searches are reported."""
     resolved = materialize(_resolved_searches(spark, data_dir))
-    refusals = search.refused_searches(resolved).groupBy("reason")
-    for reason, count, first_id in refusals.agg(F.count("*"), F.min("search_id")).collect():
-        log.warning("refusing %d searches (%s), the first is search %d", count, reason, first_id)
+    inputs.report_skipped(search.refused_searches(resolved), "refused_searches", output)
     return search.match_events(inputs.scored(spark, data_dir), resolved)
 
 

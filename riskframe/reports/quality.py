@@ -78,7 +78,7 @@ def daily_summary(raw: DataFrame) -> DataFrame:
     Duplicates are recognised across days, and each counts on the day it arrived.
     """
     group = ["received_date", "channel"]
-    checked = check_records(raw).withColumn("received_date", utc_date("received_at"))
+    checked = materialize(check_records(raw)).withColumn("received_date", utc_date("received_at"))
     failures = {f"bad_{check}": F.col("failed_check") == check for check in CHECKED_FIELDS}
     received = checked.groupBy(*group).agg(
         *_intake(), *(F.count_if(failed).alias(name) for name, failed in failures.items())
@@ -94,7 +94,7 @@ def daily_summary(raw: DataFrame) -> DataFrame:
 
 def source_quality(raw: DataFrame) -> DataFrame:
     """For each source: its records' fates and confidence, and the events only it reports."""
-    checked = check_records(raw)
+    checked = materialize(check_records(raw))
     confidence = F.when(F.col("failed_check").isNull(), F.col("parsed.confidence"))
     received = checked.groupBy(clean_optional("source").alias("source")).agg(
         *_intake(),

@@ -1,5 +1,8 @@
 """Gathering the feed, its backups and the CSV files into one set of raw records."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,25 +11,26 @@ from riskframe.functions.cleaning import source_or_channel
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.sources.feed_log import FeedLog
 from riskframe.sources.snapshots import snapshot_records
+from riskframe.storage.scratch import materialize
 
 # Sorting by these columns gives the order of receipt: the feed first, then the files.
 COLLECTION_ORDER = ("channel", "batch_id", "record_no")
 
 
 def _on_channel(records: DataFrame, channel: str, batch_id: str) -> DataFrame:
-    return records.select(
-        F.lit(channel).alias("channel"), F.col(batch_id).alias(
-            "batch_id"
-        ), "record_no", *EVENT_FIELDS
-    ).withColumn("source", source_or_channel(F.col("source"), F.col("channel")))
+    ids = F.lit(channel).alias("channel"), F.col(batch_id).alias("batch_id"), "record_no"
+    source = source_or_channel(F.col("source"), F.col("channel"))
+    return records.select(*ids, *EVENT_FIELDS).withColumn("source", source)
 
 
-def feed_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
+def feed_records(
+    responses: DataFrame, snapshots: DataFrame, max_attempts: int = rules.ATTEMPTS_PER_PAGE
+) -> DataFrame:
     """Each pull's records: its pages if all of them were read, otherwise its backup.
 
     ``origin`` says which, ``'live'`` or ``'backup'``. A pull never mixes the two.
     """
-    feed = FeedLog(responses)
+    feed = FeedLog(responses, max_attempts=max_attempts)
     failed_pulls = feed.outcomes().where(F.col("outcome") != "live")
     live = feed.records(live_only=True).drop("page")
     backed_up = snapshot_records(snapshots.join(failed_pulls, "pull_id", "left_semi"))
@@ -35,10 +39,38 @@ def feed_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def compare_attempt_limits(
+    responses: DataFrame, snapshots: DataFrame, limits: Sequence[int]
+) -> DataFrame:
+    """For each limit on the attempts per page: the pulls' outcomes, waiting and records."""
+    backups = materialize(snapshot_records(snapshots).groupBy("pull_id").count())
+    outcome = F.col("outcome")
+
+    def totals(limit: int) -> DataFrame:
+        feed = FeedLog(responses, max_attempts=limit)
+        pulls = feed.outcomes().join(feed.live_record_counts(), "pull_id", "left")
+        return pulls.join(backups, "pull_id", "left").agg(
+            F.lit(limit).alias("max_attempts"),
+            *(
+                F.count_if(outcome == name).alias(f"{name}_pulls")
+                for name in ("live", "page_failed", "health_failed")
+            ),
+            *(F.sum(cost).alias(cost) for cost in ("failed_attempts", "wait_seconds")),
+            F.sum("records").alias("live_records"),
+            F.sum(F.when(outcome != "live", F.col("count"))).alias("backup_records"),
+        )
+
+    return reduce(DataFrame.union, map(totals, limits)).fillna(0)
+
+
 def collect_records(
-    responses: DataFrame, snapshots: DataFrame, csv_records: DataFrame
+    responses: DataFrame,
+    snapshots: DataFrame,
+    csv_records: DataFrame,
+    max_attempts: int = rules.ATTEMPTS_PER_PAGE,
 ) -> DataFrame:
     """Every record of both channels, repeats included, identified by :data:`COLLECTION_ORDER`."""
-    from_feed = _on_channel(feed_records(responses, snapshots), rules.FEED_CHANNEL, "pull_id")
+    pulled = feed_records(responses, snapshots, max_attempts)
+    from_feed = _on_channel(pulled, rules.FEED_CHANNEL, "pull_id")
     from_files = _on_channel(csv_records, rules.CSV_CHANNEL, "file_id")
     return from_feed.unionByName(from_files)

@@ -1,95 +1,164 @@
-"""Reading delivered CSV files.
+"""Reading delivered CSV files, from disk or from a table of their bodies.
 
-Validation tells an empty field from a missing one, and deduplication needs each record's position
-in its file. Spark's CSV reader gives neither, and cannot split a body that is stored in a table,
-so the text is split with regular expressions. Only files too large for that go through the reader.
+Validation tells an empty field from a missing one, deduplication needs each record's position in
+its file, and every file has its own header. Spark's CSV reader gives none of this, so records are
+split with regular expressions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import or_empty
+from riskframe.functions.reuse import let
+from riskframe.operators.skew import join_skewed, sum_before
 from riskframe.schemas import EVENT_FIELDS, RAW_EVENT
-from riskframe.sources.deliveries import as_bodies, delivered_paths, delivery_id
+from riskframe.sources.deliveries import as_lines, delivered_paths
 from riskframe.storage.files import empty_frame
-
-WHOLE_FILE_BYTES = 128 * 2**20
+from riskframe.storage.scratch import frees_scratch, materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The quantifiers are possessive, so that matching takes linear time and no stack on long texts.
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+_QUOTED = r'(?:"[^"]*+")*+'
+_FIELD = rf"{_QUOTED}[^,\n]*+"
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_LEAVES_QUOTE_OPEN = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
 
 
-def _with_line_feeds(text: str) -> Column:
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-
+def _split(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
-def _split(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 
-
-def _field(name: str) -> Column:
-    """One of the nine fields, without its quotes, from the split line in the column ``fields``."""
-    field = F.get("fields", EVENT_FIELDS.index(name))
+def _unquoted(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _places(header: Column | str) -> Column:
+    """Where a header has each of the nine fields, or null. Of two equal names the last counts."""
+
+    def place(backwards: Column, name: str) -> Column:
+        return F.size(backwards) - F.nullif(F.array_position(backwards, name), F.lit(0)).cast("int")
+
+    names = F.reverse(F.transform(_split(header), _unquoted))
+    return let(names, lambda backwards: F.array([place(backwards, name) for name in EVENT_FIELDS]))
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Split each ``record`` below the header into the nine fields, by the header's ``places``."""
+    fields = (
+        _unquoted(F.get("fields", F.col("places")[number])).alias(name)
+        for number, name in enumerate(EVENT_FIELDS)
+    )
+    split = records.where("record_no > 0").withColumn("fields", _split("record"))
+    return split.select("file_id", "record_no", *fields)
+
+
 def csv_records(csv_files: DataFrame) -> DataFrame:
-    """The raw records below the header of each ``body``, numbered from 1. Works on streams too.
+    """The raw records below the header of each ``body``, numbered from 1.
 
-    Any line ending reads as a line feed, and empty lines are skipped. An empty field is ``''``,
-    one that a short record lacks is null, and fields after the ninth are dropped.
+    Any line ending reads as a line feed, and empty lines are skipped. Columns are matched by their
+    exact header names, and unknown ones are dropped. An empty field is ``''``; one that the header
+    or a short record lacks is null. A quote that is never closed is an ordinary character.
     """
-    record = F.lit(rf"(?!\A{_BYTE_ORDER_MARK}){_RECORD}")
-    lines = F.regexp_extract_all(_with_line_feeds("body"), record, 0)
+    text = F.replace(F.replace("body", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    records = F.regexp_extract_all(text, F.lit(rf"(?!\A{_BYTE_ORDER_MARK}){_RECORD}"), 0)
+    return _with_fields(
+        csv_files.select("file_id", records.alias("records"))
+        .withColumn("places", _places(F.get("records", 0)))
+        .select("file_id", "places", F.posexplode_outer("records").alias("record_no", "record"))
+    )
+
+
+def _follow_quotes(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether a quote is ``open_before`` and ``open_after`` each stretch of text.
+
+    Both are pairs: for a window that begins outside quotes, and for one that begins inside. So is
+    the stretch's own ``leaves_open``. A stretch either settles the state, flips it or keeps it.
+    """
+    from_outside, from_inside = F.col("leaves_open")[0], F.col("leaves_open")[1]
+    flipped, initially = F.col("flipped"), [F.lit(False), F.lit(True)]
+    settled = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
+    after = [F.coalesce(settled.over(in_order), state) != flipped for state in initially]
+    before = F.coalesce(F.lag("open_after").over(in_order), F.array(initially))
     return (
-        csv_files.select("file_id", F.posexplode(lines).alias("record_no", "line"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", _split("line"))
-        .select("file_id", "record_no", *(_field(name).alias(name) for name in EVENT_FIELDS))
+        stretches.withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_order))
+        .withColumn("flipped", F.col("flips") % 2 == 1)
+        .withColumn("open_after", F.array(after))
+        .withColumn("open_before", before)
+        .drop("flips", "flipped", "leaves_open")
     )
 
 
-def _read_piecemeal(spark: SparkSession, paths: list[str], chosen: Column) -> DataFrame:
-    """Records read in constant memory. The reader hands back lines with too few or many fields."""
-    rows = spark.read.csv(
-        paths,
-        f"{RAW_EVENT}, misfit string",
-        header=True,
-        multiLine=True,
-        escape='"',
-        columnNameOfCorruptRecord="misfit",
+def _counted_in_blocks(lines: DataFrame) -> DataFrame:
+    """For both states that its block may begin in, how many records have begun up to each line.
+
+    They are counted in ``begun`` if a later block has a quote, and otherwise in ``begun_if_last``.
+    """
+    block = Window.partitionBy("file_id", "block")
+    in_order = block.orderBy("serial")
+    line, serial = F.col("line"), F.col("serial")
+    beginnings = (line, F.concat(F.lit('"'), line))
+    judged = lines.withColumns(
+        {
+            "serial": F.monotonically_increasing_id(),
+            "leaves_open": F.array([text.rlike(_LEAVES_QUOTE_OPEN) for text in beginnings]),
+        }
+    ).withColumn("last_quote", F.max(F.when(line.contains('"'), serial).otherwise(-1)).over(block))
+
+    def begun(can_close: Column) -> Column:
+        begins = ((line != "") & ~(F.col("open_before")[state] & can_close) for state in (0, 1))
+        return F.array([F.count_if(condition).over(in_order) for condition in begins])
+
+    counts = {"begun": begun(F.lit(True)), "begun_if_last": begun(serial <= F.col("last_quote"))}
+    return _follow_quotes(judged, in_order).withColumns(counts)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Each file's ``record`` texts by ``record_no``, with the header as number 0.
+
+    Only one row for each block is brought together to learn which state each block begins in.
+    """
+    counted = materialize(_counted_in_blocks(lines))
+    in_file = Window.partitionBy("file_id")
+    ends = counted.groupBy("file_id", "block").agg(
+        F.max_by("open_after", "serial").alias("leaves_open"),
+        *(F.max(name).alias(name) for name in ("begun", "begun_if_last", "last_quote")),
     )
-    fields = (
-        F.when(F.isnull("misfit"), or_empty(name)).otherwise(_field(name)).alias(name)
-        for name in EVENT_FIELDS
+    last_quoted = F.max(F.when(F.col("last_quote") >= 0, F.col("block")).otherwise(-1))
+    begun = F.get(F.expr("if(quote_follows, begun, begun_if_last)"), "state")
+    blocks = (
+        _follow_quotes(ends, in_file.orderBy("block"))
+        .withColumn("state", F.col("open_before")[0].cast("int"))
+        .withColumn("quote_follows", F.col("block") < last_quoted.over(in_file))
+        .withColumn("earlier", sum_before(begun, ["file_id"], "block"))
+        .select("file_id", "block", "state", "quote_follows", "earlier")
     )
-    row_in_task = (F.monotonically_increasing_id() % 2**33 + 1).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
     return (
-        rows.where(chosen)
-        .select(delivery_id("file_id"), *(_with_line_feeds(c).alias(c) for c in rows.columns))
-        .withColumn("fields", _split(F.btrim("misfit", F.lit("\n"))))
-        .select("file_id", row_in_task.alias("record_no"), *fields)
+        counted.join(blocks, ["file_id", "block"])
+        .where("line != '' OR open_before[state] AND (quote_follows OR serial <= last_quote)")
+        .groupBy("file_id", (F.col("earlier") + begun - 1).cast("int").alias("record_no"))
+        .agg(F.array_join(in_order, "\n").alias("record"))
     )
 
 
-def read_csv_records(
-    spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The :func:`csv_records` of UTF-8 files. A missing file gives no rows.
+@frees_scratch
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`csv_records` of files that ``as_lines`` gives, straight from their scan.
 
-    A file above ``whole_file_bytes`` is never held in memory. It must keep to one kind of line
-    ending, and its ``record_no`` counts on from any other such file that the same task reads.
+    A file of any size is parsed by as many tasks as read it, and only a record is held whole.
     """
+    records = materialize(_whole_records(lines))
+    headers = records.where("record_no = 0").select("file_id", _places("record").alias("places"))
+    return _with_fields(join_skewed(records, headers, ["file_id"], spread_by="record_no"))
+
+
+def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The :func:`csv_records` of UTF-8 files. A missing file gives no rows."""
     present = delivered_paths(spark, paths)
     if not present:
         return empty_frame(spark, f"file_id bigint, record_no int, {RAW_EVENT}")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = as_bodies(spark.read.text(present, wholetext=True).where(is_small), "file_id")
-    return csv_records(small).union(_read_piecemeal(spark, present, ~is_small))
+    return records_of_lines(as_lines(spark.read.text(present, recursiveFileLookup=True)))

@@ -25,25 +25,25 @@ def delivered_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 def delivery_id(name: str) -> Column:
     """The id of the file that a row was read from, as a column of the given name.
 
-    A file called ``123.csv``, or alone in a folder called ``<name>=123``, has that number as its
-    id, so no two may share one. Any other file gets a hash of its path.
+    It is a hash of the file's whole path. To choose the id, put the file alone in a folder called
+    ``<name>=123``.
     """
     path = F.col("_metadata.file_path")
-    numbered = rf"(?<=/)-?\d+(?=\.[a-z.]+\z)|(?<=/{name}=)-?\d+(?=/[^/]+\z)"
-    number = F.regexp_substr(path, F.lit(numbered)).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64(path)).alias(name)
+    chosen = F.regexp_substr(path, F.lit(rf"(?<=/{name}=)-?\d+(?=/[^/]+\z)")).try_cast("bigint")
+    return F.coalesce(chosen, F.xxhash64(path)).alias(name)
 
 
-def as_bodies(whole_files: DataFrame, id_column: str) -> DataFrame:
-    """Text files that were read whole, as rows of their id and ``body``."""
-    return whole_files.select(delivery_id(id_column), F.col("value").alias("body"))
+def as_lines(text_files: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan, with its ``file_id`` and the offset of its task's ``block``."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text_files.select(delivery_id("file_id"), block, F.col("value").alias("line"))
 
 
 def watch_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the ``file_id`` and ``body`` of each file that appears below a folder."""
+    """A stream of the lines of each file that appears below a folder. No batch splits a file."""
     reader = spark.readStream.options(recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return as_bodies(reader.text(str(folder), wholetext=True), "file_id")
+    return as_lines(reader.text(str(folder)))

@@ -64,6 +64,11 @@ class FeedClient:
     page_size: int = PAGE_SIZE
     page_timeout: float = PAGE_TIMEOUT
     health_timeout: float = HEALTH_TIMEOUT
+    max_attempts: int = ATTEMPTS_PER_PAGE
+
+    def __post_init__(self):
+        if self.max_attempts < 1:
+            raise ValueError("a page needs at least one attempt")
 
     def attempts(self, url: str, page: int) -> Iterator[tuple[datetime, Response]]:
         """Request a page until it arrives whole, and yield every attempt with its time.
@@ -75,7 +80,7 @@ class FeedClient:
             return
         paging = urlencode({"page": page, "page_size": self.page_size})
         page_url = f"{url}{'&' if '?' in url else '?'}{paging}"
-        for attempts_left in reversed(range(ATTEMPTS_PER_PAGE)):
+        for attempts_left in reversed(range(self.max_attempts)):
             requested_at, response = self._request(page_url, self.page_timeout)
             yield requested_at, response
             if _is_whole_page(response) or not attempts_left:

@@ -1,7 +1,7 @@
 """Reading the paged feed from its log of requests.
 
-A pull reads the feed from page 1 until a page says that no more follow, trying each page up to
-three times. The log tells which pulls got through and what they returned.
+A pull reads the feed from page 1 until a page says that no more follow, trying each page a few
+times. The log tells which pulls got through and what they returned.
 """
 
 from functools import cached_property
@@ -33,14 +33,22 @@ def announces_more(outline: Column) -> Column:
 
 
 class FeedLog:
-    """The pulls in a table of feed responses.
+    """The pulls in a table of feed responses, as far as they get with ``max_attempts`` per page.
 
     Whether a pull reaches a page, and how many records precede it, depends on all earlier pages.
     Those running totals are taken within spans of ``pages_per_span`` pages and then across spans,
     so that a long pull is never gathered in one task. They are computed without the bodies.
     """
 
-    def __init__(self, responses: DataFrame, pages_per_span: int = 4096):
+    def __init__(
+        self,
+        responses: DataFrame,
+        pages_per_span: int = 4096,
+        max_attempts: int = rules.ATTEMPTS_PER_PAGE,
+    ):
+        if max_attempts < 1:
+            raise ValueError("a page needs at least one attempt")
+        self._max_attempts = max_attempts
         self._responses = responses
         self._pages_per_span = pages_per_span
 
@@ -67,6 +75,11 @@ class FeedLog:
             "wait_seconds",
         )
 
+    def live_record_counts(self) -> DataFrame:
+        """The number of ``records`` of each pull that got through, without unpacking them."""
+        spans = self._spans().where("span_reached AND live")
+        return spans.groupBy("pull_id").agg(F.sum("span_records").alias("records"))
+
     def records(self, live_only: bool = False) -> DataFrame:
         """The raw records on the pages that each pull reached, numbered through the pull.
 
@@ -110,7 +123,7 @@ class FeedLog:
             .distinct()
         )
         return first_rows(
-            requests, ["pull_id", "page"], ["response_id"], rules.ATTEMPTS_PER_PAGE, "attempt"
+            requests, ["pull_id", "page"], ["response_id"], self._max_attempts, "attempt"
         )
 
     @cached_property

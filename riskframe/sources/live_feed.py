@@ -118,4 +118,5 @@ def fetch_records(
     connections: int | None = None,
 ) -> DataFrame:
     """The records of live feeds. A pull that fails in any part gives its backup instead."""
-    return feed_records(fetch_responses(pulls, client, connections), snapshots)
+    client = client or FeedClient()
+    return feed_records(fetch_responses(pulls, client, connections), snapshots, client.max_attempts)

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.json_text import parse_whole, quote_numbers
 from riskframe.functions.text import is_blank
 from riskframe.schemas import RAW_EVENT
-from riskframe.sources.deliveries import as_bodies, delivered_paths
+from riskframe.sources.deliveries import delivered_paths, delivery_id
 from riskframe.storage.files import empty_frame
+from riskframe.storage.scratch import materialize
 
 
 def read_snapshot_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -17,7 +18,26 @@ def read_snapshot_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     present = delivered_paths(spark, paths)
     if not present:
         return empty_frame(spark, "pull_id bigint, body string")
-    return as_bodies(spark.read.text(present, wholetext=True), "pull_id")
+    whole_files = spark.read.text(present, wholetext=True)
+    return whole_files.select(delivery_id("pull_id"), F.col("value").alias("body"))
+
+
+def _parsed() -> Column:
+    return parse_whole(quote_numbers("body"), f"array<struct<{RAW_EVENT}>>")
+
+
+def _problem() -> Column:
+    return (
+        F.when(is_blank("body"), "empty")
+        .when(F.col("body").rlike(r"^\s*\["), "malformed")
+        .otherwise("not_an_array")
+    )
+
+
+def _numbered(snapshots: DataFrame, records: Column | str) -> DataFrame:
+    return snapshots.select("pull_id", F.posexplode(records).alias("index", "record")).select(
+        "pull_id", (F.col("index") + 1).alias("record_no"), "record.*"
+    )
 
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:
@@ -25,18 +45,18 @@ def snapshot_records(snapshots: DataFrame) -> DataFrame:
 
     A backup that is cut off gives nothing, not even its readable beginning.
     """
-    records = parse_whole(quote_numbers("body"), f"array<struct<{RAW_EVENT}>>")
-    return snapshots.select("pull_id", F.posexplode(records).alias("index", "record")).select(
-        "pull_id", (F.col("index") + 1).alias("record_no"), "record.*"
-    )
+    return _numbered(snapshots, _parsed())
 
 
 def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
     """The backups that :func:`snapshot_records` skips, each with its ``problem``."""
-    problem = (
-        F.when(is_blank("body"), "empty")
-        .when(F.col("body").rlike(r"^\s*\["), "malformed")
-        .otherwise("not_an_array")
-    )
     unreadable = parse_whole("body", "array<struct<>>").isNull()
-    return snapshots.where(unreadable).select("pull_id", problem.alias("problem"))
+    return snapshots.where(unreadable).select("pull_id", _problem().alias("problem"))
+
+
+def split_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both the records and the unreadable backups, from one parse of each body."""
+    problem = F.when(F.isnull("records"), _problem()).alias("problem")
+    parsed = snapshots.withColumn("records", _parsed()).select("pull_id", "records", problem)
+    parsed = materialize(parsed)
+    return _numbered(parsed, "records"), parsed.select("pull_id", "problem").dropna()

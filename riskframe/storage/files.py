@@ -3,7 +3,9 @@
 Every writer replaces what an earlier run wrote to the same folder.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _REPLACE_AND_MARK = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+_CONCURRENT_REQUESTS = 16
+
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
 JSON_OPTIONS = {**_ISO_UTC, "ignoreNullFields": "false"}
 
@@ -69,8 +73,8 @@ def write(
 
 
 def read(spark: SparkSession, path: str, file_format: str, schema: Schema) -> DataFrame:
-    """Load what :func:`write` saved. A missing path is an error."""
-    return spark.read.load(str(path), file_format, schema, **_OPTIONS[file_format])
+    """Load what :func:`write` saved. A missing path is an error, and so is a malformed file."""
+    return spark.read.load(str(path), file_format, schema, mode="FAILFAST", **_OPTIONS[file_format])
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -84,7 +88,7 @@ def write_json_arrays(frame: DataFrame, path: str, key: str, rows_per_file: int
     Rows are dealt to the files by their unique ``key``, about ``rows_per_file`` to each.
     """
     file_count = max(1, ceil(frame.count() / rows_per_file))
-    rows = F.collect_list(F.to_json(F.struct(*frame.columns), JSON_OPTIONS))
+    rows = F.collect_list(F.to_json(F.struct(*frame.columns), {**JSON_OPTIONS, "pretty": "true"}))
     arrays = frame.groupBy(F.pmod(F.xxhash64(key), F.lit(file_count))).agg(
         F.concat(F.lit("[\n"), F.array_join(rows, ",\n"), F.lit("\n]")).alias("text")
     )
@@ -94,27 +98,20 @@ def write_json_arrays(frame: DataFrame, path: str, key: str, rows_per_file: int
 def read_any_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Load JSON files of either layout, each judged by its own content. Missing means empty.
 
-    A file whose first non-blank character is ``[`` holds one array; any other holds lines.
+    A file whose first non-blank character is ``[`` holds one array; any other holds lines. Only a
+    file's beginning is read to tell. Reading a cut-off or malformed file is an error.
     """
+    loaded = empty_frame(spark, schema)
     if not filesystem.exists(spark, path):
-        return empty_frame(spark, schema)
+        return loaded
 
-    # Only one row for each file is collected: no more than Spark holds to list them.
-    lines = spark.read.text(str(path)).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        F.regexp_substr("value", F.lit(r"\S")).alias("opener"),
-    )
-    layouts = (
-        lines.where(F.col("opener").isNotNull())
-        .groupBy("uri")
-        .agg((F.min_by("opener", "position") == "[").alias("is_array"))
-    )
+    uris = spark.read.text(str(path), recursiveFileLookup=True).inputFiles()
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        openers = pool.map(lambda uri: filesystem.first_visible_byte(spark, unquote(uri)), uris)
     paths: dict[bool, list[str]] = {}
-    for uri, is_array in layouts.collect():
-        paths.setdefault(is_array, []).append(filesystem.path_of_uri(uri))
+    for uri, opener in zip(uris, openers):
+        paths.setdefault(opener == b"[", []).append(filesystem.path_of_uri(uri))
 
-    loaded = empty_frame(spark, schema)
     for is_array, same_layout in paths.items():
         reader = spark.read.schema(schema).options(timeZone="UTC", mode="FAILFAST")
         loaded = loaded.union(reader.json(same_layout, multiLine=is_array))

@@ -1,6 +1,7 @@
 """File operations through Hadoop's file systems, so that paths mean what they mean to Spark."""
 
 import re
+from codecs import BOM_UTF8
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -77,6 +78,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def first_visible_byte(spark: SparkSession, path: str) -> bytes:
+    """A text file's first byte after its byte order mark and white space; empty if it has none."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        while head := bytes(stream.readNBytes(4096)):
+            if visible := head.removeprefix(BOM_UTF8).lstrip():
+                return visible[:1]
+    return b""
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = resolve(spark, path)

@@ -1,9 +1,10 @@
 """Working space in the cluster's shared folder, where data outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -49,19 +50,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return filesystem.join(_application_folder(spark), f"{label}-{uuid4().hex}")
 
 
-def materialize(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, options: Mapping[str, object] | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute a frame once into a scratch table and continue from there.
 
     This cuts the lineage for good: unlike a cache, the table survives the loss of executors. Its
     readers load only the columns they need, and Spark plans their joins by its true size. The
     table lasts as long as the application, unless it is made inside :func:`short_lived_tables` or
-    given to :func:`release`. ``options`` go to the Parquet writer.
+    given to :func:`release`. ``options`` and ``partition_by`` go to the Parquet writer.
     """
     if frame in _table_paths:
         return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.options(**options or {}).parquet(path)
+    frame.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     if (short_lived := _short_lived.get()) is not None:
@@ -78,17 +81,35 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def short_lived_tables() -> Iterator[None]:
+def short_lived_tables() -> Iterator[list[DataFrame]]:
     """At the end of the ``with`` block, remove the tables that it materialized in this thread."""
     tables: list[DataFrame] = []
     outer = _short_lived.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _short_lived.reset(outer)
         release(*tables)
 
 
+def frees_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A decorator: of the tables that a function materializes, only those its result reads stay."""
+
+    @wraps(build)
+    def build_and_free(*args, **kwargs) -> DataFrame:
+        with short_lived_tables() as tables:
+            result = build(*args, **kwargs)
+            read = {name for file in result.inputFiles() for name in file.split("/")}
+            present = filter(_table_paths.__contains__, tables)
+            needed = [table for table in present if _table_paths[table].split("/")[-1] in read]
+            tables[:] = set(tables).difference(needed)
+        if (outer := _short_lived.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return build_and_free
+
+
 def materialized_bytes(table: DataFrame) -> int:
     """The size on disk of a frame that :func:`materialize` returned."""
     return filesystem.size_in_bytes(table.sparkSession, _table_paths[table])

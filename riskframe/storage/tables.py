@@ -1,16 +1,26 @@
 """Parquet tables that change in atomic, repeatable steps.
 
-Each step writes one numbered folder, which readers ignore until Spark has marked it complete. A
-job that stops midway therefore leaves the table as it was, and writing a version that is already
-there changes nothing, so a stream can safely replay a batch. A table has one writer at a time.
+Each step writes new folders, which readers ignore until the step is marked complete. A job that
+stops midway therefore leaves the table as it was, and writing a version that is already there
+changes nothing, so a stream can safely replay a batch. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
+from math import ceil
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.skew import first_rows
 from riskframe.storage import files, filesystem
+from riskframe.storage.journal import Journal
+
+BUCKET_BYTES = 256 * 2**20
+# A partition is rewritten once what was added to it since is this share of its size.
+REWRITE_SHARE = 0.5
 
 
 class AppendTable:
@@ -35,10 +45,6 @@ class AppendTable:
         """Whether this version is completely written."""
         return files.is_complete(self._spark, self.folder(version))
 
-    def size_in_bytes(self, versions: Sequence[int]) -> int:
-        """The size on disk of the given versions."""
-        return sum(filesystem.size_in_bytes(self._spark, self.folder(v)) for v in versions)
-
     def append(self, rows: DataFrame, version: int) -> None:
         """Add the rows as the given version, unless the table already has it."""
         if not self.has(version):
@@ -52,93 +58,225 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 
-class UpsertTable:
-    """A table with one row per key: a snapshot, plus the rows that changed since.
+class _Segment(NamedTuple):
+    """The files that one step wrote to one partition."""
 
-    An update writes only its changes. Once ``max_pending`` of them have piled up they are folded
-    into a new snapshot, which keeps reading cheap. Earlier versions stay readable until their
-    owner removes the :meth:`superseded` folders.
-    """
+    folder: str
+    size: int
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_pending: int = 16
-    ):
-        self._key = list(key)
+
+_Partitions = dict[int, list[_Segment]]
+
+
+class _State(NamedTuple):
+    """A version of a table: each partition's segments, oldest first, and those it ``added``."""
+
+    version: int | None
+    buckets: int
+    partitions: _Partitions
+    added: list[_Segment]
+
+
+def _size(segments: Iterable[_Segment]) -> int:
+    return sum(segment.size for segment in segments)
+
+
+def _all_of(partitions: _Partitions) -> list[_Segment]:
+    return list(chain.from_iterable(partitions.values()))
+
+
+class _PartitionedTable:
+    """A table whose steps read, write and compact only the partitions that they touch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_pending: int):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
         self._max_pending = max_pending
-        self._snapshots = AppendTable(spark, filesystem.join(path, "snapshots"), schema)
-        self._changes = AppendTable(
-            spark, filesystem.join(path, "changes"), f"{schema}, _deleted boolean, _version bigint"
-        )
+        self._journal = Journal(spark, filesystem.join(path, "versions"))
 
     def version(self) -> int | None:
         """The latest complete version, or None if nothing is written yet."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=None)
+        return self._state().version
 
     def has_reached(self, version: int) -> bool:
         """Whether this version, or a later one, is completely written."""
         latest = self.version()
         return latest is not None and latest >= version
 
+    def size_in_bytes(self) -> int:
+        """The size on disk of the current version."""
+        return _size(_all_of(self._state().partitions))
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions of the table need."""
+        state = self._state()
+        needed = {segment.folder for segment in _all_of(state.partitions) + state.added}
+        present = filesystem.matching(self._spark, filesystem.join(self._path, "data/*/_part=*"))
+        return [path for path in present if "/".join(path.split("/")[-3:]) not in needed]
+
+    def _state(self, version: int | None = None) -> _State:
+        for entry in reversed(self._journal):
+            if version is None or entry["version"] <= version:
+                listed = entry["partitions"].items()
+                partitions = {int(part): list(map(_Segment._make, own)) for part, own in listed}
+                added = list(map(_Segment._make, entry["added"]))
+                return _State(entry["version"], entry["buckets"], partitions, added)
+        return _State(None, 1, {}, [])
+
+    def _load(self, segments: Iterable[_Segment]) -> DataFrame:
+        folders = [filesystem.join(self._path, segment.folder) for segment in segments]
+        if not folders:
+            return files.empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, partition: Column | None) -> _Partitions:
+        """Write one new segment for each partition that has rows; without a column, only one."""
+        folder = f"data/{uuid4().hex}"
+        path = filesystem.join(self._path, folder)
+        if partition is None:
+            rows.write.parquet(filesystem.join(path, "_part=0"))
+        else:
+            dealt = rows.withColumn("_part", partition).hint("rebalance", "_part")
+            dealt.write.parquet(path, partitionBy="_part")
+        written = {}
+        for found in filesystem.matching(self._spark, filesystem.join(path, "_part=*")):
+            part, size = int(found.split("=")[-1]), filesystem.size_in_bytes(self._spark, found)
+            written[part] = [_Segment(f"{folder}/_part={part}", size)]
+        return written
+
+    def _partition(self, buckets: int) -> Column | None:
+        raise NotImplementedError
+
+    def _folded(self, partitions: _Partitions, from_oldest: bool) -> DataFrame:
+        """The rows of one segment that can stand for several."""
+        return self._load(_all_of(partitions))
+
+    def _with_rows(self, state: _State, rows: DataFrame, version: int) -> _State:
+        """Write a step's rows, and compact the partitions in which too many segments have piled up.
+
+        The large oldest segment is rewritten only if the others have grown to a fair share of it.
+        """
+        partition = self._partition(state.buckets)
+        added = self._write(rows, partition)
+        touched = {part: state.partitions.get(part, []) + new for part, new in added.items()}
+        piled = {part: own for part, own in touched.items() if len(own) > self._max_pending}
+        whole = {p: own for p, own in piled.items() if _size(own[1:]) > REWRITE_SHARE * own[0].size}
+        later = {part: own[1:] for part, own in piled.items() if part not in whole}
+        for kept, chosen in enumerate((whole, later)):
+            if chosen:
+                folded = self._write(self._folded(chosen, from_oldest=not kept), partition)
+                touched |= {part: touched[part][:kept] + folded.get(part, []) for part in chosen}
+        return _State(version, state.buckets, state.partitions | touched, _all_of(added))
+
+
+class PartitionedLog(_PartitionedTable):
+    """A table to which batches of rows are added, filed by a whole-number column such as a day."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, column: str, max_pending: int = 16
+    ):
+        super().__init__(spark, path, schema, max_pending)
+        self._column = column
+
+    def _partition(self, buckets: int) -> Column:
+        return F.col(self._column)
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add the rows, unless the table has already reached ``version``."""
+        if not self.has_reached(version):
+            self._journal.append(self._with_rows(self._state(), rows, version)._asdict())
+
+    def appended(self, version: int) -> DataFrame:
+        """The rows that one version added."""
+        return self._load(self._state(version).added)
+
+    def read(self, values: Collection[int]) -> DataFrame:
+        """The rows that are filed under any of these values."""
+        partitions = self._state().partitions
+        return self._load(chain.from_iterable(partitions.get(value, []) for value in set(values)))
+
+
+class UpsertTable(_PartitionedTable):
+    """A table with one row per key, in buckets by the key's hash.
+
+    An update writes only its changes, and a lookup reads only the buckets of its keys. Whenever the
+    buckets have grown to twice ``bucket_bytes``, the table is dealt to more of them. Earlier
+    versions stay readable until their owner removes the :meth:`superseded` folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_pending: int = 16,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
+        super().__init__(spark, path, f"{schema}, _deleted boolean, _version bigint", max_pending)
+        self._key = list(key)
+        self._bucket_bytes = bucket_bytes
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the rows the whole table, unless it has already reached ``version``."""
         if not self.has_reached(version):
-            self._snapshots.append(rows, version)
+            self._change(self._state()._replace(partitions={}), rows, version, F.lit(False))
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Insert or replace rows by key, unless the table has already reached ``version``.
 
         Rows that satisfy ``delete_where`` remove their key instead.
         """
-        if self.has_reached(version):
-            return
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marks = {"_deleted": deleted, "_version": F.lit(version).cast("long")}
-        self._changes.append(rows.withColumns(marks), version)
-        if len(self._parts(version)[1]) >= self._max_pending:
-            self._snapshots.append(self.read(), version)
+        if not self.has_reached(version):
+            deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+            self._change(self._state(), rows, version, deleted)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        return self._live(self._changes.read([version]))
+        return self._live(self._load(self._state(version).added))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at ``version``; by default, as it stands now."""
-        snapshot, pending = self._parts(version)
-        if not pending:
-            return self._snapshots.read(snapshot)
-
-        changes = newest = self._changes.read(pending)
-        if len(pending) > 1:
-            rank = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            newest = changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-        rows = self._live(newest)
-        if snapshot:
-            untouched = self._snapshots.read(snapshot).join(changes, self._key, "left_anti")
-            rows = rows.unionByName(untouched)
-        return rows
+        return self._live(self._newest(self._state(version).partitions))
 
-    def size_in_bytes(self) -> int:
-        """The size on disk of the current version."""
-        snapshot, pending = self._parts(None)
-        return self._snapshots.size_in_bytes(snapshot) + self._changes.size_in_bytes(pending)
+    def buckets_of(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The part of :meth:`read` that can hold these keys, for the caller to join them with."""
+        state = self._state(version)
+        wanted = state.partitions.keys()
+        if state.buckets > 1:
+            buckets = keys.select(self._partition(state.buckets)).distinct().collect()
+            wanted &= {bucket for (bucket,) in buckets}
+        return self._live(self._newest({bucket: state.partitions[bucket] for bucket in wanted}))
 
-    def superseded(self) -> list[str]:
-        """The folders that only earlier versions of the table need."""
-        snapshot, pending = self._parts(None)
-        return [
-            *(self._snapshots.folder(v) for v in self._snapshots.versions() if v not in snapshot),
-            *(self._changes.folder(v) for v in self._changes.versions() if v not in pending),
-        ]
+    def _partition(self, buckets: int) -> Column | None:
+        return F.pmod(F.xxhash64(*self._key), buckets) if buckets > 1 else None
 
-    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
-        """The snapshot, if there is one, and the later changes that make up a version."""
+    def _change(self, state: _State, rows: DataFrame, version: int, deleted: Column) -> None:
+        marks = {"_deleted": deleted, "_version": F.lit(version).cast("long")}
+        state = self._with_rows(state, rows.withColumns(marks), version)
+        buckets = ceil(_size(_all_of(state.partitions)) / self._bucket_bytes)
+        if buckets > 2 * state.buckets:
+            dealt = self._write(self._folded(state.partitions, True), self._partition(buckets))
+            state = state._replace(buckets=buckets, partitions=dealt)
+        self._journal.append(state._asdict())
 
-        def reached(table: AppendTable) -> list[int]:
-            return [v for v in table.versions() if version is None or v <= version]
+    def _newest(self, partitions: _Partitions) -> DataFrame:
+        """Each key's last row, deletions included. Buckets without changes are only scanned."""
+        settled = self._load(own[0] for own in partitions.values() if len(own) == 1)
+        changed = [own for own in partitions.values() if len(own) > 1]
+        if not changed:
+            return settled
+        changes = newest = self._load(segment for own in changed for segment in own[1:])
+        if any(len(own) > 2 for own in changed):
+            newest = first_rows(changes, self._key, [F.desc("_version")], 1, "_rank").drop("_rank")
+        untouched = self._load(own[0] for own in changed).join(changes, self._key, "left_anti")
+        return settled.unionByName(untouched).unionByName(newest)
 
-        snapshot = reached(self._snapshots)[-1:]
-        return snapshot, [v for v in reached(self._changes) if not snapshot or v > snapshot[0]]
+    def _folded(self, partitions: _Partitions, from_oldest: bool) -> DataFrame:
+        newest = self._newest(partitions)
+        return newest.where(~F.col("_deleted")) if from_oldest else newest
 
     @staticmethod
-    def _live(changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_deleted")).drop("_deleted", "_version")
+    def _live(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).drop("_deleted", "_version")

@@ -10,13 +10,13 @@ from riskframe import rules
 from riskframe.operators.dedupe import with_event_key
 from riskframe.operators.skew import join_skewed
 from riskframe.operators.validation import validate
-from riskframe.storage.scratch import short_lived_tables
-from riskframe.storage.tables import AppendTable, UpsertTable
+from riskframe.storage.scratch import materialize, short_lived_tables
+from riskframe.storage.tables import PartitionedLog, UpsertTable
 from riskframe.streaming.job import StreamJob
 
 _SIGHTING = (
     "event_key binary, channel string, moment bigint, record_id bigint, company_key string, "
-    "category string"
+    "category string, day bigint"
 )
 _CONFIRMED = (
     "record_id bigint, company_key string, category string, confirmations bigint, "
@@ -97,8 +97,9 @@ class CrossChannelConfirmation(StreamJob):
     """Finds the feed reports whose event also came by CSV ``within`` some time before or after.
 
     A stream-to-stream join would pair every feed report of a much-repeated event with every CSV
-    record of it. This job instead logs each report's key and time, and recounts only the events
-    that a batch mentions.
+    record of it. This job instead logs each report's key and time by day. It recounts only the
+    events that a batch mentions, from the days around the batch's records, however late these are.
+    If ``within`` is more than a day, the log's days are that long.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
@@ -106,29 +107,39 @@ class CrossChannelConfirmation(StreamJob):
         if within.microseconds or within <= timedelta(0):
             raise ValueError("within must be a positive number of whole seconds")
         self._reach = within // timedelta(microseconds=1)
-        self._sightings = AppendTable(spark, self._path("sightings"), _SIGHTING)
+        self._day = max(within, timedelta(days=1)) // timedelta(microseconds=1)
+        self._sightings = PartitionedLog(spark, self._path("sightings"), _SIGHTING, "day")
         self._confirmed = UpsertTable(spark, self._path("confirmed"), _CONFIRMED, ["record_id"])
 
-    def _events_to_recount(self, batch_id: int) -> DataFrame:
-        """The events that a batch reports on one channel, and that the other channel has too."""
+    def _sightings_around(self, batch_id: int) -> DataFrame:
+        """The sightings within two days of a batch's, of the same events.
+
+        The batch can only confirm the ``affected`` ones within one day, which the others surround.
+        """
+        shift = F.col("shift")
+        around = materialize(
+            self._sightings.appended(batch_id)
+            .withColumn("shift", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+            .groupBy("event_key", (F.col("day") + shift).alias("day"))
+            .agg(F.max(F.abs(shift) <= 1).alias("affected"))
+        )
+        logged = self._sightings.read([day for (day,) in around.select("day").distinct().collect()])
+        return materialize(join_skewed(logged, around, ["event_key", "day"], spread_by="record_id"))
+
+    def _confirmed_reports(self, sightings: DataFrame) -> DataFrame:
         on_feed = F.col("channel") == rules.FEED_CHANNEL
-        seen = self._sightings.read().withColumn("on_feed", on_feed)
-        wanted = self._sightings.read([batch_id]).select("event_key", (~on_feed).alias("on_feed"))
-        met = join_skewed(seen, wanted.distinct(), wanted.columns, "semi", spread_by="record_id")
-        return met.select("event_key").distinct()
-
-    def _confirmed_reports(self, events: DataFrame) -> DataFrame:
-        logged = self._sightings.read()
-        sightings = join_skewed(logged, events, ["event_key"], "left_semi", spread_by="record_id")
-        moments = _confirmed_moments(sightings, self._reach)
-        reports = logged.where(F.col("channel") == rules.FEED_CHANNEL)
+        mixed = (F.min(on_feed) != F.max(on_feed)).alias("mixed")
+        events = sightings.groupBy("event_key").agg(mixed).where("mixed")
+        on_both = join_skewed(sightings, events, ["event_key"], "left_semi", spread_by="record_id")
+        moments = _confirmed_moments(on_both, self._reach)
+        reports = sightings.where(on_feed & F.col("affected"))
         confirmed = join_skewed(reports, moments, ["event_key", "moment"], spread_by="record_id")
-        return confirmed.drop("event_key", "moment", "channel")
+        return confirmed.drop("event_key", "moment", "channel", "day", "affected")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.append(batch, batch_id)
         with short_lived_tables():
-            confirmed = self._confirmed_reports(self._events_to_recount(batch_id))
+            confirmed = self._confirmed_reports(self._sightings_around(batch_id))
             self._confirmed.upsert(confirmed, batch_id)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -140,7 +151,8 @@ class CrossChannelConfirmation(StreamJob):
             "company_key",
             "category",
         )
-        return sightings.writeStream.foreachBatch(self._apply)
+        day = F.expr(f"(moment - pmod(moment, {self._day})) div {self._day}")
+        return sightings.withColumn("day", day).writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         """One row per confirmed feed record."""

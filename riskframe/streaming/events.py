@@ -10,8 +10,7 @@ from riskframe import rules, schemas
 from riskframe.operators.dedupe import KEY_PARTS, best_with_count, with_event_key
 from riskframe.operators.validation import validate
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
-from riskframe.plans.profile_store import profile_table, refresh_profiles
-from riskframe.storage.scratch import short_lived_tables
+from riskframe.plans.profile_store import TalliedProfiles
 from riskframe.storage.tables import AppendTable, UpsertTable
 from riskframe.streaming.intake import with_arrival_score
 from riskframe.streaming.job import StreamJob, append_to, first_of_each, upsert_into
@@ -36,19 +35,16 @@ class BestEvents(StreamJob):
 
 
 class LiveProfiles(StreamJob):
-    """Merges each batch into an event store and refreshes the profiles that it affects."""
+    """Merges each batch into an event store and counts what that changes into the profiles."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date = rules.DEFAULT_AS_OF):
         super().__init__(spark, folder)
-        self._as_of = as_of
         self._store = EventStore(spark, self._path("store"))
-        self._profiles = profile_table(spark, self._path("profiles"))
+        self._profiles = TalliedProfiles(spark, self._path("profiles"), as_of)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         version = self._store.merge(batch, LOAD_VERSION + 1 + batch_id)
-        companies = self._store.affected_companies(version)
-        with short_lived_tables():
-            refresh_profiles(self._profiles, self._store.events(), companies, self._as_of, version)
+        self._profiles.apply(self._store.changes(version), version)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._apply)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframe import rules, schemas
 from riskframe.functions.dates import utc_date
 from riskframe.operators.scoring import score_events
-from riskframe.operators.validation import check_records, rejected_records, valid_events
+from riskframe.operators.validation import split_records
 from riskframe.session import run_together
-from riskframe.sources.csv_files import csv_records
+from riskframe.sources.csv_files import records_of_lines
+from riskframe.storage.scratch import short_lived_tables
 from riskframe.storage.tables import AppendTable
 from riskframe.streaming.job import StreamJob
 
@@ -28,18 +29,20 @@ class _Intake(StreamJob):
         self.valid = AppendTable(spark, self._path("valid"), f"{ids}, {event}")
         self.rejects = AppendTable(spark, self._path("rejects"), f"{ids}, {schemas.REJECTED_EVENT}")
 
-    def _events(self, checked: DataFrame) -> DataFrame:
-        return valid_events(checked)
+    def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_records(batch)
 
-    def _route(self, checked: DataFrame, batch_id: int) -> None:
-        run_together(
-            checked.sparkSession,
-            lambda: self.valid.append(self._events(checked), batch_id),
-            lambda: self.rejects.append(rejected_records(checked), batch_id),
-        )
+    def _route(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables():
+            valid, rejects = self._split(batch)
+            run_together(
+                batch.sparkSession,
+                lambda: self.valid.append(valid, batch_id),
+                lambda: self.rejects.append(rejects, batch_id),
+            )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return check_records(stream).writeStream.foreachBatch(self._route)
+        return stream.writeStream.foreachBatch(self._route)
 
 
 class RecordIntake(_Intake):
@@ -50,8 +53,9 @@ class RecordIntake(_Intake):
             spark, folder, schemas.ARRIVAL, f"{schemas.CLEAN_EVENT}, arrival_score double"
         )
 
-    def _events(self, checked: DataFrame) -> DataFrame:
-        return with_arrival_score(valid_events(checked))
+    def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        valid, rejects = super()._split(batch)
+        return with_arrival_score(valid), rejects
 
     def result(self) -> DataFrame:
         """One row per record, with the ``route`` it took and its reason or its score."""
@@ -69,8 +73,9 @@ class CsvIntake(_Intake):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "file_id bigint, record_no int", schemas.CLEAN_EVENT)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super()._writer(csv_records(stream).withColumn("channel", F.lit(rules.CSV_CHANNEL)))
+    def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        records = records_of_lines(batch)
+        return super()._split(records.withColumn("channel", F.lit(rules.CSV_CHANNEL)))
 
     def result(self) -> DataFrame:
         """The counts for each file, taken from the saved outputs."""

@@ -11,7 +11,7 @@ from riskframe.functions.dates import period_number, utc_date, utc_hour
 from riskframe.operators.scoring import score_events
 from riskframe.operators.search import match_events, resolve_event_searches
 from riskframe.sources.feed_log import BUSY, OK, page_outline
-from riskframe.storage.scratch import materialize
+from riskframe.storage.scratch import materialize, short_lived_tables
 from riskframe.storage.tables import UpsertTable
 from riskframe.streaming.job import StreamJob, first_of_each, upsert_into
 
@@ -112,18 +112,31 @@ class SearchDigests(StreamJob):
         key = ["search_id", "published_date"]
         self._digests = UpsertTable(spark, self._path("digests"), schema, key)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        highest_first = F.struct(-F.col("event_risk_score"), "stored_id")
-        digests = (
-            match_events(score_events(stream, self._as_of), self._searches)
-            .groupBy("search_id", utc_date("published_at").alias("published_date"))
-            .agg(
-                F.count("*").alias("match_count"),
-                F.max("event_risk_score").alias("max_score"),
-                F.min_by("stored_id", highest_first).alias("top_stored_id"),
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        key = ["search_id", "published_date"]
+
+        def added_up(digests: DataFrame) -> DataFrame:
+            highest_first = F.struct(-F.col("max_score"), "top_stored_id")
+            return digests.groupBy(*key).agg(
+                F.sum("match_count").alias("match_count"),
+                F.max("max_score").alias("max_score"),
+                F.min_by("top_stored_id", highest_first).alias("top_stored_id"),
             )
-        )
-        return upsert_into(self._digests, digests)
+
+        with short_lived_tables():
+            matches = match_events(score_events(batch, self._as_of), self._searches).select(
+                "search_id",
+                utc_date("published_at").alias("published_date"),
+                F.lit(1).alias("match_count"),
+                F.col("event_risk_score").alias("max_score"),
+                F.col("stored_id").alias("top_stored_id"),
+            )
+            new = materialize(added_up(matches))
+            earlier = self._digests.buckets_of(new).join(new, key, "left_semi")
+            self._digests.upsert(added_up(new.unionByName(earlier)), batch_id)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         """One row per search and day of publication with a match."""

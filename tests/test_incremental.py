@@ -13,7 +13,7 @@ from riskframe.plans.history import RatingHistory
 from riskframe.plans.profile_store import profile_table, refresh_profiles
 from riskframe.queries.sql import statement
 from riskframe.sources.tables import read_table
-from riskframe.storage.files import SUCCESS_MARKER
+from riskframe.storage.tables import UpsertTable
 from tests.building import AS_OF, days_ago, raw_records, scoring, stored_events
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -37,6 +37,28 @@ def test_merging_in_batches_and_merging_again_give_the_same_store(
 
     assert store.affected_companies(store.merge(raw)).isEmpty()
     assert_matches_sql(store.events(), statement("merge_new_events"), awkward_tables)
+    assert_matches_sql(store.rejects(), statement("quarantine_rejects"), awkward_tables)
+
+
+def test_a_small_batch_reads_and_writes_only_its_buckets_of_a_large_store(
+    spark, tmp_path, monkeypatch
+):
+    store = EventStore(spark, tmp_path, bucket_bytes=8_000)
+    store.load(stored_events(*({"description": f"notice {n}"} for n in range(3_000))))
+    stored_files, on_disk = store.events().inputFiles(), set(tmp_path.glob("events/**/*.parquet"))
+    assert len(stored_files) > 12
+
+    files_read, buckets_of = [], UpsertTable.buckets_of
+
+    def noting_files(table, keys):
+        files_read.extend((rows := buckets_of(table, keys)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "buckets_of", noting_files)
+    store.merge(raw_records({"description": "notice 7", "confidence": "0.9"}))
+    assert len(files_read) == 1 and files_read[0] in stored_files
+    assert len(set(tmp_path.glob("events/**/*.parquet")) - on_disk) == 1
+    assert rows_of(store.events().groupBy("action").count()) == [("kept", 2_999), ("updated", 1)]
 
 
 def test_a_refresh_writes_only_changes_and_equals_a_full_recomputation(spark, tmp_path):
@@ -76,7 +98,7 @@ def test_a_move_that_stopped_between_the_tables_is_finished(spark, awkward_table
     scores, next_day = AgeingScores(spark, tmp_path), AS_OF + timedelta(1)
     scores.start(events, AS_OF)
     scores.advance(next_day)
-    (tmp_path / "profiles" / "changes" / str(next_day.toordinal()) / SUCCESS_MARKER).unlink()
+    (tmp_path / "profiles" / "versions" / "1.json").unlink()
     assert scores.as_of() == AS_OF
 
     scores.advance(AS_OF + timedelta(2))

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from riskframe.cli import main
+from riskframe.plans.event_store import EventStore
 from riskframe.plans.ingest import IngestInputs, collect_and_clean, run_ingest
 from riskframe.plans.publish import RecordCounts, publish_clean
 from riskframe.plans.results import Results
@@ -14,6 +15,7 @@ from riskframe.schemas import EVENT_FIELDS
 from riskframe.sources.feed_client import FeedClient, Response
 from riskframe.storage.files import SUCCESS_MARKER
 from riskframe.storage.scratch import materialize
+from riskframe.streaming.intake import RecordIntake
 from tests.building import RAW_FIELDS, page_body, raw_records
 from tests.comparing import rows_of
 
@@ -86,11 +88,11 @@ def test_a_resumed_run_collects_nothing_and_ends_like_an_unbroken_one(spark, get
     assert everything_in(stopped) == everything_in(unbroken)
 
 
-@pytest.mark.parametrize("lost", [f"clean_events/{SUCCESS_MARKER}", "progress.json"])
+@pytest.mark.parametrize("lost", [f"clean_events/*/{SUCCESS_MARKER}", "progress.json"])
 def test_a_resumed_run_starts_over_from_half_written_outputs(spark, get_inputs, tmp_path, lost):
     results = Results(spark, tmp_path)
     collect_and_clean(get_inputs(csv_paths=[]), results)
-    (tmp_path / lost).unlink()
+    next(tmp_path.glob(lost)).unlink()
     assert rows_of(run_ingest(get_inputs, results, resume=True)) == [SUMMARY]
 
 
@@ -101,6 +103,28 @@ def test_counts_when_every_record_is_rejected_or_none_is(spark, tmp_path):
     assert publish_clean(all_good, results) == RecordCounts(2, 1, 0, 1)
 
 
+@pytest.mark.parametrize("job", ["publish", "merge", "stream"])
+def test_the_records_are_read_once_for_both_outputs(spark, tmp_path, job):
+    records, inbox = raw_records({}, {"severity": "0"}, {"source": "Post"}), str(tmp_path / "inbox")
+    records.write.parquet(inbox)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    reader = spark.readStream if job == "stream" else spark.read
+    raw = reader.schema(records.schema).parquet(inbox).mapInArrow(count, records.schema)
+    if job == "publish":
+        publish_clean(raw, Results(spark, tmp_path / "job"))
+    elif job == "merge":
+        EventStore(spark, tmp_path / "job").merge(raw)
+    else:
+        RecordIntake(spark, str(tmp_path / "job")).catch_up(raw)
+    assert rows_read.value == 3
+
+
 def test_rescoring_fails_without_stored_events(spark, tmp_path):
     with pytest.raises(Exception, match="stored_events"):
         rescore_as_of(spark, str(tmp_path))

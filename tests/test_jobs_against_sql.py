@@ -31,4 +31,5 @@ def test_on_awkward_tables_without_broadcasts(spark, name, awkward_tables):
 def test_empty_tables_give_empty_results(spark, name, empty_tables):
     zeros = (0, 0, 0, 0, 0)
     summaries = {"ingest_full_refresh": [("completed", *zeros)], "ingest_summary": [zeros]}
+    summaries["feed_attempt_limits"] = [(attempts, 0, 0, *zeros) for attempts in (1, 2, 3)]
     assert JOBS[name](spark, empty_tables).collect() == summaries.get(name, [])

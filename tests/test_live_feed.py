@@ -18,7 +18,7 @@ from tests.comparing import rows_of
 URL = "https://feed.example/events"
 
 
-def attempts_with(*answers, page=1):
+def attempts_with(*answers, page=1, **options):
     """The requests and waits of a client that is given these answers in turn."""
     requests, waits, script = [], [], iter(answers)
 
@@ -29,7 +29,8 @@ def attempts_with(*answers, page=1):
             raise answer
         return answer
 
-    statuses = [reply.http_status for _, reply in FeedClient(get, waits.append).attempts(URL, page)]
+    client = FeedClient(get, waits.append, **options)
+    statuses = [reply.http_status for _, reply in client.attempts(URL, page)]
     return statuses, requests, waits
 
 
@@ -47,6 +48,11 @@ def test_the_client_gives_up_after_three_attempts():
     assert (statuses, waits) == ([None, 200, 500], [0.5, 0.5])
 
 
+@pytest.mark.parametrize("attempts", [1, 5])
+def test_the_caller_sets_the_number_of_attempts(attempts):
+    assert attempts_with(*[Response(500)] * 9, max_attempts=attempts)[0] == [500] * attempts
+
+
 def test_the_health_check_is_tried_once():
     assert attempts_with(ConnectionRefusedError(), page=0) == ([None], [(URL, 2)], [])
 

@@ -79,3 +79,15 @@ def test_a_search_by_date_and_score_skips_months_and_rows(spark, tiny_tables, tm
     assert re.search(r"PushedFilters: .*EqualTo\(category,financial", plan)
     assert re.search(r"PartitionFilters: .*published_month#\d+ >= 2026-07-01", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_risk_score", plan)
+
+    plan = plan_of(find_events(results.scored_events(), company="Orla GAS Ltd", country="uk"))
+    assert re.search(r"PushedFilters: .*EqualTo\(country_key,united kingdom", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(company_key,orla gas", plan)
+    assert "regexp" not in plan
+
+
+def test_scored_events_get_files_by_their_size_and_not_by_their_tasks(spark, tiny_tables, tmp_path):
+    results = Results(spark, tmp_path)
+    results.write_scored_events(inputs.scored(spark, tiny_tables).repartition(32))
+    saved = results.scored_events()
+    assert len(saved.inputFiles()) == saved.select("published_month").distinct().count()

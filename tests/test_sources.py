@@ -3,13 +3,13 @@
 import csv
 import io
 import json
-import re
 from random import Random
 
 import pytest
 
 from riskframe.queries.sql import statement
 from riskframe.schemas import EVENT_FIELDS
+from riskframe.session import settings
 from riskframe.sources.collect import collect_records
 from riskframe.sources.csv_files import csv_records, read_csv_records
 from riskframe.sources.feed_log import FeedLog
@@ -32,6 +32,11 @@ def with_bodies(name, *bodies):
     return table(name, ({"body": body} for body in bodies))
 
 
+def write_delivery(folder, name, body):
+    (folder / name).mkdir()
+    (folder / name / "delivered.txt").write_bytes(body.encode())
+
+
 def test_a_pull_uses_the_first_good_attempt_at_each_page_until_no_more_follow():
     feed = FeedLog(
         responses(
@@ -63,6 +68,12 @@ def test_a_fourth_attempt_comes_too_late():
     assert feed.records(live_only=True).isEmpty()
 
 
+def test_the_caller_can_allow_more_attempts():
+    failures = [{"page": 1, "http_status": 500}] * 4
+    log = responses({"page": 0}, *failures, {"page": 1, "body": page_body("late")})
+    assert rows_of(FeedLog(log, max_attempts=5).outcomes()) == [(1, "live", None, 1, 4, 2.0)]
+
+
 @pytest.mark.parametrize("pages_per_span", [1, 2, 3])
 def test_cutting_pulls_into_spans_changes_nothing(spark, awkward_tables, pages_per_span):
     feed = FeedLog(read_table(spark, awkward_tables, "feed_responses"), pages_per_span)
@@ -89,13 +100,16 @@ def test_a_backup_is_read_whole_or_not_at_all():
         "[{}] x",
         "[{'a': 1}]",
         "[{1: 2}]",
+        '[{"event_id": "a"}],"x":1',
+        '[{"event_id": "a"}],"x":[]',
+        '[{"severity": NaN}]',
         "{}",
         "[]",
     ]
     snapshots = with_bodies("feed_snapshots", *bodies)
     assert snapshot_records(snapshots).isEmpty()
     problems = [problem for _, problem in rows_of(unreadable_snapshots(snapshots))]
-    assert problems == ["empty"] * 2 + ["malformed"] * 4 + ["not_an_array"]
+    assert problems == ["empty"] * 2 + ["malformed"] * 7 + ["not_an_array"]
 
 
 def test_csv_records_agree_with_the_standard_library():
@@ -128,28 +142,39 @@ def test_long_values_and_large_bodies_are_read_whole():
 def test_files_on_disk_read_like_archived_bodies(spark, tmp_path):
     csv_text = f'\N{BYTE ORDER MARK}{HEADER}\r\né,"a\r\nb"\r\n'
     json_text = '[\n {"event_id": "é", "severity": 1.0}\n]'
-    (tmp_path / "1.csv").write_bytes(csv_text.encode())
-    (tmp_path / "1.json").write_bytes(json_text.encode())
+    write_delivery(tmp_path, "file_id=1", csv_text)
+    write_delivery(tmp_path, "pull_id=1", json_text)
 
-    on_disk = read_csv_records(spark, [tmp_path / "*.csv", tmp_path / "missing.csv"])
+    on_disk = read_csv_records(spark, [tmp_path / "file_id=*", tmp_path / "missing.csv"])
     assert rows_of(on_disk) == rows_of(csv_records(with_bodies("csv_files", csv_text)))
-    archived = snapshot_records(with_bodies("feed_snapshots", json_text))
-    assert rows_of(
-        snapshot_records(read_snapshot_files(spark, [tmp_path / "1.json"]))
-    ) == rows_of(archived)
+    on_disk = snapshot_records(read_snapshot_files(spark, [tmp_path / "pull_id=1"]))
+    assert rows_of(on_disk) == rows_of(snapshot_records(with_bodies("feed_snapshots", json_text)))
 
 
-def test_files_too_large_to_hold_give_the_same_records_in_the_same_order(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_task", [2**27, 300], ids=["several files", "parts of files"])
+def test_files_give_the_same_numbered_records_however_tasks_share_them(
+    spark, tmp_path, bytes_per_task
+):
     random = Random(2)
-    for file_id in range(60):
-        body = re.sub(r"\r\n?|\n", ["\n", "\r\n", "\r"][file_id % 3], csv_body(random))
-        (tmp_path / f"{file_id}.csv").write_bytes(body.encode())
-    whole, piecemeal = (read_csv_records(spark, [tmp_path], limit) for limit in (2**20, 0))
-    assert [row[:1] + row[2:] for row in rows_of(piecemeal)] == [
-        row[:1] + row[2:] for row in rows_of(whole)
-    ]
-    assert rows_of(piecemeal, "country") == rows_of(whole, "country")
-    assert piecemeal.count() == whole.count()
+    scraps = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "\n\n", "a", " é", "x" * 40]
+    bodies = [csv_body(random) for _ in range(10)]
+    bodies += [f"{HEADER}\r\n" + "".join(random.choices(scraps, k=250)) for _ in range(14)]
+    bodies += [f'{HEADER}\r\na\nb,"never closed\n' + "c\r" * 400]
+    bodies += [HEADER + '\n"' + "d\n\n" * 400 + '"']
+    for file_id, body in enumerate(bodies, 1):
+        write_delivery(tmp_path, f"file_id={file_id}", body)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task}):
+        on_disk = rows_of(read_csv_records(spark, [tmp_path]))
+    assert on_disk == rows_of(csv_records(with_bodies("csv_files", *bodies)))
+
+
+def test_each_file_has_its_own_header_and_its_own_id(spark, tmp_path):
+    write_delivery(tmp_path, "monday", 'severity,extra,"event_id",Country\n4,x,a,UK')
+    write_delivery(tmp_path, "tuesday", "\N{BYTE ORDER MARK}event_id,country,country\nb,UK,UAE")
+    records = read_csv_records(spark, [tmp_path])
+    fields = ("event_id", "record_no", "severity", "country")
+    assert rows_of(records, *fields) == [("a", 1, "4", None), ("b", 1, None, "UAE")]
+    assert records.select("file_id").distinct().count() == 2
 
 
 def test_missing_files_give_no_records(spark, tmp_path):

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe import schemas
-from riskframe.plans.results import Results
+from riskframe.operators.scoring import score_events
+from riskframe.plans.results import IncompleteResults, Results
 from riskframe.session import settings
 from riskframe.storage import files, filesystem
-from riskframe.storage.scratch import materialize, shared_folder, short_lived_tables
-from riskframe.storage.tables import AppendTable, UpsertTable
-from tests.building import frame, stored_events
+from riskframe.storage.scratch import frees_scratch, materialize, shared_folder, short_lived_tables
+from riskframe.storage.tables import AppendTable, PartitionedLog, UpsertTable
+from tests.building import AS_OF, frame, stored_events
 from tests.comparing import rows_of
 
 PAIR = "key string, value int"
@@ -36,8 +37,16 @@ def troublesome_names():
     return {"", "company_name", *("".join(random.choices(pieces, k=n % 4 + 1)) for n in range(800))}
 
 
-def saved_text(folder: Path) -> list[str]:
-    return [path.read_text() for path in folder.glob("part-*") if path.stat().st_size]
+def folders_read(rows) -> set[str]:
+    return {file.replace(":///", ":/").rpartition("/")[0] for file in rows.inputFiles()}
+
+
+def failing(rows, column):
+    return rows.withColumn(column, F.raise_error("lost the cluster").cast("string"))
+
+
+def saved_text(folder: Path | str) -> list[str]:
+    return [path.read_text() for path in Path(folder).glob("part-*") if path.stat().st_size]
 
 
 def test_appending_a_version_again_changes_nothing(spark, tmp_path):
@@ -48,9 +57,12 @@ def test_appending_a_version_again_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
-def test_upserts_and_deletes_agree_with_a_dictionary_at_every_version(spark, tmp_path):
+@pytest.mark.parametrize("bucket_bytes", [2**20, 600], ids=["one bucket", "growing buckets"])
+def test_upserts_and_deletes_agree_with_a_dictionary_at_every_version(
+    spark, tmp_path, bucket_bytes
+):
     random = Random(0)
-    table = UpsertTable(spark, tmp_path, PAIR, ["key"], max_pending=3)
+    table = UpsertTable(spark, tmp_path, PAIR, ["key"], max_pending=3, bucket_bytes=bucket_bytes)
     table.replace(pairs(a=0, b=0, z=0), 0)
     history = [{"a": 0, "b": 0, "z": 0}]
     for version in range(1, 9):
@@ -62,7 +74,29 @@ def test_upserts_and_deletes_agree_with_a_dictionary_at_every_version(spark, tmp
     for version, expected in enumerate(history):
         assert dict(rows_of(table.read(version))) == expected
     assert dict(rows_of(table.read())) == history[-1]
-    assert len(table.superseded()) == 8
+
+    assert len(superseded := table.superseded()) >= 8
+    assert folders_read(table.read()).isdisjoint(superseded)
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, PAIR, ["key"], max_pending=2)
+    table.replace(pairs(**{f"k{n}": n for n in range(5_000)}), 0)
+    first_folders = folders_read(table.read())
+    for version in range(1, 6):
+        changes = pairs(k0=-version, **{f"k{version}": None})
+        table.upsert(changes, version, delete_where=F.col("value").isNull())
+    assert first_folders < folders_read(table.read()) and len(folders_read(table.read())) == 2
+    assert dict(rows_of(table.read())) == {"k0": -5} | {f"k{n}": n for n in range(6, 5_000)}
+
+
+def test_a_log_reads_only_the_wanted_partitions_and_compacts_them(spark, tmp_path):
+    log = PartitionedLog(spark, tmp_path, PAIR, "value", max_pending=2)
+    for version in (0, 1, 1, 2):
+        log.append(pairs(a=-1, b=version), version)
+    assert rows_of(log.read([-1, 2, 7])) == [("a", -1)] * 3 + [("b", 2)]
+    assert len(folders_read(log.read([-1]))) == 1
+    assert rows_of(log.appended(1)) == [("a", -1), ("b", 1)]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
@@ -78,7 +112,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
 def test_an_unmarked_version_is_ignored_and_can_be_written_again(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, PAIR, ["key"])
     table.upsert(pairs(a=1, b=1), 0)
-    (tmp_path / "changes" / "0" / files.SUCCESS_MARKER).unlink()
+    (tmp_path / "versions" / "0.json").unlink()
     assert table.read().isEmpty()
     table.upsert(pairs(a=2), 0)
     assert rows_of(table.read()) == [("a", 2)]
@@ -91,7 +125,7 @@ def test_names_survive_the_csv_export(spark, tmp_path):
     assert rows_of(results.profiles_csv()) == [
         (n, 12.5, "LOW", 2, "['b', 'a']") for n in sorted(names)
     ]
-    for text in saved_text(tmp_path / "profiles_csv"):
+    for text in saved_text(results.path("profiles_csv")):
         assert text.startswith(",".join(schemas.PROFILE_FIELDS) + "\n")
 
 
@@ -115,7 +149,7 @@ def test_events_are_saved_with_iso_utc_times_and_explicit_nulls(spark, tmp_path)
         {"country": None, "source": ""}
     )
     results.write_clean_events(events)
-    (saved,) = map(json.loads, saved_text(tmp_path / "clean_events"))
+    (saved,) = map(json.loads, saved_text(results.path("clean_events")))
     assert (saved["published_at"], saved["country"]) == ("2026-07-24T12:00:00Z", None)
     assert rows_of(results.clean_events("stored_id bigint")) == rows_of(events)
 
@@ -127,6 +161,58 @@ def test_missing_results_are_empty_but_missing_clean_events_are_an_error(spark,
         results.clean_events()
 
 
+def test_a_failed_publish_leaves_all_previous_results_in_force(spark, tmp_path):
+    results, scored = Results(spark, tmp_path), score_events(stored_events({}, {}), AS_OF)
+    results.write_scored_events(scored)
+    results.write_profiles(profiles_named(["old"]))
+    with pytest.raises(Exception, match="lost the cluster"), results.together():
+        results.write_profiles(profiles_named(["new"]))
+        assert rows_of(Results(spark, tmp_path).profiles(), "company_name") == [("old",)]
+        results.write_scored_events(failing(scored, "description"))
+    assert rows_of(results.profiles(), "company_name") == [("old",)]
+    assert results.scored_events().count() == 2
+    assert {Path(path).parent.name for path in results.superseded()} >= {"profiles"}
+
+
+def test_half_written_results_are_an_error(spark, tmp_path):
+    results = Results(spark, tmp_path)
+    with pytest.raises(Exception, match="lost the cluster"):
+        results.write_profiles(failing(materialize(profiles_named(["a"])), "risk_level"))
+    results.write_scored_events(score_events(stored_events({}), AS_OF))
+    Path(results.path("scored_events"), files.SUCCESS_MARKER).unlink()
+    for read in (results.profiles, results.scored_events):
+        with pytest.raises(IncompleteResults):
+            read()
+
+
+@pytest.mark.parametrize("as_arrays", [False, True])
+def test_scored_events_reload_from_both_json_layouts_but_not_cut_off(spark, tmp_path, as_arrays):
+    results = Results(spark, tmp_path, "json")
+    scored = score_events(stored_events({"source": None}, {"description": ' "é"\\\n'}, {}), AS_OF)
+    if as_arrays:
+        results.write_scored_event_arrays(scored, "stored_id")
+    else:
+        results.write_scored_events(scored)
+    assert rows_of(results.scored_events("stored_id bigint"), *scored.columns) == rows_of(scored)
+
+    folder = Path(results.path("scored_events"))
+    (folder / "cut.json").write_text(saved_text(folder)[0][:-9])
+    with pytest.raises(Exception, match="cut.json"):
+        rows_of(results.scored_events())
+
+
+def test_a_function_can_free_the_tables_that_its_result_does_not_read(spark):
+    made = []
+
+    @frees_scratch
+    def two_steps():
+        made.extend((first := materialize(pairs(a=1))).inputFiles())
+        return materialize(first.withColumn("value", F.lit(2))).distinct()
+
+    assert rows_of(two_steps()) == [("a", 2)]
+    assert not any(filesystem.exists(spark, path) for path in made)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     table = materialize(pairs(a=1))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())

@@ -14,6 +14,7 @@ from riskframe.queries.streams import stream_high_risk_alerts
 from riskframe.schemas import EVENT_FIELDS, TABLES
 from riskframe.sources.deliveries import watch_deliveries
 from riskframe.sources.tables import read_table
+from riskframe.storage.tables import PartitionedLog
 from riskframe.streaming.confirmation import CrossChannelConfirmation
 from riskframe.streaming.events import BestEvents, HighRiskAlerts, LiveProfiles
 from riskframe.streaming.intake import CsvIntake, RecordIntake
@@ -160,12 +161,29 @@ def test_confirmations_of_a_much_repeated_event_agree_with_pairing_all_reports(d
     assert rows_of(result, "record_id", "confirmations", "csv_record_id") == expected
 
 
+def test_a_late_record_is_confirmed_from_the_days_around_it_alone(deliver, monkeypatch):
+    send = partial(deliver, CrossChannelConfirmation, "raw_events")
+    assert send(raw_records(*({"received_at": days_ago(n)} for n in range(1, 31)))).isEmpty()
+
+    files_read, read = [], PartitionedLog.read
+
+    def noting_files(log, days):
+        files_read.extend((rows := read(log, days)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartitionedLog, "read", noting_files)
+    late = {"record_id": 99, "channel": "CSV", "received_at": days_ago(20)}
+    assert rows_of(send(raw_records(late)), "record_id") == [(19,), (20,), (21,)]
+    assert len({file.split("/")[-2] for file in files_read}) == 5
+
+
 def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     body = "\n".join([",".join(EVENT_FIELDS), ",".join(RAW_FIELDS.values()), "too,short"])
     for file_id in (1, 2):
-        (inbox / f"{file_id}.csv").write_text(body)
+        (inbox / f"file_id={file_id}").mkdir()
+        (inbox / f"file_id={file_id}" / "events.csv").write_text(body)
         job = CsvIntake(spark, str(tmp_path / "job"))
         job.catch_up(watch_deliveries(spark, inbox))
     assert rows_of(job.result()) == [(1, 2, 1, 1, NOON), (2, 2, 1, 1, NOON)]
