@@ -1,11 +1,13 @@
 """Text embeddings learned from the descriptions themselves, so that no model is downloaded.
 
 When an incident is retold, a word that goes and a word that comes tend to mean the same. Spark
-counts such swaps over all retellings. Each word then gets a random direction mixed with those of
-the words it is swapped for, which puts synonyms close together and leaves others apart.
+counts such swaps over all retellings. Each word's hash gives it a random direction, which is mixed
+with those of the words it is swapped for. That puts synonyms close together and leaves others
+apart. The model is a table of the words that have synonyms, so no vocabulary has to fit anywhere.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -13,68 +15,76 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import words
-from riskframe.operators.pairs import with_both_sides
+from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
 
 # Turns a column of texts into a column of unit-length ``array<float>`` vectors.
 Embedder = Callable[[Column], Column]
 
+DIMENSIONS = 128
+
 # Weaker associations between two words are put down to chance.
 _MIN_ASSOCIATION = 0.2
+# Where more words than this both go and come, a retelling does not show which replaces which.
+_MAX_SWAPPED = 32
 
 
-def _associations(retellings: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """For every two words, the share of their swaps that are for each other; 1 on the diagonal."""
-    numbered = pa.table({"word": vocabulary, "number": np.arange(len(vocabulary))})
-    known = F.broadcast(retellings.sparkSession.createDataFrame(numbered))
-
-    def each_known(rows: DataFrame, listed: Column | str, name: str) -> DataFrame:
-        found = rows.withColumn("word", F.explode(listed)).join(known, "word")
-        return found.withColumnRenamed("number", name).drop("word")
+def learn_meanings(retellings: DataFrame) -> DataFrame:
+    """Learn from the ``left_terms`` and ``right_terms`` (word hashes) of texts on one incident.
 
-    left, right = words("left_text"), words("right_text")
-    edits = materialize(
-        retellings.select(
-            F.array_except(left, right).alias("gone"), F.array_except(right, left).alias("come")
-        )
-    )
-    swaps = each_known(edits, F.concat("gone", "come"), "id").groupBy("id").count()
+    Returns each ``term`` that has synonyms, with the ``parts`` of its unit vector: the
+    ``direction`` of a term and its ``share``. A synonym counts by how many of both words' swaps are
+    for each other.
+    """
+    gone, come = (F.array_except(*sides) for sides in permutations(["left_terms", "right_terms"]))
+    edits = materialize(retellings.select(gone.alias("gone"), come.alias("come")))
+    edits = edits.union(edits.select("come", "gone"))
+    swaps = materialize(edits.select(F.explode("gone").alias("term")).groupBy("term").count())
     pairs = (
-        each_known(each_known(edits, "gone", "old"), "come", "new")
-        .groupBy(F.least("old", "new").alias("left_id"), F.greatest("old", "new").alias("right_id"))
-        .count()
+        edits.where(F.least(F.size("gone"), F.size("come")) <= _MAX_SWAPPED)
+        .withColumn("term", F.explode("gone"))
+        .select("term", F.explode("come").alias("direction"))
+        .groupBy("term", "direction")
+        .agg(F.count("*").alias("share"))
+    )
+    for side, other in permutations(["term", "direction"]):
+        pairs = join_skewed(pairs, swaps.withColumnRenamed("term", side), [side], spread_by=other)
+        pairs = pairs.withColumn("share", F.col("share") / F.sqrt(F.col("count") + 1)).drop("count")
+
+    def scaled(part: Column) -> Column:
+        return part.withField("share", part.share / F.sqrt(1 + F.col("square")))
+
+    itself = F.struct(F.col("term").alias("direction"), F.lit(1.0).alias("share"))
+    return materialize(
+        pairs.where(F.col("share") >= _MIN_ASSOCIATION)
+        .groupBy("term")
+        .agg(
+            F.collect_list(F.struct("direction", "share")).alias("parts"),
+            F.sum(F.col("share") ** 2).alias("square"),
+        )
+        .select("term", F.transform(F.array_append("parts", itself), scaled).alias("parts"))
     )
-    strength = F.col("count") / F.sqrt((F.col("left_count") + 1.0) * (F.col("right_count") + 1))
-    strong = with_both_sides(pairs, swaps).where(strength >= _MIN_ASSOCIATION)
-
-    one, other, values = map(np.array, strong.select("left_id", "right_id", strength).toArrow())
-    associations = np.eye(len(vocabulary))
-    associations[one, other] = associations[other, one] = values
-    return associations
 
 
-def learn_embedder(
-    retellings: DataFrame, weights: Mapping[str, float], dimensions: int = 128, seed: int = 0
-) -> Embedder:
-    """Learn from pairs of ``left_text`` and ``right_text`` that tell the same incident.
-
-    The embedder adds up the vectors of a text's words, as weighted in ``weights``. That mapping is
-    the vocabulary, and bounds the model's size. A text with none of its words gives zeros.
-    """
-    vocabulary = pa.array(list(weights), pa.string())
-    directions = np.random.default_rng(seed).standard_normal((len(vocabulary), dimensions))
-    mixed = _associations(retellings, vocabulary) @ directions
-    lengths = np.array(list(weights.values())) / np.linalg.norm(mixed, axis=1)
-    word_vectors = mixed * lengths[:, None]
+def embed_terms(terms: DataFrame, meanings: DataFrame) -> DataFrame:
+    """The unit ``vector`` of each ``stored_id``: the sum of its ``term`` vectors, by ``weight``."""
 
     @F.arrow_udf("array<float>")
-    def embed_words(texts: pa.Array) -> pa.Array:
-        word = pc.index_in(texts.flatten(), vocabulary).fill_null(-1).to_numpy()
-        text, word = pc.list_parent_indices(texts).to_numpy()[word >= 0], word[word >= 0]
-        sums = np.array([np.bincount(text, axis[word], len(texts)) for axis in word_vectors.T]).T
+    def add_up(texts: pa.Array) -> pa.Array:
+        text, (signs, length) = pc.list_parent_indices(texts).to_numpy(), texts.flatten().flatten()
+        bits = np.unpackbits(signs.flatten().to_numpy().view(np.uint8)).reshape(-1, DIMENSIONS)
+        length = length.to_numpy()
+        sums = np.array([np.bincount(text, (axis - 0.5) * length, len(texts)) for axis in bits.T]).T
         units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        offsets = np.arange(len(texts) + 1) * dimensions
+        offsets = np.arange(len(texts) + 1) * DIMENSIONS
         return pa.ListArray.from_arrays(offsets, units.astype(np.float32).ravel())
 
-    return lambda text: embed_words(F.array_distinct(words(text)))
+    alone = F.array(F.struct(F.col("term").alias("direction"), F.lit(1.0).alias("share")))
+    signs = F.array([F.xxhash64("direction", F.lit(n)) for n in range(DIMENSIONS // 64)])
+    part = F.struct(signs.alias("signs"), (F.col("share") * F.col("weight")).alias("length"))
+    return (
+        join_skewed(terms, meanings, ["term"], "left", spread_by="stored_id")
+        .select("stored_id", "weight", F.inline(F.coalesce("parts", alone)))
+        .groupBy("stored_id")
+        .agg(add_up(F.collect_list(part)).alias("vector"))
+    )

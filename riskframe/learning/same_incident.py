@@ -2,14 +2,13 @@
 
 from functools import partial
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import SECONDS_PER_DAY
 from riskframe.functions.text import or_empty, words
 from riskframe.learning.logistic import fit_logistic
-from riskframe.learning.vocabulary import common_from, common_words
+from riskframe.learning.vocabulary import common_words, each_word
 from riskframe.operators.pairs import paired_events
 from riskframe.operators.skew import join_skewed
 from riskframe.schemas import EVENT_FIELDS
@@ -19,19 +18,21 @@ from riskframe.storage.scratch import materialize
 
 def _comparable(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """The paired events, each as one struct with its words and its ``distinctive`` words."""
-    common = list(common_words(events, common_from(events.count())))
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="distinctive", stopWords=common, caseSensitive=True
+    paired, common = materialize(paired_events(events, pairs)), common_words(events)
+    distinctive = (
+        join_skewed(each_word(paired), common, ["word"], "anti", spread_by="stored_id")
+        .groupBy("stored_id")
+        .agg(F.collect_list("word").alias("distinctive"))
     )
     event = F.struct(
         *(field for field in EVENT_FIELDS if field != "description"),
         "words",
-        "distinctive",
+        F.coalesce("distinctive", F.array()).alias("distinctive"),
         F.xxhash64(*EVENT_FIELDS).alias("content_hash"),
     )
-    paired = paired_events(events, pairs)
     worded = paired.withColumn("words", F.array_distinct(words("description")))
-    return materialize(remover.transform(worded).select("stored_id", event.alias("event")))
+    both = worded.join(distinctive, "stored_id", "left")
+    return materialize(both.select("stored_id", event.alias("event")))
 
 
 def _features(left: Column, right: Column) -> dict[str, Column]:

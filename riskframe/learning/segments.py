@@ -1,5 +1,7 @@
 """Segmenting companies by their mix of risk categories."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from riskframe.functions.arrays import array_sum
 from riskframe.operators.scoring import category_counts
 from riskframe.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _Centres = dict[int, list[float]]
 
 # Centres are compared at this precision, which hides the noise of parallel summation.
@@ -55,6 +59,8 @@ def segment_companies(events: DataFrame, max_iterations: int = 50) -> DataFrame:
         if not moved or moved == centres:
             break
         centres = moved
+    else:
+        log.warning("the segments had not settled after %d iterations", max_iterations)
     return companies.withColumn("nearest", _nearest(centres)).select(
         "company_name", "event_count", "nearest.segment", "nearest.distance"
     )

@@ -1,84 +1,104 @@
 """Recurring themes in event descriptions."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskframe.learning.vocabulary import common_words, each_word
+from riskframe.operators.skew import first_rows, join_skewed, number_rows
+from riskframe.storage.scratch import frees_scratch, materialize
 
-from riskframe.functions.arrays import dot
-from riskframe.functions.text import words
-from riskframe.learning.vocabulary import common_from, common_words
-from riskframe.storage.scratch import materialize
+log = logging.getLogger(__name__)
 
 _LABEL_WORDS = 4
+_MAX_ITERATIONS = 20
 
 
-def _topicality(counted: DataFrame) -> np.ndarray:
-    """How much each word says about an event's category, as a divergence from the overall mix.
+def _topicality(uses: DataFrame, events: DataFrame) -> DataFrame:
+    """Each word's ``weight``: how much it says about the category, as a divergence from the mix.
 
     Stock phrases occur in all categories alike and get almost no weight. Weighted by rarity
     instead, they would form themes of their own.
     """
-    categories = counted.groupBy("category").agg(F.count("*"), Summarizer.sum(F.col("counts")))
-    rows = sorted(categories.collect(), key=lambda row: row.category)
-    events = np.array([[row[1]] for row in rows], dtype=float)
-    overall = events / events.sum()
-    smoothed = np.array([row[2].toArray() for row in rows]) + overall
-    given_word = smoothed / smoothed.sum(axis=0)
+    sizes = dict(events.groupBy("category").count().collect())
     # The small floor keeps words in play when all events have one category.
-    return (given_word * np.log(given_word / overall)).sum(axis=0) + 0.01
+    divergence = F.lit(0.01)
+    for category, size in sorted(sizes.items()):
+        overall = size / sum(sizes.values())
+        given_word = (F.count_if(F.col("category") == category) + overall) / (F.count("*") + 1)
+        divergence += given_word * F.ln(given_word / overall)
+    return uses.groupBy("word").agg(divergence.alias("weight"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A vector for Spark ML. Parsing its fields is the one built-in way to make a sparse one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct([value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def _centres(model: KMeansModel, spark: SparkSession) -> DataFrame:
+    """Each ``topic_id`` with the ``index`` of its words and their ``part`` in its unit vector."""
+    centres = np.array(model.clusterCenters())
+    topic, index = np.nonzero(centres)
+    part = centres[topic, index] / np.linalg.norm(centres, axis=1)[topic]
+    columns = {"topic_id": topic.astype(np.int32), "index": index.astype(np.int32), "part": part}
+    return materialize(spark.createDataFrame(pa.table(columns)))
+
+
+def _labels(centres: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    leading = first_rows(centres, ["topic_id"], [F.desc("part"), "index"], _LABEL_WORDS, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    named = leading.join(vocabulary, "index").groupBy("topic_id")
+    return named.agg(F.array_join(in_order, " ").alias("topic_label"))
 
 
+@frees_scratch
 def tag_topics(events: DataFrame, topics: int = 48, seed: int = 0) -> DataFrame:
     """Tag each event with one of at most ``topics`` themes, named by its leading words.
 
-    Themes are k-means clusters of the descriptions' common words. ``topic_fit`` is the cosine
+    Themes are k-means clusters of all the descriptions' common words. ``topic_fit`` is the cosine
     between an event and its theme. An event without any common word has no theme.
     """
-    vocabulary = list(common_words(events, common_from(events.count())))
-    if not vocabulary:
+    listed = each_word(events, "category")
+    uses = materialize(join_skewed(listed, common_words(events), ["word"], spread_by="stored_id"))
+    numbered = number_rows(_topicality(uses, events).withColumn("all", F.lit(0)), ["all"], ["word"])
+    vocabulary = materialize(numbered.selectExpr("word", "weight", "int(position - 1) AS index"))
+    if not (size := vocabulary.count()):
         untagged = {"topic_id": "int", "topic_label": "string", "topic_fit": "double"}
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in untagged.items())
         return events.select("stored_id", "category", *nulls)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
-    worded = events.select("stored_id", "category", words("description").alias("words"))
-    counted = materialize(counter.transform(worded).drop("words"))
-    weights = Vectors.dense(_topicality(counted))
-    vectors = PipelineModel(
-        [
-            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    ).transform(counted)
-
-    has_theme = F.size(F.unwrap_udt("counts")["values"]) > 0
-    model = KMeans(k=topics, seed=seed, maxIter=10, tol=0.01).fit(vectors.where(has_theme))
-    centres = np.array(model.clusterCenters())
-    themes = pa.table(
-        {
-            "topic_id": np.arange(len(centres), dtype=np.int32),
-            "topic_label": [_label(centre, vocabulary) for centre in centres],
-            "direction": (centres / np.linalg.norm(centres, axis=1, keepdims=True)).tolist(),
-        }
+    values = F.transform("entries.weight", lambda weight: weight / F.col("length"))
+    vectors = materialize(
+        join_skewed(uses, vocabulary, ["word"], spread_by="stored_id")
+        .groupBy("stored_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"),
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+        )
+        .withColumn("features", _sparse_vector(size, F.col("entries.index"), values))
     )
+    # The block solver fails where there are fewer distinct vectors than clusters.
+    means = KMeans(k=topics, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.01, solver="row")
+    model = means.setPredictionCol("topic_id").fit(vectors)
+    if model.summary.numIter == _MAX_ITERATIONS:
+        log.warning("the themes had not settled after %d iterations", _MAX_ITERATIONS)
 
-    own = F.unwrap_udt("features")
-    theme_weights = F.transform(own["indices"], lambda at: F.get("direction", at))
-    fit = F.when(has_theme, F.round(dot(own["values"], theme_weights), 6))
-    return (
-        model.transform(vectors)
-        .withColumn("topic_id", F.when(has_theme, F.col("prediction")))
-        .join(F.broadcast(events.sparkSession.createDataFrame(themes)), "topic_id", "left")
-        .select("stored_id", "category", "topic_id", "topic_label", fit.alias("topic_fit"))
+    centres = _centres(model, events.sparkSession)
+    assigned = model.transform(vectors)
+    entries = assigned.select("stored_id", "topic_id", "length", F.inline("entries"))
+    fits = (
+        join_skewed(entries, centres, ["topic_id", "index"], "left", spread_by="stored_id")
+        .groupBy("stored_id", "topic_id")
+        .agg(F.expr("round(sum(coalesce(part, 0) * weight / length), 6) AS topic_fit"))
+        .join(F.broadcast(_labels(centres, vocabulary)), "topic_id")
     )
-
-
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    leading = np.argsort(-centre, kind="stable")[:_LABEL_WORDS]
-    return " ".join(vocabulary[n] for n in leading if centre[n] > 0)
+    tagged = events.join(fits, "stored_id", "left")
+    return tagged.select("stored_id", "category", "topic_id", "topic_label", "topic_fit")

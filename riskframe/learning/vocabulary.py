@@ -10,17 +10,14 @@ _MIN_SHARE = 0.0005
 _MIN_EVENTS = 6
 
 
-def common_from(event_count: int) -> int:
-    """In how many of so many events a word must occur to count as common."""
-    return max(_MIN_EVENTS, int(event_count * _MIN_SHARE))
+def each_word(events: DataFrame, *columns: str) -> DataFrame:
+    """One row for each ``stored_id`` and distinct ``word`` of its description."""
+    word = F.explode(F.array_distinct(words("description"))).alias("word")
+    return events.select("stored_id", *columns, word)
 
 
-def common_words(events: DataFrame, min_events: int, limit: int = 2048) -> dict[str, int]:
-    """The at most ``limit`` words that occur in the most descriptions, and in how many."""
-    frequent = (
-        events.select(F.explode(F.array_distinct(words("description"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= min_events)
-    )
-    return dict(frequent.orderBy(F.desc("count"), "word").take(limit))
+def common_words(events: DataFrame) -> DataFrame:
+    """Every ``word`` that is in at least six descriptions, and in one in two thousand."""
+    min_events = max(_MIN_EVENTS, int(events.count() * _MIN_SHARE))
+    counts = each_word(events).groupBy("word").count()
+    return counts.where(F.col("count") >= min_events).select("word")

@@ -1,6 +1,6 @@
 """Descriptions reduced to their distinct texts, so that copies are compared only once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,7 @@ class Corpus:
 
     ``texts`` has each text's ``block``, its words hashed to sorted ``terms``, the number of
     ``copies``, and the lowest and highest ``stored_id`` among them as ``text_id`` and ``last_id``.
+    ``measures`` are further aggregates over the copies.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class Corpus:
         block: Column,
         count_repeats: bool = False,
         differ_by: Sequence[str] = (),
+        measures: Mapping[str, Column] | None = None,
     ):
         terms = F.transform(words("description"), lambda word: F.xxhash64(word))
         terms = F.sort_array(terms if count_repeats else F.array_distinct(terms))
@@ -49,18 +51,20 @@ class Corpus:
         )
         self.texts = materialize(
             self._events.where(has_words("description"))
-            .groupBy(*_TEXT_KEY, "block", "terms")
+            .groupBy(*_TEXT_KEY, *identity)
             .agg(
                 F.min("stored_id").alias("text_id"),
                 F.max("stored_id").alias("last_id"),
                 F.count("*").alias("copies"),
+                *(measure.alias(name) for name, measure in (measures or {}).items()),
             )
         )
 
     @cached_property
     def copied(self) -> DataFrame:
         """The ids and counts of the texts that more than one event has."""
-        return materialize(self.texts.where("copies > 1").drop("block", "terms"))
+        counts = self.texts.select(*_TEXT_KEY, "text_id", "last_id", "copies")
+        return materialize(counts.where("copies > 1"))
 
     def largest_block_share(self) -> float:
         """The share of all texts that the largest block holds."""

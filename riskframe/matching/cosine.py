@@ -1,12 +1,13 @@
-"""The texts whose TF-IDF vectors point nearly the same way."""
+"""Comparing texts as vectors of weighted words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.arrays import array_sum, sums_to_end
+from riskframe.functions.reuse import let, pinned
 from riskframe.matching import signatures
-from riskframe.matching.corpus import Corpus
 from riskframe.operators.pairs import with_both_sides
+from riskframe.operators.skew import first_rows, join_skewed
 from riskframe.storage.scratch import materialize
 
 # A cosine that is exactly at the threshold may come out lower by this much.
@@ -14,56 +15,143 @@ _ROUNDING_ERROR = 1e-12
 # In a longer text, the weight that is left is noted only every few words. Overstating it in
 # between adds candidates and loses none.
 _MAX_STEPS = 64
+# A search for the nearest text first tries so many of the most promising ones under each key.
+FIRST_TRIES = 16
 
 
-def _vectors(occurrences: DataFrame, event_count: int) -> DataFrame:
-    """Each text's ``weights``, its squared length, and what is left of that at every ``step``."""
-    weight = F.col("count") * (1 + F.log((1 + event_count) / (1 + F.col("frequency"))))
+def vectors_of(occurrences: DataFrame) -> DataFrame:
+    """Each text's ``terms`` and ``weights``, and its squared length, from weighted occurrences.
+
+    A word that no other text of the block has adds to the length, but to no dot product, so it is
+    not listed. A text with only such words is like no other, and has no row.
+    """
+    in_block = ["block_hash", "term"]
+    occurrences = materialize(occurrences.select("text_id", *in_block, "frequency", "weight"))
+    shared = occurrences.groupBy(*in_block).count().where("count > 1")
+    square = F.sum(F.col("weight") ** 2).over(Window.partitionBy("text_id"))
+    listed = (
+        join_skewed(occurrences, shared, in_block, "left", spread_by="text_id")
+        .withColumn("square", square)
+        .where("count IS NOT NULL")
+    )
+    return materialize(signatures.rare_to_common(listed, "weight", square=F.max("square")))
+
+
+def keys_of(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The vectors' signatures. A squared cosine is at most the product of two texts' reaches."""
     step = F.col("step")
     starts = F.sequence(F.lit(1), "size", step)
     per_step = F.transform(starts, lambda start: array_sum(F.slice("squares", start, step)))
-    return (
-        signatures.rare_to_common(occurrences.withColumn("weight", weight), "weight")
-        .withColumn("step", F.ceil(F.col("size") / _MAX_STEPS).cast("int"))
+    return signatures.signatures_of(
+        vectors.withColumn("step", F.ceil(F.col("size") / _MAX_STEPS).cast("int"))
         .withColumn("squares", F.transform("weights", lambda value: value * value))
-        .withColumn("rests", sums_to_end(F.when(step > 1, per_step).otherwise(F.col("squares"))))
-        .withColumn("square", F.col("rests")[0])
-        .drop("squares")
+        .withColumn("rests", sums_to_end(F.when(step > 1, per_step).otherwise(F.col("squares")))),
+        share=lambda at: F.get("squares", at) / F.col("square"),
+        rest=lambda at: F.get("rests", (at / step).cast("int")) / F.col("square"),
+        least=threshold**2,
     )
 
 
-def cosine_pairs(
-    corpus: Corpus, event_count: int, threshold: float, max_frequency: int | None = None
-) -> DataFrame:
-    """The pairs of texts with a cosine ``similarity`` of at least ``threshold``.
+def _dot_product() -> Column:
+    """Sorted together, the two weights of a common term are neighbours."""
+
+    def add_products(entries: Column) -> Column:
+        def product(entry: Column, place: Column) -> Column:
+            following = F.get(entries, place + 1)
+            is_common = entry.term == following.term
+            return F.when(is_common, entry.weight * following.weight).otherwise(0)
+
+        return array_sum(F.transform(entries, product))
+
+    sides = (F.arrays_zip(f"{side}_terms", f"{side}_weights") for side in ("left", "right"))
+    sides = (side.cast("array<struct<term long, weight double>>") for side in sides)
+    return let(F.sort_array(F.concat(*sides)), add_products)
 
-    A word weighs ``count * (1 + ln((1 + event_count) / (1 + frequency)))``. Words in more than
-    ``max_frequency`` events are left out of the vectors.
-    """
-    occurrences = corpus.occurrences()
-    if max_frequency is not None:
-        occurrences = occurrences.where(F.col("frequency") <= max_frequency)
-    vectors = materialize(_vectors(occurrences, event_count))
-
-    keys = signatures.signatures_of(
-        vectors,
-        share=lambda at: F.get("weights", at) ** 2 / F.col("square"),
-        rest=lambda at: F.get("rests", (at / F.col("step")).cast("int")) / F.col("square"),
-        least=threshold**2,
-    )
-    # The squared cosine is at most the product of the two reaches; the larger one offers.
-    reach, partner_reach = F.col("reach"), F.col("partner_reach")
-    plausible = (reach <= partner_reach) & (reach * partner_reach >= threshold**2)
-    pairs = signatures.candidates(*signatures.both_roles(keys, offer_from=threshold), plausible)
 
-    right_at = (F.array_position("right_terms", F.col("term")) - 1).cast("int")
-    product = F.get("left_weights", "left_at") * F.get("right_weights", right_at)
-    cosine = F.sum(product) / F.sqrt(F.max(F.col("left_square") * F.col("right_square")))
+def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose cosine ``similarity`` is at least ``threshold``, with their ``block``."""
+    cosine = _dot_product() / F.sqrt(F.col("left_square") * F.col("right_square"))
+    details = vectors.select("text_id", "block_hash", "terms", "weights", "square")
     return (
-        with_both_sides(pairs, vectors)
+        with_both_sides(pairs, details)
         .where("left_block_hash = right_block_hash")
-        .select("*", F.posexplode("left_terms").alias("left_at", "term"))
-        .groupBy(F.col("left_block_hash").alias("block"), "left_id", "right_id")
-        .agg(F.least(F.coalesce(cosine, F.lit(0.0)), F.lit(1.0)).alias("similarity"))
+        .withColumn("similarity", pinned(F.least(cosine, F.lit(1.0))))
         .where(F.col("similarity") >= threshold - _ROUNDING_ERROR)
+        .select(F.col("left_block_hash").alias("block"), "left_id", "right_id", "similarity")
+    )
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    ends = F.array(
+        F.struct(F.col("left_id").alias("text_id"), F.col("right_id").alias("other_id")),
+        F.struct(F.col("right_id").alias("text_id"), F.col("left_id").alias("other_id")),
+    )
+    closest = F.min_by("other_id", F.struct(-F.col("similarity"), "other_id"))
+    return (
+        pairs.select("similarity", F.inline(ends))
+        .groupBy("text_id")
+        .agg(F.max("similarity").alias("similarity"), closest.alias("other_id"))
+    )
+
+
+def _search_nearest(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Under each key, try the texts with the most reach, then those that could be nearer."""
+    seeking, offering = signatures.both_roles(keys_of(vectors, threshold), threshold**2)
+    by_promise = [F.desc("partner_reach"), "partner_text_id"]
+    leading = materialize(first_rows(offering, ["key"], by_promise, FIRST_TRIES + 1, "place"))
+    reach, partner_reach = F.col("reach"), F.col("partner_reach")
+    plausible = reach * partner_reach >= threshold**2
+
+    tried = signatures.candidates(seeking, leading.where(F.col("place") <= FIRST_TRIES), plausible)
+    found = materialize(similar(tried, vectors, threshold))
+    best_untried = leading.where(F.col("place") > FIRST_TRIES).select("key", "partner_reach")
+    if best_untried.isEmpty():
+        return _closest(found)
+
+    at_most = F.sqrt((reach - signatures.SLACK) * (partner_reach - signatures.SLACK))
+    could_win = plausible & (at_most > F.coalesce("similarity", F.lit(0.0)) + _ROUNDING_ERROR)
+    unsettled = (
+        join_skewed(seeking, best_untried, ["key"], spread_by="text_id")
+        .join(_closest(found), "text_id", "left")
+        .where(could_win)
+        .drop("partner_reach")
+    )
+    more = similar(signatures.candidates(unsettled, offering, could_win), vectors, threshold)
+    return _closest(found.union(more))
+
+
+def nearest_texts(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each ``text_id`` with its best ``similarity`` from ``threshold`` on, and that ``other_id``.
+
+    Texts that differ only in words of their own, like notices with a serial number, have the same
+    dot product with everything. Of such twins the shortest is the nearest to any text, so only it
+    is searched for, and the others' results follow from its own.
+    """
+    twins = ["block_hash", "twin_hash", "twin_check"]
+    vectors = vectors.withColumns(
+        {"twin_hash": F.xxhash64("terms", "weights"), "twin_check": F.hash("terms", "weights")}
+    )
+    shortest = materialize(first_rows(vectors, twins, ["square", "text_id"], 2, "place"))
+    nearest = _search_nearest(shortest.where("place = 1").drop("place"), threshold)
+
+    # A partner's pull on a text is their cosine times the text's length.
+    def partner(pull: Column, other_id: str) -> Column:
+        return F.struct(pull.alias("pull"), F.col(other_id).alias("other_id"))
+
+    length, in_common = F.sqrt("square"), array_sum(F.transform("weights", lambda x: x * x))
+    pulls = F.array(
+        partner(in_common / length, "text_id"), partner(F.col("similarity") * length, "other_id")
+    )
+    partners = (
+        shortest.join(nearest, "text_id", "left")
+        .groupBy(*twins)
+        .agg(F.flatten(F.collect_list(pulls)).alias("partners"))
+    )
+    best = F.array_max(F.filter("partners", lambda other: other.other_id != F.col("text_id")))
+    texts = vectors.select("text_id", "square", *twins)
+    return (
+        join_skewed(texts, partners, twins, spread_by="text_id")
+        .select("text_id", F.least(best.pull / length, F.lit(1.0)), best.other_id)
+        .toDF("text_id", "similarity", "other_id")
+        .where(F.isnotnull("other_id") & (F.col("similarity") >= threshold - _ROUNDING_ERROR))
     )

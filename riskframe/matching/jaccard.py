@@ -2,15 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.reuse import pinned
 from riskframe.matching import signatures
-from riskframe.matching.components import connected_components
 from riskframe.matching.corpus import Corpus
+from riskframe.matching.crowds import Crowds
 from riskframe.operators.pairs import with_both_sides
-from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
 
 # A key that more texts than this offer is crowded.
@@ -47,39 +46,12 @@ class JaccardJoin:
         return self._similar(self._seeking, self._offering)
 
     def links(self) -> DataFrame:
-        """Enough of the similar pairs to connect the same texts as all of them do.
-
-        A crowd of near-copies has quadratically many pairs. So the texts under a crowded key are
-        first compared with one of them, the hub. Those that end up connected with the hub need
-        not meet each other, and only meet the rest.
-        """
-        hubs = materialize(
-            self._offering.groupBy("key")
-            .agg(F.count("*").alias("texts"), F.min("partner_text_id").alias("partner_text_id"))
-            .where(F.col("texts") > CROWDED_ABOVE)
-        )
-        if hubs.isEmpty():
+        """Enough of the similar pairs to connect the same texts as all of them do."""
+        crowds = Crowds(self._seeking, self._offering, CROWDED_ABOVE)
+        if not crowds.exist():
             return self.pairs()
-
-        hub_offers = self._offering.join(hubs, ["key", "partner_text_id"], "left_semi")
-        spokes = materialize(self._similar(self._seeking, hub_offers))
-        crowds = materialize(connected_components(spokes))
-        hub_crowds = hubs.join(crowds, F.col("partner_text_id") == F.col("node"))
-        hub_crowds = materialize(hub_crowds.select("key", F.col("component").alias("of_hub")))
-
-        def rekeyed(texts: DataFrame, id_column: str, side: Column) -> DataFrame:
-            placed = texts.withColumn("node", F.col(id_column))
-            placed = join_skewed(placed, crowds, ["node"], "left", spread_by="key")
-            placed = join_skewed(placed, hub_crowds, ["key"], "left", spread_by="node")
-            sided = placed.withColumn("side", side).withColumn("key", F.xxhash64("key", "side"))
-            return sided.select(*texts.columns)
-
-        # Each key is split in two: texts offer inside or outside the hub's crowd.
-        inside = (F.col("component") == F.col("of_hub")).eqNullSafe(True)
-        sought = F.explode(F.when(inside, F.lit([False])).otherwise(F.lit([False, True])))
-        seeking = rekeyed(self._seeking, "text_id", sought)
-        offering = rekeyed(self._offering, "partner_text_id", inside)
-        return spokes.union(self._similar(seeking, offering))
+        links = materialize(self._similar(self._seeking, crowds.first_offers()))
+        return links.union(self._similar(*crowds.still_to_meet(links)))
 
     def _similar(self, seeking: DataFrame, offering: DataFrame) -> DataFrame:
         size, partner_size = F.col("size"), F.col("partner_size")

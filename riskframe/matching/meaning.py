@@ -1,25 +1,55 @@
 """Deduplicating reports that tell the same incident in different words."""
 
 from datetime import timedelta
-from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.arrays import dot
-from riskframe.learning.embeddings import Embedder, learn_embedder
-from riskframe.learning.vocabulary import common_from, common_words
+from riskframe.learning.embeddings import Embedder, embed_terms, learn_meanings
+from riskframe.matching import cosine, signatures
 from riskframe.matching.corpus import Corpus
-from riskframe.matching.cosine import cosine_pairs
+from riskframe.matching.crowds import Crowds
 from riskframe.operators.dedupe import best_with_count
 from riskframe.operators.pairs import paired_events, with_both_sides
+from riskframe.operators.skew import join_skewed
 from riskframe.schemas import EVENT_FIELDS
-from riskframe.storage.scratch import materialize
+from riskframe.storage.scratch import frees_scratch, materialize
+
+CROWDED_ABOVE = 30
 
 # Texts whose particulars agree this well are taken for retellings, to learn synonyms from.
 _RETOLD_FROM = 0.3
+# Rarity is judged as if the store had so many more occasions, since a small one says little on it.
+_UNSEEN_OCCASIONS = 1000
+
 
+def _occurrences(corpus: Corpus) -> DataFrame:
+    """Each text's terms, with the ``frequency`` and ``rarity`` of their use across occasions.
+
+    An occasion is one company in one period. However often an incident is reported, its words thus
+    stay as rare as they were.
+    """
+    block_hash, term = F.xxhash64("block").alias("block_hash"), F.explode("terms").alias("term")
+    listed = corpus.texts.select("text_id", block_hash, "period", term)
+    uses = listed.groupBy("term").agg(F.count_distinct("block_hash", "period").alias("frequency"))
+    counted = join_skewed(listed, uses, ["term"], spread_by="text_id")
+    occasions = corpus.texts.select("block", "period").distinct().count() + _UNSEEN_OCCASIONS
+    return materialize(counted.withColumn("rarity", 1 + F.ln(occasions / F.col("frequency"))))
+
+
+def _near_in_time(keys: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The seeking and offering texts, under keys that reach only to neighbouring periods."""
+    seeking, offering = signatures.both_roles(keys, threshold**2, "period")
+    period = F.col("period")
+    seeking = seeking.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    return (
+        seeking.withColumn("key", F.xxhash64("key", "period")),
+        offering.withColumn("key", F.xxhash64("key", "partner_period")),
+    )
 
+
+@frees_scratch
 def label_incidents(
     events: DataFrame,
     embed: Embedder | None = None,
@@ -29,39 +59,59 @@ def label_incidents(
 ) -> DataFrame:
     """The stored events, with a ``component`` that is equal for those that tell one incident.
 
-    Two texts about a company, in any category, tell the same incident if three things hold. They
-    were published at most ``max_gap`` apart. They name the same particulars: the TF-IDF cosine of
-    their uncommon words, such as places, people and figures, is at least ``min_particulars``. And
-    they mean the same: the cosine of their embeddings is at least ``min_meaning``.
+    Two reports about a company, in any category, tell the same incident if three things hold. They
+    were published at most ``max_gap`` apart, even if their texts are equal. They name the same
+    particulars: with words weighted by the cube of their rarity, which leaves mainly places, people
+    and figures, their cosine is at least ``min_particulars``. And they mean the same: the cosine of
+    their embeddings is at least ``min_meaning``. Every word counts in both.
 
     Meaning alone would merge two strikes at different depots. Particulars also give the join its
     keys, so only texts that have a candidate are embedded, which matters if ``embed`` is a large
     model. By default it is learned from the events.
     """
-    event_count = events.count()
-    common = common_from(event_count)
-    corpus = Corpus(events, F.lower("company_name"), differ_by=["category"])
-    dated = events.select(
-        "stored_id", F.unix_seconds(
-            "published_at"
-        ).alias("time"), F.col("description").alias("text")
-    )
-    pairs = cosine_pairs(corpus, event_count, min_particulars, max_frequency=common)
-    pairs = materialize(
-        with_both_sides(pairs, dated).where(
-            F.abs(F.col("left_time") - F.col("right_time")) <= max_gap.total_seconds()
-        )
+    time, gap = F.unix_seconds("published_at"), max_gap // timedelta(seconds=1)
+    corpus = Corpus(
+        events.withColumn("period", F.floor(time / (gap + 1))),
+        F.lower("company_name"),
+        differ_by=["period"],
+        measures={"from": F.min(time), "until": F.max(time)},
     )
+    occurrences, rarity = _occurrences(corpus), F.col("rarity")
+    vectors = cosine.vectors_of(occurrences.withColumn("weight", rarity**3))
+    dated = materialize(vectors.join(corpus.texts.select("text_id", "period"), "text_id"))
+    seeking, offering = _near_in_time(cosine.keys_of(dated, min_particulars), min_particulars)
+
+    def with_same_particulars(seeking: DataFrame, offering: DataFrame) -> DataFrame:
+        plausible = F.col("reach") * F.col("partner_reach") >= min_particulars**2
+        pairs = signatures.candidates(seeking, offering, plausible)
+        times = with_both_sides(pairs, corpus.texts.select("text_id", "from", "until"))
+        apart = F.expr("greatest(left_from - right_until, right_from - left_until)")
+        close = times.where(apart <= gap).select(*pairs.columns)
+        return materialize(cosine.similar(close, vectors, min_particulars))
 
+    crowds = Crowds(seeking, offering, CROWDED_ABOVE)
+    pairs = with_same_particulars(seeking, crowds.first_offers())
     if embed is None:
-        frequencies = common_words(events, common // 3)
-        weights = {word: log((event_count + 1) / count) for word, count in frequencies.items()}
-        embed = learn_embedder(pairs.where(F.col("similarity") >= _RETOLD_FROM), weights)
-    embedded = materialize(
-        paired_events(dated, pairs).select("stored_id", embed(F.col("text")).alias("vector"))
-    )
-    same = with_both_sides(pairs, embedded).where(dot("left_vector", "right_vector") >= min_meaning)
-    return corpus.chained_by(same)
+        retold = pairs.where(F.col("similarity") >= _RETOLD_FROM)
+        meanings = learn_meanings(with_both_sides(retold, corpus.texts.select("text_id", "terms")))
+
+    def with_same_meaning(pairs: DataFrame) -> DataFrame:
+        if embed is None:
+            # A word of a single occasion says which incident is meant rather than what happened.
+            weight = rarity * F.col("frequency") / (F.col("frequency") + 2)
+            terms = occurrences.withColumns({"stored_id": F.col("text_id"), "weight": weight})
+            embedded = embed_terms(paired_events(terms, pairs), meanings)
+        else:
+            vector = embed(F.col("description")).alias("vector")
+            embedded = paired_events(events, pairs).select("stored_id", vector)
+        compared = with_both_sides(pairs, materialize(embedded))
+        same = compared.where(dot("left_vector", "right_vector") >= min_meaning)
+        return materialize(same.select(*pairs.columns))
+
+    links = with_same_meaning(pairs)
+    if crowds.exist():
+        links = links.union(with_same_meaning(with_same_particulars(*crowds.still_to_meet(links))))
+    return corpus.chained_by(links).drop("period")
 
 
 def deduplicate_by_meaning(events: DataFrame, embed: Embedder | None = None) -> DataFrame:

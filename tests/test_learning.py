@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import utc_date
-from riskframe.learning.embeddings import learn_embedder
+from riskframe.functions.text import words
+from riskframe.learning.embeddings import embed_terms, learn_meanings
 from riskframe.learning.from_words import estimate_severities, suggest_categories
 from riskframe.learning.logistic import fit_logistic
 from riskframe.learning.same_incident import score_pairs
 from riskframe.learning.severe_events import forecast_severe_events
 from riskframe.learning.topics import tag_topics
+from riskframe.learning.vocabulary import common_words, each_word
 from riskframe.queries import inputs, learning, matching
 from riskframe.queries.sql import statement
 from riskframe.rules import CATEGORIES
 from riskframe.sources.tables import read_table
-from tests.building import AS_OF, evaluate, frame, raw_records, stored_events, table
+from tests.building import AS_OF, frame, raw_records, stored_events, table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -168,6 +170,18 @@ def test_topics_recover_planted_themes_within_a_category():
         assert label.split()[0] in event["description"].split(",")[0] and fit > 0.9
 
 
+def planted_themes(themes, size):
+    texts = (" ".join(f"t{theme}w{n}" for n in range(size)) for theme in range(themes))
+    return stored_events(*({"description": text} for text in texts for _ in range(10)))
+
+
+@pytest.mark.parametrize(("themes", "size"), [(160, 20), (40, 25)])
+def test_every_event_gets_a_theme_with_thousands_of_words_or_fewer_texts_than_topics(themes, size):
+    events = planted_themes(themes, size)
+    assert common_words(events).count() == themes * size
+    assert tag_topics(events).dropna().count() == themes * 10
+
+
 def test_topics_are_finer_than_categories_and_stay_within_them(spark, sample_tables):
     tagged = learning.description_topics(spark, sample_tables).dropna()
     categories = defaultdict(Counter)
@@ -182,11 +196,15 @@ def test_words_that_retellings_swap_get_close_vectors():
     retellings = frame(
         "left_text string, right_text string", ({"left_text": a, "right_text": b} for a, b in swaps)
     )
-    embed = learn_embedder(retellings, dict.fromkeys(["strike", "walkout", "fire", "blaze"], 1.0))
-    vectors = evaluate(embed, ["A strike!", "walkout", "blaze", "unheard of"])
-    assert np.dot(vectors["A strike!"], vectors["walkout"]) > 0.9
-    assert np.dot(vectors["A strike!"], vectors["blaze"]) < 0.3
-    assert not any(vectors["unheard of"])
+    hashed = (F.transform(words(text), lambda x: F.xxhash64(x)) for text in retellings.columns)
+    meanings = learn_meanings(retellings.select(*hashed).toDF("left_terms", "right_terms"))
+    texts = ["A strike!", "a walkout", "blaze", "unheard of", "of unheard"]
+    terms = each_word(stored_events(*({"description": text} for text in texts)))
+    terms = terms.withColumns({"term": F.xxhash64("word"), "weight": F.lit(1.0)})
+    strike, walkout, blaze, *unknown = (row[1] for row in rows_of(embed_terms(terms, meanings)))
+    assert np.dot(strike, walkout) > 0.9
+    assert np.dot(strike, blaze) < 0.3 and np.dot(strike, unknown[0]) < 0.3
+    assert np.dot(*unknown) == pytest.approx(1)
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.matching import descriptions, jaccard, signatures
+from riskframe.matching import cosine, descriptions, jaccard, signatures
 from riskframe.matching.components import connected_components
 from riskframe.matching.corpus import Corpus, company_and_category
 from riskframe.matching.meaning import deduplicate_by_meaning, label_incidents
@@ -142,10 +142,32 @@ def assert_nearest_are_found(events):
         assert similarity == pytest.approx(close[stored_id][nearest_id], abs=1e-9)
 
 
-def test_nearest_events_among_retellings(retold_events):
+@pytest.fixture
+def candidate_counts(monkeypatch):
+    """How many candidate pairs each join has listed."""
+    counts, candidates = [], signatures.candidates
+
+    def counting(*arguments):
+        counts.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(signatures, "candidates", counting)
+    return counts
+
+
+def test_nearest_events_among_retellings(retold_events, monkeypatch):
+    monkeypatch.setattr(cosine, "FIRST_TRIES", 2)
     assert_nearest_are_found(retold_events)
 
 
+@pytest.mark.parametrize("detail", ["notice {n}", "gate g{gate} of yard y{yard}"])
+def test_a_crowd_of_near_copies_finds_its_nearest_from_few_candidates(detail, candidate_counts):
+    notice = "the plant is shut for repairs until the end of next week, as all staff were told at "
+    texts = (notice + detail.format(n=n, gate=n // 5, yard=n % 400) for n in range(2_000))
+    nearest = descriptions.nearest_events(stored_events(*({"description": t} for t in texts)), 0.2)
+    assert nearest.count() == 2_000 and sum(candidate_counts) < 30 * 2_000
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
 def test_nearest_events_in_tables(spark, request, tables):
@@ -232,6 +254,38 @@ def test_incidents_agree_with_the_analysts_verdicts(spark, sample_tables):
     assert found / (found + outcomes[False, True]) > 0.8
 
 
+def test_any_number_of_rewordings_are_one_incident_without_listing_their_pairs(candidate_counts):
+    random = Random(0)
+    choices = [
+        ("A strike", "A walkout", "A stoppage"),
+        ("halted", "stopped", "delayed"),
+        ("4417 parcels at the Vorlan depot, says Kesmir Oduth",),
+        ("today", "this morning", "overnight"),
+    ]
+    rewordings = [
+        {
+            "company_name": f"Carrier {count}",
+            "description": " ".join(map(random.choice, choices)) + f" (wire {count}x{n})",
+            "published_at": days_ago(random.randrange(6)),
+        }
+        for count in (7, 100, 3_000)
+        for n in range(count)
+    ]
+    kept = deduplicate_by_meaning(stored_events(*rewordings))
+    assert rows_of(kept, "report_count") == [(7,), (100,), (3_000,)]
+    assert sum(candidate_counts) < 30 * len(rewordings)
+
+
+def test_the_same_text_a_year_apart_is_another_incident():
+    events = stored_events(
+        {"description": "A strike halted the Vorlan depot", "published_at": days_ago(365)},
+        {"description": "A strike halted the Vorlan depot"},
+        {"description": "A strike halted the Vorlan depot", "published_at": days_ago(7)},
+        {"description": "A walkout halted the Vorlan depot"},
+    )
+    assert rows_of(deduplicate_by_meaning(events), "stored_id", "report_count") == [(1, 1), (2, 3)]
+
+
 def test_reports_merge_only_with_the_same_particulars_meaning_company_and_time():
     def embed(text):
         is_stoppage = text.rlike("strike|walkout")
