@@ -1,5 +1,7 @@
 """Standard spellings for company names, categories, countries and sources."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,12 +55,16 @@ def is_category_alias(category: Column) -> Column:
     return _category_text(category).isin(*_CATEGORY_OF_ALIAS)
 
 
-def clean_category(category: Column) -> Column:
+def clean_category(category: Column, more_aliases: Mapping[str, str] | None = None) -> Column:
     """The canonical category, or null if there is none.
 
     A value that is no known spelling takes the first one that it contains or is part of.
+    ``more_aliases`` gives the categories of further lower-case spellings, which come last.
     """
-    aliases = _literal_map(_CATEGORY_OF_ALIAS)
+    spellings = _CATEGORY_OF_ALIAS | dict(more_aliases or {})
+    if unknown := set(spellings.values()).difference(rules.CATEGORIES):
+        raise ValueError(f"aliases name unknown categories: {sorted(unknown)}")
+    aliases = _literal_map(spellings)
 
     def resolve(text: Column) -> Column:
         partial = F.map_filter(aliases, lambda key, _: text.contains(key) | key.contains(text))

@@ -5,6 +5,7 @@ more than the rules allow (``'4d'`` is a double), and report a failure by a slow
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def _parse_as_utc(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"(?i)^{shape}\z"), time)
 
 
-def parse_published_at(text: Column | str) -> Column:
-    """The time written in any of the accepted forms.
+def parse_published_at(text: Column | str, more_formats: Sequence[str] = ()) -> Column:
+    """The time written in any of the accepted forms, or else in one of ``more_formats``.
 
     The written clock time counts as UTC: an offset is accepted but not applied, so an event
     keeps the calendar date on which its sender published it.
@@ -68,10 +69,8 @@ def parse_published_at(text: Column | str) -> Column:
     offset_dropped = F.regexp_replace(
         squish(text), rf"(:\d\d?){_OFFSET_HOURS}:?{_OFFSET_MINUTES}\z", "$1Z"
     )
-    return let(
-        offset_dropped,
-        lambda time: F.coalesce(*(_parse_as_utc(time, form) for form in rules.TIME_FORMATS)),
-    )
+    forms = (*rules.TIME_FORMATS, *more_formats)
+    return let(offset_dropped, lambda x: F.coalesce(*(_parse_as_utc(x, form) for form in forms)))
 
 
 def parse_date_bound(text: Column) -> Column:

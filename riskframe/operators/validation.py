@@ -3,6 +3,8 @@
 Columns other than the nine event fields, such as ``record_id``, pass through unchanged.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +29,24 @@ def fails(field: str) -> Column:
     return F.col("parsed")[field].isNull()
 
 
-def check_records(raw: DataFrame) -> DataFrame:
+def check_records(
+    raw: DataFrame,
+    more_aliases: Mapping[str, str] | None = None,
+    more_time_formats: Sequence[str] = (),
+) -> DataFrame:
     """Add ``parsed``, the values that pass their checks, and the first ``failed_check``.
 
-    If the records have a ``channel``, it stands in for a missing source.
+    If the records have a ``channel``, it stands in for a missing source. Category spellings and
+    Spark time patterns beyond those in :mod:`riskframe.rules` can be added.
     """
     if "channel" in raw.columns:
         raw = raw.withColumn("source", cleaning.source_or_channel(raw.source, raw.channel))
     parsed = F.struct(
         F.when(~is_blank("company_name"), F.col("company_name")).alias("company_name"),
-        cleaning.clean_category(F.col("category")).alias("category"),
+        cleaning.clean_category(F.col("category"), more_aliases).alias("category"),
         parsing.parse_severity("severity").alias("severity"),
         parsing.parse_confidence("confidence").alias("confidence"),
-        parsing.parse_published_at("published_at").alias("published_at"),
+        parsing.parse_published_at("published_at", more_time_formats).alias("published_at"),
     )
     failures = (F.when(fails(field), check) for check, field in CHECKED_FIELDS.items())
     checked = raw.withColumn("parsed", parsed).withColumn("parsed", pinned(F.col("parsed")))
@@ -84,13 +91,18 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def split_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_records(
+    raw: DataFrame,
+    more_aliases: Mapping[str, str] | None = None,
+    more_time_formats: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """The valid events and the rejects, from one pass over the records.
 
     The checked records are landed in a scratch table, with a partition for each of the two.
     """
     passes = F.col("failed_check").isNull().alias("passes")
-    landed = materialize(check_records(raw).select("*", passes), partition_by="passes")
+    checked = check_records(raw, more_aliases, more_time_formats)
+    landed = materialize(checked.select("*", passes), partition_by="passes")
     valid, rejected = landed.where("passes"), landed.where("NOT passes")
     return valid_events(valid.drop("passes")), rejected_records(rejected.drop("passes"))
 

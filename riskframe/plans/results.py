@@ -145,6 +145,10 @@ class Results:
         self._write(name, partial(files.write, report, file_format="json"))
         return files.read(self.spark, self.path(name), "json", report.schema)
 
+    def report(self, name: str, schema: str) -> DataFrame:
+        """A saved report."""
+        return self._read(name, "json", schema)
+
     def write_progress(self, progress: Mapping[str, object]) -> None:
         """Record how far the run has come."""
         path = filesystem.join(self._folder, _PROGRESS)

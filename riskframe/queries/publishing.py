@@ -1,5 +1,6 @@
 """Jobs that publish scores and profiles, and keep them up to date."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.search import SEARCH_KEYS
 from riskframe.plans.ageing import AgeingScores
+from riskframe.plans.corrections import readmit_rejects, withdraw_delivery
 from riskframe.plans.event_store import LOAD_VERSION, EventStore
 from riskframe.plans.history import RatingHistory
 from riskframe.plans.ingest import IngestInputs, collect_and_clean, run_ingest
@@ -15,11 +17,15 @@ from riskframe.plans.profile_store import profile_table, refresh_profiles
 from riskframe.plans.publish import publish_clean, publish_profiles, publish_scores
 from riskframe.plans.results import Results
 from riskframe.queries import inputs
-from riskframe.rules import DEFAULT_AS_OF
-from riskframe.schemas import PROFILE_FIELDS
+from riskframe.rules import CSV_CHANNEL, DEFAULT_AS_OF
+from riskframe.schemas import ARRIVAL, PROFILE_FIELDS
 from riskframe.session import run_together
 from riskframe.storage import filesystem
 
+# Spellings and forms of time that are frequent among the rejects.
+ADDED_ALIASES = {"supplychain": "supply_chain", "sécurité": "cybersecurity"}
+ADDED_TIME_FORMATS = ("yyyy-M-d'T'H:m:s", "M/d/yyyy")
+
 
 def ingest_full_refresh(
     spark: SparkSession,
@@ -122,6 +128,34 @@ def restart_from_saved_results(
     )
 
 
+def revalidate_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    aliases: Mapping[str, str] = ADDED_ALIASES,
+    time_formats: Sequence[str] = ADDED_TIME_FORMATS,
+) -> DataFrame:
+    """Clean the landed records, check the rejects again under wider rules, and report on each."""
+    results = Results(spark, inputs.output_folder(spark, output))
+    publish_clean(inputs.raw(spark, data_dir), results)
+    return readmit_rejects(results, aliases, time_formats)
+
+
+def withdraw_faulty_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    channel: str = CSV_CHANNEL,
+    first_day: date = date(2026, 7, 18),
+    last_day: date = date(2026, 7, 20),
+) -> DataFrame:
+    """Publish the landed records, take some days' delivery back out, and report its events."""
+    results, raw = Results(spark, inputs.output_folder(spark, output)), inputs.raw(spark, data_dir)
+    publish_clean(raw, results)
+    publish_scores(results.clean_events(ARRIVAL), results, DEFAULT_AS_OF)
+    return withdraw_delivery(results, raw, channel, first_day, last_day)
+
+
 def merge_new_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the landed records into a store of the stored events, and return the store."""
     store = EventStore(spark, inputs.output_folder(spark, output))

@@ -1,17 +1,4 @@
-SELECT * EXCLUDE (channel, received_at, clean, failed_check), CASE failed_check
-    WHEN 'company' THEN 'Company name is required and cannot be blank'
-    WHEN 'category' THEN coalesce(
-        'Unknown category variant: ''' || nullif(category, '') || '''',
-        'Category is missing or invalid type')
-    WHEN 'severity' THEN coalesce(
-        'Invalid severity value: ''' || severity || '''',
-        'Severity is missing')
-    WHEN 'confidence' THEN coalesce(
-        'Invalid confidence value: ''' || confidence || '''',
-        'Confidence is missing')
-    WHEN 'date' THEN coalesce(
-        'Unsupported date format: ''' || nullif(published_at, '') || '''',
-        'Missing or invalid date type')
-END AS rejection_reason
+SELECT * EXCLUDE (channel, received_at, clean, failed_check),
+    ${parts/rejection_reason} AS rejection_reason
 FROM (${parts/landed_checked})
 WHERE failed_check IS NOT NULL
