@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import bpe, language_model, line_rules, quality, repeats, simhash, toxicity
+from riskframe.llm.blocks import store
 from riskframe.llm.bpe_ranks import Vocabulary
 from riskframe.llm.documents import whole_text
 from riskframe.llm.mixing import Level, Mixture, mix_sources
@@ -102,12 +103,14 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = corpus_vocabulary(tokenizer_dir)
-    return bpe.encode(_documents(spark, data_dir), vocabulary).select(
+    digests = bpe.encode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.arrow_udf(_ids_digest, "string")("ids").alias("ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+    # Encoder and decoder are two Python processes in each task, so they need small batches.
+    return store(digests)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
