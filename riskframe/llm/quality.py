@@ -34,7 +34,7 @@ FEATURES = (
     "share of other punctuation",
     "share of symbols",
     "share of short words",
-    "share of word triples that the text repeats",
+    "share of word triples that the line repeats",
     "logarithm of the length",
     "logarithm of the mean word length",
     "starts with a capital",
@@ -82,7 +82,8 @@ def _read_lines(texts: pa.Array, kind_of: np.ndarray) -> _Lines:
 
     marks = [np.add.reduceat(kinds == kind, starts, dtype=np.int32) for kind in _KINDS[1:]]
     low_bytes, salt = codes.astype(np.uint8), arrays.mix(text.view(np.uint64))
-    triples = arrays.hash_spans(low_bytes, word_starts, word_ends) + np.repeat(salt, words)
+    triples = arrays.hash_spans(low_bytes, word_starts, word_ends)
+    triples += arrays.owners(word_bounds).view(np.uint64)
     for _ in range(2):
         before = np.roll(triples, 1)
         before[first_words] = 0
