@@ -3,13 +3,16 @@
 A Spark row for every token or suffix of a corpus would take ten times the corpus's size on disk.
 Operators at that grain shuffle one row for each sender and receiver instead. In task code such a
 row is a *block*: a dict of its non-null columns, in which binary columns appear as arrays.
+
+With very many receivers, a sender would have next to nothing for each. Its blocks then pass through
+relays, which merge those of many senders, so that blocks stay large at any size of corpus.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, groupby, pairwise
-from math import ceil
+from math import ceil, log
 from operator import itemgetter
 from typing import Any
 
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.llm.arrays import opens_group
+from riskframe.llm.arrays import mix, opens_group
 from riskframe.session import settings
 from riskframe.storage.scratch import materialize
 
@@ -30,6 +33,8 @@ Output = Iterable[Block | pa.RecordBatch]
 
 # The bound on the list of crowded keys that every task receives: 8 MB.
 MAX_CROWDED_KEYS = 2**20
+# The most blocks that rows are dealt to in one shuffle.
+MAX_FAN_OUT = 2**10
 
 _BATCH_BYTES = 4 * 2**20
 _PROBES_PER_SHARD = 512
@@ -139,7 +144,7 @@ def taken(arrays: Block, rows: np.ndarray | slice) -> Block:
     return {name: array[rows] for name, array in arrays.items()}
 
 
-def deal(shards: np.ndarray, arrays: Block) -> Iterator[Block]:
+def _deal(shards: np.ndarray, arrays: Block) -> Iterator[Block]:
     """One block for each ``shard`` that rows are meant for, with these rows in their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
@@ -149,9 +154,10 @@ def deal(shards: np.ndarray, arrays: Block) -> Iterator[Block]:
 
 @dataclass(frozen=True)
 class Placement:
-    """How many shards hashed keys are dealt to, and which keys would crowd a single one."""
+    """How many shards hashed keys are dealt to, in how many ``hops``, and the crowded keys."""
 
     shards: int
+    hops: int
     crowded: np.ndarray
 
     def home(self, keys: np.ndarray) -> np.ndarray:
@@ -162,6 +168,33 @@ class Placement:
         """Which keys are so frequent that their rows must be spread by something else."""
         return np.isin(keys, self.crowded)
 
+    def send(self, sender: int, to: np.ndarray, arrays: Block) -> Iterator[Block]:
+        """Start rows on their way ``to`` their shards. The blocks need a binary column ``to``."""
+        return self._hop(1, int(mix(np.array([sender], np.uint64))[0]), to, arrays)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Pass sent blocks through the relays, if any, until their ``shard`` is the receiver."""
+        for hop in range(2, self.hops + 1):
+            sent = reduce_blocks([sent], "shard", partial(self._relay, hop), sent.schema.toDDL())
+        return sent.drop("to")
+
+    def _hop(self, hop: int, lane: int, to: np.ndarray, arrays: Block) -> Iterator[Block]:
+        """Each hop trades one digit of the sender's lane for one of the receiver's hash."""
+        if hop == self.hops:
+            return _deal(to, arrays)
+        base = ceil(self.shards ** (1 / self.hops))
+        lanes = base ** (self.hops - hop)
+        relays = mix(to.astype(np.uint64)) % base**hop * lanes + lane % lanes
+        return _deal(relays, arrays | {"to": to})
+
+    def _relay(self, hop: int, relay: int, group: Iterator[Block]) -> Output:
+        for names, same_columns in groupby(sorted(group, key=list), list):
+            parts = list(same_columns)
+            to = joined(parts, "to")
+            carried = (name for name in names if name not in ("shard", "to"))
+            arrays = {name: joined(parts, name).reshape(len(to), -1) for name in carried}
+            yield from self._hop(hop, relay, to, arrays)
+
 
 def _probe_step(per_shard: int) -> int:
     return max(1, per_shard // _PROBES_PER_SHARD)
@@ -183,4 +216,5 @@ def plan_placement(probed: DataFrame, per_shard: int, crowded_share: float) -> P
     heavy = keys.groupBy("key").count().where(F.col("count") >= crowded_share * capacity)
     crowded = heavy.orderBy(F.desc("count"), "key").limit(MAX_CROWDED_KEYS).toArrow()["key"]
     cores = probed.sparkSession.sparkContext.defaultParallelism
-    return Placement(max(cores, ceil(keys.count() / capacity)), crowded.to_numpy().view(np.uint64))
+    shards = max(2, cores, ceil(keys.count() / capacity))
+    return Placement(shards, ceil(log(shards, MAX_FAN_OUT)), crowded.to_numpy().view(np.uint64))

@@ -1,20 +1,19 @@
 """Scoring documents with a hierarchical Pitman-Yor bigram model of the whole corpus.
 
 The model is never in one place. Texts are reduced once to *chunks* of word numbers. A chunk's
-distinct word pairs go to the *shard* of their context, or of their second word where the context is
-crowded. In a Gibbs sweep every shard reseats its dishes, given the totals of the sweep before. The
-home shard of each word then adds up the new totals and reseats that word in the root. At the end
-the shards send the pairs' probabilities, averaged over the kept sweeps, back to the chunks.
+distinct word pairs go to the *shard* of their context; if that is crowded, to that of their second
+word; and if both are, to one of their own. In a Gibbs sweep every shard reseats its dishes, given
+the totals of the sweep before. The home shard of each word then adds up the new totals and reseats
+that word in the root. At the end the shards send the pairs' probabilities, averaged over the kept
+sweeps, back to the chunks.
 
 Words are told apart by 64-bit hashes. Only four totals for each sweep, and the bounded list of
 crowded contexts, leave the executors.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, fields
 from functools import partial
-from itertools import pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,6 @@ from riskframe.llm.blocks import (
     Block,
     Output,
     Placement,
-    deal,
     joined,
     map_blocks,
     plan_placement,
@@ -61,16 +59,14 @@ def _columns(plain: str, *packed: str) -> str:
 _CHUNKS = _columns(
     "doc_ids array<long>, probes array<long>", "trains", "lengths", "words", "tokens"
 )
-_PAIRS = _columns("shard long, sender long", "contexts", "followers", "customers")
+_LETTER = "shard long, to binary, senders binary"
+_PAIRS = _columns(_LETTER, "contexts", "followers", "customers")
 _SEATED = ("words", "contexts", "followers", "customers")
-_DISHES = _columns("shard long", *_SEATED, "chunks", "asked", "steps")
-_SEATING = _columns("shard long, sender long", "tables", "kept_tables", "words", *_WORD_SUMS)
-_TOTALS = _columns(
-    "shard long, sender long, sweep int, "
-    "root struct<tokens long, words long, customers long, tables long>",
-    *_WORD_TOTALS,
-)
-_ANSWERS = _columns("chunk long, sender long", "log_probabilities", "occurrences")
+_DISHES = _columns("shard long", *_SEATED, "chunks", "steps")
+_SEATING = _columns(_LETTER, "tables", "kept_tables", "words", *_WORD_SUMS)
+_ROOT = "root struct<tokens long, words long, customers long, tables long>"
+_TOTALS = _columns(f"{_LETTER}, {_ROOT}", *_WORD_TOTALS)
+_ANSWERS = _columns(_LETTER, "log_probabilities", "occurrences")
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -81,21 +77,27 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(groups, values, size).astype(np.int64)
 
 
+def _signed(placement: Placement, sender: int, to: np.ndarray, rows: Block) -> Output:
+    return placement.send(sender, to, rows | {"senders": np.full(len(to), sender)})
+
+
 def _sort_out(group: Iterator[Block]) -> tuple[Block, list[Block]]:
-    """A group's own stored columns, and the blocks that others sent it, in the senders' order."""
-    own, received = {}, []
+    """A group's own stored columns, and the blocks that others sent it."""
+    own, letters = {}, []
     for block in group:
-        if "sender" in block:
-            received.append(block)
+        if "senders" in block:
+            letters.append(block)
         else:
             own |= block
-    return own, sorted(received, key=itemgetter("sender"))
+    return own, letters
 
 
-def _replies(askers: np.ndarray, asked: np.ndarray, answers: Block) -> Iterator[tuple[int, Block]]:
-    """Cut answers that lie in the order of the questions into one block for each who asked."""
-    for asker, (start, end) in zip(askers, pairwise(arrays.bounds_of(asked))):
-        yield int(asker), taken(answers, slice(start, end))
+def _opened(letters: Iterable[Block]) -> Block:
+    """All received rows, by sender and then as sent. Answers thus line up with their questions."""
+    letters = list(letters)
+    order = np.argsort(joined(letters, "senders"), kind="stable")
+    names = letters[0].keys() - {"shard", "sweep"}
+    return {name: joined(letters, name)[order] for name in names}
 
 
 def _tokenise(batch: pa.RecordBatch) -> Block:
@@ -144,22 +146,23 @@ def _pairs(chunk: Block, placement: Placement) -> tuple[np.ndarray, Block, np.nd
     tokens = rank[chunk["tokens"]]
     codes, of_token = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
     contexts, followers = codes >> 32, codes & (2**32 - 1)
-    placed_by = np.where(placement.is_crowded(words)[contexts], followers, contexts)
-    hashes = {"contexts": words[contexts], "followers": words[followers]}
-    return placement.home(words)[placed_by], hashes, of_token
+    crowded, first, second = placement.is_crowded(words), words[contexts], words[followers]
+    elsewhere = np.where(crowded[followers], first * arrays.GOLDEN + second, second)
+    shards = placement.home(np.where(crowded[contexts], elsewhere, first))
+    return shards, {"contexts": first, "followers": second}, of_token
 
 
 def _send_pairs(chunk: Block, placement: Placement) -> Output:
     shards, pairs, of_token = _pairs(chunk, placement)
     seated = of_token[np.repeat(chunk["trains"], chunk["lengths"])]
     pairs["customers"] = np.bincount(seated, minlength=len(shards)).astype(np.int32)
-    return (block | {"sender": chunk["chunk"]} for block in deal(shards, pairs))
+    return _signed(placement, chunk["shard"], shards, pairs)
 
 
 def _lay_dishes(shard: int, group: Iterator[Block]) -> Output:
     """Add up the chunks' pairs, and note which dishes each chunk will need the probability of."""
-    _, received = _sort_out(group)
-    ends = np.concatenate([joined(received, "contexts"), joined(received, "followers")])
+    received = _opened(group)
+    ends = np.concatenate([received["contexts"], received["followers"]])
     words, numbers = np.unique(ends, return_inverse=True)
     contexts, followers = np.split(numbers, 2)
     codes, dishes = np.unique(contexts << 32 | followers, return_inverse=True)
@@ -168,9 +171,8 @@ def _lay_dishes(shard: int, group: Iterator[Block]) -> Output:
         "words": words,
         "contexts": (codes >> 32).astype(np.int32),
         "followers": codes.astype(np.int32),
-        "customers": _sums(dishes, joined(received, "customers"), len(codes)),
-        "chunks": np.array([block["sender"] for block in received]),
-        "asked": np.array([len(block["customers"]) for block in received]),
+        "customers": _sums(dishes, received["customers"], len(codes)),
+        "chunks": received["senders"],
         "steps": np.diff(dishes, prepend=0).astype(np.int32),
     }
 
@@ -199,10 +201,9 @@ def _reseat_contexts(
     sweep: int,
 ) -> Output:
     """Reseat a shard's dishes, and tell each word's home its sums. Sweep 0 gives each one table."""
-    own, received = _sort_out(group)
+    own, letters = _sort_out(group)
     if sweep:
-        totals = {name: joined(received, name) for name in _WORD_TOTALS}
-        tables = _draw_seating(own, totals, root, model, sweep)
+        tables = _draw_seating(own, _opened(letters), root, model, sweep)
     else:
         tables = np.minimum(own["customers"], 1)
     kept = {"kept_tables": own.get("kept_tables", 0) + tables} if sweep > model.burn_in else {}
@@ -215,20 +216,25 @@ def _reseat_contexts(
         "context_tables": _sums(own["contexts"], tables, len(words)),
         "root_customers": _sums(own["followers"], tables, len(words)),
     }
-    yield from (block | {"sender": shard} for block in deal(placement.home(words), sums))
+    yield from _signed(placement, shard, placement.home(words), sums)
 
 
 def _reseat_root(
-    home: int, group: Iterator[Block], root: Root, model: PitmanYor, sweep: int
+    home: int,
+    group: Iterator[Block],
+    placement: Placement,
+    root: Root,
+    model: PitmanYor,
+    sweep: int,
 ) -> Output:
     """Total the sums of the words that are at home here, reseat them in the root, and reply."""
 
     def opening(dishes: np.ndarray, count: np.ndarray) -> np.ndarray:
         return model.root_opening(root, count - 1)
 
-    _, received = _sort_out(group)
-    words, numbers = np.unique(joined(received, "words"), return_inverse=True)
-    totals = {name: _sums(numbers, joined(received, name), len(words)) for name in _WORD_SUMS}
+    received = _opened(group)
+    words, numbers = np.unique(received["words"], return_inverse=True)
+    totals = {name: _sums(numbers, received[name], len(words)) for name in _WORD_SUMS}
     customers = totals["root_customers"]
     tables = known = np.minimum(customers, 1)
     if sweep:
@@ -238,35 +244,35 @@ def _reseat_root(
     yield {"root": asdict(share)}
 
     answers = taken(totals | {"root_tables": tables}, numbers)
-    askers, asked = zip(*((block["sender"], len(block["words"])) for block in received))
-    for shard, reply in _replies(askers, asked, answers):
-        yield reply | {"shard": shard, "sender": home, "sweep": sweep}
+    yield from _signed(placement, home, received["senders"], answers)
 
 
 def _predict(
-    shard: int, group: Iterator[Block], roots: Mapping[int, Root], model: PitmanYor
+    shard: int,
+    group: Iterator[Block],
+    placement: Placement,
+    roots: Mapping[int, Root],
+    model: PitmanYor,
 ) -> Output:
     """Average each dish's predictive probability over the kept sweeps, and answer the chunks."""
-    own, received = _sort_out(group)
+    own, letters = _sort_out(group)
     contexts, followers = own["contexts"], own["followers"]
     weight = len(roots) * own["customers"] - model.discount * own["kept_tables"]
     for sweep, root in roots.items():
-        of_sweep = [block for block in received if block["sweep"] == sweep]
-        totals = {name: joined(of_sweep, name) for name in _WORD_TOTALS}
+        totals = _opened(letter for letter in letters if letter["sweep"] == sweep)
         in_root = model.root_probability(root, totals["root_customers"], totals["root_tables"])
         to_root = model.strength + model.discount * totals["context_tables"]
         weight += to_root[contexts] * in_root[followers]
     occurrences = totals["occurrences"][contexts]
     logs = np.log10(weight / len(roots) / (model.strength + occurrences)).astype(np.float32)
     answers = {"log_probabilities": logs, "occurrences": occurrences}
-    answers = taken(answers, own["steps"].cumsum())
-    for chunk, reply in _replies(own["chunks"], own["asked"], answers):
-        yield reply | {"chunk": chunk, "sender": shard}
+    return _signed(placement, shard, own["chunks"], taken(answers, own["steps"].cumsum()))
 
 
 def _add_up(_: int, group: Iterator[Block], placement: Placement, root: Root) -> Output:
     """Sum the answers by document. Its contexts are its tokens in another order."""
-    chunk, received = _sort_out(group)
+    chunk, letters = _sort_out(group)
+    received = _opened(letters)
     shards, _, of_token = _pairs(chunk, placement)
     answer_of_pair = np.empty(len(shards), np.int64)
     answer_of_pair[np.argsort(shards, kind="stable")] = np.arange(len(shards))
@@ -275,7 +281,7 @@ def _add_up(_: int, group: Iterator[Block], placement: Placement, root: Root) ->
     def by_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[answer], starts, dtype=float)
 
-    counts = joined(received, "occurrences")
+    counts = received["occurrences"]
     smoothed = (counts + BASE_SMOOTHING) / (root.tokens + BASE_SMOOTHING * (root.words + 1))
     yield pa.record_batch(
         {
@@ -285,17 +291,17 @@ def _add_up(_: int, group: Iterator[Block], placement: Placement, root: Root) ->
             "n_known": by_document(counts > 0),
             "train_tokens": np.full(len(starts), root.tokens),
             "base_score": by_document(np.log10(smoothed)),
-            "score": by_document(joined(received, "log_probabilities")),
+            "score": by_document(received["log_probabilities"]),
         }
     )
 
 
-def _sent(frame: DataFrame) -> DataFrame:
-    return frame.where("sender is not null").drop("root")
+def _delivered(step: DataFrame, placement: Placement) -> DataFrame:
+    return placement.deliver(step.where("senders is not null").drop("root"))
 
 
 def _kept(seating: DataFrame) -> DataFrame:
-    return seating.where("sender is null").select("shard", "tables", "kept_tables")
+    return seating.where("senders is null").select("shard", "tables", "kept_tables")
 
 
 def _sample_and_predict(
@@ -306,26 +312,26 @@ def _sample_and_predict(
     Each sweep is saved, so a lost executor costs only tasks of the current one.
     """
     root, state, spent = Root(), [], []
-    roots, samples = {}, []
+    roots, samples = {}, {}
     for sweep in range(1 + model.burn_in + model.samples):
-        now = {"root": root, "model": model, "sweep": sweep}
-        reseat = partial(_reseat_contexts, placement=placement, **now)
-        seated = [dishes.select("shard", *_SEATED), *state]
-        seating = store(reduce_blocks(seated, "shard", reseat, _SEATING))
+        now = {"placement": placement, "root": root, "model": model, "sweep": sweep}
+        inputs = [dishes.select("shard", *_SEATED), *state]
+        seating = store(reduce_blocks(inputs, "shard", partial(_reseat_contexts, **now), _SEATING))
         release(*spent)
-        reseat = partial(_reseat_root, **now)
-        totals = store(reduce_blocks([_sent(seating)], "shard", reseat, _TOTALS))
+        inputs = [_delivered(seating, placement)]
+        totals = store(reduce_blocks(inputs, "shard", partial(_reseat_root, **now), _TOTALS))
         sums = totals.agg(*(F.sum(f"root.{total.name}") for total in fields(Root))).first()
         root = Root(*(value or 0 for value in sums))
-        state, spent = [_kept(seating), _sent(totals)], [seating, totals]
+        state, spent = [_kept(seating), _delivered(totals, placement)], [seating, totals]
         if sweep > model.burn_in:
-            roots[sweep] = root
-            samples.append(spent.pop())
+            roots[sweep], samples[sweep] = root, spent.pop()
 
-    inputs = [dishes.drop("words"), _kept(seating).drop("tables"), *map(_sent, samples)]
-    predict = partial(_predict, roots=roots, model=model)
+    inputs = [dishes.drop("words"), _kept(seating).drop("tables")]
+    for sweep, totals in samples.items():
+        inputs.append(_delivered(totals, placement).withColumn("sweep", F.lit(sweep)))
+    predict = partial(_predict, placement=placement, roots=roots, model=model)
     answers = store(reduce_blocks(inputs, "shard", predict, _ANSWERS))
-    release(seating, *samples)
+    release(seating, *samples.values())
     return answers, root
 
 
@@ -351,16 +357,16 @@ def score_documents(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), F.coalesce(train, F.lit(False)))
     cut = partial(_cut_chunks, per_shard=tokens_per_shard)
     chunks = to_blocks(texts.toDF("doc_id", "text", "train"), cut, _CHUNKS)
-    chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = store(chunks.withColumn("shard", F.monotonically_increasing_id()))
     placement = plan_placement(chunks, tokens_per_shard, _CROWDED_SHARE)
 
     send = partial(_send_pairs, placement=placement)
-    pairs = map_blocks(chunks.drop("doc_ids", "probes"), send, _PAIRS)
+    pairs = placement.deliver(map_blocks(chunks.drop("doc_ids", "probes"), send, _PAIRS))
     dishes = store(reduce_blocks([pairs], "shard", _lay_dishes, _DISHES))
     answers, root = _sample_and_predict(dishes, placement, model)
     release(dishes)
 
     add_up = partial(_add_up, placement=placement, root=root)
-    scores = store(reduce_blocks([chunks.drop("probes"), answers], "chunk", add_up, _SCORES))
+    scores = store(reduce_blocks([chunks.drop("probes"), answers], "shard", add_up, _SCORES))
     release(chunks, answers)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -15,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from riskframe.llm.blocks import (
     Block,
     Output,
     Placement,
-    deal,
     joined,
     plan_placement,
     probes,
@@ -43,7 +43,7 @@ RUNS_PER_BUCKET = 2**17
 
 _CROWDED_SHARE = 1 / 2
 _LAST_RANK = 2**63 - 1
-_BLOCKS = "shard long, " + ", ".join(f"{name} binary" for name in dict.fromkeys(RUNS + MARKS))
+_BLOCKS = "shard long, " + ", ".join(f"{name} binary" for name in sorted({"to", *RUNS, *MARKS}))
 _MARKS = "rank long, variant long, start int, count int, distance int"
 _CUT = "spans array<struct<start int, end int>>, kept binary"
 
@@ -83,9 +83,13 @@ def _first_pass(
     batches: Iterator[pa.RecordBatch], windows: Windows, placement: Placement, per_bucket: int
 ) -> Output:
     """Deal runs to buckets by their anchor; a crowded anchor's windows go by all their bytes."""
+    task = TaskContext.get().partitionId()
+
+    def send(keys: np.ndarray, rows: Block) -> Output:
+        return placement.send(task, placement.home(keys), rows)
 
     def forward(marks: Block) -> Output:
-        return deal(placement.home(arrays.mix(marks["rank"].view(np.uint64))), marks)
+        return placement.send(task, np.full(len(marks["rank"]), task % placement.shards), marks)
 
     for runs in _in_lots(_runs(batches, windows), 3 * per_bucket):
         goes_on, marks = set_copies_aside(runs)
@@ -93,12 +97,12 @@ def _first_pass(
         keys = windows.anchor_keys(runs)
         is_crowded = placement.is_crowded(keys)
         crowded, ordinary = taken(runs, goes_on & is_crowded), goes_on & ~is_crowded
-        yield from deal(placement.home(keys[ordinary]), taken(runs, ordinary))
+        yield from send(keys[ordinary], taken(runs, ordinary))
         for rows in arrays.slices(crowded["count"], 3 * per_bucket):
             single, keys = windows.split(taken(crowded, rows))
             goes_on, marks = set_copies_aside(single)
             yield from forward(marks)
-            yield from deal(placement.home(keys[goes_on]), taken(single, goes_on))
+            yield from send(keys[goes_on], taken(single, goes_on))
 
 
 def _further_passes(_: int, group: Iterator[Block], windows: Windows, per_bucket: int) -> Output:
@@ -183,7 +187,10 @@ def _with_cut(
     probed = store(to_blocks(texts, partial(_probe, **sizes), "probes array<long>"))
     placement = plan_placement(probed, per_bucket, _CROWDED_SHARE)
     release(probed)
-    dealt = to_blocks(texts, partial(_first_pass, placement=placement, **sizes), _BLOCKS)
+    # Which copies a task settles itself depends on their order, and a retry must settle the same.
+    ordered = texts.sortWithinPartitions("rank", "variant")
+    first_pass = partial(_first_pass, placement=placement, **sizes)
+    dealt = placement.deliver(to_blocks(ordered, first_pass, _BLOCKS))
     marks = store(reduce_blocks([dealt], "shard", partial(_further_passes, **sizes), _MARKS))
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "count", "distance")))

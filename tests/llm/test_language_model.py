@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.llm import blocks
 from riskframe.llm.language_model import score_documents
 from riskframe.llm.seating import EXACT_CUSTOMERS, PitmanYor, draw_tables, log_stirling
 from tests.comparing import assert_same_rows, dicts_of, rows_of
@@ -98,7 +99,7 @@ def test_scores_are_those_of_some_seating_of_the_training_pairs(spark):
     assert any(found == pytest.approx(candidate, abs=1e-6) for candidate in possible)
 
 
-def test_held_out_text_is_predicted_better_than_by_unigrams_under_any_sharding(spark):
+def test_held_out_text_is_predicted_better_than_by_unigrams_under_any_sharding(spark, monkeypatch):
     random = Random(0)
     phrases = [prose(random, 4) for _ in range(60)]
     texts = [" ".join(random.choices(phrases, k=20)) for _ in range(120)]
@@ -109,6 +110,8 @@ def test_held_out_text_is_predicted_better_than_by_unigrams_under_any_sharding(s
     *held_out, shuffled = dicts_of(scored.where("held_out"))
     assert all(row["score"] > row["base_score"] for row in held_out)
     assert shuffled["perplexity"] > 1.5 * held_out[-1]["perplexity"]
+
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 4)
     in_small_shards = score_documents(docs.repartition(3), train, model, tokens_per_shard=700)
     assert_same_rows(rows_of(in_small_shards), rows_of(scored))
 

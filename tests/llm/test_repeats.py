@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskframe.llm import blocks
 from riskframe.llm.repeats import find_repeats, remove_repeats
 from riskframe.llm.suffixes import equal_groups
 from tests.comparing import rows_of
@@ -59,8 +60,9 @@ def assert_agrees(found, rows, length):
     ("length", "runs_per_bucket"), [(50, 2**17), (50, 40), (21, 100), (12, 2_000), (3, 2_000)]
 )
 def test_patchwork_texts_with_a_crowded_passage_agree_with_brute_force(
-    spark, length, runs_per_bucket
+    spark, monkeypatch, length, runs_per_bucket
 ):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 20)
     random = Random(length)
     patches = [prose(random, random.randint(1, 25)) for _ in range(30)] + ["ab" * 45, "\x00" * 70]
     patches += [patches[0] + "é" * 20] * 15
