@@ -367,6 +367,7 @@ def score_documents(
     release(dishes)
 
     add_up = partial(_add_up, placement=placement, root=root)
-    scores = store(reduce_blocks([chunks.drop("probes"), answers], "shard", add_up, _SCORES))
+    inputs = [chunks.drop("probes"), placement.deliver(answers)]
+    scores = store(reduce_blocks(inputs, "shard", add_up, _SCORES))
     release(chunks, answers)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
