@@ -55,19 +55,36 @@ def opens_group(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
-def is_repeated(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes occur more than once, judged without the low bits that an index takes up.
+def _sort_roughly(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of unsigned values by all but the low bits that an index takes up, and those tops.
 
-    Sorting hashes and indexes as one number is several times faster than an ``argsort``.
+    Sorting values and indexes as one number is several times faster than an ``argsort``.
     """
-    bits = len(hashes).bit_length()
-    keys = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-    later = np.flatnonzero(~opens_group(keys >> bits))
+    bits = len(values).bit_length()
+    keys = np.sort(values >> bits << bits | np.arange(len(values), dtype=np.uint64))
+    return (keys & (2**bits - 1)).view(np.int64), keys >> bits
+
+
+def is_repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur more than once; very rarely, one that does not."""
+    order, tops = _sort_roughly(hashes)
+    later = np.flatnonzero(~opens_group(tops))
     repeated = np.zeros(len(hashes), bool)
-    repeated[keys[np.concatenate([later - 1, later])] & (2**bits - 1)] = True
+    repeated[order[np.concatenate([later - 1, later])]] = True
     return repeated
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones of non-negative 64-bit values, and each one's number among them."""
+    spare_bits = 64 - int(values.max(initial=1)).bit_length()
+    order, _ = _sort_roughly(values.view(np.uint64) << spare_bits)
+    exact = np.argsort(nearly_sorted := values[order], kind="stable")
+    opens = opens_group(in_order := nearly_sorted[exact])
+    numbers = np.empty(len(values), np.int64)
+    numbers[order[exact]] = np.cumsum(opens) - 1
+    return in_order[opens], numbers
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into stretches whose sizes add up to about ``limit``; rows are never split."""
     starts = np.flatnonzero(opens_group(bounds_of(sizes)[:-1] // limit))

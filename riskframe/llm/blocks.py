@@ -50,23 +50,29 @@ _LARGE_ROWS = {
 }
 
 
-def _in_planes(dtype: np.dtype) -> bool:
-    """Whether values compress better byte by byte; hashes can only be matched whole."""
-    return dtype.kind != "u"
-
-
 def _pack(array: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    raw = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize)
-    raw = raw.T if _in_planes(array.dtype) else raw
-    return array.dtype.char.encode() + compressor.compress(raw.tobytes())
+    """The type, the number of byte planes, and the compressed bytes.
+
+    Numbers compress best as all first bytes, then all second ones, and so on while any is not zero.
+    Texts and hashes, which are unsigned, stay as they are, since they can only be matched whole.
+    """
+    raw, planes = np.ascontiguousarray(array).view(np.uint8).ravel(), 0
+    if array.dtype.kind != "u":
+        used = int(array.view(f"u{array.itemsize}").max(initial=1))
+        planes = ceil(used.bit_length() / 8)
+        raw = np.concatenate([raw[plane :: array.itemsize] for plane in range(planes)])
+    return bytes([ord(array.dtype.char), planes]) + compressor.compress(raw)
 
 
 def _unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    dtype = np.dtype(chr(packed[0]))
-    raw = np.frombuffer(decompressor.decompress(memoryview(packed)[1:]), np.uint8)
-    if _in_planes(dtype):
-        raw = np.stack(raw.reshape(dtype.itemsize, -1), axis=1).ravel()
-    return raw.view(dtype)
+    dtype, planes = np.dtype(chr(packed[0])), packed[1]
+    raw = np.frombuffer(decompressor.decompress(memoryview(packed)[2:]), np.uint8)
+    if not planes:
+        return raw.view(dtype)
+    array = np.zeros(len(raw) // planes, dtype)
+    for plane, values in enumerate(raw.reshape(planes, len(array))):
+        array.view(np.uint8)[plane :: dtype.itemsize] = values
+    return array
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -129,7 +135,7 @@ def reduce_blocks(
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Materialize a step in the shared folder, and free the disk that its shuffles took."""
+    """Materialize a step with small Arrow batches, and free the disk that its shuffles took."""
     with settings(frame.sparkSession, _STEP_SETTINGS):
         return materialize(frame, _LARGE_ROWS)
 

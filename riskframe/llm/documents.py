@@ -18,7 +18,9 @@ def words(text: Column | str = "text") -> Column:
 
 def document_key(*more: Column) -> Column:
     """What tells documents apart even if ids are null or reused; only repeated rows share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text(), *more).alias("content"))
+    # In the type that it has once saved, so that joins need no cast and keep the partitioning.
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *more))
+    return key.cast("struct<doc_id long, content long>")
 
 
 def free_name(frame: DataFrame, name: str) -> str:

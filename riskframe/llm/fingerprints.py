@@ -19,6 +19,8 @@ SAMPLES = 64
 # Hexadecimal digits kept of each sample. Different bids agree in all four once in 65,536 times.
 DIGITS = 4
 
+# So many samples are the columns of one aggregation, which keeps its generated code small.
+_BAND = 8
 # The lowest bid times the total weight is exponentially distributed, and exceeds this twice in a
 # billion samples. Bids that are sure to be higher are not worked out.
 _HOPELESS = 20.0
@@ -47,20 +49,20 @@ def _uniforms(bits: Column) -> list[Column]:
     return [(half + 0.5) * 2.0**-32 for half in halves]
 
 
-def _bid(term: Column, weight: Column, sample: Column) -> tuple[Column, Column]:
-    """A term's bid in one sample, and a lower bound on it that needs no logarithm.
+def _bid(bits: Column, weight: Column, limit: Column) -> Column:
+    """A term's bid by its random bits, or null where a bound without logarithms exceeds ``limit``.
 
     The logarithm of the weight is rounded up to a random grid, and the bid is a Gamma(2, 1) variate
     over the rounded weight. The grid's points next to zero lie ``-ln(up)`` above and ``-ln(down)``
     below it, which makes its step another Gamma(2, 1) variate and its offset uniform.
     """
-    bits = F.xxhash64(term, sample)
     (up, down), (first, second) = _uniforms(bits), _uniforms(F.xxhash64(bits))
     step, gamma = -F.ln(up * down), -F.ln(first * second)
     in_first_cell = F.when((weight >= down) & (weight * up < 1), up)
     further_steps = F.floor(F.ln(weight * up) / step) + 1
     bid = gamma * in_first_cell.otherwise(up * F.exp(-step * further_steps))
-    return bid, (1 - first * second) * in_first_cell.otherwise(up * down / weight)
+    at_least = (1 - first * second) * in_first_cell.otherwise(up * down / weight)
+    return F.when(at_least < limit, bid)
 
 
 def fingerprint_terms(
@@ -72,26 +74,32 @@ def fingerprint_terms(
     Rows that share their keys give one result, for the largest weight of each term among them.
     Only each row's lowest bids are shuffled, and nothing if the rows are partitioned by a key.
     """
+    if samples <= 0 or samples % _BAND:
+        raise ValueError(f"the number of samples must be a positive multiple of {_BAND}")
     names = [f"key_{number}" for number in range(len(keys))]
-    total = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + term["weight"])
-    bid, at_least = _bid(F.col("term"), F.coalesce("weight", F.lit(1.0)), F.col("sample"))
-    lowest = (
+    total = F.aggregate("terms.weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
+
+    # A bid is a function of the term and its grid cell, so the lowest stands for both.
+    def digits(place: int) -> Column:
+        bits = F.xxhash64(F.col("seed").bitwiseXOR(F.col("band") + place))
+        lowest = F.min(_bid(bits, F.col("weight"), F.col("limit")))
+        return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(lowest), 64 - 4 * DIGITS)), DIGITS, "0")
+
+    in_order = F.sort_array(F.collect_list(F.struct("band", "digits")))["digits"]
+    return (
         rows.select(*keys, terms)
         .toDF(*names, "terms")
         .withColumn("limit", _HOPELESS / F.when(F.size("terms") > 0, total).otherwise(1.0))
         .select(*names, "limit", F.inline_outer("terms"))
-        .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .where(at_least < F.col("limit"))
-        .groupBy(*names, "sample")
-        .agg(F.min(bid).alias("bid"))
+        .withColumns({"seed": F.xxhash64("term"), "weight": F.coalesce("weight", F.lit(1.0))})
+        .withColumn("band", F.explode(F.lit(list(range(0, samples, _BAND)))))
+        .groupBy(*names, "band")
+        .agg(F.concat(*map(digits, range(_BAND))).alias("digits"))
+        .groupBy(*names)
+        .agg(F.lower(F.array_join(in_order, "")))
+        .toDF(*keys, "fingerprint")
     )
 
-    # A bid is a function of the term and its grid cell, so it stands for both.
-    digits = F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64("bid"), 64 - 4 * DIGITS)), DIGITS, "0")
-    in_order = F.sort_array(F.collect_list(F.struct("sample", digits.alias("digits"))))
-    gathered = lowest.groupBy(*names).agg(F.lower(F.array_join(in_order["digits"], "")))
-    return gathered.toDF(*keys, "fingerprint")
-
 
 def fingerprint_documents(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES

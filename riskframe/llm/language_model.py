@@ -115,8 +115,8 @@ def _tokenise(batch: pa.RecordBatch) -> Block:
 def _chunk(parts: list[Block], per_shard: int) -> Block:
     """Number the words by falling frequency, under which the tokens compress best."""
     hashes = joined(parts, "hashes")
-    words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    by_frequency = np.argsort(-counts, kind="stable")
+    words, tokens = arrays.distinct(hashes)
+    by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
     return {
         "doc_ids": [doc_id for part in parts for doc_id in part["doc_ids"]],
         "probes": probes(hashes, per_shard),
@@ -142,10 +142,10 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch], per_shard: int) -> Output:
 
 def _pairs(chunk: Block, placement: Placement) -> tuple[np.ndarray, Block, np.ndarray]:
     """The shards and word hashes of a chunk's distinct pairs, and the pair of each token."""
-    words, rank = np.unique(chunk["words"], return_inverse=True)
+    words, rank = arrays.distinct(chunk["words"])
     tokens = rank[chunk["tokens"]]
-    codes, of_token = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
-    contexts, followers = codes >> 32, codes & (2**32 - 1)
+    codes, of_token = arrays.distinct(np.roll(tokens, 1) * len(words) + tokens)
+    contexts, followers = np.divmod(codes, len(words))
     crowded, first, second = placement.is_crowded(words), words[contexts], words[followers]
     elsewhere = np.where(crowded[followers], first * arrays.GOLDEN + second, second)
     shards = placement.home(np.where(crowded[contexts], elsewhere, first))
@@ -163,14 +163,15 @@ def _lay_dishes(shard: int, group: Iterator[Block]) -> Output:
     """Add up the chunks' pairs, and note which dishes each chunk will need the probability of."""
     received = _opened(group)
     ends = np.concatenate([received["contexts"], received["followers"]])
-    words, numbers = np.unique(ends, return_inverse=True)
+    words, numbers = arrays.distinct(ends)
     contexts, followers = np.split(numbers, 2)
-    codes, dishes = np.unique(contexts << 32 | followers, return_inverse=True)
+    codes, dishes = arrays.distinct(contexts * len(words) + followers)
+    contexts, followers = np.divmod(codes, len(words))
     yield {
         "shard": shard,
         "words": words,
-        "contexts": (codes >> 32).astype(np.int32),
-        "followers": codes.astype(np.int32),
+        "contexts": contexts,
+        "followers": followers,
         "customers": _sums(dishes, received["customers"], len(codes)),
         "chunks": received["senders"],
         "steps": np.diff(dishes, prepend=0).astype(np.int32),
@@ -233,7 +234,7 @@ def _reseat_root(
         return model.root_opening(root, count - 1)
 
     received = _opened(group)
-    words, numbers = np.unique(received["words"], return_inverse=True)
+    words, numbers = arrays.distinct(received["words"])
     totals = {name: _sums(numbers, received[name], len(words)) for name in _WORD_SUMS}
     customers = totals["root_customers"]
     tables = known = np.minimum(customers, 1)
@@ -326,12 +327,14 @@ def _sample_and_predict(
         if sweep > model.burn_in:
             roots[sweep], samples[sweep] = root, spent.pop()
 
-    inputs = [dishes.drop("words"), _kept(seating).drop("tables")]
+    kept = store(_kept(seating).drop("tables"))
+    release(seating)
+    inputs = [dishes.drop("words"), kept]
     for sweep, totals in samples.items():
         inputs.append(_delivered(totals, placement).withColumn("sweep", F.lit(sweep)))
     predict = partial(_predict, placement=placement, roots=roots, model=model)
     answers = store(reduce_blocks(inputs, "shard", predict, _ANSWERS))
-    release(seating, *samples.values())
+    release(kept, *samples.values())
     return answers, root
 
 

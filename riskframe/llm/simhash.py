@@ -88,4 +88,4 @@ def drop_near_duplicates(
     rest = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
     keyed = docs.withColumns({key: document_key(), draw: F.xxhash64(rest.cast("string"))})
     once = first_rows(keyed, [key], [draw], 1, rank)
-    return once.join(firsts.select(F.col("first").alias(key)), key, "semi").drop(key, draw, rank)
+    return once.join(firsts.select(F.col("first").alias(key)), key).drop(key, draw, rank)
