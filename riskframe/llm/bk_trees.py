@@ -1,8 +1,8 @@
 """Linking 64-bit fingerprints within a Hamming radius, through a forest of BK-trees.
 
 In a BK-tree each child hangs under its distance to the parent (Burkhard and Keller, 1973). By the
-triangle inequality, a query at distance d from a node can only match below the edges d - r to d +
-r.
+triangle inequality, a query at distance d from a node can only match below those edges that are
+within the radius of d.
 
 One tree of everything would have to be searched by everything. So the bits are cut into blocks:
 fingerprints within the radius differ in at most that many blocks and agree in the others. For each

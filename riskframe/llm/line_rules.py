@@ -67,8 +67,7 @@ def text_measures(text: Column | str = "text") -> Column:
     """A struct of counts for a whole text; all are zero for a null one.
 
     It has ``n_words``, the ``word_chars`` in them, ``n_symbols``, the ``n_dup_lines`` that have a
-    word and equal an earlier line, and the ``n_repeat_words`` in eight-word windows that occur
-    twice.
+    word and equal an earlier line, and the ``n_repeat_words`` in eight-word windows that recur.
     """
     lines = F.filter(F.split(whole_text(text), "\n"), lambda line: line.rlike(WORD))
 

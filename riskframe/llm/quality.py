@@ -186,8 +186,7 @@ def fit_quality(
 
     At most ``max_documents`` distinct texts of ``max_lines`` lines in all are used. Lines inherit
     their document's label, and the documents are spliced into one chain in random order, so that
-    the seams show the field what a change of quality looks like. Without examples, every line gets
-    0.5.
+    the seams show the field what a change of quality looks like. Without examples, lines get 0.5.
     """
     kind_of = np.array([_kind(chr(code)) for code in range(arrays.CODE_POINTS)], np.uint8)
     describe = text_function(partial(_flat_features, kind_of=kind_of), "array<double>")
@@ -224,8 +223,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A line has its ``start`` and ``end`` in characters from 0, and the probability that it is
     ``good``. Every row is scored on its own, whatever its length and without a shuffle. A null,
-    empty or blank text has no lines and scores 0. Columns that already have these names are
-    replaced.
+    empty or blank text has no lines and scores 0. Columns with these names are replaced.
     """
     judged = text_function(model.judge, _RESULT)(whole_text())
     return docs.withColumns({"score": judged["score"], "lines": judged["lines"]})

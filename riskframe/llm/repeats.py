@@ -159,8 +159,7 @@ def _cut(texts: pa.Array, marks: pa.Array, length: int, whole_characters: bool)
 def _with_key(docs: DataFrame, key: str) -> DataFrame:
     """Add a struct of the document's ``rank`` and a ``variant`` that tells texts of one id apart.
 
-    The variant travels with every run, so it is zero, and takes no space, wherever the id is
-    unique.
+    The variant travels with every run, so it is zero, and takes no space, for a unique id.
     """
     rank, reused = free_name(docs, "rank"), free_name(docs, "reused")
     ranked = docs.withColumn(rank, F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)))
@@ -206,8 +205,7 @@ def find_repeats(
     """Add the ``spans`` of each text that repeat earlier documents, and the bytes ``kept``.
 
     A byte of the UTF-8 text is in a span if a window of ``length`` bytes covers it that also occurs
-    in a document with a smaller id. Spans are maximal, with a ``start`` and ``end`` in bytes from
-    0.
+    in a document with a smaller id. Spans are maximal; ``start`` and ``end`` count bytes from 0.
 
     Null, empty and short texts have no spans, and a null text keeps no bytes. Repeats within a
     document or between rows of one id do not count, so repeated rows get the same result. A null id
