@@ -23,41 +23,6 @@ BUCKET_BYTES = 256 * 2**20
 REWRITE_SHARE = 0.5
 
 
-class AppendTable:
-    """A table to which batches of rows are added, each exactly once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-
-    def folder(self, version: int) -> str:
-        """Where a version's files are."""
-        return filesystem.join(self._path, str(version))
-
-    def versions(self) -> list[int]:
-        """The completely written versions, oldest first."""
-        markers = filesystem.join(self._path, "[0-9]*", files.SUCCESS_MARKER)
-        found = filesystem.matching(self._spark, markers)
-        return sorted(int(marker.split("/")[-2]) for marker in found)
-
-    def has(self, version: int) -> bool:
-        """Whether this version is completely written."""
-        return files.is_complete(self._spark, self.folder(version))
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add the rows as the given version, unless the table already has it."""
-        if not self.has(version):
-            files.write(rows, self.folder(version), "parquet")
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions; by default, of all."""
-        folders = [self.folder(v) for v in (self.versions() if versions is None else versions)]
-        if not folders:
-            return files.empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-
 class _Segment(NamedTuple):
     """The files that one step wrote to one partition."""
 
@@ -130,12 +95,12 @@ class _PartitionedTable:
             return files.empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, partition: Column | None) -> _Partitions:
-        """Write one new segment for each partition that has rows; without a column, only one."""
+    def _write(self, rows: DataFrame, partition: Column | int) -> _Partitions:
+        """Write one new segment for each partition that has rows, or for the one that is named."""
         folder = f"data/{uuid4().hex}"
         path = filesystem.join(self._path, folder)
-        if partition is None:
-            rows.write.parquet(filesystem.join(path, "_part=0"))
+        if isinstance(partition, int):
+            rows.write.parquet(filesystem.join(path, f"_part={partition}"))
         else:
             dealt = rows.withColumn("_part", partition).hint("rebalance", "_part")
             dealt.write.parquet(path, partitionBy="_part")
@@ -145,7 +110,7 @@ class _PartitionedTable:
             written[part] = [_Segment(f"{folder}/_part={part}", size)]
         return written
 
-    def _partition(self, buckets: int) -> Column | None:
+    def _partition(self, buckets: int) -> Column | int:
         raise NotImplementedError
 
     def _folded(self, partitions: _Partitions, from_oldest: bool) -> DataFrame:
@@ -170,6 +135,43 @@ class _PartitionedTable:
         return _State(version, state.buckets, state.partitions | touched, _all_of(added))
 
 
+class AppendTable(_PartitionedTable):
+    """A table to which batches of rows are added, each exactly once.
+
+    Batches go to the last bucket, where small ones are compacted. A bucket that has reached
+    ``bucket_bytes`` is never written again, so a batch costs the same however old the table is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        max_pending: int = 16,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
+        super().__init__(spark, path, schema, max_pending)
+        self._bucket_bytes = bucket_bytes
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add the rows, unless the table has already reached ``version``."""
+        if not self.has_reached(version):
+            state = self._state()
+            if _size(state.partitions.get(state.buckets - 1, [])) >= self._bucket_bytes:
+                state = state._replace(buckets=state.buckets + 1)
+            self._journal.append(self._with_rows(state, rows, version)._asdict())
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        return self._load(_all_of(self._state().partitions))
+
+    def _partition(self, buckets: int) -> int:
+        return buckets - 1
+
+    def _folded(self, partitions: _Partitions, from_oldest: bool) -> DataFrame:
+        return super()._folded(partitions, from_oldest).hint("rebalance")
+
+
 class PartitionedLog(_PartitionedTable):
     """A table to which batches of rows are added, filed by a whole-number column such as a day."""
 
@@ -249,8 +251,8 @@ class UpsertTable(_PartitionedTable):
             wanted &= {bucket for (bucket,) in buckets}
         return self._live(self._newest({bucket: state.partitions[bucket] for bucket in wanted}))
 
-    def _partition(self, buckets: int) -> Column | None:
-        return F.pmod(F.xxhash64(*self._key), buckets) if buckets > 1 else None
+    def _partition(self, buckets: int) -> Column | int:
+        return F.pmod(F.xxhash64(*self._key), buckets) if buckets > 1 else 0
 
     def _change(self, state: _State, rows: DataFrame, version: int, deleted: Column) -> None:
         marks = {"_deleted": deleted, "_version": F.lit(version).cast("long")}

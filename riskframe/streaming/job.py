@@ -70,7 +70,7 @@ def _stateful_sink(save: _BatchSink, is_saved: Callable[[int], bool]) -> _BatchS
 
 def append_to(table: AppendTable, stream: DataFrame) -> DataStreamWriter:
     """A sink that adds a stream's rows to a table, one version for each batch."""
-    return stream.writeStream.foreachBatch(_stateful_sink(table.append, table.has))
+    return stream.writeStream.foreachBatch(_stateful_sink(table.append, table.has_reached))
 
 
 def upsert_into(table: UpsertTable, aggregate: DataFrame) -> DataStreamWriter:

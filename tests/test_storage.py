@@ -57,6 +57,23 @@ def test_appending_a_version_again_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
+def test_small_batches_are_compacted_and_a_full_bucket_is_never_written_again(spark, tmp_path):
+    def reopened():
+        return AppendTable(spark, tmp_path, PAIR, max_pending=2, bucket_bytes=50_000)
+
+    large = spark.range(2_000).selectExpr("sha2(string(id), 256) AS key", "-1 AS value")
+    reopened().append(large, 0)
+    full_bucket = set(reopened().read().inputFiles())
+    for version in range(1, 6):
+        reopened().append(pairs(a=version), version)
+
+    saved = reopened().read()
+    assert rows_of(saved.where("key = 'a'")) == [("a", version) for version in range(1, 6)]
+    assert saved.count() == 2_005
+    assert full_bucket < set(saved.inputFiles())
+    assert len(saved.inputFiles()) == len(full_bucket) + 1
+
+
 @pytest.mark.parametrize("bucket_bytes", [2**20, 600], ids=["one bucket", "growing buckets"])
 def test_upserts_and_deletes_agree_with_a_dictionary_at_every_version(
     spark, tmp_path, bucket_bytes
