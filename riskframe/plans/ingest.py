@@ -15,6 +15,7 @@ from riskframe.plans.results import Results
 from riskframe.session import run_together
 from riskframe.sources.collect import COLLECTION_ORDER, collect_records
 from riskframe.sources.csv_files import csv_records, read_csv_records
+from riskframe.sources.deliveries import delivered_paths
 from riskframe.sources.feed_client import FeedClient
 from riskframe.sources.live_feed import fetch_responses
 from riskframe.sources.snapshots import read_snapshot_files
@@ -69,9 +70,10 @@ class IngestInputs:
             unanswered = pull.withColumn("page", F.lit(rules.HEALTH_CHECK_PAGE))
             no_responses = files.empty_frame(spark, schemas.TABLES["feed_responses"])
             responses = no_responses.unionByName(unanswered, allowMissingColumns=True)
-        backup = read_snapshot_files(spark, [backup_path] if backup_path else [])
-        if len(backup.inputFiles()) > 1:
+        backup_paths = delivered_paths(spark, [backup_path] if backup_path else [])
+        if backup_paths and len(spark.read.text(backup_paths).inputFiles()) > 1:
             raise ValueError(f"a pull has one backup file, but {backup_path} holds several")
+        backup = read_snapshot_files(spark, backup_paths)
         snapshots = backup.withColumn("pull_id", F.lit(0).cast("bigint"))
         return cls(responses, snapshots, read_csv_records(spark, csv_paths), client.max_attempts)
 

@@ -7,19 +7,43 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.json_text import parse_whole, quote_numbers
 from riskframe.functions.text import is_blank
+from riskframe.operators.skew import join_skewed
 from riskframe.schemas import RAW_EVENT
 from riskframe.sources.deliveries import delivered_paths, delivery_id
+from riskframe.sources.json_arrays import array_parts, with_count_before
 from riskframe.storage.files import empty_frame
-from riskframe.storage.scratch import materialize
+from riskframe.storage.scratch import frees_scratch, materialize
 
 
+def _elements() -> Column:
+    """The body's records without their fields; null if it is unreadable."""
+    return parse_whole("body", "array<struct<>>")
+
+
+@frees_scratch
 def read_snapshot_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Backup files as rows of ``pull_id`` and ``body``. A missing file gives no row."""
+    """Backup files as rows of ``pull_id`` and ``body``. A missing file gives no row.
+
+    A file of any size is read by as many tasks as scan it. Each record becomes a body of its own,
+    with the number of ``records_before`` it. An unreadable file gives one row with only its first
+    visible character, which is enough to tell what is wrong with it.
+    """
     present = delivered_paths(spark, paths)
     if not present:
-        return empty_frame(spark, "pull_id bigint, body string")
-    whole_files = spark.read.text(present, wholetext=True)
-    return whole_files.select(delivery_id("pull_id"), F.col("value").alias("body"))
+        return empty_frame(spark, "pull_id bigint, body string, records_before int")
+    parts = array_parts(spark, present, delivery_id("pull_id"))
+    parts = materialize(parts.withColumn("records", F.array_size(_elements())))
+    opener = F.min_by(F.regexp_substr("body", F.lit(r"\S")), F.struct("block", "serial"))
+    is_broken = F.bool_or(F.isnull("records")) | ~F.bool_or("is_tail")
+    by_file = parts.groupBy("file_id").agg(opener.alias("body"), is_broken.alias("is_broken"))
+    broken = materialize(by_file.where("is_broken").drop("is_broken"))
+    sound = join_skewed(parts, broken, ["file_id"], "left_anti", spread_by="serial")
+    return (
+        with_count_before(sound, "records_before", F.col("records"))
+        .select("file_id", "body", F.col("records_before").cast("int"))
+        .unionByName(broken.withColumn("records_before", F.lit(0)))
+        .withColumnRenamed("file_id", "pull_id")
+    )
 
 
 def _parsed() -> Column:
@@ -35,9 +59,11 @@ def _problem() -> Column:
 
 
 def _numbered(snapshots: DataFrame, records: Column | str) -> DataFrame:
-    return snapshots.select("pull_id", F.posexplode(records).alias("index", "record")).select(
-        "pull_id", (F.col("index") + 1).alias("record_no"), "record.*"
-    )
+    """A body that is only a part of its backup says how many ``records_before`` it has."""
+    before = F.col("records_before") if "records_before" in snapshots.columns else F.lit(0)
+    return snapshots.select(
+        "pull_id", before.alias("before"), F.posexplode(records).alias("index", "record")
+    ).select("pull_id", (F.col("before") + F.col("index") + 1).alias("record_no"), "record.*")
 
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:
@@ -50,8 +76,7 @@ def snapshot_records(snapshots: DataFrame) -> DataFrame:
 
 def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
     """The backups that :func:`snapshot_records` skips, each with its ``problem``."""
-    unreadable = parse_whole("body", "array<struct<>>").isNull()
-    return snapshots.where(unreadable).select("pull_id", _problem().alias("problem"))
+    return snapshots.where(_elements().isNull()).select("pull_id", _problem().alias("problem"))
 
 
 def split_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:

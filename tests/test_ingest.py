@@ -173,3 +173,13 @@ def test_the_command_line_catches_up_with_a_watched_folder(command, tmp_path):
         raw_records({"record_id": record_id}).write.mode("append").parquet(str(tmp_path / "inbox"))
         _, (event,) = command("watch", "events", tmp_path / "inbox", tmp_path / "job")
         assert (event["record_id"], event["reports"]) == (1, record_id)
+
+
+def test_a_feed_that_is_down_gives_the_records_of_its_one_backup_file(spark, tmp_path):
+    (tmp_path / "first.json").write_text('[{"event_id": "a"}, {"event_id": "b"}]')
+    records = IngestInputs.from_sources(spark, backup_path=str(tmp_path)).records()
+    assert rows_of(records, "batch_id", "record_no", "event_id") == [(0, 1, "a"), (0, 2, "b")]
+
+    (tmp_path / "second.json").write_text("[]")
+    with pytest.raises(ValueError, match="holds several"):
+        IngestInputs.from_sources(spark, backup_path=str(tmp_path))

@@ -1,6 +1,7 @@
 """Unpacking feed logs, backups and CSV files. The broken bodies are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 from random import Random
@@ -168,6 +169,34 @@ def test_files_give_the_same_numbered_records_however_tasks_share_them(
     assert on_disk == rows_of(csv_records(with_bodies("csv_files", *bodies)))
 
 
+def test_backup_files_that_many_tasks_share_read_like_archived_bodies(spark, tmp_path):
+    random = Random(3)
+    scraps = ['"', "\\", "}", "{", "]", "[", "},{", ",", "\n", "é", "x" * 9]
+
+    def record():
+        text = "".join(random.choices(scraps, k=6))
+        return {"extra": [{"deep": {text: []}}, {}], "description": text, "severity": 1.5}
+
+    sound = [json.dumps([record() for _ in range(25)], indent=indent) for indent in (None, 1)]
+    sound += ["[]", " [ {} ]\n", '[null,{"country":"é"},null,{},null]']
+    broken = [sound[0][:-1], sound[0][:-2], sound[1][:900], sound[0] + "}", " ", "{}", "null"]
+    broken += ["[{},]", "[{} {}]", "[{}][]", "[{} []", "[{},,{}]", '[{},{"a":NaN},{}]', "[{"]
+    (tmp_path / "pull_id=1").mkdir()
+    (tmp_path / "pull_id=1" / "backup.json.gz").write_bytes(gzip.compress(sound[0].encode()))
+    for pull_id, body in enumerate(sound + broken, 2):
+        write_delivery(tmp_path, f"pull_id={pull_id}", body)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
+    with settings(spark, small_tasks):
+        on_disk = spark.createDataFrame(read_snapshot_files(spark, [tmp_path]).toArrow())
+
+    archived = with_bodies("feed_snapshots", sound[0], *sound, *broken)
+    assert rows_of(snapshot_records(on_disk)) == rows_of(snapshot_records(archived))
+    problems = rows_of(unreadable_snapshots(on_disk))
+    assert problems == rows_of(unreadable_snapshots(archived))
+    assert len(problems) == len(broken)
+    assert max(len(body or "") for (body,) in rows_of(on_disk, "body")) < 300
+
+
 def test_each_file_has_its_own_header_and_its_own_id(spark, tmp_path):
     write_delivery(tmp_path, "monday", 'severity,extra,"event_id",Country\n4,x,a,UK')
     write_delivery(tmp_path, "tuesday", "\N{BYTE ORDER MARK}event_id,country,country\nb,UK,UAE")
