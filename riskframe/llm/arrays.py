@@ -61,7 +61,8 @@ def _sort_roughly(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Sorting values and indexes as one number is several times faster than an ``argsort``.
     """
     bits = len(values).bit_length()
-    keys = np.sort(values >> bits << bits | np.arange(len(values), dtype=np.uint64))
+    keys = values >> bits << bits | np.arange(len(values), dtype=np.uint64)
+    keys.sort()
     return (keys & (2**bits - 1)).view(np.int64), keys >> bits
 
 
@@ -77,11 +78,15 @@ def is_repeated(hashes: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct ones of non-negative 64-bit values, and each one's number among them."""
     spare_bits = 64 - int(values.max(initial=1)).bit_length()
-    order, _ = _sort_roughly(values.view(np.uint64) << spare_bits)
-    exact = np.argsort(nearly_sorted := values[order], kind="stable")
-    opens = opens_group(in_order := nearly_sorted[exact])
+    index_bits = len(values).bit_length()
+    order, tops = _sort_roughly(values.view(np.uint64) << min(spare_bits, index_bits))
+    in_order = tops.view(values.dtype) if spare_bits >= index_bits else values[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        exact = np.argsort(in_order, kind="stable")
+        order, in_order = order[exact], in_order[exact]
+    opens = opens_group(in_order)
     numbers = np.empty(len(values), np.int64)
-    numbers[order[exact]] = np.cumsum(opens) - 1
+    numbers[order] = np.cumsum(opens) - 1
     return in_order[opens], numbers
 
 

@@ -2,16 +2,19 @@
 
 The model is never in one place. Texts are reduced once to *chunks* of word numbers. A chunk's
 distinct word pairs go to the *shard* of their context; if that is crowded, to that of their second
-word; and if both are, to one of their own. In a Gibbs sweep every shard reseats its dishes, given
-the totals of the sweep before. The home shard of each word then adds up the new totals and reseats
-that word in the root. At the end the shards send the pairs' probabilities, averaged over the kept
-sweeps, back to the chunks.
+word; and if both are, to one of their own.
+
+Most pairs occur once, and a lone customer always sits at one table. What these dishes add to a
+word's totals is summed once, at the word's *home* shard, and only *shared* dishes take part in the
+Gibbs sweeps. In a sweep every shard reseats them, given the totals of the sweep before. Each home
+then adds up the new totals and reseats its words in the root. At the end the shards send the pairs'
+probabilities, averaged over the kept sweeps, back to the chunks.
 
 Words are told apart by 64-bit hashes. Only four totals for each sweep, and the bounded list of
 crowded contexts, leave the executors.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, fields
 from functools import partial
 
@@ -47,8 +50,8 @@ BASE_SMOOTHING = 0.5
 _END = np.uint64(0)
 _CROWDED_SHARE = 1 / 16
 
-# For each word: its customers and tables as a context, and its customers and tables in the root.
-_WORD_SUMS = ("occurrences", "context_tables", "root_customers")
+# For each word: its tables as a context, and its customers and tables in the root.
+_WORD_SUMS = ("context_tables", "root_customers")
 _WORD_TOTALS = (*_WORD_SUMS, "root_tables")
 
 
@@ -63,9 +66,14 @@ _LETTER = "shard long, to binary, senders binary"
 _PAIRS = _columns(_LETTER, "contexts", "followers", "customers")
 _SEATED = ("words", "contexts", "followers", "customers")
 _DISHES = _columns("shard long", *_SEATED, "chunks", "steps")
+_SHARED = _columns("shard long", *_SEATED)
+_SETTLED = ("words", "occurrences", *_WORD_SUMS)
+_WORDS = _columns(_LETTER, *_SETTLED)
+_VOCABULARY = _columns("shard long", *_SETTLED, "users", "steps")
 _SEATING = _columns(_LETTER, "tables", "kept_tables", "words", *_WORD_SUMS)
 _ROOT = "root struct<tokens long, words long, customers long, tables long>"
 _TOTALS = _columns(f"{_LETTER}, {_ROOT}", *_WORD_TOTALS)
+_SAMPLES = _columns(_LETTER, "occurrences", *_WORD_TOTALS)
 _ANSWERS = _columns(_LETTER, "log_probabilities", "occurrences")
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -96,8 +104,8 @@ def _opened(letters: Iterable[Block]) -> Block:
     """All received rows, by sender and then as sent. Answers thus line up with their questions."""
     letters = list(letters)
     order = np.argsort(joined(letters, "senders"), kind="stable")
-    names = letters[0].keys() - {"shard", "sweep"}
-    return {name: joined(letters, name)[order] for name in names}
+    names = letters[0].keys() - {"shard"}
+    return {name: joined(letters, name).reshape(len(order), -1)[order].ravel() for name in names}
 
 
 def _tokenise(batch: pa.RecordBatch) -> Block:
@@ -178,6 +186,48 @@ def _lay_dishes(shard: int, group: Iterator[Block]) -> Output:
     }
 
 
+def _table_sums(dishes: Block, tables: np.ndarray) -> Block:
+    """How many of the tables stand in each word's restaurant, and how many serve that word."""
+    sums = (_sums(dishes[end], tables, len(dishes["words"])) for end in ("contexts", "followers"))
+    return dict(zip(_WORD_SUMS, sums))
+
+
+def _send_words(dishes: Block, placement: Placement) -> Output:
+    """Tell each word's home the sums that no sweep changes."""
+    words, customers = dishes["words"], dishes["customers"]
+    settled = {"words": words, "occurrences": _sums(dishes["contexts"], customers, len(words))}
+    settled |= _table_sums(dishes, customers == 1)
+    return _signed(placement, dishes["shard"], placement.home(words), settled)
+
+
+def _list_words(home: int, group: Iterator[Block]) -> Output:
+    """Add up the settled sums, and note which words each shard will need the totals of."""
+    received = _opened(group)
+    words, numbers = arrays.distinct(received["words"])
+    yield {
+        "shard": home,
+        "words": words,
+        "users": received["senders"],
+        "steps": np.diff(numbers, prepend=0).astype(np.int32),
+    } | {name: _sums(numbers, received[name], len(words)) for name in ("occurrences", *_WORD_SUMS)}
+
+
+def _shared_dishes(dishes: Block) -> Output:
+    """A shard's dishes with several customers, if it has any, and only their words."""
+    shared = np.flatnonzero(dishes["customers"] > 1)
+    if len(shared):
+        ends = np.concatenate([dishes["contexts"][shared], dishes["followers"][shared]])
+        used, numbers = arrays.distinct(ends)
+        contexts, followers = np.split(numbers, 2)
+        yield {
+            "shard": dishes["shard"],
+            "words": dishes["words"][used],
+            "contexts": contexts,
+            "followers": followers,
+            "customers": dishes["customers"][shared],
+        }
+
+
 def _draw_seating(
     own: Block, totals: Block, root: Root, model: PitmanYor, sweep: int
 ) -> np.ndarray:
@@ -211,12 +261,7 @@ def _reseat_contexts(
     yield {"shard": shard, "tables": tables} | kept
 
     words = own["words"]
-    sums = {
-        "words": words,
-        "occurrences": _sums(own["contexts"], own["customers"], len(words)),
-        "context_tables": _sums(own["contexts"], tables, len(words)),
-        "root_customers": _sums(own["followers"], tables, len(words)),
-    }
+    sums = {"words": words} | _table_sums(own, tables)
     yield from _signed(placement, shard, placement.home(words), sums)
 
 
@@ -228,43 +273,60 @@ def _reseat_root(
     model: PitmanYor,
     sweep: int,
 ) -> Output:
-    """Total the sums of the words that are at home here, reseat them in the root, and reply."""
+    """Total the sums of the words that are at home here, reseat them in the root, and reply.
+
+    After the burn-in, the totals of all these words are also kept as a sample.
+    """
 
     def opening(dishes: np.ndarray, count: np.ndarray) -> np.ndarray:
         return model.root_opening(root, count - 1)
 
-    received = _opened(group)
-    words, numbers = arrays.distinct(received["words"])
-    totals = {name: _sums(numbers, received[name], len(words)) for name in _WORD_SUMS}
+    own, letters = _sort_out(group)
+    words, totals = own["words"], {name: own[name] for name in _WORD_SUMS}
+    if letters:
+        received = _opened(letters)
+        numbers = np.searchsorted(words, received["words"])
+        totals = {name: own[name] + _sums(numbers, received[name], len(words)) for name in totals}
     customers = totals["root_customers"]
     tables = known = np.minimum(customers, 1)
     if sweep:
         keys = arrays.mix(model.keys(words, sweep))
         tables = draw_tables(customers, known, opening, model.root_discount, keys)
-    share = Root(*(int(x.sum()) for x in (totals["occurrences"], known, customers, tables)))
-    yield {"root": asdict(share)}
+    totals["root_tables"] = tables
+    share = Root(*(int(x.sum()) for x in (own["occurrences"], known, customers, tables)))
+    yield {"shard": home, "root": asdict(share)} | (totals if sweep > model.burn_in else {})
+    if letters:
+        yield from _signed(placement, home, received["senders"], taken(totals, numbers))
+
 
-    answers = taken(totals | {"root_tables": tables}, numbers)
-    yield from _signed(placement, home, received["senders"], answers)
+def _send_samples(home: int, group: Iterator[Block], placement: Placement) -> Output:
+    """Tell the shards the totals of all their words, with a column for each kept sweep."""
+    own, *samples = sorted(group, key=lambda block: block.get("sweep", 0))
+    totals = {name: np.column_stack([sample[name] for sample in samples]) for name in _WORD_TOTALS}
+    totals["occurrences"] = own["occurrences"]
+    return _signed(placement, home, own["users"], taken(totals, own["steps"].cumsum()))
 
 
 def _predict(
     shard: int,
     group: Iterator[Block],
     placement: Placement,
-    roots: Mapping[int, Root],
+    roots: Sequence[Root],
     model: PitmanYor,
 ) -> Output:
     """Average each dish's predictive probability over the kept sweeps, and answer the chunks."""
     own, letters = _sort_out(group)
-    contexts, followers = own["contexts"], own["followers"]
-    weight = len(roots) * own["customers"] - model.discount * own["kept_tables"]
-    for sweep, root in roots.items():
-        totals = _opened(letter for letter in letters if letter["sweep"] == sweep)
+    received = _opened(letters)
+    contexts, followers, customers = own["contexts"], own["followers"], own["customers"]
+    tables = len(roots) * customers
+    tables[customers > 1] = own.get("kept_tables", 0)
+    weight = len(roots) * customers - model.discount * tables
+    for sample, root in enumerate(roots):
+        totals = {name: received[name][sample :: len(roots)] for name in _WORD_TOTALS}
         in_root = model.root_probability(root, totals["root_customers"], totals["root_tables"])
         to_root = model.strength + model.discount * totals["context_tables"]
         weight += to_root[contexts] * in_root[followers]
-    occurrences = totals["occurrences"][contexts]
+    occurrences = received["occurrences"][contexts]
     logs = np.log10(weight / len(roots) / (model.strength + occurrences)).astype(np.float32)
     answers = {"log_probabilities": logs, "occurrences": occurrences}
     return _signed(placement, shard, own["chunks"], taken(answers, own["steps"].cumsum()))
@@ -301,41 +363,57 @@ def _delivered(step: DataFrame, placement: Placement) -> DataFrame:
     return placement.deliver(step.where("senders is not null").drop("root"))
 
 
-def _kept(seating: DataFrame) -> DataFrame:
-    return seating.where("senders is null").select("shard", "tables", "kept_tables")
+def _kept(step: DataFrame, *names: str) -> DataFrame:
+    return step.where("senders is null").select("shard", *names)
 
 
-def _sample_and_predict(
-    dishes: DataFrame, placement: Placement, model: PitmanYor
-) -> tuple[DataFrame, Root]:
-    """Run the Gibbs sweeps, and return the answers for the chunks and the corpus's totals.
+def _run_sweeps(
+    shared: DataFrame, settled: DataFrame, placement: Placement, model: PitmanYor
+) -> tuple[DataFrame, list[DataFrame], list[Root]]:
+    """The last seating of the shared dishes, and the word totals and root of each kept sweep.
 
     Each sweep is saved, so a lost executor costs only tasks of the current one.
     """
     root, state, spent = Root(), [], []
-    roots, samples = {}, {}
+    samples, roots = [], []
     for sweep in range(1 + model.burn_in + model.samples):
         now = {"placement": placement, "root": root, "model": model, "sweep": sweep}
-        inputs = [dishes.select("shard", *_SEATED), *state]
+        inputs = [shared, *state]
         seating = store(reduce_blocks(inputs, "shard", partial(_reseat_contexts, **now), _SEATING))
         release(*spent)
-        inputs = [_delivered(seating, placement)]
+        inputs = [settled, _delivered(seating, placement)]
         totals = store(reduce_blocks(inputs, "shard", partial(_reseat_root, **now), _TOTALS))
         sums = totals.agg(*(F.sum(f"root.{total.name}") for total in fields(Root))).first()
         root = Root(*(value or 0 for value in sums))
-        state, spent = [_kept(seating), _delivered(totals, placement)], [seating, totals]
+        state = [_kept(seating, "tables", "kept_tables"), _delivered(totals, placement)]
+        spent = [seating, totals]
         if sweep > model.burn_in:
-            roots[sweep], samples[sweep] = root, spent.pop()
+            samples.append(spent.pop())
+            roots.append(root)
+    return seating, samples, roots
+
 
-    kept = store(_kept(seating).drop("tables"))
-    release(seating)
-    inputs = [dishes.drop("words"), kept]
-    for sweep, totals in samples.items():
-        inputs.append(_delivered(totals, placement).withColumn("sweep", F.lit(sweep)))
+def _sample_and_predict(
+    dishes: DataFrame, placement: Placement, model: PitmanYor
+) -> tuple[DataFrame, Root]:
+    """Run the Gibbs sweeps, and return the answers for the chunks and the corpus's totals."""
+    seated = dishes.select("shard", *_SEATED)
+    words = placement.deliver(map_blocks(seated, partial(_send_words, placement=placement), _WORDS))
+    vocabulary = store(reduce_blocks([words], "shard", _list_words, _VOCABULARY))
+    settled = vocabulary.select("shard", *_SETTLED)
+    shared = store(map_blocks(seated, _shared_dishes, _SHARED))
+    seating, samples, roots = _run_sweeps(shared, settled, placement, model)
+    release(shared)
+
+    inputs = [vocabulary.select("shard", "occurrences", "users", "steps")]
+    for sweep, totals in enumerate(samples, 1 + model.burn_in):
+        inputs.append(_kept(totals, *_WORD_TOTALS).withColumn("sweep", F.lit(sweep)))
+    sent = reduce_blocks(inputs, "shard", partial(_send_samples, placement=placement), _SAMPLES)
+    inputs = [dishes.drop("words"), _kept(seating, "kept_tables"), placement.deliver(sent)]
     predict = partial(_predict, placement=placement, roots=roots, model=model)
     answers = store(reduce_blocks(inputs, "shard", predict, _ANSWERS))
-    release(kept, *samples.values())
-    return answers, root
+    release(vocabulary, seating, *samples)
+    return answers, roots[-1]
 
 
 def score_documents(

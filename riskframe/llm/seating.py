@@ -10,6 +10,8 @@ count.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,6 +28,14 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mix(keys) >> 12) + 0.5) * 2.0**-52
 
 
+def _add_down(matrix: np.ndarray) -> np.ndarray:
+    """Running sums down the columns, in place. For few long rows this beats ``cumsum``."""
+    for above, row in pairwise(matrix):
+        row += above
+    return matrix
+
+
+@cache
 def log_stirling(size: int, discount: float) -> np.ndarray:
     """The logarithm of the total weight of all ways to seat c customers at t tables, by c and t."""
     table = np.full((size + 1, size + 1), -np.inf)
@@ -61,14 +71,14 @@ def draw_tables(
     drawn = np.minimum(customers, 1)
     seatings = log_stirling(EXACT_CUSTOMERS, discount)
     shared = np.flatnonzero(customers > 1)
-    # Dishes of similar size are the rows of one matrix, with a column for each number of tables.
+    # Dishes of similar size are the columns of one matrix, with a row for each number of tables.
     size_class = np.ceil(np.log2(customers[shared]))
     for power in range(1, EXACT_CUSTOMERS.bit_length()):
-        dishes, width = shared[size_class == power], 2**power
-        weights = seatings[customers[dishes], 1 : width + 1]
-        weights[:, 1:] += np.log(opening(dishes[:, None], np.arange(1, width))).cumsum(axis=-1)
-        below = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-        drawn[dishes] += (below < below[:, -1:] * _uniform(keys[dishes])[:, None]).sum(axis=1)
+        dishes, most = shared[size_class == power], 2**power
+        weights = seatings.T[1 : most + 1].take(customers[dishes], axis=1)
+        weights[1:] += _add_down(np.log(opening(dishes, np.arange(1, most)[:, None])))
+        below = _add_down(np.exp(weights - weights.max(axis=0)))
+        drawn[dishes] += (below < below[-1] * _uniform(keys[dishes])).sum(axis=0)
     crowds = shared[customers[shared] > EXACT_CUSTOMERS]
     weights = opening(crowds, tables[crowds])
     drawn[crowds] = _draw_for_crowds(customers[crowds], weights, discount, keys[crowds])

@@ -119,3 +119,14 @@ def test_held_out_text_is_predicted_better_than_by_unigrams_under_any_sharding(s
 def test_without_training_rows_every_word_is_the_unknown_one(spark):
     scored = score_documents(numbered(["ka lo"]), F.lit(False), BRIEF)
     assert rows_of(scored) == [(0, True, 3, 0, 0, 0, 0, 1)]
+
+
+def test_a_corpus_without_a_repeated_pair_has_only_one_seating(spark):
+    docs, train = numbered(["ka lo mi", "lo ka"]), F.col("doc_id") == 0
+    in_root = (1 - BRIEF.root_discount + (BRIEF.root_strength + 4 * BRIEF.root_discount) / 5) / (
+        BRIEF.root_strength + 4
+    )
+    unseen = (BRIEF.strength + BRIEF.discount) * in_root / (BRIEF.strength + 1)
+    seen = unseen + (1 - BRIEF.discount) / (BRIEF.strength + 1)
+    scores = [score for _, score in rows_of(score_documents(docs, train, BRIEF), "doc_id", "score")]
+    assert scores == pytest.approx([4 * log10(seen), 3 * log10(unseen)])
