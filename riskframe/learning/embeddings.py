@@ -6,14 +6,16 @@ with those of the words it is swapped for. That puts synonyms close together and
 apart. The model is a table of the words that have synonyms, so no vocabulary has to fit anywhere.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import permutations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from riskframe.operators.skew import join_skewed
 from riskframe.storage.scratch import materialize
@@ -27,6 +29,8 @@ DIMENSIONS = 128
 _MIN_ASSOCIATION = 0.2
 # Where more words than this both go and come, a retelling does not show which replaces which.
 _MAX_SWAPPED = 32
+# Texts are embedded in batches of about this many words.
+BATCH_WORDS = 250_000
 
 
 def learn_meanings(retellings: DataFrame) -> DataFrame:
@@ -66,25 +70,64 @@ def learn_meanings(retellings: DataFrame) -> DataFrame:
     )
 
 
-def embed_terms(terms: DataFrame, meanings: DataFrame) -> DataFrame:
-    """The unit ``vector`` of each ``stored_id``: the sum of its ``term`` vectors, by ``weight``."""
-
-    @F.arrow_udf("array<float>")
-    def add_up(texts: pa.Array) -> pa.Array:
-        text, (signs, length) = pc.list_parent_indices(texts).to_numpy(), texts.flatten().flatten()
-        bits = np.unpackbits(signs.flatten().to_numpy().view(np.uint8)).reshape(-1, DIMENSIONS)
-        length = length.to_numpy()
-        sums = np.array([np.bincount(text, (axis - 0.5) * length, len(texts)) for axis in bits.T]).T
-        units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        offsets = np.arange(len(texts) + 1) * DIMENSIONS
-        return pa.ListArray.from_arrays(offsets, units.astype(np.float32).ravel())
-
+def _add_up(terms: pa.ListArray, weights: pa.ListArray, parts: pa.Table) -> pa.ListArray:
+    """The texts' unit vectors, given the ``signs`` and ``share`` of the parts of each ``term``."""
+    known, part_of = np.unique(parts["term"].to_numpy(), return_inverse=True)
+    signs, share = pc.list_flatten(parts["signs"]).to_numpy(), parts["share"].to_numpy()
+    text, weight = pc.list_parent_indices(terms).to_numpy(), weights.flatten().to_numpy()
+    word = np.searchsorted(known, terms.flatten().to_numpy())
+    sums = []
+    for byte in signs.view(np.uint8).reshape(len(parts), -1).T:
+        for axis in np.unpackbits(byte[np.newaxis], axis=0):
+            of_term = np.bincount(part_of, (axis - 0.5) * share)
+            sums.append(np.bincount(text, of_term[word] * weight, len(terms)))
+    sums = np.array(sums).T
+    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+    offsets = np.arange(len(terms) + 1) * DIMENSIONS
+    return pa.ListArray.from_arrays(offsets, sums.astype(np.float32).ravel())
+
+
+def embed_terms(terms: DataFrame, meanings: DataFrame, sides: Sequence[str] = ()) -> DataFrame:
+    """The unit ``vector`` of each ``stored_id``: the sum of its ``term`` vectors, by ``weight``.
+
+    With ``sides``, a row holds a whole text for each. Its ``<side>_terms`` and ``<side>_weights``
+    become a ``<side>_vector``, and its other columns must identify it. Texts that are embedded
+    side by side can be compared without shuffling their vectors.
+    """
+    prefixes = [f"{side}_" for side in sides] or [""]
+    if not sides:
+        listed = F.collect_list(F.struct("term", "weight")).alias("words")
+        terms = terms.groupBy("stored_id").agg(listed)
+        terms = terms.selectExpr("stored_id", "words.term AS terms", "words.weight AS weights")
+    texts = {f"{prefix}vector": (f"{prefix}terms", f"{prefix}weights") for prefix in prefixes}
+    ids = [name for name in terms.columns if not any(name in text for text in texts.values())]
+
+    all_terms = F.concat(*(f"{prefix}terms" for prefix in prefixes))
+    total = terms.agg(F.sum(F.size(all_terms))).first()[0] or 0
+    batches = max(terms.sparkSession.sparkContext.defaultParallelism, ceil(total / BATCH_WORDS))
+    batch = F.pmod(F.xxhash64(*ids), F.lit(batches))
+    batched = terms.withColumn("batch", batch).repartition(batches, "batch")
+
+    # A batch fetches the meaning of each of its words once.
     alone = F.array(F.struct(F.col("term").alias("direction"), F.lit(1.0).alias("share")))
     signs = F.array([F.xxhash64("direction", F.lit(n)) for n in range(DIMENSIONS // 64)])
-    part = F.struct(signs.alias("signs"), (F.col("share") * F.col("weight")).alias("length"))
-    return (
-        join_skewed(terms, meanings, ["term"], "left", spread_by="stored_id")
-        .select("stored_id", "weight", F.inline(F.coalesce("parts", alone)))
-        .groupBy("stored_id")
-        .agg(add_up(F.collect_list(part)).alias("vector"))
+    parts = (
+        batched.select(F.col("batch").alias("asked_by"), F.explode(all_terms).alias("term"))
+        .distinct()
+        .join(meanings, "term", "left")
+        .repartition(batches, "asked_by")
+        .select("asked_by", "term", F.inline(F.coalesce("parts", alone)))
+        .select("asked_by", "term", "share", signs.alias("signs"))
     )
+
+    def embed_batch(rows: pa.Table, fetched: pa.Table) -> pa.Table:
+        vectors = {
+            vector: _add_up(*(rows[name].combine_chunks() for name in text), fetched)
+            for vector, text in texts.items()
+        }
+        return pa.table({name: rows[name] for name in ids} | vectors)
+
+    fields = [StructField(name, terms.schema[name].dataType) for name in ids]
+    fields += [StructField(vector, ArrayType(FloatType())) for vector in texts]
+    together = batched.groupBy("batch").cogroup(parts.groupBy("asked_by"))
+    return together.applyInArrow(embed_batch, StructType(fields))

@@ -13,11 +13,13 @@ class Crowds:
 
     Texts under a crowded key are first compared with its hub. Those that end up connected with the
     hub need not meet each other, and only meet the rest. No connection is lost.
+
+    ``offering`` is read several times, so it should come from a materialized table.
     """
 
     def __init__(self, seeking: DataFrame, offering: DataFrame, crowded_above: int):
         self._seeking = seeking
-        self._offering = materialize(offering)
+        self._offering = offering
         self._hubs = materialize(
             self._offering.groupBy("key")
             .agg(F.count("*").alias("texts"), F.min("partner_text_id").alias("hub"))
@@ -34,10 +36,22 @@ class Crowds:
         with_hubs = join_skewed(offers, self._hubs, ["key"], "left", spread_by="partner_text_id")
         return with_hubs.where("hub IS NULL OR hub = partner_text_id").select(*offers.columns)
 
-    def still_to_meet(self, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The seeking and offering texts under crowded keys, given the first offers' links."""
+    def still_to_meet(
+        self, links: DataFrame, by_majority: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The seeking and offering texts under crowded keys, given the first offers' links.
+
+        If the links were found under other keys, pass ``by_majority``: each key's largest group
+        then stands in for that of its hub.
+        """
         groups = materialize(connected_components(links))
-        of_hubs = self._hubs.join(groups, F.col("hub") == F.col("node"), "left")
+        if by_majority:
+            offers = self._offering.select("key", F.col("partner_text_id").alias("node"))
+            sizes = offers.join(groups, "node").groupBy("key", "component").count()
+            largest = sizes.groupBy("key").agg(F.max_by("component", "count").alias("component"))
+            of_hubs = self._hubs.join(largest, "key", "left")
+        else:
+            of_hubs = self._hubs.join(groups, F.col("hub") == F.col("node"), "left")
         of_hubs = materialize(of_hubs.select("key", F.col("component").alias("of_hub")))
 
         def rekeyed(texts: DataFrame, id_column: str, side: Column) -> DataFrame:

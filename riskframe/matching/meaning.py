@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.arrays import dot
@@ -10,9 +10,9 @@ from riskframe.learning.embeddings import Embedder, embed_terms, learn_meanings
 from riskframe.matching import cosine, signatures
 from riskframe.matching.corpus import Corpus
 from riskframe.matching.crowds import Crowds
+from riskframe.matching.word_counts import counted_words
 from riskframe.operators.dedupe import best_with_count
 from riskframe.operators.pairs import paired_events, with_both_sides
-from riskframe.operators.skew import join_skewed
 from riskframe.schemas import EVENT_FIELDS
 from riskframe.storage.scratch import frees_scratch, materialize
 
@@ -22,31 +22,40 @@ CROWDED_ABOVE = 30
 _RETOLD_FROM = 0.3
 # Rarity is judged as if the store had so many more occasions, since a small one says little on it.
 _UNSEEN_OCCASIONS = 1000
+# So many periods share a join key, so that few texts have to seek under two.
+_SPAN_PERIODS = 8
 
+_SIDES = ("left", "right")
 
-def _occurrences(corpus: Corpus) -> DataFrame:
-    """Each text's terms, with the ``frequency`` and ``rarity`` of their use across occasions.
+
+def _rarity(corpus: Corpus) -> cosine.Weight:
+    """How rare a word is, given the number of occasions that use it.
 
     An occasion is one company in one period. However often an incident is reported, its words thus
     stay as rare as they were.
     """
-    block_hash, term = F.xxhash64("block").alias("block_hash"), F.explode("terms").alias("term")
-    listed = corpus.texts.select("text_id", block_hash, "period", term)
-    uses = listed.groupBy("term").agg(F.count_distinct("block_hash", "period").alias("frequency"))
-    counted = join_skewed(listed, uses, ["term"], spread_by="text_id")
     occasions = corpus.texts.select("block", "period").distinct().count() + _UNSEEN_OCCASIONS
-    return materialize(counted.withColumn("rarity", 1 + F.ln(occasions / F.col("frequency"))))
+    return lambda frequency: 1 + F.ln(occasions / frequency)
 
 
-def _near_in_time(keys: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The seeking and offering texts, under keys that reach only to neighbouring periods."""
-    seeking, offering = signatures.both_roles(keys, threshold**2, "period")
-    period = F.col("period")
-    seeking = seeking.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-    return (
-        seeking.withColumn("key", F.xxhash64("key", "period")),
-        offering.withColumn("key", F.xxhash64("key", "partner_period")),
-    )
+def _seeking_by_span(seeking: DataFrame, periods: int) -> DataFrame:
+    """The texts under a key for each span of ``periods`` that has their period or a neighbour."""
+    first, last = (F.floor((F.col("period") + step) / periods) for step in (-1, 1))
+    spans = seeking.withColumn("span", F.explode(F.sequence(first, last)))
+    return spans.withColumn("key", F.xxhash64("key", "span")).drop("span")
+
+
+def _offering_by_span(offering: DataFrame, periods: int) -> DataFrame:
+    """The texts under a key for their ``words_key`` and their own span of ``periods``."""
+    span = F.floor(F.col("partner_period") / periods)
+    return offering.withColumn("key", F.xxhash64("words_key", span))
+
+
+def _roles(keys: DataFrame, threshold: float, *carried: str) -> tuple[DataFrame, Crowds]:
+    """The seeking texts, and the crowds that the offering texts of a period form."""
+    seeking, offering = signatures.both_roles(keys, threshold**2, "period", *carried)
+    offering = _offering_by_span(offering.withColumnRenamed("key", "words_key"), 1)
+    return seeking, Crowds(_seeking_by_span(seeking, 1), offering, CROWDED_ABOVE)
 
 
 @frees_scratch
@@ -76,41 +85,63 @@ def label_incidents(
         differ_by=["period"],
         measures={"from": F.min(time), "until": F.max(time)},
     )
-    occurrences, rarity = _occurrences(corpus), F.col("rarity")
-    vectors = cosine.vectors_of(occurrences.withColumn("weight", rarity**3))
-    dated = materialize(vectors.join(corpus.texts.select("text_id", "period"), "text_id"))
-    seeking, offering = _near_in_time(cosine.keys_of(dated, min_particulars), min_particulars)
-
-    def with_same_particulars(seeking: DataFrame, offering: DataFrame) -> DataFrame:
-        plausible = F.col("reach") * F.col("partner_reach") >= min_particulars**2
-        pairs = signatures.candidates(seeking, offering, plausible)
+    rarity = _rarity(corpus)
+
+    def as_particular(frequency: Column) -> Column:
+        return rarity(frequency) ** 3
+
+    def as_meaning(frequency: Column) -> Column:
+        # A word of a single occasion says which incident is meant rather than what happened.
+        return rarity(frequency) * frequency / (frequency + 2)
+
+    words = materialize(counted_words(corpus.texts, CROWDED_ABOVE, by_period=True))
+    vectors = cosine.vectors_of(words, as_particular)
+    keys = cosine.keys_of(vectors, min_particulars, by_period=True)
+    keys = materialize(keys.select("text_id", "period", "reach", "seeks", "offers"))
+
+    def with_same_particulars(
+        texts: DataFrame, bound: Column, seeking: DataFrame, offering: DataFrame
+    ) -> DataFrame:
+        neighbouring = F.abs(F.col("period") - F.col("partner_period")) <= 1
+        plausible = neighbouring & (bound >= min_particulars**2)
+        pairs = signatures.candidates(seeking, offering.drop("words_key"), plausible)
         times = with_both_sides(pairs, corpus.texts.select("text_id", "from", "until"))
         apart = F.expr("greatest(left_from - right_until, right_from - left_until)")
         close = times.where(apart <= gap).select(*pairs.columns)
-        return materialize(cosine.similar(close, vectors, min_particulars))
-
-    crowds = Crowds(seeking, offering, CROWDED_ABOVE)
-    pairs = with_same_particulars(seeking, crowds.first_offers())
+        return materialize(cosine.similar(close, texts, min_particulars, as_particular))
+
+    seeking, crowds = _roles(keys, min_particulars)
+    pairs = with_same_particulars(
+        words,
+        F.col("reach") * F.col("partner_reach"),
+        _seeking_by_span(seeking, _SPAN_PERIODS),
+        _offering_by_span(crowds.first_offers(), _SPAN_PERIODS),
+    )
     if embed is None:
-        retold = pairs.where(F.col("similarity") >= _RETOLD_FROM)
-        meanings = learn_meanings(with_both_sides(retold, corpus.texts.select("text_id", "terms")))
+        meanings = learn_meanings(pairs.where(F.col("similarity") >= _RETOLD_FROM))
 
     def with_same_meaning(pairs: DataFrame) -> DataFrame:
+        link = ("block", "left_id", "right_id")
         if embed is None:
-            # A word of a single occasion says which incident is meant rather than what happened.
-            weight = rarity * F.col("frequency") / (F.col("frequency") + 2)
-            terms = occurrences.withColumns({"stored_id": F.col("text_id"), "weight": weight})
-            embedded = embed_terms(paired_events(terms, pairs), meanings)
+            weights = {f"{s}_weights": F.transform(f"{s}_frequencies", as_meaning) for s in _SIDES}
+            terms = pairs.withColumns(weights).select(*link, "left_terms", "right_terms", *weights)
+            compared = embed_terms(terms, meanings, _SIDES)
         else:
             vector = embed(F.col("description")).alias("vector")
             embedded = paired_events(events, pairs).select("stored_id", vector)
-        compared = with_both_sides(pairs, materialize(embedded))
+            compared = with_both_sides(pairs.select(*link), materialize(embedded))
         same = compared.where(dot("left_vector", "right_vector") >= min_meaning)
-        return materialize(same.select(*pairs.columns))
+        return materialize(same.select(*link))
 
     links = with_same_meaning(pairs)
     if crowds.exist():
-        links = links.union(with_same_meaning(with_same_particulars(*crowds.still_to_meet(links))))
+        # The first offers found every pair, except where the first common word is that of a crowd.
+        members = materialize(cosine.crowd_members(words, min_particulars, as_particular))
+        keys = cosine.crowd_keys(vectors, min_particulars)
+        _, crowds = _roles(keys, min_particulars, "marks", "light_reach")
+        unmet = crowds.still_to_meet(links, by_majority=True)
+        pairs = with_same_particulars(members, cosine.crowd_bound(), *unmet)
+        links = links.union(with_same_meaning(pairs))
     return corpus.chained_by(links).drop("period")
 
 

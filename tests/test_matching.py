@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.matching import cosine, descriptions, jaccard, signatures
+from riskframe.matching import cosine, descriptions, jaccard, meaning, signatures, word_counts
 from riskframe.matching.components import connected_components
 from riskframe.matching.corpus import Corpus, company_and_category
 from riskframe.matching.meaning import deduplicate_by_meaning, label_incidents
@@ -302,3 +302,92 @@ def test_reports_merge_only_with_the_same_particulars_meaning_company_and_time()
     )
     kept = rows_of(deduplicate_by_meaning(events, embed), "stored_id", "report_count")
     assert kept == [(2, 2), (3, 1), (4, 1), (5, 1), (6, 1), (7, 1)]
+
+
+@pytest.mark.parametrize("by_period", [False, True])
+def test_word_counts_are_exact_when_large_blocks_are_split_over_tiles(by_period, monkeypatch):
+    monkeypatch.setattr(word_counts, "TILE_WORDS", 200)
+    random = Random(0)
+    texts = [
+        {
+            "text_id": n,
+            "block": random.choice(["large", "larger", "larger", f"small {n % 20}"]),
+            "period": random.randint(-2, 4) if by_period else 0,
+            "copies": random.randint(1, 3),
+            "terms": sorted(int(random.paretovariate(0.5)) for _ in range(random.randint(1, 9))),
+        }
+        for n in range(300)
+    ]
+
+    def counted(text, term):
+        users = [other for other in texts if term in other["terms"]]
+        occasions = {(other["block"], other["period"]) for other in users}
+        frequency = len(occasions) if by_period else sum(other["copies"] for other in users)
+        periods = [other["period"] for other in users if other["block"] == text["block"]]
+        near = sum(abs(period - text["period"]) <= 1 for period in periods)
+        spread = (len(periods) > 1) + (near > 1) + (near > 4)
+        return frequency, term, text["terms"].count(term), spread
+
+    given = frame("text_id long, block string, period long, copies long, terms array<long>", texts)
+    words = word_counts.counted_words(given, 4, by_period)
+    found = rows_of(words, "text_id", "frequencies", "terms", "counts", "spreads")
+    assert [list(zip(*lists)) for _, *lists in found] == [
+        sorted(counted(text, term) for term in set(text["terms"])) for text in texts
+    ]
+
+
+@pytest.fixture
+def key_counts(monkeypatch):
+    """How many keys have gone into each join."""
+    counts, candidates = [], signatures.candidates
+
+    def counting(seeking, offering, plausible):
+        counts.append(seeking.count() + offering.count())
+        return candidates(seeking, offering, plausible)
+
+    monkeypatch.setattr(signatures, "candidates", counting)
+    return counts
+
+
+@pytest.fixture
+def widespread_words():
+    """Two reports for each of 150 companies, with 20 words that all these companies have."""
+    text = " ".join(f"w{n}" for n in range(20))
+    reports = ((f"Carrier {n // 2}", f"{text} n{n % 2}") for n in range(300))
+    return stored_events(*({"company_name": name, "description": told} for name, told in reports))
+
+
+def test_words_that_are_frequent_elsewhere_add_no_keys_to_incidents(widespread_words, key_counts):
+    assert rows_of(deduplicate_by_meaning(widespread_words), "report_count") == [(2,)] * 150
+    assert sum(key_counts) <= 3 * 20 * 300
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_incidents_in_crowds_are_the_chains_of_all_matching_pairs(monkeypatch):
+    monkeypatch.setattr(meaning, "CROWDED_ABOVE", 3)
+    monkeypatch.setattr(signatures, "FREQUENT_ABOVE", 6)
+    monkeypatch.setattr(signatures, "LONG_ABOVE", 5)
+    random = Random(0)
+    texts = [
+        {f"w{int(random.paretovariate(0.35))}" for _ in range(random.randint(1, 12))}
+        for _ in range(600)
+    ]
+    reports = ((" ".join(text), days_ago(random.randrange(70))) for text in texts)
+    events = stored_events(*({"description": told, "published_at": at} for told, at in reports))
+    gap = 7 * 86_400
+    times = dict(rows_of(events.select("stored_id", F.unix_seconds("published_at"))))
+    periods = [time // (gap + 1) for time in times.values()]
+    uses = Counter(word for word, _ in {(w, p) for text, p in zip(texts, periods) for w in text})
+    square = {word: (1 + log((len(set(periods)) + 1_000) / n)) ** 6 for word, n in uses.items()}
+
+    def weight(words):
+        return sum(square[word] for word in words)
+
+    links = [
+        (a, b)
+        for (a, left), (b, right) in combinations(zip(times, texts), 2)
+        if abs(times[a] - times[b]) <= gap
+        and weight(left & right) >= 0.2 * sqrt(weight(left) * weight(right))
+    ]
+    labelled = label_incidents(events, lambda _: F.lit([1.0]).cast("array<float>"))
+    assert groups_of(rows_of(labelled, "stored_id", "component")) == chains(times, links)
