@@ -391,3 +391,8 @@ def test_incidents_in_crowds_are_the_chains_of_all_matching_pairs(monkeypatch):
     ]
     labelled = label_incidents(events, lambda _: F.lit([1.0]).cast("array<float>"))
     assert groups_of(rows_of(labelled, "stored_id", "component")) == chains(times, links)
+
+
+def test_words_that_are_frequent_elsewhere_add_no_keys_to_the_search(widespread_words, key_counts):
+    assert_nearest_are_found(widespread_words)
+    assert sum(key_counts) <= 2 * 20 * 300
