Read and shuffle less in stream_cross_channel_confirmation

Symptom: stream_cross_channel_confirmation read 10.9 million rows to confirm 500,000 records.
Evidence: Each batch of 156,000 sightings was spread over five days into a 731,000-row scratch table that was read twice; the sightings were then scanned up to five times and the timeline was built twice.
Fix: Take a batch's days from the log's journal, join the log on one row per event, keep the events seen on both channels once for both of their uses, and build the timeline from one shared aggregate without joining it to itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 655 s, shuffle 3.37 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2583 -> 2213 s, shuffle 22.78 -> 12.85 GB, spill 0.00 -> 0.00 GB, read 25.51 -> 19.08 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 722 -> 632 s, shuffle 3.21 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -193,6 +193,10 @@ class PartitionedLog(_PartitionedTable):
         """The rows that one version added."""
         return self._load(self._state(version).added)
 
+    def appended_values(self, version: int) -> set[int]:
+        """The values under which one version added rows. None of the rows is read."""
+        return {int(segment.folder.split("=")[-1]) for segment in self._state(version).added}
+
     def read(self, values: Collection[int]) -> DataFrame:
         """The rows that are filed under any of these values."""
         partitions = self._state().partitions

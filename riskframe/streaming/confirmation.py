@@ -35,7 +35,10 @@ def both_channels(feed: DataFrame, csv: DataFrame) -> DataFrame:
 
 
 def _timeline(sightings: DataFrame, reach: int) -> DataFrame:
-    """The moments at which an event has a feed report, or a CSV record's period opens or closes."""
+    """The moments at which an event has a feed report, or a CSV record's period opens or closes.
+
+    Sightings at the same moment share a row, with their number in ``records`` and ``lowest_id``.
+    """
 
     def mark(kind: str, offset: int) -> Column:
         return F.struct(F.lit(kind).alias("kind"), (F.col("moment") + offset).alias("moment"))
@@ -43,52 +46,54 @@ def _timeline(sightings: DataFrame, reach: int) -> DataFrame:
     marks = F.when(F.col("channel") == rules.FEED_CHANNEL, F.array(mark("report", 0))).otherwise(
         F.array(mark("opened", -reach), mark("closed", reach))
     )
-    kind = F.col("kind")
     return (
-        sightings.select("event_key", "record_id", F.inline(marks))
-        .groupBy("event_key", "moment")
-        .agg(
-            F.max(kind == "report").alias("reported"),
-            *(F.count_if(kind == edge).alias(edge) for edge in ("opened", "closed")),
-            *(
-                F.min(F.when(kind == edge, F.col("record_id"))).alias(f"{edge}_id")
-                for edge in ("opened", "closed")
-            ),
-        )
+        sightings.groupBy("event_key", "channel", "moment")
+        .agg(F.count("*").alias("records"), F.min("record_id").alias("lowest_id"))
+        .select("event_key", "records", "lowest_id", F.inline(marks))
     )
 
 
+def _totals(kind: str) -> tuple[Column, Column]:
+    """Aggregates over a timeline: the number and the lowest id of the records with such a mark."""
+    is_kind = F.col("kind") == kind
+    count = F.sum(F.when(is_kind, F.col("records")).otherwise(0))
+    return count, F.min(F.when(is_kind, F.col("lowest_id")))
+
+
 def _confirmed_moments(sightings: DataFrame, reach: int) -> DataFrame:
     """For each moment with a feed report, the number and lowest id of the periods that cover it.
 
     A period that covers a moment has opened earlier in the moment's slot, closes later in it, or
-    spans all of it. All three are running totals, so reports are never paired with each other.
+    spans all of it, which counts as opening at the slot's start. All three are running totals, so
+    reports are never paired with each other.
     """
     slot_length = 2 * reach // _SLOTS_PER_PERIOD
     slot_start = F.col("moment") - F.pmod("moment", F.lit(slot_length))
     timeline = _timeline(sightings, reach).withColumn("slot", slot_start)
+    opened, opened_id = _totals("opened")
+    closed, closed_id = _totals("closed")
 
     still_open = Window.partitionBy("event_key").orderBy("slot").rangeBetween(1 - 2 * reach, -1)
+    reported = F.max(F.col("kind") == "report")
     spanning = (
-        timeline.groupBy("event_key", "slot")
-        .agg(F.sum("opened").alias("opened"), F.min("opened_id").alias("opened_id"))
-        .select(
-            "event_key",
-            "slot",
-            F.coalesce(F.sum("opened").over(still_open), F.lit(0)).alias("spanning"),
-            F.min("opened_id").over(still_open).alias("spanning_id"),
-        )
+        timeline.where("kind != 'closed'")
+        .groupBy("event_key", "slot")
+        .agg(reported.alias("reported"), opened.alias("opened"), opened_id.alias("opened_id"))
+        .withColumn("records", F.sum("opened").over(still_open))
+        .withColumn("lowest_id", F.min("opened_id").over(still_open))
+        .where("reported AND records > 0")
+        .withColumns({"kind": F.lit("opened"), "moment": F.col("slot")})
+        .select(*timeline.columns)
     )
 
     in_slot = Window.partitionBy("event_key", "slot")
     so_far, from_now = in_slot.orderBy("moment"), in_slot.orderBy(F.desc("moment"))
-    count = F.col("spanning") + F.sum("opened").over(so_far) + F.sum("closed").over(from_now)
-    edge_ids = F.min("opened_id").over(so_far), F.min("closed_id").over(from_now)
-    lowest = F.least("spanning_id", *edge_ids)
+    count = opened.over(so_far) + closed.over(from_now)
+    lowest = F.least(opened_id.over(so_far), closed_id.over(from_now))
     return (
-        timeline.join(spanning, ["event_key", "slot"])
+        timeline.union(spanning)
         .withColumns({"confirmations": count, "csv_record_id": lowest})
-        .where("reported AND confirmations > 0")
+        .where("kind = 'report' AND confirmations > 0")
         .select("event_key", "moment", "confirmations", "csv_record_id")
     )
 
@@ -112,29 +117,35 @@ class CrossChannelConfirmation(StreamJob):
         self._confirmed = UpsertTable(spark, self._path("confirmed"), _CONFIRMED, ["record_id"])
 
     def _sightings_around(self, batch_id: int) -> DataFrame:
-        """The sightings within two days of a batch's, of the same events.
+        """The feed reports that a batch can confirm, and the CSV records that can confirm those.
 
-        The batch can only confirm the ``affected`` ones within one day, which the others surround.
+        They lie within one day and within two days of the batch's sightings of the same event.
         """
-        shift = F.col("shift")
-        around = materialize(
+        batch_days = self._sightings.appended_values(batch_id)
+        logged = self._sightings.read({day + shift for day in batch_days for shift in range(-2, 3)})
+        mentioned = (
             self._sightings.appended(batch_id)
-            .withColumn("shift", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-            .groupBy("event_key", (F.col("day") + shift).alias("day"))
-            .agg(F.max(F.abs(shift) <= 1).alias("affected"))
+            .groupBy("event_key")
+            .agg(F.collect_set("day").alias("batch_days"))
+        )
+        day, margin = F.col("day"), F.when(F.col("channel") == rules.FEED_CHANNEL, 1).otherwise(2)
+        return materialize(
+            join_skewed(logged, mentioned, ["event_key"], spread_by="record_id")
+            .where(F.arrays_overlap("batch_days", F.sequence(day - margin, day + margin)))
+            .drop("day", "batch_days")
         )
-        logged = self._sightings.read([day for (day,) in around.select("day").distinct().collect()])
-        return materialize(join_skewed(logged, around, ["event_key", "day"], spread_by="record_id"))
 
     def _confirmed_reports(self, sightings: DataFrame) -> DataFrame:
         on_feed = F.col("channel") == rules.FEED_CHANNEL
         mixed = (F.min(on_feed) != F.max(on_feed)).alias("mixed")
         events = sightings.groupBy("event_key").agg(mixed).where("mixed")
-        on_both = join_skewed(sightings, events, ["event_key"], "left_semi", spread_by="record_id")
+        on_both = materialize(
+            join_skewed(sightings, events, ["event_key"], "left_semi", spread_by="record_id")
+        )
         moments = _confirmed_moments(on_both, self._reach)
-        reports = sightings.where(on_feed & F.col("affected"))
+        reports = on_both.where(on_feed)
         confirmed = join_skewed(reports, moments, ["event_key", "moment"], spread_by="record_id")
-        return confirmed.drop("event_key", "moment", "channel", "day", "affected")
+        return confirmed.drop("event_key", "moment", "channel")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.append(batch, batch_id)

@@ -1,8 +1,9 @@
 import os
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from riskframe.operators import skew
 from riskframe.session import settings
@@ -42,6 +43,20 @@ def no_broadcasts(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def scratch_rows(spark, monkeypatch):
+    """The number of rows in each scratch table that is materialized during the test."""
+    counts, save = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        save(writer, path, **options)
+        if Path(path).name.startswith("step-"):
+            counts.append(ds.dataset(path.removeprefix("file:")).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
 def _tables(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

@@ -114,6 +114,7 @@ def test_a_log_reads_only_the_wanted_partitions_and_compacts_them(spark, tmp_pat
     assert rows_of(log.read([-1, 2, 7])) == [("a", -1)] * 3 + [("b", 2)]
     assert len(folders_read(log.read([-1]))) == 1
     assert rows_of(log.appended(1)) == [("a", -1), ("b", 1)]
+    assert [log.appended_values(version) for version in (1, 2)] == [{-1, 1}, {-1, 2}]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):

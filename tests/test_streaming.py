@@ -177,6 +177,33 @@ def test_a_late_record_is_confirmed_from_the_days_around_it_alone(deliver, monke
     assert len({file.split("/")[-2] for file in files_read}) == 5
 
 
+def test_confirming_makes_no_scratch_table_larger_than_the_batch(deliver, scratch_rows):
+    reports = [{"description": f"Loan {number}"} for number in range(20)]
+    batch = raw_records(*reports, {**reports[0], "channel": "CSV"})
+    result = deliver(CrossChannelConfirmation, "raw_events", batch)
+    assert rows_of(result, "record_id", "csv_record_id") == [(1, 21)]
+    assert max(scratch_rows) <= 21
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_confirmations_with_missing_texts_repeated_ids_and_distant_days(deliver):
+    send = partial(deliver, CrossChannelConfirmation, "raw_events")
+    columns = ("record_id", "confirmations", "csv_record_id")
+
+    def seen(record_id, channel, days, description=None):
+        arrival = {"record_id": record_id, "channel": channel, "received_at": days_ago(days)}
+        return {**arrival, "description": description}
+
+    early = [seen(1, "API", 1), seen(2, "CSV", 2, ""), seen(2, "CSV", 2, "?")]
+    between = [seen(3, "API", 8), seen(3, "API", 8), seen(4, "CSV", 7)]
+    before = [(1, 2, 2), (3, 1, 4), (3, 1, 4)]
+    assert rows_of(send(raw_records(*early, *between)), *columns) == before
+    assert rows_of(send(raw_records({"company_name": None})), *columns) == before
+
+    late = raw_records(seen(5, "CSV", 0), seen(6, "CSV", 10))
+    assert rows_of(send(late), *columns) == [(1, 3, 2), *before[1:]]
+
+
 def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
