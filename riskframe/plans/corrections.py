Revisit only affected records in withdraw_faulty_delivery

Symptom: withdraw_faulty_delivery validated every landed record a second time and recomputed its intermediate results for each of their uses.
Evidence: Its costliest stage cleaned all 500,000 raw records to find 587 successors; the affected companies were derived twice, the corrected events four times, and scores were joined for 24,384 companies to report on 2,217.
Fix: Validate only records with a withdrawn event's company and wording, work out successors and affected companies once, score the corrected events as saved, and compare scores only for affected companies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1019 -> 1104 s, shuffle 2.84 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.15 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4892 -> 3874 s, shuffle 24.58 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 25.32 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1012 -> 1035 s, shuffle 2.89 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.21 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import rules
+from riskframe.functions.cleaning import company_key
 from riskframe.functions.dates import utc_date
+from riskframe.functions.text import wording
 from riskframe.operators.dedupe import keep_best, with_event_key
 from riskframe.operators.scoring import company_profiles, score_events
 from riskframe.operators.skew import join_skewed
@@ -64,6 +66,25 @@ def _is_withdrawn(withdrawals: DataFrame) -> Column:
     return withdrawn
 
 
+def _with_successors(events: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each event's id and company, and as ``successor`` its best valid report in ``raw``, if any.
+
+    Validating is costly, so it is left to the records that have an event's company and wording.
+    A hash of the two picks these candidates, and the event key decides among them.
+    """
+    vacant = materialize(
+        with_event_key(events)
+        .withColumn("likeness", F.xxhash64("company_key", "description_key"))
+        .select("record_id", "company_name", "event_key", "likeness")
+    )
+    likeness = F.xxhash64(company_key("company_name"), wording("description"))
+    hashed, wanted = raw.withColumn("likeness", likeness), vacant.select("likeness")
+    candidates = join_skewed(hashed, wanted, ["likeness"], spread_by="record_id")
+    best = keep_best(with_event_key(validate(candidates)), "event_key")
+    successors = best.select("event_key", F.struct(*events.columns).alias("successor"))
+    return vacant.join(successors, "event_key", "left").drop("event_key", "likeness")
+
+
 @frees_scratch
 def withdraw_delivery(
     results: Results,
@@ -86,32 +107,32 @@ def withdraw_delivery(
     is_withdrawn = _is_withdrawn(withdrawals)
 
     events, old_profiles = results.clean_events(ARRIVAL), results.profiles()
-    gone = materialize(with_event_key(events.where(is_withdrawn)))
-    remaining = with_event_key(validate(raw.where(~is_withdrawn)))
-    vacant = gone.select("event_key")
-    rivals = join_skewed(remaining, vacant, ["event_key"], "left_semi", spread_by="record_id")
-    successors = materialize(keep_best(rivals, "event_key"))
-
-    corrected = events.where(~is_withdrawn).union(successors.select(*events.columns))
-    scored = score_events(corrected, as_of)
-    companies = gone.select("company_name").union(successors.select("company_name")).distinct()
-    theirs = join_skewed(scored, companies, ["company_name"], "left_semi", spread_by="record_id")
-    others = old_profiles.join(companies, "company_name", "left_anti")
+    gone = materialize(_with_successors(events.where(is_withdrawn), raw.where(~is_withdrawn)))
+    successors = gone.where("successor IS NOT NULL").select("successor.*")
+    names = F.array_compact(F.array("company_name", "successor.company_name"))
+    companies = materialize(gone.select(F.explode(names).alias("company_name")).distinct())
+
     with results.together():
+        results.write_clean_events(events.where(~is_withdrawn).union(successors))
+        scored = score_events(results.clean_events(ARRIVAL), as_of)
+        theirs = join_skewed(
+            scored, companies, ["company_name"], "left_semi", spread_by="record_id"
+        )
+        others = old_profiles.join(companies, "company_name", "left_anti")
         new_profiles, *_ = run_together(
             spark,
             lambda: results.write_profiles(others.unionByName(company_profiles(theirs))),
-            lambda: results.write_clean_events(corrected),
             lambda: results.write_scored_events(scored),
             lambda: results.write_report("withdrawals", withdrawals),
         )
 
-    scores = old_profiles.selectExpr("company_name", "risk_score AS old_score").join(
+    affected = old_profiles.join(companies, "company_name", "left_semi")
+    scores = affected.selectExpr("company_name", "risk_score AS old_score").join(
         new_profiles.selectExpr("company_name", "risk_score AS new_score"), "company_name", "left"
     )
     action = F.when(F.isnull("successor_id"), "deleted").otherwise("replaced").alias("action")
     return (
         join_skewed(gone, scores, ["company_name"], spread_by="record_id")
-        .join(successors.selectExpr("event_key", "record_id AS successor_id"), "event_key", "left")
+        .withColumn("successor_id", F.col("successor.record_id"))
         .select("record_id", "company_name", action, "successor_id", "old_score", "new_score")
     )

@@ -2,8 +2,11 @@
 
 from datetime import timedelta
 
+import pytest
+
 from riskframe.operators.dedupe import deduplicate
-from riskframe.operators.validation import split_records
+from riskframe.operators.validation import split_records, validate
+from riskframe.plans import corrections
 from riskframe.plans.corrections import readmit_rejects, withdraw_delivery
 from riskframe.plans.publish import publish_clean, publish_scores
 from riskframe.plans.results import Results
@@ -56,3 +59,57 @@ def test_withdrawals_add_up_to_a_fresh_run_without_their_records(spark, tmp_path
     fresh = published(raw.where("channel = 'API'"), "fresh")
     for read in (Results.clean_events, Results.scored_events, Results.profiles):
         assert rows_of(read(results)) == rows_of(read(fresh))
+
+
+def publish(raw, folder, event_format="parquet"):
+    results = Results(raw.sparkSession, folder, event_format)
+    publish_clean(raw, results)
+    publish_scores(results.clean_events(ARRIVAL), results, AS_OF)
+    return results
+
+
+def test_a_withdrawal_validates_and_keeps_only_what_it_affects(
+    spark, tmp_path, monkeypatch, scratch_rows
+):
+    bystanders = [{"company_name": f"Quiet {number}"} for number in range(10)]
+    raw = raw_records({"channel": "CSV"}, {}, {"description": "A plant closed."}, *bystanders)
+    results, validated = publish(raw, tmp_path), []
+
+    def noting_ids(records):
+        validated.extend(rows_of(records, "record_id"))
+        return validate(records)
+
+    monkeypatch.setattr(corrections, "validate", noting_ids)
+    scratch_rows.clear()
+    report = withdraw_delivery(results, raw, "CSV", AS_OF, AS_OF)
+    assert rows_of(report) == [(1, "Orla Gas", "replaced", 2, 30, 30)]
+    assert validated == [(2,)]
+    assert max(scratch_rows) == 1
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("event_format", ["parquet", "json"])
+def test_successors_with_missing_texts_odd_spellings_and_repeated_ids(tmp_path, event_format):
+    faulty = {"channel": "CSV", "confidence": "0.9", "description": None}
+    respelt = {"record_id": 4, "company_name": " orla  GAS, Ltd.", "description": " ?! "}
+    raw = raw_records(
+        faulty,
+        {**faulty, "category": "legal"},
+        {**faulty, "company_name": "Ltd."},
+        respelt,
+        respelt,
+        {"description": "", "category": "cyber"},
+        {"description": "", "category": "legal", "severity": "9"},
+        {"description": None, "company_name": None, "confidence": "0.8"},
+        {"description": None, "company_name": "Inc"},
+    )
+    results = publish(raw, tmp_path / "corrected", event_format)
+    assert rows_of(withdraw_delivery(results, raw, "CSV", AS_OF, AS_OF)) == [
+        (1, "Orla Gas", "replaced", 4, 46, 30),
+        (2, "Orla Gas", "deleted", None, 46, 30),
+        (3, "", "replaced", 9, 54, 30),
+    ]
+    fresh = publish(raw.where("channel = 'API'"), tmp_path / "fresh", event_format)
+    for read in (Results.clean_events, Results.scored_events):
+        assert rows_of(read(results, ARRIVAL)) == rows_of(read(fresh, ARRIVAL))
+    assert rows_of(results.profiles()) == rows_of(fresh.profiles())
