Pass over CSV lines less often in scan_csv_by_header

Symptom: The file reader behind scan_csv_by_header and stream_csv_folder read its lines five times, shuffled them three times and saved them twice.
Evidence: For 513,000 lines it read 2.4 million rows and shuffled 262 MB, although only 36 block ends, 36 headers and about 4,300 multi-line records needed a second look.
Fix: Save lines that are whole records apart from the rest, find block states and headers from the rest alone, and regroup only the records that span lines.
Effect: at 1 GB of input CPU 577 -> 510 s, shuffle 3.43 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 185 MB; at 6 GB of input CPU 2372 -> 1696 s, shuffle 20.59 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 24.78 -> 18.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 185 MB; with hot keys, at 1 GB of input CPU 626 -> 485 s, shuffle 3.40 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from riskframe.functions.reuse import let
 from riskframe.operators.skew import join_skewed, sum_before
 from riskframe.schemas import EVENT_FIELDS, RAW_EVENT
+from riskframe.session import settings
 from riskframe.sources.deliveries import as_lines, delivered_paths
 from riskframe.storage.files import empty_frame
-from riskframe.storage.scratch import frees_scratch, materialize
+from riskframe.storage.scratch import frees_scratch, materialize, materialized_bytes
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -25,6 +26,12 @@ _FIELD = rf"{_QUOTED}[^,\n]*+"
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 _LEAVES_QUOTE_OPEN = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
 
+# With more writers than partition values, a task saves its rows without sorting them first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+# The table of blocks gets one file for this many bytes of lines. Scattered over many files, its
+# few rows would measure too large to broadcast.
+_LINE_BYTES_PER_FILE_OF_BLOCKS = 2**30
+
 
 def _split(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
@@ -97,8 +104,8 @@ def _counted_in_blocks(lines: DataFrame) -> DataFrame:
 
     They are counted in ``begun`` if a later block has a quote, and otherwise in ``begun_if_last``.
     """
-    block = Window.partitionBy("file_id", "block")
-    in_order = block.orderBy("serial")
+    in_order = Window.partitionBy("file_id", "block").orderBy("serial")
+    block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     line, serial = F.col("line"), F.col("serial")
     beginnings = (line, F.concat(F.lit('"'), line))
     judged = lines.withColumns(
@@ -106,7 +113,12 @@ def _counted_in_blocks(lines: DataFrame) -> DataFrame:
             "serial": F.monotonically_increasing_id(),
             "leaves_open": F.array([text.rlike(_LEAVES_QUOTE_OPEN) for text in beginnings]),
         }
-    ).withColumn("last_quote", F.max(F.when(line.contains('"'), serial).otherwise(-1)).over(block))
+    ).withColumns(
+        {
+            "last_quote": F.max(F.when(line.contains('"'), serial).otherwise(-1)).over(block),
+            "ends_block": serial == F.max(serial).over(block),
+        }
+    )
 
     def begun(can_close: Column) -> Column:
         begins = ((line != "") & ~(F.col("open_before")[state] & can_close) for state in (0, 1))
@@ -116,33 +128,69 @@ def _counted_in_blocks(lines: DataFrame) -> DataFrame:
     return _follow_quotes(judged, in_order).withColumns(counts)
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Each file's ``record`` texts by ``record_no``, with the header as number 0.
+def _stands_alone(state: Column | int) -> Column:
+    """Whether a counted line is a whole record, if its block begins in this state."""
+    return (F.col("line") != "") & ~F.col("open_before")[state] & ~F.col("open_after")[state]
+
+
+def _saved_lines(counted: DataFrame) -> DataFrame:
+    """The counted lines in a scratch table, with a partition of their own for the ``plain`` ones.
 
-    Only one row for each block is brought together to learn which state each block begins in.
+    A plain line is a whole record however its block begins, and neither the block's first record
+    nor its last line. Only the other lines are needed to make sense of a file.
+    """
+    in_any_state = _stands_alone(0) & (_stands_alone(1) | (F.col("block") == 0))
+    plain = in_any_state & (F.col("begun")[0] > 1) & ~F.col("ends_block")
+    with settings(counted.sparkSession, _UNSORTED_WRITE):
+        return materialize(counted.withColumn("plain", plain), partition_by="plain")
+
+
+def _begun() -> Column:
+    """How many records have begun in a line's block up to it, once the block's start is known."""
+    return F.get(F.expr("if(quote_follows, begun, begun_if_last)"), "state")
+
+
+def _block_starts(last_lines: DataFrame) -> DataFrame:
+    """The ``state`` that each block begins in, and how many records have begun ``earlier``.
+
+    Only the last line of each block is brought together to learn this.
     """
-    counted = materialize(_counted_in_blocks(lines))
     in_file = Window.partitionBy("file_id")
-    ends = counted.groupBy("file_id", "block").agg(
-        F.max_by("open_after", "serial").alias("leaves_open"),
-        *(F.max(name).alias(name) for name in ("begun", "begun_if_last", "last_quote")),
+    ends = last_lines.selectExpr(
+        "file_id", "block", "open_after AS leaves_open", "begun", "begun_if_last", "last_quote"
     )
     last_quoted = F.max(F.when(F.col("last_quote") >= 0, F.col("block")).otherwise(-1))
-    begun = F.get(F.expr("if(quote_follows, begun, begun_if_last)"), "state")
-    blocks = (
+    return (
         _follow_quotes(ends, in_file.orderBy("block"))
         .withColumn("state", F.col("open_before")[0].cast("int"))
         .withColumn("quote_follows", F.col("block") < last_quoted.over(in_file))
-        .withColumn("earlier", sum_before(begun, ["file_id"], "block"))
+        .withColumn("earlier", sum_before(_begun(), ["file_id"], "block"))
         .select("file_id", "block", "state", "quote_follows", "earlier")
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Of counted lines with their block's start, those in a record, with its ``record_no``."""
+    in_record = "line != '' OR open_before[state] AND (quote_follows OR serial <= last_quote)"
+    record_no = (F.col("earlier") + _begun() - 1).cast("int")
+    return lines.where(in_record).withColumn("record_no", record_no)
+
+
+def _whole_records(lines: DataFrame, *by: str) -> DataFrame:
+    """The ``record`` that each group of lines makes up."""
     in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
-    return (
-        counted.join(blocks, ["file_id", "block"])
-        .where("line != '' OR open_before[state] AND (quote_follows OR serial <= last_quote)")
-        .groupBy("file_id", (F.col("earlier") + begun - 1).cast("int").alias("record_no"))
-        .agg(F.array_join(in_order, "\n").alias("record"))
-    )
+    return lines.groupBy(*by).agg(F.array_join(in_order, "\n").alias("record"))
+
+
+def _blocks_with_places(saved: DataFrame) -> DataFrame:
+    """The :func:`_block_starts`, each with the ``places`` of its file's header, record 0."""
+    lines = saved.where("NOT plain")
+    blocks = _block_starts(lines.where("ends_block"))
+    leading = lines.where("begun[0] <= 1 OR begun[1] = 0").join(blocks, ["file_id", "block"])
+    headers = _whole_records(_numbered(leading).where("record_no = 0"), "file_id")
+    places = headers.select("file_id", _places("record").alias("places"))
+    file_count = 1 + materialized_bytes(saved) // _LINE_BYTES_PER_FILE_OF_BLOCKS
+    return blocks.join(places, "file_id").repartition(file_count)
 
 
 @frees_scratch
@@ -150,10 +198,16 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     """The :func:`csv_records` of files that ``as_lines`` gives, straight from their scan.
 
     A file of any size is parsed by as many tasks as read it, and only a record is held whole.
+    Only the records that run over several lines are shuffled to be put together.
     """
-    records = materialize(_whole_records(lines))
-    headers = records.where("record_no = 0").select("file_id", _places("record").alias("places"))
-    return _with_fields(join_skewed(records, headers, ["file_id"], spread_by="record_no"))
+    saved = _saved_lines(_counted_in_blocks(lines))
+    blocks = _blocks_with_places(saved)
+    numbered = _numbered(join_skewed(saved, blocks, ["file_id", "block"], spread_by="serial"))
+
+    alone, kept = _stands_alone(F.col("state")), ("file_id", "record_no", "places")
+    short = numbered.where(alone).select(*kept, F.col("line").alias("record"))
+    long = _whole_records(numbered.where(~F.col("plain") & ~alone), *kept)
+    return _with_fields(short.union(long))
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -169,6 +169,31 @@ def test_files_give_the_same_numbered_records_however_tasks_share_them(
     assert on_disk == rows_of(csv_records(with_bodies("csv_files", *bodies)))
 
 
+def test_the_lines_of_a_file_are_saved_to_scratch_only_once(spark, tmp_path, scratch_rows):
+    write_delivery(tmp_path, "file_id=1", f'{HEADER}\n"a\nb"\n' + "c\n" * 50)
+    assert read_csv_records(spark, [tmp_path]).count() == 51
+    assert scratch_rows == [53, 1]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_odd_headers_and_repeated_records_read_alike_from_small_blocks(spark, tmp_path):
+    repeated = 'a,b\n\n"c\n\nd",\n' * 12
+    bodies = [
+        "",
+        "\n" * 150,
+        HEADER,
+        "\n" * 150 + f"{HEADER}\n{repeated}",
+        '"' + "unknown\n" * 30 + f'",event_id\n{repeated}',
+        'event_id,"never closed\n' + "a,b\n" * 50,
+        "event_id\n" + "unquoted\n" * 30 + '"quoted"',
+    ]
+    for file_id, body in enumerate(bodies, 1):
+        write_delivery(tmp_path, f"file_id={file_id}", body)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 64}):
+        on_disk = rows_of(read_csv_records(spark, [tmp_path]))
+    assert on_disk == rows_of(csv_records(with_bodies("csv_files", *bodies, None)))
+
+
 def test_backup_files_that_many_tasks_share_read_like_archived_bodies(spark, tmp_path):
     random = Random(3)
     scraps = ['"', "\\", "}", "{", "]", "[", "},{", ",", "\n", "é", "x" * 9]
